@@ -81,6 +81,10 @@ class GroupSum(RunningSum):
     _row_frame = _WHOLE
     _slice_frame = _WHOLE
 
+    def combine(self, within: str, carried: str) -> str:
+        """The result over the whole group. What is carried includes the row's own slice."""
+        return f"coalesce({carried}, {within})"
+
 
 def scan_in_order(
     rows: DataFrame,
@@ -140,11 +144,14 @@ def _with_slices(rows: DataFrame, hot: HotKeys, position: str) -> DataFrame:
         .groupBy("_hot_key")
         .agg(*named(_cuts=f"sort_array(collect_set({position}))"))
     )
-    sliced = hot.mark(rows).join(F.broadcast(cuts), "_hot_key", "left").selectExpr("*", "0 AS _slice")
+    sliced = hot.mark(rows).join(F.broadcast(cuts), "_hot_key", "left")
+    sliced = sliced.selectExpr("*", "0 AS _slice")
     # A binary search, one projection per step, counts the cuts at or before each row.
     for power in reversed(range((2 * MAX_PIECES).bit_length())):
         ahead = f"_slice + {2**power}"
         sliced = sliced.withColumn(
             "_slice", F.expr(f"IF(get(_cuts, {ahead} - 1) <= {position}, {ahead}, _slice)")
         )
-    return sliced.drop("_cuts", "_pieces")
+    # The generator stops the optimizer from inlining the steps, which triples the size of
+    # the expression with each of them.
+    return sliced.selectExpr(*rows.columns, "_hot_key", "explode(array(_slice)) AS _slice")
