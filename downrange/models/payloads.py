@@ -107,7 +107,7 @@ def cluster_orbits(spark: SparkSession, folder: str) -> DataFrame:
         clamped("inclination_deg", -1e100, 1e100),
     )
     moments = payloads.selectExpr(*(f"struct(avg({x}), stddev_pop({x}))" for x in axes)).first()
-    if moments[0][0] is None:
+    if not any(spread for _, spread in moments):
         return payloads.selectExpr("*", "0 AS family")
     point = [
         f"({axis} - {mean!r}D) / {spread or 1.0!r}D"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import DataFrame, SparkSession
 
 from downrange.functions import named
@@ -24,6 +26,22 @@ MIN_TYPO_RATIO = 2
 # Legal forms that may end a name without changing whom it means.
 LEGAL_FORMS = ("ag", "co", "corp", "corporation", "gmbh", "inc", "limited", "llc", "ltd", "plc")
 
+_SPACE = r"\s\p{Z}"
+_CLOSING_REMARK = rf"\([^()]*\)[{_SPACE}]*\z"
+_CLOSING_LEGAL_FORM = rf"[{_SPACE},](?:{'|'.join(LEGAL_FORMS)})[{_SPACE}.]*\z"
+_NO_LETTER_OR_DIGIT = r"[^\p{L}\p{M}\p{N}]|\p{InCombiningDiacriticalMarks}"
+
+# Each accented lower-case Latin letter with its plain form.
+_UNACCENTED = {
+    letter: plain
+    for letter in map(chr, range(0xC0, 0x250))
+    if (plain := unicodedata.normalize("NFD", letter)[0]).isascii() and letter.islower()
+}
+
+_COMMONEST_SPELLING = (
+    f"trim(regexp_replace(min(struct(is_typo, -mentions, spelling)).spelling, r'[{_SPACE}]+', ' '))"
+)
+
 
 @job
 def label_alias_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,18 +97,12 @@ def resolve_organisation_aliases(spark: SparkSession, folder: str) -> DataFrame:
     return ranked.select("place", *organisations.columns).orderBy("place")
 
 
-_COMMONEST_SPELLING = (
-    r"trim(regexp_replace(min(struct(is_typo, -mentions, spelling)).spelling, r'[\s\p{Z}]+', ' '))"
-)
-
-
 def identity_key(name: str) -> str:
     """SQL for what remains of a name without the ways in which people write it differently."""
-    without_remark = rf"regexp_replace(lower({name}), r'(?<=[^\s\p{{Z}}])[\s\p{{Z}}]*\([^()]*\)[\s\p{{Z}}]*\z', '')"
-    legal_form = rf"(?<=[^\s\p{{Z}},])[\s\p{{Z}},]+(?:{'|'.join(LEGAL_FORMS)})[\s\p{{Z}}.]*\z"
-    bare = f"regexp_replace({without_remark}, r'{legal_form}', '')"
-    letters = rf"regexp_replace({bare}, r'[^\p{{L}}\p{{M}}\p{{N}}]', '')"
-    return f"coalesce(nullif({letters}, ''), trim({name}))"
+    key = f"translate(lower({name}), '{''.join(_UNACCENTED)}', '{''.join(_UNACCENTED.values())}')"
+    for noise in (_CLOSING_REMARK, _CLOSING_LEGAL_FORM, _NO_LETTER_OR_DIGIT):
+        key = f"regexp_replace({key}, r'{noise}', '')"
+    return f"coalesce(nullif({key}, ''), trim({name}))"
 
 
 def _name_lists(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +118,7 @@ def _resolved_spellings(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("names")
         .agg(*named(copies="count(*)", customer_copies="count_if(is_customer)"))
         .selectExpr("*", f"explode({string_elements('names')}) AS spelling")
-        .where(r"spelling RLIKE r'[^\s\p{Z}]'")
+        .where(f"spelling RLIKE r'[^{_SPACE}]'")
         .groupBy("spelling")
         .agg(*named(mentions="sum(copies)", as_customer="sum(customer_copies)"))
         .selectExpr("*", f"{identity_key('spelling')} AS key")

@@ -12,7 +12,7 @@ from tests.support.tables import write_tables
 ABSENT = object()
 
 NAMES = (
-    *("Acme", " Acme ", "ACME", "Acme\t", "Acme ", "Acmé", "ACMÉ", "Acm", "Amce", "Acmee"),
+    *("Acme", " Acme ", "ACME", "Acme\t", "Acme\xa0", "Acmé", "ACMÉ", "Acm", "Amce", "Acmee"),
     *("Other", "Borealis", 'Quote "North", Ltd.', "back\\slash", "星帆", "星帆環", "a🚀", "a🛰"),
     *("x", "y", "Zenith", "Kestrel", "Lumen", "Norte", "～", "[1]", "", "  "),
 )
