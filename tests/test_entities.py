@@ -87,7 +87,7 @@ def test_supplier_importance(spark, folder):
 
 
 def test_supplier_outage_reach(spark, folder):
-    leader, _ = query(TOP_MANUFACTURERS, folder).fetchone()
+    leader, _ = query(TOP_MANUFACTURERS, folder).fetchall()[0]
     edges = query(f"SELECT manufacturer, customer FROM {TRADES}", folder).fetchall()
     assert_same_rows(supplier_outage_reach(spark, folder).collect(), distances(edges, leader).items())
 
