@@ -19,6 +19,18 @@ _PLAIN_LIST = rf"^\[(?:{_PLAIN_STRING}(?:, ?{_PLAIN_STRING})*+)?\]\z"
 # The JSON values that count as false, as Spark prints them.
 _FALSE_VALUES = """('false', '0', '0.0', '-0.0', '""', '[]', '{}')"""
 
+# The type names that Spark gives to variants, each with the JSON kind that it stands for.
+_KINDS = {
+    "VOID": "null",
+    "BOOLEAN": "boolean",
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "STRING": "string",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
+
 
 def _if_parsed(text: str, sql_type: str, result: str) -> str:
     framed = f"""concat('{{"items":[', {text}, ',null],"marker":"{_END}"}}')"""
@@ -71,15 +83,8 @@ def element_texts(text: str) -> str:
 
 def kind_of(value: str) -> str:
     """The JSON kind of a variant: null, boolean, number, string, array or object."""
-    return f"""CASE regexp_extract(schema_of_variant({value}), '^[A-Z]+', 0)
-        WHEN 'VOID' THEN 'null'
-        WHEN 'BOOLEAN' THEN 'boolean'
-        WHEN 'BIGINT' THEN 'number'
-        WHEN 'DECIMAL' THEN 'number'
-        WHEN 'DOUBLE' THEN 'number'
-        WHEN 'STRING' THEN 'string'
-        WHEN 'ARRAY' THEN 'array'
-        WHEN 'OBJECT' THEN 'object' END"""
+    cases = " ".join(f"WHEN '{name[:4]}' THEN '{kind}'" for name, kind in _KINDS.items())
+    return f"CASE left(schema_of_variant({value}), 4) {cases} END"
 
 
 def as_integer(value: str) -> str:
@@ -94,4 +99,7 @@ def as_number(value: str) -> str:
 
 def as_flag(value: str) -> str:
     """A variant as 0 (false, zero or empty), null (null or absent) or 1 (anything else)."""
-    return f"CAST(nullif(to_json({value}), 'null') NOT IN {_FALSE_VALUES} AS INT)"
+    return f"""CAST(CASE schema_of_variant({value})
+        WHEN 'BOOLEAN' THEN try_cast({value} AS BOOLEAN)
+        WHEN 'VOID' THEN NULL
+        ELSE to_json({value}) NOT IN {_FALSE_VALUES} END AS INT)"""

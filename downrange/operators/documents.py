@@ -59,8 +59,8 @@ class Field:
 
 _EMPTY = {Kind.LIST: "[]", Kind.OBJECT: "{}"}
 
-# A JSON string that begins with a bracket or brace, written plainly or as an escape.
-_QUOTED_BRACKET = r'"(?:[\[{]|\\u00[57][bB])'
+# How a JSON string can begin with a bracket or brace: plainly or with its escape.
+_QUOTED_BRACKETS = ('"[', '"{', r"\u005", r"\u007")
 
 
 def read_fields(
@@ -77,7 +77,7 @@ def read_fields(
     if any(field.is_verbatim and field.kind in _EMPTY for field in fields):
         # As text, the string "[1]" looks like the array [1]. The rare documents in
         # which that can happen are parsed a second time, with their kinds.
-        suspect = f"{document} RLIKE r'{_QUOTED_BRACKET}'"
+        suspect = " OR ".join(f"contains({document}, r'{start}')" for start in _QUOTED_BRACKETS)
         parsed.append(f"IF({suspect}, try_parse_json({document}), NULL) AS _typed")
     # A generator keeps later filters from being pushed into copies of the parse.
     once = rows.selectExpr(*keep, f"inline(array(struct({', '.join(parsed)})))")
