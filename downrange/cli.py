@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +18,11 @@ from downrange.plans.quality.gate import IntegrityError
 from downrange.plans.reports.adhoc import run_sql
 from downrange.plans.reports.headline import RANKING_LENGTH, write_reports
 from downrange.session import build_session
+from downrange.sources.feeds import FEEDS
 from downrange.sources.store import Store
 from downrange.sources.tables import MissingTableError, write_table
 from downrange.streaming.live import Pace
-from downrange.workspace import new_folder
+from downrange.workspace import new_folder, temporary_steps
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -43,15 +44,15 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     source_help = "a folder of tables, or a store that a load has written"
 
-    def add(name: str, command) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         return subparser
 
     refresh = add("refresh", _refresh)
     refresh.add_argument("store", help="the store to load into; created if missing")
-    for feed in ("rockets", "launches", "payloads"):
-        refresh.add_argument(f"--{feed}", required=True, metavar="URL")
+    for feed in FEEDS:
+        refresh.add_argument(f"--{feed.name}", required=True, metavar="URL")
     refresh.add_argument("--output", help="a new folder for the reports")
 
     report = add("report", _report)
@@ -76,10 +77,11 @@ def _parser() -> argparse.ArgumentParser:
 def _refresh(arguments: argparse.Namespace) -> None:
     """Fetch the three feeds, load them and print the reports."""
     spark = build_session()
-    urls = {feed: getattr(arguments, feed) for feed in ("rockets", "launches", "payloads")}
+    urls = {feed.name: getattr(arguments, feed.name) for feed in FEEDS}
     tables = load_from_endpoints(spark, urls, arguments.store)
     ledger = Loader(spark, arguments.store).ledger()
-    _show(ledger.orderBy(F.desc("batch_id")).limit(1).select(ledger.colRegex("`batch_id|.*_fetched`")))
+    newest = ledger.orderBy(F.desc("batch_id")).limit(1)
+    _show(newest.select("batch_id", *(f"{feed.name}_fetched" for feed in FEEDS)))
     _print_reports(spark, tables, arguments.output)
 
 
@@ -106,10 +108,11 @@ def _run(arguments: argparse.Namespace) -> None:
             raise argparse.ArgumentTypeError("--every needs a streaming job and --output")
         options["pace"] = Pace(interval=arguments.every)
     spark = build_session()
-    result = job(spark, _tables_folder(spark, arguments.source), **options)
-    if arguments.output and "output" not in parameters:
-        result = write_table(result, arguments.output, arguments.job)
-    _show(result)
+    with temporary_steps(spark):
+        result = job(spark, _tables_folder(spark, arguments.source), **options)
+        if arguments.output and "output" not in parameters:
+            result = write_table(result, arguments.output, arguments.job)
+        _show(result)
 
 
 def _jobs(_: argparse.Namespace) -> None:

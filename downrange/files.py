@@ -3,9 +3,17 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def few_input_files(rows: DataFrame, limit: int) -> list[str]:
+    """The URIs of the files behind the rows, or none at all if there are more than ``limit``."""
+    # DataFrame.inputFiles would carry a huge table's paths into Python one by one.
+    uris = rows._jdf.inputFiles()
+    return list(uris) if len(uris) <= limit else []
 
 
 class Files:
@@ -16,10 +24,6 @@ class Files:
         self._configuration = spark._jsc.hadoopConfiguration()
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
 
-    def _resolve(self, location):
-        path = self._path(location)
-        return path.getFileSystem(self._configuration), path
-
     def qualified(self, location: str) -> str:
         """The absolute form of a path, with its scheme."""
         system, path = self._resolve(location)
@@ -30,31 +34,48 @@ class Files:
         system, path = self._resolve(location)
         return system.exists(path)
 
-    def sizes(self, uris: Iterable[str]) -> Iterable[int]:
-        """The length in bytes of each file, given as an escaped URI."""
-        to_uri = getattr(self._jvm, "java.net.URI")
-        for uri in uris:
-            system, path = self._resolve(to_uri(uri))
-            yield system.getFileStatus(path).getLen()
+    def size(self, uri: str) -> int:
+        """The length of a file in bytes."""
+        system, path = self._resolve_uri(uri)
+        return system.getFileStatus(path).getLen()
+
+    def row_groups(self, uri: str) -> int:
+        """Into how many parts a Parquet file can be split."""
+        _, path = self._resolve_uri(uri)
+        source = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(reader.open(source.fromPath(path, self._configuration))) as file:
+            return file.getRowGroups().size()
 
     def read_text(self, location: str) -> str:
         """The content of a small UTF-8 file."""
         system, path = self._resolve(location)
-        stream = system.open(path)
-        try:
+        with closing(system.open(path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, location: str, text: str) -> None:
         """Make a small file appear whole or not at all. An existing file is an error."""
         system, path = self._resolve(location)
         draft = self._path(path.getParent(), f"_{uuid.uuid4().hex}")
-        stream = system.create(draft, False)
-        try:
+        with closing(system.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         if system.exists(path) or not system.rename(draft, path):
             system.delete(draft, False)
             raise FileExistsError(location)
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder with a fresh name below ``parent``, and remove that folder on leaving."""
+        system, made = self._resolve(f"{parent}/temporary-{uuid.uuid4().hex}")
+        system.mkdirs(made)
+        try:
+            yield made.toString()
+        finally:
+            system.delete(made, True)
+
+    def _resolve(self, location):
+        path = self._path(location)
+        return path.getFileSystem(self._configuration), path
+
+    def _resolve_uri(self, uri: str):
+        return self._resolve(getattr(self._jvm, "java.net.URI")(uri))

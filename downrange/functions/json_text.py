@@ -47,7 +47,8 @@ def parse_as(text: str, sql_type: str) -> str:
 
 def is_well_formed(text: str) -> str:
     """Whether the text is exactly one JSON value, with optional white space around it."""
-    return f"({_if_parsed(text, 'STRING', 'true')} IS NOT NULL)"
+    parses = f"{_if_parsed(text, 'STRING', 'true')} IS NOT NULL"
+    return f"IF({text} RLIKE r'{_PLAIN_LIST}', true, {parses})"
 
 
 def elements(text: str, element_type: str = "VARIANT") -> str:

@@ -12,7 +12,7 @@ from downrange.models.linear import (
     magnitude,
     split_by_flight_number,
     trend,
-    with_mean,
+    with_median,
     with_probability,
 )
 from downrange.operators.ordered import Previous
@@ -31,7 +31,8 @@ def predict_launch_failure(spark: SparkSession, folder: str) -> DataFrame:
 
     Only what is known before lift-off is used: rocket, pad, date and launch window.
     """
-    launches = read_table(spark, folder, LAUNCHES).selectExpr("*", split_by_flight_number(COMPLETED))
+    role = split_by_flight_number(COMPLETED)
+    launches = read_table(spark, folder, LAUNCHES).selectExpr("*", role)
     features = {
         "vehicle": category("rocket"),
         "pad": category("launchpad"),
@@ -65,8 +66,7 @@ def predict_landing_success(spark: SparkSession, folder: str) -> DataFrame:
 def predict_core_turnaround(spark: SparkSession, folder: str) -> DataFrame:
     """Predict the days that each landed core needs until its next flight.
 
-    Turnarounds have a long tail, so the model works on logarithms and predicts a typical
-    time rather than the mean.
+    Turnarounds have a long tail, so the model predicts a median time rather than the mean.
     """
     flights = core_flights(
         spark,
@@ -83,8 +83,8 @@ def predict_core_turnaround(spark: SparkSession, folder: str) -> DataFrame:
             split_by_flight_number("next_unix IS NOT NULL"),
         )
     )
-    return with_mean(reusable(landings), "log1p(actual_days)", _core_features()).selectExpr(
-        "id", "role", "actual_days", "IF(estimate < 0, 0, expm1(estimate)) AS predicted_days"
+    return with_median(reusable(landings), "actual_days", _core_features()).selectExpr(
+        "id", "role", "actual_days", "estimate AS predicted_days"
     )
 
 
@@ -110,7 +110,9 @@ def forecast_launch_cadence(spark: SparkSession, folder: str) -> DataFrame:
         .where(f"{FLOWN} AND launchpad IS NOT NULL AND {is_calendar_month('year', 'month')}")
         .selectExpr("launchpad", f"{month_number('year', 'month')} AS number")
         .groupBy("launchpad")
-        .agg(*named(flown="count(*)", moment="sum(number)", first="min(number)", last="max(number)"))
+        .agg(
+            *named(flown="count(*)", moment="sum(number)", first="min(number)", last="max(number)")
+        )
     )
     history = pads.selectExpr(
         """struct(max(last) AS last, (min(first) + max(last)) / 2 AS middle,
@@ -119,8 +121,10 @@ def forecast_launch_cadence(spark: SparkSession, folder: str) -> DataFrame:
     spread = "history.months * (pow(history.months, 2) - 1) / 12"
     slope = f"coalesce((moment - flown * history.middle) / nullif({spread}, 0), 0)"
     line = f"flown / history.months + {slope} * (number - history.middle)"
+    coming_months = f"sequence(history.last + 1, history.last + {FORECAST_MONTHS})"
+    forecast = {**year_and_month("number"), "expected_launches": f"greatest({line}, 0)"}
     return (
         pads.withColumn("history", history.scalar())
-        .selectExpr("*", f"explode(sequence(history.last + 1, history.last + {FORECAST_MONTHS})) AS number")
-        .select("launchpad", *named(**year_and_month("number"), expected_launches=f"greatest({line}, 0)"))
+        .selectExpr("*", f"explode({coming_months}) AS number")
+        .select("launchpad", *named(**forecast))
     )

@@ -7,7 +7,8 @@ WITH flown AS (
       AND year BETWEEN 1 AND 9999 AND month BETWEEN 1 AND 12
 ),
 calendar AS (
-    SELECT launchpad, unnest((SELECT generate_series(min(number), max(number)) FROM flown)) AS number
+    SELECT launchpad,
+           unnest((SELECT generate_series(min(number), max(number)) FROM flown)) AS number
     FROM (SELECT DISTINCT launchpad FROM flown)
 ),
 history AS (

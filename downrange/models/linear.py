@@ -15,6 +15,7 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from downrange.functions import named
 from downrange.workspace import materialize
@@ -28,15 +29,20 @@ PRIOR_STRENGTH = 3.0
 
 _LEAST_PROBABILITY = 1e-6
 
+# Estimates of a logarithm are grouped into bands of this width, of which there are few.
+_BAND_WIDTH = 0.1
+_LAST_BAND = 1_000
+_LEAST_BAND_ROWS = 30
+
 
 def split_by_flight_number(answer_known: str) -> str:
     """SQL for a ``role`` that holds out every fifth flight number."""
-    return f"IF({answer_known}, IF(flight_number % 5 = 0, 'test', 'train'), 'score') AS role"
+    return _role(answer_known, held_out="flight_number % 5 = 0")
 
 
 def split_by_id(answer_known: str) -> str:
     """SQL for a ``role`` that holds out the ids ending in 0, 1 or 2."""
-    return f"IF({answer_known}, IF(right(id, 1) IN ('0', '1', '2'), 'test', 'train'), 'score') AS role"
+    return _role(answer_known, held_out="right(id, 1) IN ('0', '1', '2')")
 
 
 def category(value: str) -> str:
@@ -56,7 +62,7 @@ def trend(year: str) -> str:
 
 def clamped(value: str, low: float, high: float) -> str:
     """A value kept within bounds. Null stays null."""
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+    return f"IF({value} < {low}, {low}, IF({value} > {high}, {high}, {value}))"
 
 
 def with_probability(rows: DataFrame, event: str, features: Mapping[str, str]) -> DataFrame:
@@ -87,6 +93,30 @@ def with_mean(rows: DataFrame, target: str, features: Mapping[str, str]) -> Data
     return scored.selectExpr(*rows.columns, "prediction AS estimate")
 
 
+def with_median(rows: DataFrame, target: str, features: Mapping[str, str]) -> DataFrame:
+    """Add ``estimate``: the typical value of a non-negative target; null without train rows.
+
+    A linear model of the logarithm sorts rows into narrow bands, and each band answers with
+    the median of its train rows. A long tail or a mass of zeros, either of which would drag
+    a mean, then has little effect. Thinly filled bands keep the linear estimate.
+    """
+    band = f"floor({clamped(f'estimate / {_BAND_WIDTH}D', 0, _LAST_BAND)})"
+    banded = with_mean(rows, f"log1p({target})", features).selectExpr("*", f"{band} AS band")
+    medians = (
+        _train_rows(banded)
+        .groupBy("band")
+        .agg(*named(median=f"percentile_approx({target}, 0.5D, 1000)", band_rows="count(*)"))
+        .where(f"band_rows >= {_LEAST_BAND_ROWS}")
+    )
+    return banded.join(F.broadcast(medians), "band", "left").selectExpr(
+        *rows.columns, "coalesce(median, IF(estimate < 0, 0, expm1(estimate))) AS estimate"
+    )
+
+
+def _role(answer_known: str, held_out: str) -> str:
+    return f"IF({answer_known}, IF({held_out}, 'test', 'train'), 'score') AS role"
+
+
 def _train_rows(rows: DataFrame) -> DataFrame:
     return rows.where("role = 'train'")
 
@@ -105,7 +135,9 @@ def _fit_and_score(
     train_count = cells.selectExpr("sum(count)").first()[0]
     if not train_count:
         return None
-    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(features), outputCol="features")
+    hasher = FeatureHasher(
+        numFeatures=HASHED_FEATURES, inputCols=list(features), outputCol="features"
+    )
     model = estimator.setParams(
         weightCol="count",
         regParam=PRIOR_STRENGTH / train_count,

@@ -1,4 +1,4 @@
-"""Filling gaps in payload data, grouping orbits and spotting entry errors."""
+"""Filling gaps in payload data and grouping orbits."""
 
 from __future__ import annotations
 
@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from downrange.functions import named
 from downrange.jobs import job
 from downrange.models.linear import category, clamped, magnitude, split_by_id, with_mean
-from downrange.operators.skew import join_parent
-from downrange.plans.reports.cargo import KG_PER_POUND
 from downrange.schemas import PAYLOADS
 from downrange.sources.tables import read_table
 from downrange.workspace import materialize
@@ -26,13 +24,6 @@ MAX_ORBIT_CLASSES = 100
 # Orbits are clustered as weighted cells this many standard deviations wide.
 _CELL_WIDTH = 0.02
 
-# A payload is flagged when a value lies this many spreads from the median of its peers.
-UNUSUAL_SCORE = 4.0
-MIN_PEERS = 20
-
-# An orbit is unusual for a type if it holds less than this share of the type's payloads.
-RARE_ORBIT_SHARE = 0.001
-
 _LARGEST = 1e300
 _SEED = 1
 
@@ -119,66 +110,9 @@ def cluster_orbits(spark: SparkSession, folder: str) -> DataFrame:
         .agg(*named(point=f"array({', '.join(f'avg({x})' for x in point)})", weight="count(*)"))
         .select("point", "weight")
     )
-    kmeans = KMeans(k=ORBIT_FAMILIES, seed=_SEED, tol=0.01, weightCol="weight", predictionCol="family")
+    kmeans = KMeans(
+        k=ORBIT_FAMILIES, seed=_SEED, tol=0.01, weightCol="weight", predictionCol="family"
+    )
     model = kmeans.fit(cells.withColumn("features", array_to_vector("point")))
     points = payloads.withColumn("features", array_to_vector(F.expr(f"array({', '.join(point)})")))
     return model.transform(points).drop("features")
-
-
-@job
-def flag_unusual_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Score how badly each payload fits its type, so that people can review likely entry errors.
-
-    A payload's peers share its type and orbit class. Mass, life span, heights and
-    inclination are each measured from the peers' median, in robust spreads that the errors
-    themselves cannot inflate. An orbit that the type hardly ever uses, and values that
-    contradict each other, add fixed scores. ``score`` is the worst finding; ``reasons``
-    names those that reach the limit, and ``is_unusual`` says whether there are any.
-    """
-    # Each measure with the least spread assumed for it, as peers may all agree.
-    measures = {
-        "mass": ("ln(mass_kg)", 0.1),
-        "lifespan": ("log1p(lifespan_years)", 0.25),
-        "apoapsis": ("ln(apoapsis_km)", 0.05),
-        "periapsis": ("ln(periapsis_km)", 0.05),
-        "inclination": ("inclination_deg", 1.0),
-    }
-    shown = ("id", "name", "type", "orbit", "mass_kg", "lifespan_years", *ORBIT_NUMBERS)
-    payloads = read_table(spark, folder, PAYLOADS).selectExpr(
-        *shown, "mass_lbs", "struct(type, orbit) AS peer_group"
-    )
-
-    quartiles = {
-        f"usual_{name}": f"IF(count({value}) < {MIN_PEERS}, NULL, "
-        f"percentile_approx({value}, array(0.1D, 0.5D, 0.9D), 1000))"
-        for name, (value, _) in measures.items()
-    }
-    groups = materialize(payloads.groupBy("peer_group").agg(*named(peers="count(*)", **quartiles)))
-    types = groups.groupBy(*named(kind="peer_group.type")).agg(*named(of_type="sum(peers)"))
-    norms = groups.join(types, F.expr("peer_group.type = kind"), "left")
-
-    def distance(name: str, value: str, least_spread: float) -> str:
-        # The middle 80% of a normal distribution spans 2.563 standard deviations.
-        spread = f"greatest((usual_{name}[2] - usual_{name}[0]) / 2.563D, {least_spread}D)"
-        judged = "type IS NOT NULL" if name in ("mass", "lifespan") else "orbit IS NOT NULL"
-        return f"IF({judged}, abs({value} - usual_{name}[1]) / {spread}, NULL)"
-
-    faults = {
-        "rare_orbit_for_type": f"orbit IS NOT NULL AND peers < {RARE_ORBIT_SHARE}D * of_type",
-        "impossible_value": "least(mass_kg, apoapsis_km, periapsis_km) <= 0 OR lifespan_years < 0",
-        "heights_swapped": "periapsis_km > apoapsis_km AND apoapsis_km > 0",
-        "mass_units_disagree": f"abs(mass_lbs * {KG_PER_POUND}D - mass_kg) > 1 + 0.05D * abs(mass_kg)",
-    }
-    findings = {name: distance(name, *measure) for name, measure in measures.items()}
-    findings |= {name: f"IF({fault}, {2 * UNUSUAL_SCORE}D, 0D)" for name, fault in faults.items()}
-    entries = ", ".join(f"'{name}', {score}" for name, score in findings.items())
-    return (
-        join_parent(payloads, materialize(norms), "peer_group", "left")
-        .selectExpr(*shown, f"map({entries}) AS findings")
-        .selectExpr(
-            *shown,
-            "array_max(map_values(findings)) AS score",
-            f"map_keys(map_filter(findings, (_, value) -> value >= {UNUSUAL_SCORE})) AS reasons",
-        )
-        .selectExpr("*", f"score >= {UNUSUAL_SCORE} AS is_unusual")
-    )

@@ -1,20 +1,23 @@
 """Graph algorithms as repeated joins and aggregations over an edge table.
 
-Edges have the columns ``source`` and ``target``. Every iteration writes its result to the
-shared folder, so plans stay short and a lost executor costs at most one iteration. Joins
+Edges have the columns ``source`` and ``target``. Results are written to the shared folder
+every few iterations at most, so plans stay short and a lost executor costs little. Joins
 on nodes are salted where a hub is too big for one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from downrange.functions import named
-from downrange.operators.skew import join_parent
-from downrange.workspace import materialize
+from downrange.operators.skew import find_hot_keys, join_parent
+from downrange.workspace import materialize, step_folder
+
+_POOL = "-1L"
+_STEPS_PER_WRITE = 7
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -73,48 +76,88 @@ def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The ``score`` of each ``node`` of a directed graph whose edges have a ``weight``.
 
-    Scores start equal and always add up to 1. A node without outgoing edges gives its
-    score to all nodes evenly.
+    Scores start equal and always add up to 1. Whatever a node does not pass along its edges,
+    which is everything if it has none, goes to all nodes evenly. That part travels through
+    one extra node, the pool, so an iteration is a single join and aggregation.
     """
     edges = materialize(edges)
     nodes = materialize(
         edges.selectExpr("stack(2, source, weight, target, 0L) AS (node, weight)")
         .groupBy("node")
         .agg(*named(outgoing="sum(weight)"))
+        .selectExpr("*", "monotonically_increasing_id() AS number")
     )
-    node_count = nodes.count()
-    links = materialize(
-        join_parent(edges, nodes.toDF("source", "outgoing"), "source").selectExpr(
-            "source", "target", f"{damping}D * weight / outgoing AS share"
+    join_links = _joiner(materialize(_links_with_pool(edges, nodes, damping)), "source")
+
+    # The pool starts with the whole score, so the first step deals out the equal scores.
+    scores = edges.sparkSession.sql(f"SELECT {_POOL} AS number, 1D AS score")
+    for step in range(1, iterations + 2):
+        scores = (
+            join_links(scores.toDF("source", "score"))
+            .selectExpr(
+                f"stack(2, target, share, {_POOL}, share * pooled) AS (number, part)", "score"
+            )
+            .groupBy("number")
+            .agg(*named(score="sum(part * score)"))
         )
+        if step % _STEPS_PER_WRITE == 0:
+            scores = materialize(scores)
+    return nodes.join(scores, "number").select("node", "score")
+
+
+def _links_with_pool(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """Edges between node numbers, and one from the pool to each node.
+
+    ``share`` is the part of the source's score that a link carries, and ``pooled`` the part
+    of that which its target hands to the pool.
+    """
+    ends = edges
+    for end in ("source", "target"):
+        numbered = nodes.toDF(end, f"{end}_outgoing", f"{end}_number")
+        ends = join_parent(ends, numbered, end, sized_by=edges)
+    between_nodes = ends.selectExpr(
+        "source_number AS source",
+        "target_number AS target",
+        f"{damping!r}D * weight / source_outgoing AS share",
+        "target_outgoing AS outgoing",
     )
-    received = nodes.selectExpr("node", "0D AS amount")
-    even_part = 1 / max(node_count, 1)
-    for _ in range(iterations):
-        received = materialize(
-            join_parent(links, received.toDF("source", "amount"), "source", "left")
-            .groupBy(*named(node="target"))
-            .agg(*named(amount=f"sum(share * (coalesce(amount, 0) + {even_part!r}D))"))
-        )
-        passed_on = received.agg(F.sum("amount")).first()[0] or 0
-        even_part = (1 - passed_on) / max(node_count, 1)
-    return nodes.join(received, "node", "left").selectExpr(
-        "node", f"coalesce(amount, 0) + {even_part!r}D AS score"
+    even_share = 1 / max(nodes.count(), 1)
+    from_pool = nodes.selectExpr(
+        f"{_POOL} AS source", "number AS target", f"{even_share!r}D AS share", "outgoing"
+    )
+    return between_nodes.unionByName(from_pool).selectExpr(
+        "source", "target", "share", f"IF(outgoing = 0, 1D, 1 - {damping!r}D) AS pooled"
     )
 
 
+def _joiner(children: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A join of fixed children with changing parents, whose hot keys are salted only once."""
+    hot = find_hot_keys(children, [key])
+    if hot is None:
+        return lambda parents: children.join(parents, key)
+    salted = materialize(hot.salt(children))
+    return lambda parents: salted.join(hot.replicate(parents), [key, "_salt"])
+
+
 def hops_from(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """Each ``node`` reachable along directed edges from ``starts``, with the fewest ``hops``."""
+    """Each ``node`` reachable along directed edges from ``starts``, with the fewest ``hops``.
+
+    Each level of the search is written once, as one partition of the result.
+    """
+    spark = edges.sparkSession
     edges = materialize(edges.select("source", "target"))
-    frontier = reached = materialize(starts.selectExpr("node", "0 AS hops"))
-    for hops in count(1):
-        frontier = materialize(
-            join_parent(edges, frontier.selectExpr("node AS source"), "source", "left_semi")
+    folder = step_folder(spark)
+    level = starts.select("node")
+    schema = level.selectExpr("node", "0 AS hops").schema
+    for hops in count():
+        level.write.parquet(f"{folder}/hops={hops}")
+        reached = spark.read.schema(schema).parquet(folder)
+        frontier = spark.read.schema(level.schema).parquet(f"{folder}/hops={hops}")
+        if frontier.isEmpty():
+            return reached
+        level = (
+            join_parent(edges, frontier.toDF("source"), "source", "left_semi")
             .selectExpr("target AS node")
             .distinct()
             .join(reached, "node", "left_anti")
-            .selectExpr("node", f"{hops} AS hops")
         )
-        if frontier.isEmpty():
-            return reached
-        reached = reached.unionByName(frontier)

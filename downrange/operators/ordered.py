@@ -17,6 +17,8 @@ from downrange.functions import named
 from downrange.operators.skew import MAX_PIECES, HotKeys, find_hot_keys
 from downrange.workspace import materialize
 
+_SAMPLED_PER_SLICE = 10
+
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -106,7 +108,7 @@ def scan_in_order(
         return rows.select("*", *named(**{name: s.within(window) for name, s in steps.items()}))
 
     position = f"struct({', '.join(order)})"
-    sliced = _with_slices(rows, hot, position)
+    sliced = with_slices(rows, hot, position)
     across = _window(["_hot_key"], ["_slice"], descending)
     carries = (
         sliced.where("_hot_key IS NOT NULL")
@@ -131,20 +133,29 @@ def _window(by: Sequence[str], order: Sequence[str], descending: bool) -> str:
     return f"{partition}ORDER BY {', '.join(f'{column} {direction}' for column in order)}"
 
 
-def _with_slices(rows: DataFrame, hot: HotKeys, position: str) -> DataFrame:
+def with_slices(rows: DataFrame, hot: HotKeys, position: str) -> DataFrame:
     """Add ``_hot_key`` and ``_slice``, which never falls along a group's order.
 
-    One hot row in ``piece_rows`` starts a slice, picked by hash so that a retried task
-    picks the same rows. That makes about ``MAX_PIECES`` slices at most, however large
-    the input, which bounds both the cut points and the summaries that are broadcast.
+    Hot rows are sampled by hash, so that a retried task picks the same ones, and every
+    tenth of them in order starts a slice. That makes about ``MAX_PIECES`` slices at most,
+    however large the input, which bounds the sample, the cut points and the summaries.
     """
+    per_slice = min(_SAMPLED_PER_SLICE, hot.piece_rows)
+    sample = f"sort_array(collect_set({position}))"
+    if hot.columns:
+        marked = hot.mark(rows)
+    else:
+        marked = rows.selectExpr("*", "true AS _hot_key")
     cuts = materialize(
-        hot.mark(rows, "inner")
-        .where(f"pmod(xxhash64({position}), {hot.piece_rows}) = 0")
+        marked.where("_hot_key IS NOT NULL")
+        .where(f"pmod(xxhash64({position}), {hot.piece_rows}) < {per_slice}")
         .groupBy("_hot_key")
-        .agg(*named(_cuts=f"sort_array(collect_set({position}))"))
+        .agg(*named(_cuts=f"filter({sample}, (_, index) -> (index + 1) % {per_slice} = 0)"))
     )
-    sliced = hot.mark(rows).join(F.broadcast(cuts), "_hot_key", "left")
+    if hot.columns:
+        sliced = marked.join(F.broadcast(cuts), "_hot_key", "left")
+    else:
+        sliced = marked.withColumn("_cuts", cuts.select("_cuts").scalar())
     sliced = sliced.selectExpr("*", "0 AS _slice")
     # A binary search, one projection per step, counts the cuts at or before each row.
     for power in reversed(range((2 * MAX_PIECES).bit_length())):

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from downrange.workspace import is_small, materialize, task_rows
+from downrange.sizing import is_small, task_rows
 
 MAX_HOT_KEYS = 10_000
 MAX_PIECES = 30_000
@@ -34,6 +34,16 @@ class HotKeys:
         same_key = F.expr(f"{_packed(self.columns)} = _hot_key")
         return rows.join(F.broadcast(self.pieces), same_key, how)
 
+    def salt(self, children: DataFrame) -> DataFrame:
+        """Add ``_salt``: one of its pieces for a row of a hot key, otherwise 0."""
+        salt = f"IF(_pieces IS NULL, 0, pmod({row_salt(children)}, _pieces))"
+        return self.mark(children).selectExpr(*children.columns, f"{salt} AS _salt")
+
+    def replicate(self, parents: DataFrame) -> DataFrame:
+        """Copy each row once for every ``_salt`` that its key can have."""
+        salts = "explode(sequence(0L, coalesce(_pieces, 1) - 1))"
+        return self.mark(parents).selectExpr(*parents.columns, f"{salts} AS _salt")
+
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys | None:
     """Estimate from a sample which keys exceed one task's share; None if there are none.
@@ -43,9 +53,10 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys | None:
     """
     if is_small(rows):
         return None
-    limit = task_rows(rows.sparkSession)
+    spark = rows.sparkSession
+    limit = task_rows(spark)
     fraction = min(1.0, _SAMPLED_PER_TASK / limit)
-    sizes = materialize(
+    sizes = (
         rows.selectExpr(f"{_packed(columns)} AS _hot_key")
         .sample(fraction, seed=1)
         .groupBy("_hot_key")
@@ -53,12 +64,14 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys | None:
         .where(f"row_count > {limit}")
         .orderBy(F.desc("row_count"), "_hot_key")
         .limit(MAX_HOT_KEYS)
+        .toArrow()
     )
-    hot_rows = sum(row.row_count for row in sizes.select("row_count").collect())
-    if not hot_rows:
+    if not sizes.num_rows:
         return None
-    piece_rows = max(limit, math.ceil(hot_rows / MAX_PIECES))
-    pieces = sizes.selectExpr("_hot_key", f"ceil(row_count / {piece_rows}) AS _pieces")
+    piece_rows = max(limit, math.ceil(sum(sizes["row_count"].to_pylist()) / MAX_PIECES))
+    pieces = spark.createDataFrame(sizes).selectExpr(
+        "_hot_key", f"ceil(row_count / {piece_rows}) AS _pieces"
+    )
     return HotKeys(columns, pieces, piece_rows)
 
 
@@ -81,13 +94,7 @@ def join_parent(
     hot = None if is_small(parents) else find_hot_keys(probe, [key])
     if hot is None:
         return children.join(parents, key, how)
-    salted = hot.mark(children).selectExpr(
-        *children.columns, f"IF(_pieces IS NULL, 0, pmod({row_salt(children)}, _pieces)) AS _salt"
-    )
-    copies = hot.mark(parents).selectExpr(
-        *parents.columns, "explode(sequence(0L, coalesce(_pieces, 1) - 1)) AS _salt"
-    )
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    return hot.salt(children).join(hot.replicate(parents), [key, "_salt"], how).drop("_salt")
 
 
 def row_salt(rows: DataFrame) -> str:

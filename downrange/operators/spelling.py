@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from downrange.functions import named
 from downrange.operators import union_all
 from downrange.workspace import materialize
 
+_POSITIONS = "sequence(1, length(text))"
+_SWAPPED = "overlay(text, reverse(substr(text, at, 2)), at)"
+
 
 def one_edit_pairs(texts: DataFrame, column: str, *, swaps: bool = False) -> DataFrame:
     """All pairs of rows whose distinct texts differ in exactly one code point.
@@ -18,21 +22,24 @@ def one_edit_pairs(texts: DataFrame, column: str, *, swaps: bool = False) -> Dat
     removes, every pair formed is a result. No group can outgrow the alphabet.
     """
     rows = materialize(
-        texts.selectExpr("struct(*) AS row", f"{column} AS text", "monotonically_increasing_id() AS id")
+        texts.select(*named(row="struct(*)", text=column, id="monotonically_increasing_id()"))
     )
-    cuts = rows.where("text <> ''").selectExpr("id", "text", "explode(sequence(1, length(text))) AS at")
+    cuts = rows.where("text <> ''").selectExpr("id", "text", f"explode({_POSITIONS}) AS at")
     shortened = cuts.selectExpr("id", "at", "xxhash64(overlay(text, '', at, 1)) AS key")
     whole = rows.selectExpr("id AS other_id", "xxhash64(text) AS key")
 
-    replaced = shortened.join(shortened.withColumnRenamed("id", "other_id"), ["key", "at"])
-    candidates = [replaced.where("id < other_id"), shortened.join(whole, "key")]
+    # Spark's size estimate overlooks the row per position, so it must not pick a broadcast.
+    others = shortened.withColumnRenamed("id", "other_id").hint("merge")
+    candidates = [
+        shortened.join(others, ["key", "at"]).where("id < other_id"),
+        shortened.join(whole, "key"),
+    ]
+    is_edit = "levenshtein(text, other_text, 1) = 1"
     if swaps:
-        swapped = cuts.selectExpr("id", f"xxhash64({_swapped('text', 'at')}) AS key")
+        swapped = cuts.selectExpr("id", f"xxhash64({_SWAPPED}) AS key")
         candidates.append(swapped.join(whole, "key").where("id < other_id"))
+        is_edit += f" OR exists({_POSITIONS}, at -> {_SWAPPED} = other_text)"
 
-    is_edit = "levenshtein(text, other_text, 1) = 1"
-    if swaps:
-        is_edit += f" OR exists(sequence(1, length(text)), at -> {_swapped('text', 'at')} = other_text)"
     return (
         union_all(pairs.select("id", "other_id") for pairs in candidates)
         .distinct()
@@ -40,10 +47,7 @@ def one_edit_pairs(texts: DataFrame, column: str, *, swaps: bool = False) -> Dat
         .join(rows.toDF("other_row", "other_text", "other_id"), "other_id")
         .where(is_edit)
         .selectExpr(
-            "IF(text < other_text, row, other_row) AS a", "IF(text < other_text, other_row, row) AS b"
+            "IF(text < other_text, row, other_row) AS a",
+            "IF(text < other_text, other_row, row) AS b",
         )
     )
-
-
-def _swapped(text: str, position: str) -> str:
-    return f"overlay({text}, reverse(substr({text}, {position}, 2)), {position})"

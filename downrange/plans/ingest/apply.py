@@ -10,13 +10,15 @@ steps during which it stood.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from downrange.functions import named
+from downrange.operators import union_all
 from downrange.operators.merge import delete_matching, survivors, unlink_matching, upsert
 from downrange.operators.skew import join_parent
-from downrange.plans.ingest.core_ids import numbered_cores
+from downrange.plans.ingest.core_ids import count_cores, numbered_cores
 from downrange.plans.ingest.flatten import date_rows, launch_rows
 from downrange.schemas import LAUNCH_DATES, ROCKETS
 from downrange.sources.feeds import NAMES_A_LAUNCH, FeedSet
@@ -26,28 +28,144 @@ SKIPPED_PAYLOADS = "skipped_payloads"
 
 _ORDER = ("step", "seq")
 _POSITION = "struct(step, seq)"
+_SIZES = ("launch_rows", "core_rows", "payload_rows", "last_core_id")
+
+
+class Merge:
+    """Parsed ``records`` applied to the ``stored`` tables, whose core ids end at ``core_id``."""
+
+    def __init__(self, stored: Mapping[str, DataFrame], records: FeedSet, core_id: int):
+        self._stored = stored
+        self._records = records
+        self._core_id = core_id
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The five tables after the records, and the list of skipped payloads, by name."""
+        stored, records = self._stored, self._records
+        staying = records.launches.join(self._tenures.where("ended IS NULL"), "seq", "left_semi")
+        dates = date_rows(records.launches, *_ORDER)
+        old_cores = delete_matching(stored["launch_cores"], self._replaced, "launch_id")
+        new_cores = numbered_cores(records.launches, staying, self._core_id, _ORDER)
+        return {
+            "rockets": upsert(stored["rockets"], records.rockets, ROCKETS.unique, _POSITION),
+            "launches": self._untouched.unionByName(launch_rows(staying, "seq")),
+            "launch_dates": upsert(stored["launch_dates"], dates, LAUNCH_DATES.unique, _POSITION),
+            "launch_cores": old_cores.unionByName(new_cores),
+            "payloads": self._payloads(),
+            SKIPPED_PAYLOADS: skip_reasons(self._placements.where("NOT accepted")),
+        }
+
+    def last_core_id(self) -> int:
+        """The highest core row id issued once all records are applied."""
+        return self._core_id + count_cores(self._records.launches)
+
+    def with_sizes(self, steps: DataFrame) -> DataFrame:
+        """Add to each row the table sizes and the last core id after its ``step``.
+
+        The sizes are summed from the rows that each step adds and removes, so the tables
+        in between are never built.
+        """
+        quiet = steps.selectExpr("step", "NULL AS size", "0L AS change")
+        # The window holds one row per step of a single commit, after one for the stored rows.
+        totals = {
+            size: f"sum(sum(IF(size = '{size}', change, 0))) OVER (ORDER BY step)"
+            for size in _SIZES
+        }
+        totals["last_core_id"] += f" + {self._core_id}L"
+        sizes = union_all([quiet, *self._size_changes()]).groupBy("step").agg(*named(**totals))
+        return steps.join(sizes, "step")
+
+    @cached_property
+    def _tenures(self) -> DataFrame:
+        """``id``, ``seq``, ``began`` and ``ended`` of the launches that the records touch.
+
+        These are the records still standing at the end of their own step, and the stored
+        launches that get replaced, which have neither ``seq`` nor ``began``. A tenure ends in
+        the first later step that claims its id or name.
+        """
+        by_id, by_name = (_claims(self._records.launches, key) for key in ("id", "name"))
+        fed = by_id.join(by_name.drop("step"), "seq").selectExpr(
+            "id", "seq", "step AS began", "least(next_id_step, next_name_step) AS ended"
+        )
+        old = self._stored["launches"].select("id", "name")
+        for key in ("id", "name"):
+            first = self._records.launches.groupBy(key).agg(*named(**{f"{key}_step": "min(step)"}))
+            old = old.join(first, key, "left")
+        old = old.selectExpr("id", "least(id_step, name_step) AS ended").where("ended IS NOT NULL")
+        return materialize(fed.unionByName(old, allowMissingColumns=True))
+
+    @cached_property
+    def _replaced(self) -> DataFrame:
+        return self._tenures.where("seq IS NULL").select("id")
+
+    @cached_property
+    def _untouched(self) -> DataFrame:
+        return self._stored["launches"].join(self._replaced, "id", "left_anti")
+
+    @cached_property
+    def _placements(self) -> DataFrame:
+        """Per payload record: whether its launch stood in its step, and whether it still stands."""
+        changing = self._tenures.groupBy("id").agg(
+            *named(spans="collect_list(struct(began, ended))")  # At most one span per step.
+        )
+        constant = self._untouched.selectExpr(
+            "id", "array(struct(bigint(NULL) AS began, bigint(NULL) AS ended)) AS spans"
+        )
+        launches = changing.unionByName(constant).withColumnRenamed("id", "launch_id")
+        covers = "coalesce(span.began <= step, true) AND coalesce(step < span.ended, true)"
+        keys = self._records.payloads.selectExpr(*_ORDER, "id", "launch_id")
+        return materialize(
+            join_parent(keys, launches, "launch_id", "left")
+            .selectExpr(*keys.columns, f"get(filter(spans, span -> {covers}), 0) AS span")
+            .selectExpr(
+                *keys.columns,
+                f"{NAMES_A_LAUNCH} AND span IS NOT NULL AS accepted",
+                "span.ended IS NULL AS still_linked",
+            )
+        )
 
+    def _payloads(self) -> DataFrame:
+        stored, accepted = self._stored["payloads"], self._placements.where("accepted")
+        links = survivors(accepted, ["id"], _POSITION).selectExpr(
+            "seq", "IF(still_linked, launch_id, NULL) AS launch_id"
+        )
+        new = self._records.payloads.drop("launch_id").join(links, "seq")
+        kept = delete_matching(stored, accepted.select("id").distinct(), "id")
+        unlinked = unlink_matching(kept, self._replaced, "launch_id", sized_by=stored)
+        return unlinked.unionByName(new.selectExpr(*stored.columns))
+
+    def _size_changes(self) -> list[DataFrame]:
+        """Rows of ``step``, the ``size`` that it affects and the ``change`` to that size."""
+        stored = self._stored
+        core_counts = self._records.launches.selectExpr(*_ORDER, "size(cores) AS cores")
+        fed = self._tenures.join(core_counts, "seq")
+        old_counts = stored["launch_cores"].groupBy("launch_id").count().toDF("id", "cores")
+        old = self._tenures.where("seq IS NULL").join(old_counts, "id", "left")
+
+        # Only the first accepted record of a payload id changes the number of rows.
+        accepted = self._placements.where("accepted")
+        first_sent = (
+            accepted.where("id IS NOT NULL")
+            .groupBy("id")
+            .agg(*named(step="min(step)"))
+            .join(stored["payloads"].groupBy("id").count(), "id", "left")
+        )
 
-def apply_records(
-    stored: Mapping[str, DataFrame], records: FeedSet, last_core_id: int
-) -> dict[str, DataFrame]:
-    """The five tables after the records, and the list of skipped payloads, by name."""
-    tenures = materialize(_tenures(stored["launches"], records.launches))
-    replaced = tenures.where("seq IS NULL").select("id")
-    untouched = stored["launches"].join(replaced, "id", "left_anti")
-    staying = records.launches.join(tenures.where("ended IS NULL"), "seq", "left_semi")
-    placements = materialize(_place_payloads(records.payloads, tenures, untouched))
-    new_dates = date_rows(records.launches, *_ORDER)
-    new_cores = numbered_cores(records.launches, staying, last_core_id, _ORDER)
-    old_cores = delete_matching(stored["launch_cores"], replaced, "launch_id")
-    return {
-        "rockets": upsert(stored["rockets"], records.rockets, ROCKETS.unique, _POSITION),
-        "launches": untouched.unionByName(launch_rows(staying, "seq")),
-        "launch_dates": upsert(stored["launch_dates"], new_dates, LAUNCH_DATES.unique, _POSITION),
-        "launch_cores": old_cores.unionByName(new_cores),
-        "payloads": _merge_payloads(stored["payloads"], records.payloads, placements, replaced),
-        SKIPPED_PAYLOADS: skip_reasons(placements.where("NOT accepted")),
-    }
+        def changes(rows: DataFrame, step: str, **amounts: str) -> DataFrame:
+            pairs = ", ".join(f"'{size}', bigint({amount})" for size, amount in amounts.items())
+            return rows.selectExpr(f"{step} AS step", f"explode(map({pairs})) AS (size, change)")
+
+        return [
+            changes(stored["launches"], "NULL", launch_rows="1"),
+            changes(stored["launch_cores"], "NULL", core_rows="1"),
+            changes(stored["payloads"], "NULL", payload_rows="1"),
+            changes(core_counts, "step", last_core_id="cores"),
+            changes(fed, "began", launch_rows="1", core_rows="cores"),
+            changes(fed.where("ended IS NOT NULL"), "ended", launch_rows="-1", core_rows="-cores"),
+            changes(old, "ended", launch_rows="-1", core_rows="-coalesce(cores, 0)"),
+            changes(accepted.where("id IS NULL"), "step", payload_rows="1"),
+            changes(first_sent, "step", payload_rows="1 - coalesce(count, 0)"),
+        ]
 
 
 def skip_reasons(skipped: DataFrame) -> DataFrame:
@@ -60,66 +178,11 @@ def skip_reasons(skipped: DataFrame) -> DataFrame:
     )
 
 
-def _tenures(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """``id``, ``seq``, ``began`` and ``ended`` of the launches that the records touch.
-
-    These are the records still standing at the end of their own step, and the stored
-    launches that get replaced, which have neither ``seq`` nor ``began``. A tenure ends in
-    the first later step that claims its id or name.
-    """
-    by_id, by_name = _claims(records, "id"), _claims(records, "name")
-    fed = by_id.join(by_name.drop("step"), "seq").selectExpr(
-        "id", "seq", "step AS began", "least(next_id_step, next_name_step) AS ended"
-    )
-    old = stored.select("id", "name")
-    for key, claims in (("id", by_id), ("name", by_name)):
-        first_claims = claims.where(f"is_first_{key}").selectExpr(key, f"step AS {key}_step")
-        old = old.join(first_claims, key, "left")
-    old = old.selectExpr("id", "least(id_step, name_step) AS ended").where("ended IS NOT NULL")
-    return fed.unionByName(old, allowMissingColumns=True)
-
-
 def _claims(records: DataFrame, key: str) -> DataFrame:
+    """The last record to claim each key in each step, and the next step to claim it again."""
     # One row per key and step reaches the window, however often the key was sent.
-    window = f"OVER (PARTITION BY {key} ORDER BY step)"
     return (
         records.groupBy(key, "step")
         .agg(*named(seq="max(seq)"))
-        .selectExpr(
-            "*",
-            f"lead(step) {window} AS next_{key}_step",
-            f"lag(step) {window} IS NULL AS is_first_{key}",
-        )
-    )
-
-
-def _place_payloads(payloads: DataFrame, tenures: DataFrame, untouched: DataFrame) -> DataFrame:
-    """Per payload record: whether its launch stood in its step, and whether it still stands."""
-    changing = tenures.groupBy("id").agg(*named(spans="collect_list(struct(began, ended))"))
-    constant = untouched.selectExpr(
-        "id", "array(struct(bigint(NULL) AS began, bigint(NULL) AS ended)) AS spans"
-    )
-    launches = changing.unionByName(constant).withColumnRenamed("id", "launch_id")
-    covers = "coalesce(span.began <= step, true) AND coalesce(step < span.ended, true)"
-    keys = payloads.selectExpr(*_ORDER, "id", "launch_id")
-    return (
-        join_parent(keys, launches, "launch_id", "left")
-        .selectExpr(*keys.columns, f"get(filter(spans, span -> {covers}), 0) AS span")
-        .selectExpr(
-            *keys.columns,
-            f"{NAMES_A_LAUNCH} AND span IS NOT NULL AS accepted",
-            "span.ended IS NULL AS still_linked",
-        )
-    )
-
-
-def _merge_payloads(
-    stored: DataFrame, records: DataFrame, placements: DataFrame, replaced: DataFrame
-) -> DataFrame:
-    accepted = placements.where("accepted")
-    links = survivors(accepted, ["id"], _POSITION).selectExpr(
-        "seq", "IF(still_linked, launch_id, NULL) AS launch_id"
+        .selectExpr("*", f"lead(step) OVER (PARTITION BY {key} ORDER BY step) AS next_{key}_step")
     )
-    new = records.drop("launch_id").join(links, "seq").selectExpr(*stored.columns)
-    kept = delete_matching(stored, accepted.select("id").distinct(), "id")
-    return unlink_matching(kept, replaced, "launch_id", sized_by=stored).unionByName(new)

@@ -32,6 +32,11 @@ def write_last_core_id(spark: SparkSession, folder: str, last_id: int) -> None:
     Files(spark).create_text(f"{folder}/{_COUNTER_FILE}", str(last_id))
 
 
+def count_cores(records: DataFrame) -> int:
+    """How many ids the cores of parsed launch records draw."""
+    return records.selectExpr("coalesce(sum(size(cores)), 0)").first()[0]
+
+
 def numbered_cores(
     records: DataFrame, staying: DataFrame, last_id: int, order: Sequence[str]
 ) -> DataFrame:

@@ -10,6 +10,13 @@ from downrange.jobs import job
 from downrange.schemas import LAUNCH_DATES, LAUNCHES, Table
 from downrange.sources.feeds import LAUNCH_RECORDS, NAMES_A_LAUNCH, PAYLOAD_RECORDS, ROCKET_RECORDS
 
+# The fields of a launch record that its row in ``launches`` is made from.
+LAUNCH_FIELDS = (
+    *(field.column for field in LAUNCH_RECORDS.fields if field.column in LAUNCHES.columns),
+    "date_utc",
+    "date_precision",
+)
+
 
 def launch_rows(records: DataFrame, *keep: str) -> DataFrame:
     """Parsed launch records as the columns to keep, then those of ``launches``."""
@@ -42,9 +49,14 @@ def flatten_rockets(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def flatten_launches(spark: SparkSession, folder: str) -> DataFrame:
     """Every launch record as a row of the launches table, identified by its seq."""
-    columns = [field.column for field in LAUNCH_RECORDS.fields if field.column in LAUNCHES.columns]
-    records = LAUNCH_RECORDS.read(spark, folder, *columns, "date_utc", "date_precision")
-    return launch_rows(records, "seq")
+    return launch_rows(LAUNCH_RECORDS.read(spark, folder, *LAUNCH_FIELDS), "seq")
+
+
+@job
+def project_launch_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """The verbatim date fields of every launch record as a row of the launch_dates table."""
+    _, *date_fields = LAUNCH_DATES.columns
+    return date_rows(LAUNCH_RECORDS.read(spark, folder, "id", *date_fields), "seq")
 
 
 @job

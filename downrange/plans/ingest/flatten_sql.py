@@ -48,6 +48,13 @@ SELECT seq, {_each(text, "id")}, {_each(integer, "flight_number")}, {_each(text,
 FROM launch_feed
 """
 
+PROJECT_LAUNCH_DATES = f"""
+SELECT seq, {text("id")} AS launch_id,
+       {_each(text, "date_utc", "date_local", "date_precision", "static_fire_date_utc")},
+       {_each(integer, "static_fire_date_unix")}
+FROM launch_feed
+"""
+
 EXPLODE_LAUNCH_CORES = f"""
 SELECT seq, pos, launch_id, {text("core")} AS core_id, {_each(integer, "flight")},
        {_each(flag, "gridfins", "legs", "reused", "landing_attempt", "landing_success")},

@@ -16,6 +16,10 @@ from downrange.sources.tables import read_table, table_path
 from downrange.workspace import new_folder, run_together
 
 _CHILD_TABLES = (LAUNCH_CORES, PAYLOADS)
+_CORE_LOOKUP = {
+    "parquet.bloom.filter.enabled#core_id": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
 
 
 @job
@@ -23,14 +27,16 @@ def write_clustered(spark: SparkSession, folder: str, output: str | None = None)
     """Rewrite launches by year and time, and their child tables by launch; describe the result.
 
     A lookup of one year reads only that year's folder. Files cover narrow ranges of time
-    or of launch ids, so Parquet statistics rule most of them out for other lookups.
+    or of launch ids, so Parquet statistics rule most of them out for other lookups. Core ids
+    get a Bloom filter wherever they are too many for a dictionary.
     """
     output = output or new_folder(spark, "clustered")
-    run_together(
-        spark,
-        partial(_write_by_date, read_table(spark, folder, LAUNCHES), output),
-        *(partial(_write_by_launch, read_table(spark, folder, t), t, output) for t in _CHILD_TABLES),
+    by_date = partial(_write_by_date, read_table(spark, folder, LAUNCHES), output)
+    by_launch = (
+        partial(_write_by_launch, read_table(spark, folder, table), table, output)
+        for table in _CHILD_TABLES
     )
+    run_together(spark, by_date, *by_launch)
 
     launches = read_table(spark, output, LAUNCHES).selectExpr(
         "'launches' AS table_name", "year", "id AS launch_id", "date_unix"
@@ -71,5 +77,6 @@ def _write_by_launch(children: DataFrame, table: Table, output: str) -> None:
         .repartitionByRange("launch_id", "_salt")
         .drop("_salt")
         .sortWithinPartitions("launch_id")
-        .write.parquet(table_path(output, table.name))
+        .write.options(**_CORE_LOOKUP)
+        .parquet(table_path(output, table.name))
     )

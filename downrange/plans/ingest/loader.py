@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downrange.functions import named
-from downrange.plans.ingest.apply import apply_records
+from downrange.operators import union_all
+from downrange.operators.skew import join_parent
+from downrange.plans.ingest.apply import Merge
 from downrange.plans.ingest.core_ids import read_last_core_id, write_last_core_id
 from downrange.plans.quality.gate import audit, judge_batches
 from downrange.schemas import STORED_TABLES, Table
+from downrange.sizing import spread
 from downrange.sources.feeds import FEEDS, FeedSet
 from downrange.sources.store import Commit, Store
 from downrange.sources.tables import MissingTableError, read_or_empty, read_table, write_tables
-from downrange.workspace import materialize, run_together
+from downrange.workspace import materialize, run_together, temporary_steps
 
 log = logging.getLogger(__name__)
 
@@ -36,19 +38,43 @@ BATCHES = Table(
         "accepted": "BOOLEAN",
         "reasons": "ARRAY<STRING>",
         "commit": "BIGINT",
+        # The state after the batch; null unless the loader tracks sizes.
+        "launch_rows": "BIGINT",
+        "core_rows": "BIGINT",
+        "payload_rows": "BIGINT",
+        "last_core_id": "BIGINT",
     },
 )
 
 
+@dataclass(frozen=True)
+class State:
+    """What a commit records: its own folder, that of the current tables, and its last batch."""
+
+    version: str | None = None
+    tables: str | None = None
+    last_batch: int | None = None
+
+    @classmethod
+    def of(cls, commit: Commit | None) -> State:
+        """The state after a commit, or that of a store without any."""
+        return cls(**commit.facts) if commit else cls()
+
+
 @dataclass(frozen=True)
 class Draft:
-    """A version that is written but that no reader sees until it is published."""
+    """A planned commit: the tables to write into a fresh ``folder``, and the state after it."""
 
     base: Commit | None
-    version: str
-    changes_tables: bool
-    last_batch: int | None
-    last_core_id: int
+    state: State
+    folder: str
+    outputs: dict[str, DataFrame]
+    last_core_id: int | None
+
+    @property
+    def changes_tables(self) -> bool:
+        """False if all batches were refused, so that only the ledger grows."""
+        return self.state.tables == self.state.version
 
 
 class Loader:
@@ -56,14 +82,18 @@ class Loader:
 
     Each commit holds the five tables, the payloads it skipped and the ledger of all
     batches so far. A new store starts from whichever of the five tables the folder
-    ``seed`` has, and otherwise from empty ones. The loader keeps nothing in memory, so
-    a new one carries on where an interrupted one stopped.
+    ``seed`` has, and otherwise from empty ones. With ``track_sizes`` the ledger also gets
+    the table sizes after each batch, for one more pass over the stored keys. The loader
+    keeps nothing in memory, so a new one carries on where an interrupted one stopped.
     """
 
-    def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, seed: str | None = None, *, track_sizes: bool = False
+    ):
         self._spark = spark
         self._store = Store(spark, root)
         self._seed = seed
+        self._track_sizes = track_sizes
 
     def load_batches(self, feeds: FeedSet, per_commit: int = BATCHES_PER_COMMIT) -> None:
         """Apply the batches after the last finished one, in ascending order.
@@ -71,8 +101,13 @@ class Loader:
         A commit rewrites the tables once however many batches it covers, so a lower
         ``per_commit`` buys finer restart points with more writing.
         """
-        for draft in self.drafts(feeds, per_commit):
-            self.publish(draft)
+        while True:
+            waiting = self.unfinished(feeds, per_commit + 1)
+            if waiting or self._store.latest() is None:
+                with temporary_steps(self._spark):
+                    self.publish(self.draft(feeds.in_batches(waiting[:per_commit])))
+            if len(waiting) <= per_commit:
+                return
 
     def load_at_once(self, feeds: FeedSet, faults: DataFrame | None = None) -> Commit:
         """Apply all acceptable batches as one load, whether or not they were loaded before.
@@ -80,106 +115,97 @@ class Loader:
         Records count in ``seq`` order alone, and all launches precede all payloads.
         ``faults`` lists further batches to refuse, as ``batch_id`` and ``reason``.
         """
+        with temporary_steps(self._spark):
+            return self.publish(self.draft(feeds, faults, at_once=True))
+
+    def unfinished(self, feeds: FeedSet, limit: int = BATCHES_PER_COMMIT) -> list[int]:
+        """The ids of the next ``limit`` batches after the last finished one."""
+        batches = union_all(raw.select("batch_id") for raw in feeds)
+        last_batch = State.of(self._store.latest()).last_batch
+        if last_batch is not None:
+            batches = batches.where(F.col("batch_id") > last_batch)
+        return [row.batch_id for row in batches.distinct().orderBy("batch_id").take(limit)]
+
+    def draft(
+        self, feeds: FeedSet, faults: DataFrame | None = None, *, at_once: bool = False
+    ) -> Draft:
+        """Validate raw records and plan the next commit, without touching the store."""
+        spark, store = self._spark, self._store
+        base, version = store.latest(), store.new_version()
+        before = State.of(base)
+        step = F.expr("0L" if at_once else "batch_id")
+
         records = self._parse(feeds)
-        batches = materialize(judge_batches(records, faults))
-        return self.publish(self._write(self._store.latest(), records, batches, step="0L"))
-
-    def drafts(self, feeds: FeedSet, per_commit: int) -> Iterator[Draft]:
-        """Write the unfinished batches group by group. Publish each before taking the next."""
-        base = self._store.latest()
-        records = self._parse(FeedSet(*(_unfinished(raw, base) for raw in feeds)))
-        verdicts = materialize(judge_batches(records))
-        commits = -(-verdicts.count() // per_commit)
-        for _ in range(commits if base else max(commits, 1)):
-            batches = _unfinished(verdicts, base).orderBy("batch_id").limit(per_commit)
-            yield self._write(base, records, batches, step="batch_id")
-            base = self._store.latest()
+        verdicts = materialize(judge_batches(records, faults))
+        summary = verdicts.agg(
+            F.greatest(F.max("batch_id"), F.lit(before.last_batch)).alias("last_batch"),
+            *named(any_accepted="bool_or(accepted)"),
+        ).first()
+
+        source = store.path(before.tables) if base else self._seed
+        merge = Merge(
+            {table.name: read_or_empty(spark, source, table.traced) for table in STORED_TABLES},
+            FeedSet(*(rows.withColumn("step", step) for rows in _accepted(records, verdicts))),
+            read_last_core_id(spark, source),
+        )
+        entries = verdicts.selectExpr("*", f"{base.number + 1 if base else 1}L AS commit")
+        if self._track_sizes:
+            entries = merge.with_sizes(entries.withColumn("step", step)).drop("step")
+        earlier = read_or_empty(spark, store.path(before.version) if base else None, BATCHES)
+        ledger = {BATCHES.name: earlier.unionByName(entries, allowMissingColumns=True)}
+
+        if base and not summary.any_accepted:
+            state = State(version, before.tables, summary.last_batch)
+            return Draft(base, state, store.path(version), ledger, last_core_id=None)
+        tables, last_core_id = run_together(spark, merge.tables, merge.last_core_id)
+        state = State(version, version, summary.last_batch)
+        return Draft(base, state, store.path(version), ledger | tables, last_core_id)
 
     def publish(self, draft: Draft) -> Commit:
-        """Check a draft's tables and make them current; raises IntegrityError if they fail."""
+        """Write a draft, check it and make it current; raises IntegrityError if it is unsound."""
+        written = write_tables(draft.outputs, draft.folder)
         if draft.changes_tables:
-            folder = self._store.path(draft.version)
-            written = {t.name: read_table(self._spark, folder, t.traced) for t in STORED_TABLES}
-            tables, sizes = draft.version, audit(written)
-        else:
-            tables, sizes = draft.base.facts["tables"], draft.base.facts["sizes"]
-        commit = self._store.publish(
-            draft.base,
-            version=draft.version,
-            tables=tables,
-            sizes=sizes,
-            last_batch=draft.last_batch,
-            last_core_id=draft.last_core_id,
-        )
-        log.info("Published commit %d with table sizes %s", commit.number, sizes)
+            write_last_core_id(self._spark, draft.folder, draft.last_core_id)
+            audit(written)
+        commit = self._store.publish(draft.base, **asdict(draft.state))
+        log.info("Published commit %d, through batch %s", commit.number, draft.state.last_batch)
         return commit
 
     def tables_folder(self) -> str:
         """The folder with the current five tables, which any report can be pointed at."""
-        return self._store.path(self._current().facts["tables"])
+        return self._store.path(self._current().tables)
 
     def audit_folder(self) -> str:
         """The folder with the newest commit's ledger of batches and skipped payloads."""
-        return self._store.path(self._current().facts["version"])
+        return self._store.path(self._current().version)
 
     def next_batch_id(self) -> int:
         """A batch id above all that the store has seen."""
-        base = self._store.latest()
-        return (base and base.facts["last_batch"] or 0) + 1
+        return (State.of(self._store.latest()).last_batch or 0) + 1
 
     def ledger(self) -> DataFrame:
-        """Every finished batch, with the table ``sizes`` and ``last_core_id`` of its commit."""
-        commits = self._store.history("sizes: MAP<STRING, BIGINT>, last_core_id: BIGINT")
-        return read_table(self._spark, self.audit_folder(), BATCHES).join(commits, "commit")
+        """Every finished batch: its records per feed, its fate and the commit that holds it."""
+        return read_table(self._spark, self.audit_folder(), BATCHES)
 
-    def _current(self) -> Commit:
+    def _current(self) -> State:
         commit = self._store.latest()
         if commit is None:
             raise MissingTableError(f"Nothing has been loaded into {self._store.path('')} yet.")
-        return commit
+        return State.of(commit)
 
     def _parse(self, feeds: FeedSet) -> FeedSet:
         """Decode every record once; all later steps read typed columns."""
-        parsed = (
-            feed.parse(raw, keep=("seq", "batch_id")) for feed, raw in zip(FEEDS, feeds, strict=True)
+        writes = (
+            partial(materialize, feed.parse(spread(raw), keep=("seq", "batch_id")))
+            for feed, raw in zip(FEEDS, feeds, strict=True)
         )
-        return FeedSet(*run_together(self._spark, *(partial(materialize, rows) for rows in parsed)))
+        return FeedSet(*run_together(self._spark, *writes))
 
-    def _write(self, base: Commit | None, records: FeedSet, batches: DataFrame, step: str) -> Draft:
-        spark, store = self._spark, self._store
-        source = store.path(base.facts["tables"]) if base else self._seed
-        accepted = batches.where("accepted").select("batch_id")
-        records = FeedSet(
-            *(
-                rows.join(accepted, "batch_id", "left_semi").withColumn("step", F.expr(step))
-                for rows in records
-            )
-        )
-        new_cores = records.launches.selectExpr("coalesce(sum(size(cores)), 0)").scalar()
-        summary = (
-            batches.agg(*named(last_batch="max(batch_id)", accepted="count_if(accepted)"))
-            .withColumn("new_cores", new_cores)
-            .first()
-        )
 
-        earlier = read_or_empty(spark, base and store.path(base.facts["version"]), BATCHES)
-        number = base.number + 1 if base else 1
-        outputs = {BATCHES.name: earlier.unionByName(batches.withColumn("commit", F.lit(number)))}
-        last_core_id = read_last_core_id(spark, source)
-        changes_tables = base is None or summary.accepted > 0
-        if changes_tables:
-            stored = {t.name: read_or_empty(spark, source, t.traced) for t in STORED_TABLES}
-            outputs |= apply_records(stored, records, last_core_id)
-
-        version = store.new_version()
-        write_tables(outputs, store.path(version))
-        last_core_id += summary.new_cores
-        write_last_core_id(spark, store.path(version), last_core_id)
-        seen = (summary.last_batch, base and base.facts["last_batch"])
-        last_batch = max((batch for batch in seen if batch is not None), default=None)
-        return Draft(base, version, changes_tables, last_batch, last_core_id)
-
-
-def _unfinished(rows: DataFrame, base: Commit | None) -> DataFrame:
-    last_batch = base and base.facts["last_batch"]
-    return rows if last_batch is None else rows.where(f"batch_id > {last_batch}L")
+def _accepted(records: FeedSet, verdicts: DataFrame) -> list[DataFrame]:
+    """The records outside refused batches. A short list of those becomes a filter on the scan."""
+    refused = verdicts.where("NOT accepted").select("batch_id")
+    ids = [row.batch_id for row in refused.take(BATCHES_PER_COMMIT + 1)]
+    if len(ids) <= BATCHES_PER_COMMIT:
+        return [rows.where(~F.col("batch_id").isin(ids)) for rows in records]
+    return [join_parent(rows, refused, "batch_id", "left_anti") for rows in records]

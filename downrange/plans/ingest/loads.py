@@ -6,17 +6,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from downrange.functions import named
 from downrange.jobs import job
 from downrange.operators import union_all
-from downrange.plans.ingest.loader import Loader
+from downrange.plans.ingest.apply import SKIPPED_PAYLOADS
+from downrange.plans.ingest.loader import BATCHES, Loader
 from downrange.plans.ingest.responses import arrays_to_feeds, fetch_answers, land_and_split
 from downrange.plans.reports.headline import report_run
-from downrange.schemas import FEED_RESPONSES, LAUNCH_CORES, STORED_TABLES
+from downrange.schemas import FEED_RESPONSES, LAUNCH_CORES, LAUNCHES, STORED_TABLES
 from downrange.sources.feeds import FEEDS, read_feeds
 from downrange.sources.landing import split_arrays
 from downrange.sources.store import Store
-from downrange.sources.tables import read_table
-from downrange.workspace import materialize, new_folder
+from downrange.sources.tables import read_table, write_table
+from downrange.workspace import materialize, new_folder, temporary_steps
 
 
 class RefusedBatchError(RuntimeError):
@@ -45,6 +47,39 @@ def load_feeds(spark: SparkSession, folder: str, output: str | None = None) -> D
     )
 
 
+@job
+def dry_run_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Account for every fetched record, per batch and feed, without writing the tables.
+
+    Counts of fetched records overstate what a load adds. Under ``load_feeds`` each record is
+    refused with its batch, skipped for want of a launch, superseded by a later one, or kept.
+    """
+    feeds = read_feeds(spark, folder)
+    planned = Loader(spark, new_folder(spark, "store"), seed=folder).draft(feeds).outputs
+    skipped = planned[SKIPPED_PAYLOADS].selectExpr("'payloads' AS feed", "seq", "false AS is_kept")
+    kept, fetched = [], []
+    for feed, raw in zip(FEEDS, feeds, strict=True):
+        loaded = planned[feed.name].where("seq IS NOT NULL")
+        kept.append(loaded.selectExpr(f"'{feed.name}' AS feed", "seq", "true AS is_kept"))
+        fetched.append(raw.selectExpr(f"'{feed.name}' AS feed", "seq", "batch_id"))
+    return (
+        union_all(fetched)
+        .join(union_all([skipped, *kept]).distinct(), ["feed", "seq"], "left")
+        .groupBy("batch_id", "feed")
+        .agg(*named(fetched="count(*)", skipped="count_if(NOT is_kept)", kept="count_if(is_kept)"))
+        .join(planned[BATCHES.name].select("batch_id", "accepted"), "batch_id")
+        .selectExpr(
+            "batch_id",
+            "feed",
+            "fetched",
+            "IF(accepted, 0, fetched) AS refused",
+            "skipped",
+            "IF(accepted, fetched - skipped - kept, 0) AS superseded",
+            "kept",
+        )
+    )
+
+
 @job
 def load_from_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """First load: land the answers as JSON files, then create and fill the five tables.
@@ -53,10 +88,11 @@ def load_from_files(spark: SparkSession, folder: str, output: str | None = None)
     value, is refused whole. The other runs form one load. Returns the tables' sizes.
     """
     output = output or new_folder(spark, "first-load")
-    arrays, unreadable = land_and_split(read_table(spark, folder, FEED_RESPONSES), output)
     loader = Loader(spark, f"{output}/store")
-    faults = unreadable.selectExpr("run_id AS batch_id", "reason")
-    loader.load_at_once(arrays_to_feeds(arrays), faults)
+    with temporary_steps(spark):
+        arrays, unreadable = land_and_split(read_table(spark, folder, FEED_RESPONSES), output)
+        faults = unreadable.selectExpr("run_id AS batch_id", "reason")
+        loader.load_at_once(arrays_to_feeds(arrays), faults)
     return _table_sizes(spark, loader.tables_folder()).drop("max_id")
 
 
@@ -97,30 +133,32 @@ def reload_same_feeds(spark: SparkSession, folder: str, output: str | None = Non
 
 @job
 def resume_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Recovery drill: commit batch by batch, stop inside the middle one, and restart.
+    """Recovery drill: load half of the batches, stop inside the next one, and restart.
 
-    The stop comes after that batch is written and before it is published. A second loader
+    The stop leaves that batch's launches written and its other tables not. A second loader
     then finishes from the commit records alone. Returns each batch's fate and the table
     sizes after it, which equal those of an unbroken run.
     """
     output = output or new_folder(spark, "store")
     feeds = read_feeds(spark, folder)
-    middle = union_all(raw.select("batch_id") for raw in feeds).distinct().count() // 2
-
-    interrupted = Loader(spark, output, seed=folder)
-    for finished, draft in enumerate(interrupted.drafts(feeds, per_commit=1)):
-        if finished == middle:
-            break
-        interrupted.publish(draft)
 
-    restarted = Loader(spark, output, seed=folder)
-    restarted.load_batches(feeds, per_commit=1)
+    interrupted = Loader(spark, output, seed=folder, track_sizes=True)
+    waiting = interrupted.unfinished(feeds)
+    middle = len(waiting) // 2
+    interrupted.load_batches(feeds.in_batches(waiting[:middle]))
+    with temporary_steps(spark):
+        abandoned = interrupted.draft(feeds.in_batches(waiting[middle : middle + 1]))
+        name = LAUNCHES.name if abandoned.changes_tables else BATCHES.name
+        write_table(abandoned.outputs[name], abandoned.folder, name)
+
+    restarted = Loader(spark, output, seed=folder, track_sizes=True)
+    restarted.load_batches(feeds)
     return restarted.ledger().selectExpr(
         "batch_id",
         "IF(accepted, 'loaded', 'refused') AS status",
-        "sizes.launches AS launch_rows",
-        "sizes.launch_cores AS core_rows",
-        "sizes.payloads AS payload_rows",
+        "launch_rows",
+        "core_rows",
+        "payload_rows",
         "last_core_id",
     )
 
@@ -144,7 +182,8 @@ def load_from_endpoints(spark: SparkSession, urls: Mapping[str, str], root: str)
     faults = answers.where("outcome <> 'ok'").selectExpr(
         "run_id AS batch_id", "concat_ws(': ', feed, outcome, error) AS reason"
     )
-    loader.load_at_once(arrays_to_feeds(materialize(split_arrays(answers))), faults)
+    with temporary_steps(spark):
+        loader.load_at_once(arrays_to_feeds(materialize(split_arrays(answers))), faults)
     refusal = loader.ledger().where(f"batch_id = {batch_id} AND NOT accepted").first()
     if refusal:
         raise RefusedBatchError(f"Batch {batch_id} was refused: {'; '.join(refusal.reasons)}")

@@ -8,14 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from downrange.functions import named
 from downrange.jobs import job
-from downrange.operators.merge import delete_matching, displaced, survivors, unlink_matching, upsert
+from downrange.operators.merge import delete_matching, displaced, survivors, upsert
 from downrange.operators.skew import join_parent
 from downrange.plans.ingest.apply import SKIPPED_PAYLOADS, skip_reasons
-from downrange.plans.ingest.core_ids import numbered_cores, read_last_core_id, write_last_core_id
-from downrange.plans.ingest.flatten import date_rows, launch_rows
-from downrange.schemas import LAUNCH_CORES, LAUNCH_DATES, LAUNCHES, PAYLOADS, ROCKETS
+from downrange.plans.ingest.core_ids import (
+    count_cores,
+    numbered_cores,
+    read_last_core_id,
+    write_last_core_id,
+)
+from downrange.plans.ingest.flatten import LAUNCH_FIELDS, launch_rows, project_launch_dates
+from downrange.schemas import LAUNCH_CORES, LAUNCH_DATES, LAUNCHES, PAYLOADS, ROCKETS, Table
 from downrange.sources.feeds import (
     LAUNCH_RECORDS,
     NAMES_A_LAUNCH,
@@ -24,7 +28,7 @@ from downrange.sources.feeds import (
     Feed,
 )
 from downrange.sources.tables import read_table, write_table, write_tables
-from downrange.workspace import materialize, new_folder, reusable
+from downrange.workspace import materialize, new_folder, reusable, temporary_steps
 
 LEFT_OUT = "left_out"
 
@@ -45,13 +49,8 @@ def complete_launches(spark: SparkSession, folder: str, *columns: str) -> DataFr
 @job
 def upsert_launches(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge launch records into ``launches``; each replaces all rows with its id or its name."""
-    records = materialize(launch_rows(LAUNCH_RECORDS.read(spark, folder), "seq"))
-    stored = read_table(spark, folder, LAUNCHES.traced)
-    tables = {
-        LAUNCHES.name: upsert(stored, records.where(LAUNCH_RECORDS.is_complete), LAUNCHES.unique),
-        LEFT_OUT: left_out(LAUNCH_RECORDS, records),
-    }
-    return write_tables(tables, output or new_folder(spark, "merge"))[LAUNCHES.name].select(
+    records = launch_rows(LAUNCH_RECORDS.read(spark, folder, *LAUNCH_FIELDS), "seq")
+    return _merge_complete(LAUNCH_RECORDS, records, LAUNCHES, folder, output).select(
         "id", "name", "flight_number", "date_unix", "rocket", "success", "upcoming", "seq"
     )
 
@@ -59,13 +58,8 @@ def upsert_launches(spark: SparkSession, folder: str, output: str | None = None)
 @job
 def upsert_rockets(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge rocket records into ``rockets``; each replaces all rows with its id or its name."""
-    records = materialize(ROCKET_RECORDS.read(spark, folder))
-    stored = read_table(spark, folder, ROCKETS.traced)
-    tables = {
-        ROCKETS.name: upsert(stored, records.where(ROCKET_RECORDS.is_complete), ROCKETS.unique),
-        LEFT_OUT: left_out(ROCKET_RECORDS, records),
-    }
-    return write_tables(tables, output or new_folder(spark, "merge"))[ROCKETS.name].select(
+    records = ROCKET_RECORDS.read(spark, folder)
+    return _merge_complete(ROCKET_RECORDS, records, ROCKETS, folder, output).select(
         "id", "name", "active", "cost_per_launch", "success_rate_pct", "seq"
     )
 
@@ -73,11 +67,11 @@ def upsert_rockets(spark: SparkSession, folder: str, output: str | None = None)
 @job
 def upsert_launch_dates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the date fields of all launch records with an id into ``launch_dates``."""
-    _, *date_fields = LAUNCH_DATES.columns
-    records = LAUNCH_RECORDS.read(spark, folder, "id", *date_fields).where("id IS NOT NULL")
+    records = project_launch_dates(spark, folder).where("launch_id IS NOT NULL")
     stored = read_table(spark, folder, LAUNCH_DATES.traced)
-    merged = upsert(stored, materialize(date_rows(records, "seq")), LAUNCH_DATES.unique)
-    return write_table(merged, output or new_folder(spark, "merge"), LAUNCH_DATES.name)
+    with temporary_steps(spark):
+        merged = upsert(stored, materialize(records), LAUNCH_DATES.unique)
+        return write_table(merged, output or new_folder(spark, "merge"), LAUNCH_DATES.name)
 
 
 @job
@@ -86,85 +80,56 @@ def upsert_payloads(spark: SparkSession, folder: str, output: str | None = None)
 
     The launch is checked first, so a skipped record never displaces an earlier version.
     """
+    output = output or new_folder(spark, "merge")
     launches = read_table(spark, folder, LAUNCHES)
-    records = materialize(PAYLOAD_RECORDS.read(spark, folder))
-    skipped = reusable(_without_launch(records, launches))
-    accepted = records.join(skipped.select("seq"), "seq", "left_anti")
     stored = read_table(spark, folder, PAYLOADS.traced)
-    tables = {PAYLOADS.name: upsert(stored, accepted, PAYLOADS.unique), SKIPPED_PAYLOADS: skipped}
-    return write_tables(tables, output or new_folder(spark, "merge"))[PAYLOADS.name].select(
-        "id", "name", "type", "launch_id", "mass_kg", "orbit", "seq"
-    )
+    with temporary_steps(spark):
+        records = materialize(PAYLOAD_RECORDS.read(spark, folder))
+        skipped = write_table(_without_launch(records, launches), output, SKIPPED_PAYLOADS)
+        accepted = records.join(skipped.select("seq"), "seq", "left_anti")
+        merged = write_table(upsert(stored, accepted, PAYLOADS.unique), output, PAYLOADS.name)
+    return merged.select("id", "name", "type", "launch_id", "mass_kg", "orbit", "seq")
 
 
 @job
 def payload_rejects(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """List the payload records that would find no launch once all launch records are merged."""
-    stored = read_table(spark, folder, LAUNCHES).select("id", "name")
-    present = upsert(stored, materialize(complete_launches(spark, folder)), LAUNCHES.unique)
-    records = reusable(PAYLOAD_RECORDS.read(spark, folder, "id", "launch_id"))
     output = output or new_folder(spark, "merge")
-    return write_table(_without_launch(records, present), output, SKIPPED_PAYLOADS)
+    stored = read_table(spark, folder, LAUNCHES).select("id", "name")
+    with temporary_steps(spark):
+        present = upsert(stored, materialize(complete_launches(spark, folder)), LAUNCHES.unique)
+        records = reusable(PAYLOAD_RECORDS.read(spark, folder, "id", "launch_id"))
+        return write_table(_without_launch(records, present), output, SKIPPED_PAYLOADS)
 
 
 @job
 def replace_launch_cores(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Replace the core rows of every fed launch, giving new rows ids that are never reused."""
     output = output or new_folder(spark, "merge")
-    records = materialize(complete_launches(spark, folder, "cores"))
     last_id = read_last_core_id(spark, folder)
-    gone = displaced(read_table(spark, folder, LAUNCHES), records, LAUNCHES.unique)
-    old = delete_matching(read_table(spark, folder, LAUNCH_CORES.traced), gone, "launch_id")
-    new = numbered_cores(records, survivors(records, LAUNCHES.unique), last_id, ["seq"])
-    cores = write_table(old.unionByName(new), output, LAUNCH_CORES.name)
-    issued = records.selectExpr("coalesce(sum(size(cores)), 0)").first()[0]
-    write_last_core_id(spark, output, last_id + issued)
+    with temporary_steps(spark):
+        records = materialize(complete_launches(spark, folder, "cores"))
+        gone = displaced(read_table(spark, folder, LAUNCHES), records, LAUNCHES.unique)
+        old = delete_matching(read_table(spark, folder, LAUNCH_CORES.traced), gone, "launch_id")
+        new = numbered_cores(records, survivors(records, LAUNCHES.unique), last_id, ["seq"])
+        cores = write_table(old.unionByName(new), output, LAUNCH_CORES.name)
+        write_last_core_id(spark, output, last_id + count_cores(records))
     return cores.select("id", "launch_id", "core_id", "flight", "landing_type")
 
 
-@job
-def cascade_launch_deletes(
-    spark: SparkSession, folder: str, output: str | None = None
+def _merge_complete(
+    feed: Feed, records: DataFrame, table: Table, folder: str, output: str | None
 ) -> DataFrame:
-    """Delete the stored launches that a record displaces, with their effects on child tables.
-
-    Their core rows go and their payloads lose the link. Returns, per deleted launch, the
-    first record to claim its id or name and how many child rows were affected.
-    """
-    launches = read_table(spark, folder, LAUNCHES)
-    cores = read_table(spark, folder, LAUNCH_CORES)
-    payloads = read_table(spark, folder, PAYLOADS)
-    records = reusable(complete_launches(spark, folder))
-
-    claimed = launches.select(*LAUNCHES.unique)
-    for key in LAUNCHES.unique:
-        first_claims = records.groupBy(key).agg(*named(**{f"{key}_seq": "min(seq)"}))
-        claimed = claimed.join(first_claims, key, "left")
-    deleted = materialize(
-        claimed.selectExpr("*", "least(id_seq, name_seq) AS first_seq")
-        .where("first_seq IS NOT NULL")
-        .selectExpr(
-            "id",
-            "first_seq",
-            """CASE WHEN id_seq = name_seq THEN 'both' WHEN id_seq = first_seq THEN 'id'
-               ELSE 'name' END AS cause""",
-        )
-    )
-
-    gone = deleted.select("id")
-    output = output or new_folder(spark, "merge")
-    tables = {
-        LAUNCHES.name: launches.join(gone, "id", "left_anti"),
-        LAUNCH_CORES.name: delete_matching(cores, gone, "launch_id"),
-        PAYLOADS.name: unlink_matching(payloads, gone, "launch_id"),
-    }
-    write_tables(tables, output)
-    write_last_core_id(spark, output, read_last_core_id(spark, folder))
-
-    for children, column in ((cores, "cores_deleted"), (payloads, "payloads_unlinked")):
-        counts = children.groupBy("launch_id").count().toDF("id", column)
-        deleted = deleted.join(counts, "id", "left").fillna(0, [column])
-    return deleted
+    """Write a table with the complete records merged in, and the list of the other records."""
+    spark = records.sparkSession
+    stored = read_table(spark, folder, table.traced)
+    with temporary_steps(spark):
+        records = materialize(records)
+        tables = {
+            table.name: upsert(stored, records.where(feed.is_complete), table.unique),
+            LEFT_OUT: left_out(feed, records),
+        }
+        return write_tables(tables, output or new_folder(spark, "merge"))[table.name]
 
 
 def _without_launch(records: DataFrame, launches: DataFrame) -> DataFrame:

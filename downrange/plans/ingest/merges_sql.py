@@ -19,14 +19,14 @@ def unreplaced(rows: str, records: str) -> str:
     )"""
 
 
-_COMPLETE = f"(SELECT * FROM {LAUNCH_RECORDS} WHERE complete)"
+COMPLETE_LAUNCHES = f"(SELECT * FROM {LAUNCH_RECORDS} WHERE complete)"
 
 UPSERT_LAUNCHES = f"""
 WITH versions AS (
     SELECT id, name, flight_number, date_unix, rocket, success, upcoming, NULL AS seq FROM launches
     UNION ALL
     SELECT id, name, flight_number, date_unix, {text("rocket")}, success, upcoming, seq
-    FROM {_COMPLETE}
+    FROM {COMPLETE_LAUNCHES}
 )
 SELECT * FROM {unreplaced("versions", "(FROM versions WHERE seq IS NOT NULL)")}
 """
@@ -70,7 +70,7 @@ WHERE coalesce(launch_id, '') = '' OR launch_id NOT IN (SELECT id FROM ({UPSERT_
 """
 
 REPLACE_LAUNCH_CORES = f"""
-WITH records AS {_COMPLETE},
+WITH records AS {COMPLETE_LAUNCHES},
 numbered AS (
     SELECT (SELECT coalesce(max(id), 0) FROM launch_cores)
                + row_number() OVER (ORDER BY seq, pos) AS id, *
@@ -84,18 +84,3 @@ UNION ALL
 SELECT id, launch_id, core_id, flight, landing_type
 FROM numbered SEMI JOIN {unreplaced("records", "records")} USING (seq)
 """
-
-CASCADE_LAUNCH_DELETES = f"""
-WITH records AS {_COMPLETE},
-claims AS (
-    SELECT l.id, r.seq, IF(l.name = r.name, 'both', 'id') AS cause
-    FROM launches l JOIN records r ON r.id = l.id
-    UNION ALL
-    SELECT l.id, r.seq, 'name' FROM launches l JOIN records r ON r.name = l.name AND r.id <> l.id
-)
-SELECT id, min(seq) AS first_seq, arg_min(cause, seq) AS cause,
-       (SELECT count(*) FROM launch_cores WHERE launch_id = claims.id) AS cores_deleted,
-       (SELECT count(*) FROM payloads WHERE launch_id = claims.id) AS payloads_unlinked
-FROM claims
-GROUP BY id
-"""

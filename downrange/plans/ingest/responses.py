@@ -72,8 +72,8 @@ def arrays_to_feeds(arrays: DataFrame) -> FeedSet:
     offsets = scan_in_order(reusable(sizes), [], ["response_id"], through=RunningSum("records"))
     records = (
         arrays.join(reusable(offsets), "response_id")
-        .selectExpr("feed", "run_id", "through - records AS offset", "posexplode(docs) AS (pos, doc)")
-        .selectExpr("feed", "offset + pos + 1 AS seq", "run_id AS batch_id", "doc")
+        .selectExpr("*", "posexplode(docs) AS (pos, doc)")
+        .selectExpr("feed", "through - records + pos + 1 AS seq", "run_id AS batch_id", "doc")
     )
     return FeedSet(*(records.where(f"feed = '{feed.name}'").drop("feed") for feed in FEEDS))
 

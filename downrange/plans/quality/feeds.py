@@ -11,7 +11,7 @@ from downrange.jobs import job
 from downrange.operators import union_all
 from downrange.operators.documents import Field, Kind, read_fields
 from downrange.plans.quality.gate import judge_batches
-from downrange.schemas import LAUNCH_FEED, STORED_TABLES
+from downrange.schemas import STORED_TABLES
 from downrange.sources.feeds import FEEDS, LAUNCH_RECORDS, FeedSet
 from downrange.sources.tables import read_table
 
@@ -91,31 +91,27 @@ def coerce_feed_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Show what each top-level launch flag turns into, and how often it was no plain boolean."""
     fields = [LAUNCH_RECORDS.field(name) for name in _TOP_LEVEL_FLAGS]
     fields += [Field(f"raw_{name}", Kind.VARIANT, name) for name in _TOP_LEVEL_FLAGS]
-    readings = ", ".join(
-        f"struct('{name}' AS field, {name} AS flag, {kind_of(f'raw_{name}')} AS kind)"
-        for name in _TOP_LEVEL_FLAGS
+    kinds = {f"{name}_kind": kind_of(f"raw_{name}") for name in _TOP_LEVEL_FLAGS}
+    readings = read_fields(LAUNCH_RECORDS.raw(spark, folder), fields).select(
+        *_TOP_LEVEL_FLAGS, *named(**kinds)
     )
-    return (
-        read_fields(read_table(spark, folder, LAUNCH_FEED), fields)
-        .selectExpr(f"inline(array({readings}))")
-        .groupBy("field")
-        .agg(
-            *named(
-                zero_count="count_if(flag = 0)",
-                one_count="count_if(flag = 1)",
-                null_count="count_if(flag IS NULL)",
-                absent_count="count_if(kind IS NULL)",
-                coerced_count="count_if(kind NOT IN ('boolean', 'null'))",
-            )
-        )
+    counts = ", ".join(
+        f"""struct('{name}' AS field,
+            count_if({name} = 0) AS zero_count,
+            count_if({name} = 1) AS one_count,
+            count_if({name} IS NULL) AS null_count,
+            count_if({name}_kind IS NULL) AS absent_count,
+            count_if({name}_kind NOT IN ('boolean', 'null')) AS coerced_count)"""
+        for name in _TOP_LEVEL_FLAGS
     )
+    return readings.selectExpr(f"inline(array({counts}))")
 
 
 @job
 def feed_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Spot schema drift: each feed's top-level keys, their JSON kinds and the batches they span."""
     records = union_all(
-        read_table(spark, folder, feed.table).selectExpr(f"'{feed.name}' AS feed", "batch_id", "doc")
+        feed.raw(spark, folder).selectExpr(f"'{feed.name}' AS feed", "batch_id", "doc")
         for feed in FEEDS
     )
     members = f"explode({parse_as('doc', 'MAP<STRING, VARIANT>')}) AS (field, value)"

@@ -57,10 +57,15 @@ _FLAG_READINGS = "\nUNION ALL\n".join(
 )
 
 COERCE_FEED_FLAGS = f"""
+WITH readings AS (
+    SELECT *, IF(field = 'auto_update' AND kind IS NULL, 1, given) AS flag FROM ({_FLAG_READINGS})
+)
 SELECT field, count(*) FILTER (flag = 0) AS zero_count, count(*) FILTER (flag = 1) AS one_count,
-       count(*) - count(flag) AS null_count, count(*) - count(kind) AS absent_count,
+       count(readings.field) - count(flag) AS null_count,
+       count(readings.field) - count(kind) AS absent_count,
        count(*) FILTER (kind NOT IN ('BOOLEAN', 'NULL')) AS coerced_count
-FROM (SELECT *, IF(field = 'auto_update' AND kind IS NULL, 1, given) AS flag FROM ({_FLAG_READINGS}))
+FROM (SELECT unnest(['tbd', 'net', 'success', 'upcoming', 'auto_update']) AS field)
+LEFT JOIN readings USING (field)
 GROUP BY field
 """
 

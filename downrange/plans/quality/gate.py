@@ -52,27 +52,30 @@ def judge_batches(records: FeedSet, faults: DataFrame | None = None) -> DataFram
     )
 
 
-def audit(tables: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Check required values, flags, unique keys and references; return each table's size.
+def audit(tables: Mapping[str, DataFrame]) -> None:
+    """Check required values, flags, unique keys and references of the five tables.
 
     Only faults that involve a loaded row (one with a ``seq``) raise IntegrityError, so
     that dirt in adopted tables does not block every later load.
     """
-    findings = [_row_findings(table, tables[table.name]) for table in STORED_TABLES]
-    counts = dict(union_all([*findings, _key_findings(tables)]).collect())
-    sizes = {table.name: counts.pop(table.name) for table in STORED_TABLES}
-    faults = [f"{finding}: {count}" for finding, count in sorted(counts.items()) if count]
-    if faults:
-        raise IntegrityError(f"The loaded tables break their rules: {'; '.join(faults)}")
-    return sizes
+    findings = [
+        _row_findings(table, tables[table.name])
+        for table in STORED_TABLES
+        if table.required or table.flags
+    ]
+    counts = union_all([*findings, _key_findings(tables)]).groupBy("finding").count().collect()
+    if counts:
+        faults = "; ".join(f"{finding}: {count}" for finding, count in sorted(counts))
+        raise IntegrityError(f"The loaded tables break their rules: {faults}")
 
 
 def _row_findings(table: Table, rows: DataFrame) -> DataFrame:
+    """One ``finding`` per loaded row and rule that it breaks."""
     rules = {f"{table.name}.{name} is null": f"{name} IS NULL" for name in table.required}
     rules |= {f"{table.name}.{name} is no flag": f"{name} NOT IN (0, 1)" for name in table.flags}
-    counts = [f"'{table.name}', count(*)"]
-    counts += [f"'{rule}', count_if(seq IS NOT NULL AND {test})" for rule, test in rules.items()]
-    return rows.selectExpr(f"explode(map({', '.join(counts)})) AS (finding, count)")
+    names = ", ".join(f"IF({test}, '{rule}', NULL)" for rule, test in rules.items())
+    faulty = rows.where(f"seq IS NOT NULL AND ({' OR '.join(rules.values())})")
+    return faulty.selectExpr(f"explode(array_compact(array({names}))) AS finding")
 
 
 def _key_findings(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -93,6 +96,5 @@ def _key_findings(tables: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy("key", "value")
         .agg(*named(owners="sum(owns)", loaded="count(seq)"))
         .where("owners <> 1 AND loaded > 0")
-        .groupBy(*named(finding="key || IF(owners = 0, ' is missing', ' repeats')"))
-        .count()
+        .selectExpr("key || IF(owners = 0, ' is missing', ' repeats') AS finding")
     )

@@ -20,7 +20,9 @@ from downrange.schemas import (
     PAYLOADS,
     ROCKETS,
     STORED_TABLES,
+    Table,
 )
+from downrange.sizing import spread
 from downrange.sources.tables import read_table
 
 # Referring table and column, then the table and column referred to.
@@ -64,9 +66,9 @@ def check_json_columns(spark: SparkSession, folder: str) -> DataFrame:
             WHEN {column} RLIKE r'^\s*\{opening}\s*\{closing}' THEN 'empty'
             ELSE 'filled' END"""
 
-    def profile(table) -> DataFrame:
+    def profile(table: Table) -> DataFrame:
         columns = {name: state_of(name) for name in table.columns if name.endswith("_json")}
-        verdicts = read_table(spark, folder, table).select(*named(**columns))
+        verdicts = spread(read_table(spark, folder, table)).select(*named(**columns))
         return _count_per_column(verdicts, table.name, list(columns), conditions)
 
     return union_all(profile(table) for table in (LAUNCHES, PAYLOADS))
@@ -78,8 +80,9 @@ def _count_per_column(
     """One row per column with a count per condition, from a single pass over the table."""
 
     def counts(column: str) -> str:
-        tests = ", ".join(f"count_if({column} {test}) AS {name}" for name, test in conditions.items())
-        return f"struct('{table_name}' AS table_name, '{column}' AS column_name, {tests})"
+        names = [f"'{table_name}' AS table_name", f"'{column}' AS column_name"]
+        tests = [f"count_if({column} {test}) AS {name}" for name, test in conditions.items()]
+        return f"struct({', '.join(names + tests)})"
 
     return rows.selectExpr(f"inline(array({', '.join(map(counts, columns))}))")
 
@@ -122,7 +125,8 @@ def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
 def check_date_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """List the launches whose dates are unreadable or contradict each other, and by how much."""
     launches = read_table(spark, folder, LAUNCHES).select("id", "date_key", "date_unix")
-    instants = with_dates(launches, folder, "date_utc", "date_local", "static_fire_date_unix").select(
+    dated = with_dates(launches, folder, "date_utc", "date_local", "static_fire_date_unix")
+    instants = dated.select(
         "id",
         "date_unix",
         "static_fire_date_unix",

@@ -65,6 +65,8 @@ def mass_to_orbit(spark: SparkSession, folder: str) -> DataFrame:
     payloads = read_table(spark, folder, PAYLOADS).selectExpr(
         "launch_id", "orbit", f"coalesce(mass_kg, mass_lbs * {KG_PER_POUND}D) AS mass"
     )
+    # The window sees one row per orbit and year.
+    running_total = "sum(mass_kg) OVER (PARTITION BY orbit ORDER BY year)"
     return (
         with_launch(payloads, folder, "year", where=f"{DELIVERED} AND year IS NOT NULL")
         .groupBy("orbit", "year")
@@ -75,7 +77,7 @@ def mass_to_orbit(spark: SparkSession, folder: str) -> DataFrame:
                 mass_kg="coalesce(sum(mass), 0)",
             )
         )
-        .selectExpr("*", "sum(mass_kg) OVER (PARTITION BY orbit ORDER BY year) AS cumulative_mass_kg")
+        .selectExpr("*", f"{running_total} AS cumulative_mass_kg")
     )
 
 
@@ -115,14 +117,16 @@ def active_payloads_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
     A life span is rounded up to whole calendar years, starting with the launch year.
     """
+    life = f"int(ceil(least(lifespan_years, {_LAST_YEAR + 1})))"
     payloads = (
         read_table(spark, folder, PAYLOADS)
         .where("lifespan_years > 0")
-        .selectExpr("launch_id", "orbit", f"int(ceil(least(lifespan_years, {_LAST_YEAR + 1}))) AS life")
+        .selectExpr("launch_id", "orbit", f"{life} AS life")
     )
+    dated = f"{DELIVERED} AND year BETWEEN 1 AND {_LAST_YEAR}"
     # Payloads that start and end together are counted first, then spread over their years.
     fleets = reusable(
-        with_launch(payloads, folder, "year", where=f"{DELIVERED} AND year BETWEEN 1 AND {_LAST_YEAR}")
+        with_launch(payloads, folder, "year", where=dated)
         .groupBy("orbit", *named(first_year="year", final_year="year + life - 1"))
         .count()
     )

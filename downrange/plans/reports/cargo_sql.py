@@ -42,7 +42,8 @@ FROM (
 
 ACTIVE_PAYLOADS_BY_YEAR = f"""
 SELECT orbit, (year + age)::INTEGER AS year, count(*) AS active_count,
-       count(*) FILTER (age = 0) AS launched_count, count(*) FILTER (age = life - 1) AS retiring_count
+       count(*) FILTER (age = 0) AS launched_count,
+       count(*) FILTER (age = life - 1) AS retiring_count
 FROM (
     SELECT *, unnest(range(least(life, horizon - year + 1)::BIGINT)) AS age
     FROM (

@@ -12,7 +12,8 @@ OVERALL_FAILURE_RATE = f"SELECT {OUTCOMES} FROM {COMPLETED}"
 AVG_DAYS_BETWEEN_REUSES = f"""
 SELECT {percent("sum(gap)", "count(gap) * 86400 * 100")} AS average_days_between_flights
 FROM (
-    SELECT lead(date_unix::HUGEINT) OVER (PARTITION BY core_id ORDER BY date_unix) - date_unix AS gap
+    SELECT lead(date_unix::HUGEINT) OVER (PARTITION BY core_id ORDER BY date_unix)
+           - date_unix AS gap
     FROM launch_cores JOIN launches ON launches.id = launch_id
 )
 """

@@ -31,7 +31,8 @@ _SKETCH_MERGERS = 256
 @job
 def top_customers_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """The five leading customers of each launch year, with their shares of that year."""
-    counts = count_labels(_by_launch_year(spark, folder, "customers_json"), "customers_json", ["year"])
+    payloads = _by_launch_year(spark, folder, "customers_json")
+    counts = count_labels(payloads, "customers_json", ["year"])
     totals = counts.groupBy("year").agg(*named(total="sum(mentions)")).toDF("total_year", "total")
     # Spark applies the limit on row_number in every task before the shuffle.
     place = "row_number() OVER (PARTITION BY year ORDER BY mentions DESC, label)"
@@ -157,6 +158,7 @@ def approx_frequent_customers(spark: SparkSession, folder: str) -> DataFrame:
     Only fixed-size sketches are shuffled, and they are merged in two levels.
     """
     most_reported = int(1 / _REPORTED_SHARE) + 1
+    merged = f"approx_top_k_combine(part, {_TRACKED_LABELS})"
     return (
         explode_labels(read_table(spark, folder, PAYLOADS), "customers_json")
         .selectExpr("label", f"spark_partition_id() % {_SKETCH_MERGERS} AS merger")
@@ -164,13 +166,15 @@ def approx_frequent_customers(spark: SparkSession, folder: str) -> DataFrame:
         .agg(*named(labels="count(*)", part=f"approx_top_k_accumulate(label, {_TRACKED_LABELS})"))
         # Grouping by a constant yields no row where there is no sketch to merge.
         .groupBy(*named(everything="true"))
-        .agg(*named(mentions="sum(labels)", sketch=f"approx_top_k_combine(part, {_TRACKED_LABELS})"))
+        .agg(*named(mentions="sum(labels)", sketch=merged))
         .selectExpr("mentions", f"inline(approx_top_k_estimate(sketch, {2 * most_reported}))")
         .where(f"count >= {_REPORTED_SHARE}D * mentions")
         .selectExpr("item AS customer", "count AS estimated_count", "mentions")
     )
 
 
-def _by_launch_year(spark: SparkSession, folder: str, *columns: str, where: str = "true") -> DataFrame:
+def _by_launch_year(
+    spark: SparkSession, folder: str, *columns: str, where: str = "true"
+) -> DataFrame:
     payloads = read_table(spark, folder, PAYLOADS).select("launch_id", *columns)
     return with_launch(payloads, folder, "year", where=where)

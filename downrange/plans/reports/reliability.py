@@ -66,19 +66,18 @@ def failure_rate_cube(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def rolling_failure_rate(spark: SparkSession, folder: str) -> DataFrame:
-    """Each rocket's launches per month, empty months included, and its trailing-year failure rate."""
+    """Each rocket's launches in every month, even empty ones, and its twelve-month failure rate."""
     # The windows see one row per rocket and month, so the calendar bounds their size.
     by_month = "PARTITION BY rocket ORDER BY number"
     trailing_year = f"OVER ({by_month} ROWS 11 PRECEDING)"
+    months = "sequence(number, quiet_until)"
     return (
         completed_launches(spark, folder)
         .where(f"rocket IS NOT NULL AND {is_calendar_month('year', 'month')}")
         .groupBy("rocket", *named(number=month_number("year", "month")))
         .agg(*named(flown="count(*)", failed="count_if(success = 0)"))
         .selectExpr("*", f"coalesce(lead(number) OVER ({by_month}) - 1, number) AS quiet_until")
-        .selectExpr(
-            "rocket", "flown", "failed", "posexplode(sequence(number, quiet_until)) AS (idle, number)"
-        )
+        .selectExpr("rocket", "flown", "failed", f"posexplode({months}) AS (idle, number)")
         .select(
             "rocket",
             *named(

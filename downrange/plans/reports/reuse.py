@@ -75,10 +75,11 @@ def approx_turnaround_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate five percentiles of core turnaround per rocket, to within 0.1% in rank."""
     percents = f"array{TURNAROUND_PERCENTILES}"
     fractions = ", ".join(f"{pct / 100}D" for pct in TURNAROUND_PERCENTILES)
+    estimates = f"percentile_approx(gap_days, array({fractions}), 1000)"
     return (
         _turnarounds(spark, folder, "rocket")
         .groupBy("rocket")
-        .agg(*named(gap_count="count(*)", days=f"percentile_approx(gap_days, array({fractions}), 1000)"))
+        .agg(*named(gap_count="count(*)", days=estimates))
         .selectExpr("*", f"explode(map_from_arrays({percents}, days)) AS (pct, gap_days)")
         .select("rocket", "pct", "gap_count", "gap_days")
     )
@@ -147,7 +148,7 @@ def landing_success_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def hardware_reuse_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    """Per year, how many launches flew reused cores, payloads or fairings, or recovered fairings."""
+    """Per year, how many launches reused cores, payloads or fairings, or recovered fairings."""
     reused_parts = union_all(
         read_table(spark, folder, table)
         .where("reused = 1")
@@ -215,7 +216,7 @@ def launchpad_turnaround(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def listed_asset_reuse(spark: SparkSession, folder: str) -> DataFrame:
-    """Missions and mean days between them for each ship, capsule and crew member in launch lists."""
+    """Missions and mean days between them for each listed ship, capsule and crew member."""
     crew = f"{elements('crew_json', 'STRUCT<crew: STRING>')}.crew"
     lists = {
         "ship": [string_elements("ships_json"), string_elements("fairings_ships_json")],
@@ -224,7 +225,8 @@ def listed_asset_reuse(spark: SparkSession, folder: str) -> DataFrame:
     }
 
     def distinct_ids(sources: list[str]) -> str:
-        return f"array_distinct(concat({', '.join(f'coalesce({ids}, array())' for ids in sources)}))"
+        arrays = ", ".join(f"coalesce({ids}, array())" for ids in sources)
+        return f"array_distinct(concat({arrays}))"
 
     by_kind = ", ".join(f"'{kind}', {distinct_ids(sources)}" for kind, sources in lists.items())
     return (

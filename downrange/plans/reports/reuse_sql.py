@@ -70,7 +70,8 @@ GROUP BY year
 
 LAUNCHPAD_TURNAROUND = """
 SELECT launchpad, count(*) AS launch_count, avg(gap) AS mean_gap_days, max(gap) AS max_gap_days,
-       max(recent) AS peak_30_days, first(date_unix ORDER BY recent DESC, date_unix) AS peak_end_unix
+       max(recent) AS peak_30_days,
+       first(date_unix ORDER BY recent DESC, date_unix) AS peak_end_unix
 FROM (
     SELECT launchpad, date_unix, (date_unix - lag(date_unix) OVER w) / 86400 AS gap,
            count(*) OVER (w RANGE BETWEEN 2591999 PRECEDING AND CURRENT ROW) AS recent
@@ -92,7 +93,8 @@ missions AS (
 SELECT kind, asset_id, count(*) AS missions, min(date_unix) AS first_unix,
        max(date_unix) AS last_unix, avg(gap) / 86400 AS mean_gap_days
 FROM (
-    SELECT *, date_unix - lag(date_unix) OVER (PARTITION BY kind, asset_id ORDER BY date_unix) AS gap
+    SELECT *,
+           date_unix - lag(date_unix) OVER (PARTITION BY kind, asset_id ORDER BY date_unix) AS gap
     FROM missions WHERE asset_id <> ''
 )
 GROUP BY ALL

@@ -7,7 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session. Without ``master``, that of ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("downrange").config(
         map={

@@ -61,7 +61,9 @@ def fetch(
     )
 
 
-def _request_all(urls: Sequence[str], open_url: Callable[..., Any], timeout: float) -> list[_Answer]:
+def _request_all(
+    urls: Sequence[str], open_url: Callable[..., Any], timeout: float
+) -> list[_Answer]:
     """Request addresses side by side and give up on those still open at the deadline."""
     pool = ThreadPoolExecutor(len(urls))
     requests = [pool.submit(_request, url, open_url, timeout) for url in urls]

@@ -7,10 +7,12 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from downrange.operators.documents import Field, Kind, read_fields
 from downrange.schemas import LAUNCH_FEED, PAYLOAD_FEED, ROCKET_FEED, Table
-from downrange.sources.tables import read_table
+from downrange.sizing import spread
+from downrange.sources.tables import read_or_empty, read_table, stream_table
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,16 @@ class Feed:
         self, spark: SparkSession, folder: str, *columns: str, keep: Sequence[str] = ("seq",)
     ) -> DataFrame:
         """The feed's records in a folder, parsed as by :meth:`parse`."""
-        return self.parse(read_table(spark, folder, self.table), *columns, keep=keep)
+        return self.parse(self.raw(spark, folder), *columns, keep=keep)
+
+    def raw(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The feed's unparsed records in a folder, in enough partitions to parse them."""
+        return spread(read_table(spark, folder, self.table))
+
+    def stream(self, spark: SparkSession, folder: str, files_per_batch: int | None) -> DataFrame:
+        """The same as a stream."""
+        records = stream_table(spark, folder, self.table, files_per_batch)
+        return spread(records, sized_by=read_or_empty(spark, folder, self.table))
 
 
 ROCKET_RECORDS = Feed(
@@ -158,6 +169,10 @@ class FeedSet(NamedTuple):
     launches: DataFrame
     payloads: DataFrame
 
+    def in_batches(self, batch_ids: Sequence[int]) -> FeedSet:
+        """The records of the given batches."""
+        return FeedSet(*(rows.where(F.col("batch_id").isin(*batch_ids)) for rows in self))
+
 
 def read_feeds(spark: SparkSession, folder: str) -> FeedSet:
     """The raw records of all three feeds in a folder."""

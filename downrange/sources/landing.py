@@ -1,8 +1,9 @@
 """The landing folder: one JSON file per answer of an endpoint, and a manifest of all answers.
 
-Files are named ``<feed>.<run_id>.<response_id>.json`` and lie anywhere below ``bodies/``.
-The manifest also lists the answers that brought no file. Comparing the two shows every
-failed, empty or lost body, where a plain scan of the files would show nothing.
+Tasks write the files and tasks read them, going by the manifest, so no machine ever lists
+the folder. Files left by a failed task attempt are in no manifest and are never read. The
+manifest also lists the answers that brought no file, so every failed, empty or lost body
+shows, where a plain scan of the files would show nothing.
 """
 
 from __future__ import annotations
@@ -13,78 +14,99 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from downrange.files import Files
 from downrange.functions.json_text import element_texts
 from downrange.schemas import Table
+from downrange.sizing import spread
 from downrange.sources.endpoints import outcome
-from downrange.sources.tables import empty_table, read_table, write_table
+from downrange.sources.tables import read_table, write_table
 
 MANIFEST = Table(
     "manifest",
-    {"response_id": "BIGINT", "run_id": "BIGINT", "feed": "STRING", "http_status": "INT"},
-)
-_BODIES = Table(
-    "bodies", {"response_id": "BIGINT", "run_id": "BIGINT", "feed": "STRING", "body": "STRING"}
+    {
+        "response_id": "BIGINT",
+        "run_id": "BIGINT",
+        "feed": "STRING",
+        "http_status": "INT",
+        "body_bytes": "INT",
+        "file": "STRING",
+    },
 )
 
+_ANSWER = ["response_id", "run_id", "feed"]
+_BYTES_PER_TASK = (1 << 20, 64 << 20)
+_BYTES_PER_BATCH = 8 << 20
+
 
 def land(responses: DataFrame, folder: str) -> None:
     """Write each body with a status below 400 to a file of its own, then the manifest."""
-    root = Files(responses.sparkSession).qualified(f"{folder}/{_BODIES.name}")
-    uri = quote(root.replace("s3a://", "s3://", 1), safe="/:@")
-    listed = list(MANIFEST.columns)
+    uri = _bodies_uri(responses.sparkSession, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, directory = FileSystem.from_uri(f"{uri}/{TaskContext.get().partitionId():06d}")
-        system.create_dir(directory)
-        draft = f"{directory}/_{uuid.uuid4().hex}"
+        system, root = FileSystem.from_uri(uri)
+        attempt = uuid.uuid4().hex
+        system.create_dir(f"{root}/{attempt}")
+
+        def write(name: pa.StringScalar, body: pa.BinaryScalar) -> str | None:
+            if not body.is_valid:
+                return None
+            with system.open_output_stream(f"{root}/{attempt}/{name}") as file:
+                file.write(body.as_buffer())
+            return f"{attempt}/{name}"
+
         for batch in batches:
-            for name, body in zip(batch["file_name"], batch["body"], strict=True):
-                if body.is_valid:
-                    # Renaming into place keeps a retried task from exposing half a file.
-                    with system.open_output_stream(draft) as file:
-                        file.write(body.as_buffer())
-                    system.move(draft, f"{directory}/{name.as_py()}")
-            yield batch.select(listed)
-
-    files = responses.selectExpr(
-        *listed,
-        "concat_ws('.', url_encode(feed), run_id, response_id, 'json') AS file_name",
+            files = pa.array(map(write, batch["name"], batch["body"]), pa.string())
+            yield batch.drop_columns(["name", "body"]).append_column("file", files)
+
+    answers = spread(responses).selectExpr(
+        *_ANSWER,
+        "http_status",
+        "octet_length(body) AS body_bytes",
+        "concat_ws('.', url_encode(feed), run_id, response_id, 'json') AS name",
         "CAST(IF(http_status < 400, body, NULL) AS BINARY) AS body",
     )
-    write_table(files.mapInArrow(write_files, MANIFEST.ddl), folder, MANIFEST.name)
+    write_table(answers.mapInArrow(write_files, MANIFEST.ddl), folder, MANIFEST.name)
 
 
 def read_bodies(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per landed file: ``response_id``, ``run_id``, ``feed`` and its whole ``body``."""
-    root = f"{folder}/{_BODIES.name}"
-    if not Files(spark).exists(root):
-        return empty_table(spark, _BODIES)
-    files = (
-        spark.read.format("binaryFile")
-        .schema("path STRING, modificationTime TIMESTAMP_LTZ, length BIGINT, content BINARY")
-        .options(recursiveFileLookup=True, pathGlobFilter="*.json")
-        .load(root)
-    )
-    return files.selectExpr(
-        "split(substring_index(path, '/', -1), '[.]') AS name", "content"
-    ).selectExpr(
-        "CAST(name[2] AS BIGINT) AS response_id",
-        "CAST(name[1] AS BIGINT) AS run_id",
-        "name[0] AS feed",
-        "CAST(content AS STRING) AS body",
+    """The manifest's rows that have a file, each with its whole ``body``; null if it is lost."""
+    uri = _bodies_uri(spark, folder)
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(uri)
+
+        def read(file: pa.StringScalar) -> bytes | None:
+            try:
+                with system.open_input_file(f"{root}/{file}") as stream:
+                    return stream.read()
+            except FileNotFoundError:
+                return None
+
+        for batch in batches:
+            largest = max(batch["body_bytes"].to_pylist(), default=0)
+            length = _BYTES_PER_BATCH // (largest + 1) + 1
+            for start in range(0, batch.num_rows, length):
+                rows = batch.slice(start, length)
+                yield rows.append_column("body", pa.array(map(read, rows["file"]), pa.binary()))
+
+    # The manifest is tiny next to the bodies, so tasks are sized by the bytes that it lists.
+    files = read_table(spark, folder, MANIFEST).where("file IS NOT NULL")
+    total = files.selectExpr("coalesce(sum(body_bytes), 0)").first()[0]
+    most, fewest = (total // size + 1 for size in _BYTES_PER_TASK)
+    tasks = max(fewest, min(most, spark.sparkContext.defaultParallelism))
+    return (
+        files.repartition(tasks, "response_id")
+        .mapInArrow(read_files, MANIFEST.with_columns(body="BINARY").ddl)
+        .selectExpr(*_ANSWER, "CAST(body AS STRING) AS body")
     )
 
 
 def split_arrays(bodies: DataFrame) -> DataFrame:
     """The bodies that are one well-formed JSON array, with its elements in order as ``docs``."""
     docs = f"IF(is_valid_utf8(body), {element_texts('body')}, NULL)"
-    return bodies.selectExpr(
-        "response_id", "run_id", "feed", f"explode(array({docs})) AS docs"
-    ).where("docs IS NOT NULL")
+    return bodies.selectExpr(*_ANSWER, f"explode(array({docs})) AS docs").where("docs IS NOT NULL")
 
 
 def unreadable(folder: str, arrays: DataFrame) -> DataFrame:
@@ -94,3 +116,9 @@ def unreadable(folder: str, arrays: DataFrame) -> DataFrame:
         .join(arrays.select("response_id"), "response_id", "left_anti")
         .selectExpr("*", f"{outcome(is_array='false')} AS reason")
     )
+
+
+def _bodies_uri(spark: SparkSession, folder: str) -> str:
+    """Where the files lie, as Arrow's file systems spell it."""
+    root = Files(spark).qualified(f"{folder}/bodies")
+    return quote(root.replace("s3a://", "s3://", 1), safe="/:@")

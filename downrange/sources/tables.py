@@ -27,13 +27,15 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """A table with its declared schema. Declared columns that the files lack are null."""
     path = table_path(folder, table.name)
     try:
-        return spark.read.schema(table.ddl).parquet(path)
+        rows = spark.read.schema(table.ddl).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise MissingTableError(
             f"There is no table '{table.name}' at {path}. Check the folder, or run a load first."
         ) from None
+    # Spark puts the columns that a table is partitioned by last.
+    return rows if rows.columns == list(table.columns) else rows.select(*table.columns)
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:

@@ -12,11 +12,11 @@ from downrange.operators import union_all
 from downrange.operators.skew import join_parent
 from downrange.plans.ingest.flatten import launch_rows
 from downrange.plans.ingest.merges import left_out
-from downrange.schemas import LAUNCH_FEED, LAUNCHES, PAYLOAD_FEED, Table
+from downrange.schemas import LAUNCH_FEED, LAUNCHES, Table
 from downrange.sources.feeds import FEEDS, LAUNCH_RECORDS, NAMES_A_LAUNCH, PAYLOAD_RECORDS, Feed
 from downrange.sources.tables import read_or_empty, read_table, stream_table, table_path
 from downrange.streaming.live import CATCH_UP, LiveFolder, LiveTable, Pace, Revision, run
-from downrange.workspace import materialize, new_folder
+from downrange.workspace import materialize, new_folder, reusable
 
 LIVE_LAUNCHES = LiveTable(LAUNCHES.traced, key=("id",))
 LAUNCH_CLAIMS = LiveTable(
@@ -93,8 +93,9 @@ def stream_upsert_launches(
         revision.put(LIVE_LAUNCHES, added.join(beaten, "id", "full"), remove_if="seq IS NULL")
 
     live = LiveFolder(spark, output or new_folder(spark, "stream"))
-    live.seed(LIVE_LAUNCHES, read_table(spark, folder, LAUNCHES).selectExpr("*", "bigint(NULL) AS seq"))
-    raw = stream_table(spark, folder, LAUNCH_FEED, pace.files_per_batch)
+    stored = read_table(spark, folder, LAUNCHES)
+    live.seed(LIVE_LAUNCHES, stored.selectExpr("*", "bigint(NULL) AS seq"))
+    raw = LAUNCH_RECORDS.stream(spark, folder, pace.files_per_batch)
     live.follow(launch_rows(LAUNCH_RECORDS.parse(raw), "seq"), update, pace)
     return live.read(LIVE_LAUNCHES).select("id", "name", "date_unix", "success", "upcoming", "seq")
 
@@ -117,11 +118,14 @@ def stream_match_payloads(
         columns = ("seq", "launch_id", "fetched_at")
         unsettled = revision.read(MATCHES).where("status NOT IN ('stored', 'null_launch_id')")
         reopened = join_parent(unsettled.select(*columns), moved, "launch_id", "left_semi")
-        payloads = batch.where("NOT is_launch").select(*columns).unionByName(reopened)
-        stored = read_table(batch.sparkSession, folder, LAUNCHES).selectExpr(
-            "id AS launch_id", "true AS is_stored"
+        payloads = reusable(batch.where("NOT is_launch").select(*columns).unionByName(reopened))
+        wanted = payloads.select("launch_id").distinct()
+        stored = (
+            read_table(batch.sparkSession, folder, LAUNCHES)
+            .selectExpr("id AS launch_id", "true AS is_stored")
+            .join(wanted, "launch_id", "left_semi")
         )
-        known = revision.read(SIGHTINGS).join(stored, "launch_id", "full")
+        known = revision.lookup(SIGHTINGS, wanted).join(stored, "launch_id", "full")
         status = f"""CASE WHEN NOT {NAMES_A_LAUNCH} THEN 'null_launch_id'
             WHEN is_stored THEN 'stored'
             WHEN seen_at <= fetched_at THEN 'ready'
@@ -135,8 +139,8 @@ def stream_match_payloads(
         revision.put(MATCHES, matches)
 
     keep = ("seq", "fetched_at")
-    raw_launches = stream_table(spark, folder, LAUNCH_FEED, pace.files_per_batch)
-    raw_payloads = stream_table(spark, folder, PAYLOAD_FEED, pace.files_per_batch)
+    raw_launches = LAUNCH_RECORDS.stream(spark, folder, pace.files_per_batch)
+    raw_payloads = PAYLOAD_RECORDS.stream(spark, folder, pace.files_per_batch)
     sightings = (
         LAUNCH_RECORDS.parse(raw_launches, "id", keep=keep)
         .where("id IS NOT NULL")
@@ -149,16 +153,13 @@ def stream_match_payloads(
 
 
 def _put_improvements(revision: Revision, live: LiveTable, rows: DataFrame, best: str) -> DataFrame:
-    """Keep the ``best`` (min or max) of a table's one value column; return the keys it moved for."""
+    """Keep the ``best`` (min or max) of a table's one value column; return the changed rows."""
     (value,) = (column for column in live.table.columns if column not in live.key)
     better = {"min": "<", "max": ">"}[best]
-    improved = (
-        rows.groupBy(*live.key)
-        .agg(*named(**{value: f"{best}({value})"}))
-        .join(revision.read(live).withColumnRenamed(value, "known"), list(live.key), "left")
-        .where(f"known IS NULL OR {value} {better} known")
-    )
-    return revision.put(live, improved)
+    offers = rows.groupBy(*live.key).agg(*named(**{value: f"{best}({value})"}))
+    known = revision.lookup(live, offers).withColumnRenamed(value, "known")
+    compared = offers.join(known, list(live.key), "left")
+    return revision.put(live, compared.where(f"known IS NULL OR {value} {better} known"))
 
 
 @job
@@ -200,7 +201,7 @@ def stream_feed_health(
     """Records, unusable records and bytes per feed and hour of fetching, live."""
 
     def readings(feed: Feed) -> DataFrame:
-        raw = stream_table(spark, folder, feed.table, pace.files_per_batch)
+        raw = feed.stream(spark, folder, pace.files_per_batch)
         is_payload = feed is PAYLOAD_RECORDS
         needed = ("launch_id",) if is_payload else feed.required
         return feed.parse(raw, *needed, keep=("fetched_at", "doc")).selectExpr(

@@ -29,7 +29,8 @@ SELECT feed, date_trunc('hour', fetched_at) AS hour_start, count(*) AS records,
 FROM (
     SELECT 'rockets' AS feed, fetched_at, doc, name IS NULL AS bad FROM {ROCKET_RECORDS}
     UNION ALL SELECT 'launches', fetched_at, doc, NOT complete FROM {LAUNCH_RECORDS}
-    UNION ALL SELECT 'payloads', fetched_at, doc, coalesce(launch_id, '') = '' FROM {PAYLOAD_RECORDS}
+    UNION ALL SELECT 'payloads', fetched_at, doc, coalesce(launch_id, '') = ''
+    FROM {PAYLOAD_RECORDS}
 )
 GROUP BY ALL
 """

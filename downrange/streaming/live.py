@@ -8,15 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from downrange.functions import named
 from downrange.schemas import Table
 from downrange.sources.store import Store
 from downrange.sources.tables import empty_table, table_path, write_table
+from downrange.workspace import temporary_steps
 
 # After this many micro-batches a table is rewritten whole, which keeps reads cheap.
 MAX_LAYERS = 32
@@ -73,6 +74,14 @@ class Revision:
             rows = _overlay(rows, reader.parquet(*newer), live.key)
         return rows.where("NOT _removed").selectExpr(*live.table.columns)
 
+    def lookup(self, live: LiveTable, wanted: DataFrame) -> DataFrame:
+        """The current rows whose key is among the distinct keys of ``wanted``.
+
+        Join a micro-batch with these rather than with the whole table: an outer join would
+        shuffle the table every time, whereas this only scans it while the batch is small.
+        """
+        return _match_keys(self.read(live), wanted, live.key, "left_semi")
+
     def put(self, live: LiveTable, rows: DataFrame, remove_if: str = "false") -> DataFrame:
         """Write one row per changed key and return them as read back.
 
@@ -101,8 +110,13 @@ class Revision:
 
 def _overlay(rows: DataFrame, changes: DataFrame, key: tuple[str, ...]) -> DataFrame:
     newest = changes.groupBy(*key).agg(*named(row="max_by(struct(*), _commit)")).select("row.*")
-    same_key = reduce(and_, (rows[column].eqNullSafe(changes[column]) for column in key))
-    return rows.join(changes, same_key, "left_anti").unionByName(newest)
+    return _match_keys(rows, changes, key, "left_anti").unionByName(newest)
+
+
+def _match_keys(rows: DataFrame, others: DataFrame, key: tuple[str, ...], how: str) -> DataFrame:
+    """A semi or anti join in which null is a key like any other."""
+    keys = others.selectExpr(*(f"{column} AS other_{column}" for column in key))
+    return rows.join(keys, [F.expr(f"{column} <=> other_{column}") for column in key], how)
 
 
 class LiveFolder:
@@ -134,7 +148,8 @@ class LiveFolder:
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             revision = Revision(batch.sparkSession, self._store)
             if revision.last_micro_batch is None or batch_id > revision.last_micro_batch:
-                update(revision, batch)
+                with temporary_steps(batch.sparkSession):
+                    update(revision, batch)
                 revision.publish(batch_id)
             elif batch_id == revision.last_micro_batch:
                 # Published just before a stop. Stateful steps must still see every row.
@@ -142,10 +157,11 @@ class LiveFolder:
             else:
                 raise RuntimeError(f"The checkpoint is behind the tables in {self._store.path('')}")
 
-        run(stream.writeStream.outputMode("update").foreachBatch(on_batch), self._store.path("checkpoint"), pace)
+        writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
+        run(writer, self._store.path("checkpoint"), pace)
 
 
-def run(writer, checkpoint: str, pace: Pace) -> None:
+def run(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> None:
     """Start a streaming query and wait until it ends."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

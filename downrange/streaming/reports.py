@@ -16,11 +16,10 @@ from downrange.jobs import job
 from downrange.operators.ordered import Previous, scan_in_order
 from downrange.operators.skew import join_parent
 from downrange.plans.facts import COMPLETED
-from downrange.schemas import LAUNCH_FEED, PAYLOAD_FEED, Table
+from downrange.schemas import Table
 from downrange.sources.feeds import LAUNCH_RECORDS, NAMES_A_LAUNCH, PAYLOAD_RECORDS
-from downrange.sources.tables import stream_table
 from downrange.streaming.live import CATCH_UP, LiveFolder, LiveTable, Pace, Revision
-from downrange.workspace import new_folder, reusable
+from downrange.workspace import materialize, new_folder, reusable
 
 
 def _versions(name: str, **columns: str) -> LiveTable:
@@ -60,10 +59,10 @@ def stream_failure_rate_by_year(
 
     def update(revision: Revision, batch: DataFrame) -> None:
         changes = _supersede(revision, LAUNCH_OUTCOMES, batch).where(COMPLETED)
-        amounts = changes.selectExpr("year", "IF(success = 0, sign, 0) AS failures", "sign AS total")
+        amounts = changes.select("year", *named(failures="IF(success = 0, sign, 0)", total="sign"))
         _add_to_totals(revision, YEAR_TOTALS, amounts, empty="total = 0")
 
-    raw = stream_table(spark, folder, LAUNCH_FEED, pace.files_per_batch)
+    raw = LAUNCH_RECORDS.stream(spark, folder, pace.files_per_batch)
     records = LAUNCH_RECORDS.parse(raw, "id", "date_utc", "upcoming", "success").selectExpr(
         "id", "seq", f"year({written_date('date_utc')}) AS year", "upcoming", "success"
     )
@@ -89,7 +88,7 @@ def stream_customer_counts(
         amounts = changes.selectExpr("explode(customers) AS customer", "sign AS payload_count")
         _add_to_totals(revision, CUSTOMER_TOTALS, amounts, empty="payload_count = 0")
 
-    raw = stream_table(spark, folder, PAYLOAD_FEED, pace.files_per_batch)
+    raw = PAYLOAD_RECORDS.stream(spark, folder, pace.files_per_batch)
     records = (
         PAYLOAD_RECORDS.parse(raw, "id", "launch_id", "customers_json")
         .where(NAMES_A_LAUNCH)
@@ -129,7 +128,7 @@ def stream_core_turnaround(
         )
         revision.put(CORE_TURNAROUND, touched.join(cores, "core_id", "left"), "flights IS NULL")
 
-    raw = stream_table(spark, folder, LAUNCH_FEED, pace.files_per_batch)
+    raw = LAUNCH_RECORDS.stream(spark, folder, pace.files_per_batch)
     records = LAUNCH_RECORDS.parse(raw, "id", "date_unix", "cores").selectExpr(
         "id", "seq", "date_unix", "cores.core_id AS core_ids"
     )
@@ -148,23 +147,20 @@ def _flights(launches: DataFrame) -> DataFrame:
 
 def _supersede(revision: Revision, versions: LiveTable, batch: DataFrame) -> DataFrame:
     """Store a batch's newer versions; return them with ``sign`` 1 and the old ones with -1."""
-    before = revision.read(versions)
-    newer = (
-        batch.groupBy("id")
-        .agg(*named(row="max_by(struct(*), seq)"))
-        .join(before.selectExpr("id", "seq AS known_seq"), "id", "left")
-        .where("known_seq IS NULL OR row.seq > known_seq")
-        .select("row.*")
+    latest = materialize(
+        batch.groupBy("id").agg(*named(row="max_by(struct(*), seq)")).select("row.*")
     )
-    added = revision.put(versions, newer)
+    before = revision.lookup(versions, latest)
+    compared = latest.join(before.selectExpr("id", "seq AS known_seq"), "id", "left")
+    added = revision.put(versions, compared.where("known_seq IS NULL OR seq > known_seq"))
     withdrawn = before.join(added.select("id"), "id", "left_semi")
     return added.selectExpr("*", "1L AS sign").unionByName(withdrawn.selectExpr("*", "-1L AS sign"))
 
 
 def _add_to_totals(revision: Revision, totals: LiveTable, amounts: DataFrame, empty: str) -> None:
+    """Add signed amounts to their totals, and remove the totals that become ``empty``."""
     (key,) = totals.key
     sums = named(**{column: f"sum({column})" for column in totals.table.columns if column != key})
-    touched = amounts.selectExpr(f"{key} AS touched").distinct()
-    before = revision.read(totals)
-    carried = before.join(touched, before[key].eqNullSafe(touched.touched), "left_semi")
-    revision.put(totals, amounts.unionByName(carried).groupBy(key).agg(*sums), remove_if=empty)
+    changes = amounts.groupBy(key).agg(*sums)
+    updated = changes.unionByName(revision.lookup(totals, changes)).groupBy(key).agg(*sums)
+    revision.put(totals, updated, remove_if=empty)

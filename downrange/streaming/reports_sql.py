@@ -32,7 +32,8 @@ WITH flights AS (
 SELECT core_id, count(*) AS flights, max(date_unix) AS last_unix,
        avg(gap) / 86400 AS mean_gap_days, min(gap) / 86400 AS min_gap_days
 FROM (
-    SELECT *, date_unix::HUGEINT - lag(date_unix) OVER (PARTITION BY core_id ORDER BY date_unix) AS gap
+    SELECT *, date_unix::HUGEINT
+              - lag(date_unix) OVER (PARTITION BY core_id ORDER BY date_unix) AS gap
     FROM flights
 )
 GROUP BY core_id

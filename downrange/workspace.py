@@ -9,19 +9,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from downrange.files import Files
+from downrange.sizing import is_small
 
-TASK_ROWS_SETTING = "spark.downrange.taskRows"
-_DEFAULT_TASK_ROWS = 100_000
-_STORED_BYTES_PER_ROW = 40
-_MAX_SMALL_FILES = 64
+_steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,35 +41,40 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def step_folder(spark: SparkSession) -> str:
+    """An unused path for an intermediate table, which :func:`temporary_steps` may remove."""
+    return f"{_steps_folder.get() or shared_folder(spark)}/step-{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and continue from what was written."""
     spark = rows.sparkSession
-    path = new_folder(spark, "step")
+    path = step_folder(spark)
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def task_rows(spark: SparkSession) -> int:
-    """How many rows of one key a single task may take before the key is split."""
-    return int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the files behind the rows are so small that one task handles them easily."""
-    spark = rows.sparkSession
-    files = rows.inputFiles()
-    if not 0 < len(files) <= _MAX_SMALL_FILES:
-        return False
-    return sum(Files(spark).sizes(files)) <= task_rows(spark) * _STORED_BYTES_PER_ROW
-
-
 def reusable(rows: DataFrame) -> DataFrame:
     """Prepare rows for several readers: materialize them unless recomputing is cheaper."""
     return rows if is_small(rows) else materialize(rows)
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove on leaving whatever was materialized within. Write lasting results elsewhere."""
+    with Files(spark).temporary_folder(shared_folder(spark)) as folder:
+        token = _steps_folder.set(folder)
+        try:
+            yield
+        finally:
+            _steps_folder.reset(token)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in futures]

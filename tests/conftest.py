@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from downrange.session import build_session
-from downrange.workspace import TASK_ROWS_SETTING
+from downrange.sizing import TASK_ROWS_SETTING
 from tests.support.awkward import write_awkward_tables
 from tests.support.tables import write_tables
 

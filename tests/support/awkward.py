@@ -19,18 +19,21 @@ NAMES = (
 NON_STRINGS = (None, 7, 1.5, True, ["Acme"], {"name": "Acme"})
 BROKEN_LISTS = (
     *(None, "", " ", "null", '["Acme", "Bor', "['Acme']", '["Acme"] x', '["Acme"],["Zenith"]'),
-    *('["Acme"]]', '{"name": "Acme"}', '"Acme"', "7", "{}", " [ ] ", '\n["Acme" ,"x"]\t', '["a\tb"]'),
+    *('["Acme"]]', '{"name": "Acme"}', '"Acme"', "7", "{}", " [ ] "),
+    *('\n["Acme" ,"x"]\t', '["a\tb"]'),
 )
 LOOSE_FLAGS = (None, ABSENT, 0, 1, 2, 0.0, -0.0, 0.5, "", "false", "0", [], [0], {}, {"a": None})
 LOOSE_NUMBERS = (None, ABSENT, "7", "n/a", 3.0, 2.5, True, [1], {"value": 1}, 2**63, -4)
 DATE_TEXTS = (
     *("2020-05-01T10:20:30.000Z", "2019-01-11T00:00:00Z", "2020-12-31T23:30:00-05:00"),
-    *("2021-01-01T01:00:00.999999999+05:30", "2020-02-29", "2018-10-07 02:30:00", "1969-12-31T23:59:59.9Z"),
+    *("2021-01-01T01:00:00.999999999+05:30", "2020-02-29", "2018-10-07 02:30:00"),
+    "1969-12-31T23:59:59.9Z",
     *("1500-03-01", "2021-02-29", "2020-05", "2020", "2020-5-1", " 2020-05-01", "2020-05-01\n"),
     *("2020-05-01T24:00:00Z", "2020-05-01T10:20Z", "2020-05-01T10:20:60Z", "2020-05-01Z", "", None),
 )
 PRECISIONS = ("hour", "hour", "hour", "day", "DAY", "Month", " day", "quarter", "minute", None)
-TIMES = (None, -1, 1588328430, *(1_500_000_000 + day * 43_200 for day in (0, 1, 2, 59, 60, 61, 400)))
+HALF_DAYS = (0, 1, 2, 59, 60, 61, 400)
+TIMES = (None, -1, 1588328430, *(1_500_000_000 + count * 43_200 for count in HALF_DAYS))
 
 
 def write_awkward_tables(folder, seed):
@@ -103,8 +106,9 @@ class Awkward:
         }
 
     def stored_launch(self, launch_id):
+        times = (-3, 2.5, "9", None)
         failures = (
-            *({"time": time, "reason": name} for time in (-3, 2.5, "9", None) for name in NAMES[:6]),
+            *({"time": time, "reason": name} for time in times for name in NAMES[:6]),
             *({"reason": " "}, {"reason": None, "time": 4}, {}, None, "text", [{"time": 1}]),
         )
         crew = (*({"crew": name} for name in ("a", "A", "b", "", None)), {"role": "x"}, "a", None)
@@ -177,7 +181,9 @@ class Awkward:
             "name": self.pick(f"Rocket {self.random.randrange(4, 12)}", None if spoiled else ""),
             "stages": self.mostly(2, *LOOSE_NUMBERS),
             "cost_per_launch": self.mostly(2**40, *LOOSE_NUMBERS),
-            "height": self.mostly({"meters": self.mostly(70, *LOOSE_NUMBERS)}, None, 70, "tall", []),
+            "height": self.mostly(
+                {"meters": self.mostly(70, *LOOSE_NUMBERS)}, None, 70, "tall", []
+            ),
             "mass": self.pick({"kg": 1e5}, {"lb": 1}, ABSENT),
             "description": self.pick(*NAMES, 12, 1.0),
             "source": {"id": "nested", "name": "nested"},
@@ -198,7 +204,9 @@ class Awkward:
         launch_id = self.hot("L70", [*(f"L{number}" for number in range(70, 115)), "L8", "", 12])
         record = {
             "id": launch_id,
-            "name": self.mostly(f"Name of {launch_id}", f"Name of L{self.random.randrange(60, 115)}"),
+            "name": self.mostly(
+                f"Name of {launch_id}", f"Name of L{self.random.randrange(60, 115)}"
+            ),
             "flight_number": self.pick(0, 1, 2),
             "upcoming": self.mostly(False, True, 0, "", "false", []),
             "date_utc": self.pick(*DATE_TEXTS),
@@ -266,6 +274,7 @@ class Awkward:
             body = f" {self.as_text(records)}\n"
             if run_id == 4:
                 body = self.pick(body[:-9], f"{body}]", "<html></html>", *BROKEN_LISTS[:13])
+            status = {5: self.pick(400, 503), 6: None}.get(run_id, self.pick(200, 399))
             rows.append(
                 {
                     "response_id": 10**12 + 7 * number,
@@ -273,7 +282,7 @@ class Awkward:
                     "feed": name,
                     "url": f"https://feeds.invalid/{name}",
                     "fetched_at": datetime(2024, 1, 1),
-                    "http_status": {5: self.pick(400, 503), 6: None}.get(run_id, self.pick(200, 399)),
+                    "http_status": status,
                     "body": body,
                 }
             )

@@ -10,6 +10,8 @@ from downrange.schemas import STORED_TABLES
 from tests.support.compare import query
 from tests.support.tables import read_rows
 
+REQUIRED_IN_LAUNCHES = ("id", "name", "flight_number", "upcoming")
+
 
 class StoreModel:
     """Starts from a folder's tables and applies its feeds batch by batch."""
@@ -39,7 +41,7 @@ class StoreModel:
         rockets = [self._rockets[seq] for seq in rocket_seqs]
         launches = [self._launches[seq] for seq in launch_seqs]
         required = [rocket["name"] for rocket in rockets]
-        required += [row[key] for row in launches for key in ("id", "name", "flight_number", "upcoming")]
+        required += [row[key] for row in launches for key in REQUIRED_IN_LAUNCHES]
         if None in required:
             return "refused"
         for rocket in rockets:
@@ -65,7 +67,8 @@ class StoreModel:
         for payload in self.tables["payloads"]:
             if payload["launch_id"] in gone:
                 payload["launch_id"] = None
-        self._replace("launch_dates", {"launch_id": launch["id"], "seq": launch["seq"]}, "launch_id")
+        dates = {"launch_id": launch["id"], "seq": launch["seq"]}
+        self._replace("launch_dates", dates, "launch_id")
 
     def _replace(self, table, new, *keys):
         def collides(row):

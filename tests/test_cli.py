@@ -32,7 +32,7 @@ def printed(capsys):
     return capsys.readouterr().out.replace(" ", "")
 
 
-def test_refresh_loads_and_reports_and_a_bad_feed_changes_nothing(spark, feed_files, tmp_path, capsys):
+def test_refresh_reports_and_a_bad_feed_changes_nothing(spark, feed_files, tmp_path, capsys):
     store = str(tmp_path / "store")
     assert main(["refresh", store, *feed_files, "--output", str(tmp_path / "reports")]) == 0
     output = printed(capsys)

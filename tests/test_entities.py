@@ -89,7 +89,8 @@ def test_supplier_importance(spark, folder):
 def test_supplier_outage_reach(spark, folder):
     leader, _ = query(TOP_MANUFACTURERS, folder).fetchall()[0]
     edges = query(f"SELECT manufacturer, customer FROM {TRADES}", folder).fetchall()
-    assert_same_rows(supplier_outage_reach(spark, folder).collect(), distances(edges, leader).items())
+    expected = distances(edges, leader).items()
+    assert_same_rows(supplier_outage_reach(spark, folder).collect(), expected)
 
 
 @pytest.mark.parametrize(
@@ -108,7 +109,8 @@ def test_empty_tables_give_no_rows(spark, empty_tables, job):
 
 
 def test_components_of_long_chains(spark):
-    edges = spark.range(1500).where("id % 500 <> 499").selectExpr("id AS source", "id + 1 AS target")
+    not_last = spark.range(1500).where("id % 500 <> 499")
+    edges = not_last.selectExpr("id AS source", "id + 1 AS target")
     spans = connected_components(edges).groupBy("component").agg({"node": "min", "*": "count"})
     assert sorted((row["min(node)"], row["count(1)"]) for row in spans.collect()) == [
         (0, 500),
@@ -146,7 +148,8 @@ def test_spellings_of_one_organisation_merge_and_others_do_not(spark, tmp_path):
         ("ESA", 2): [],
     }
     planted = {name: [name] * count + others for (name, count), others in organisations.items()}
-    payloads = [{"customers_json": json.dumps([s])} for spellings in planted.values() for s in spellings]
+    mentions = [spelling for spellings in planted.values() for spelling in spellings]
+    payloads = [{"customers_json": json.dumps([spelling])} for spelling in mentions]
     payloads.append({"manufacturers_json": json.dumps(["Étoile Dynamics", " ", "\t", None])})
     folder = write_tables(tmp_path, payloads=payloads)
 

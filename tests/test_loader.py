@@ -1,21 +1,25 @@
 """The whole load: its outcome, its audit trail, and how it fails and resumes."""
 
 import json
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
 
 from downrange.plans.ingest import loader as loader_module
+from downrange.plans.ingest.cascades import cascade_launch_deletes, relink_payloads
 from downrange.plans.ingest.loader import Loader
-from downrange.plans.ingest.loads import load_and_report, load_feeds, load_from_files, resume_load
-from downrange.plans.ingest.merges import (
-    cascade_launch_deletes,
-    replace_launch_cores,
-    upsert_launches,
+from downrange.plans.ingest.loads import (
+    dry_run_load,
+    load_and_report,
+    load_feeds,
+    load_from_files,
+    resume_load,
 )
+from downrange.plans.ingest.merges import replace_launch_cores, upsert_launches
 from downrange.plans.quality.gate import IntegrityError, audit
 from downrange.schemas import STORED_TABLES
-from downrange.sources.feeds import read_feeds
+from downrange.sources.feeds import FEEDS, read_feeds
 from downrange.sources.store import Store
 from downrange.sources.tables import read_table
 from tests.support.compare import assert_same_rows
@@ -67,8 +71,54 @@ def test_interrupted_load_equals_an_unbroken_one(spark, awkward_tables, tmp_path
     assert {status for _, status, *_ in model.ledger} == {"loaded", "refused"}
     assert_same_rows(ledger.collect(), model.ledger)
     assert_tables_match(Loader(spark, tmp_path).tables_folder(), model)
+    commits = Loader(spark, tmp_path).ledger().orderBy("batch_id").select("commit").collect()
+    assert commits == [(1,), (1,), (2,), (2,), (2,)]
+
+    history = Store(spark, tmp_path).history("version: STRING").collect()
+    published = {tmp_path / row.version for row in history}
+    (abandoned,) = set((tmp_path / "versions").iterdir()) - published
+    assert [path.name for path in abandoned.iterdir()] == ["launches.parquet"]
+
+
+def test_a_commit_per_batch_holds_the_tracked_sizes(spark, awkward_tables, tmp_path):
+    loader = Loader(spark, tmp_path, seed=awkward_tables, track_sizes=True)
+    loader.load_batches(read_feeds(spark, awkward_tables), per_commit=1)
+
+    model = StoreModel(awkward_tables)
+    assert_tables_match(loader.tables_folder(), model)
     assert Store(spark, tmp_path).latest().number == len(model.ledger)
-    assert len(list((tmp_path / "versions").iterdir())) == len(model.ledger) + 1
+    history = Store(spark, tmp_path).history("tables: STRING")
+    for row in loader.ledger().join(history, "commit").collect():
+        names = ("launches", "launch_cores", "payloads")
+        sizes = [len(read_rows(tmp_path / row.tables, name)) for name in names]
+        assert sizes == [row.launch_rows, row.core_rows, row.payload_rows]
+
+
+def test_dry_run_tells_the_fate_of_every_record(spark, awkward_tables, any_size):
+    model = StoreModel(awkward_tables)
+    refused = {batch_id for batch_id, status, *_ in model.ledger if status == "refused"}
+    fates = defaultdict(Counter)
+    for source in FEEDS:
+        fate_of = {row["seq"]: "kept" for row in model.tables[source.name]}
+        if source.name == "payloads":
+            fate_of |= dict.fromkeys(model.skipped, "skipped")
+        for row in read_rows(awkward_tables, source.table.name):
+            otherwise = "refused" if row["batch_id"] in refused else "superseded"
+            fates[row["batch_id"], source.name][fate_of.get(row["seq"], otherwise)] += 1
+
+    names = ("refused", "skipped", "superseded", "kept")
+    expected = [(*key, fate.total(), *(fate[n] for n in names)) for key, fate in fates.items()]
+    assert_same_rows(dry_run_load(spark, awkward_tables).collect(), expected)
+
+
+def test_more_refused_batches_than_a_filter_holds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(loader_module, "BATCHES_PER_COMMIT", 1)
+    batches = [[launch_record(name), {}] for name in "abc"] + [[launch_record("good")]]
+    folder = write_tables(tmp_path / "in", launch_feed=feed(*batches))
+    loader = Loader(spark, tmp_path / "store")
+    loader.load_at_once(read_feeds(spark, folder))
+
+    assert columns(read_rows(loader.tables_folder(), "launches"), "id") == [("good",)]
 
 
 def test_replacement_rules_across_batches(spark, tmp_path):
@@ -99,7 +149,11 @@ def test_replacement_rules_across_batches(spark, tmp_path):
                 {"id": "early", "launch": "L8"},
                 {"id": "blank", "launch": ""},
             ],
-            [{"id": "p7", "launch": "L3"}, {"id": "p7", "launch": "L9"}, {"id": "p2", "launch": "L2"}],
+            [
+                {"id": "p7", "launch": "L3"},
+                {"id": "p7", "launch": "L9"},
+                {"id": "p2", "launch": "L2"},
+            ],
         ),
     )
     loader = Loader(spark, tmp_path / "store")
@@ -111,7 +165,10 @@ def test_replacement_rules_across_batches(spark, tmp_path):
     assert stored("rockets", "id", "name") == [("r1", "Alpha"), ("r3", "Gamma")]
     assert stored("launches", "id", "name") == [("L1", "One"), ("L3", "Three"), ("L8", "Two")]
     assert stored("launch_dates", "launch_id") == [("L1",), ("L2",), ("L3",), ("L8",)]
-    assert stored("launch_cores", "id", "launch_id", "core_id") == [(4, "L3", "c2"), (6, "L8", "c4")]
+    assert stored("launch_cores", "id", "launch_id", "core_id") == [
+        (4, "L3", "c2"),
+        (6, "L8", "c4"),
+    ]
     assert stored("payloads", "id", "launch_id") == [("p1", None), ("p2", None), ("p7", "L3")]
     assert stored("skipped_payloads", "payload_id", "reason") == [
         ("blank", "null_launch_id"),
@@ -130,13 +187,17 @@ def test_replacement_rules_across_batches(spark, tmp_path):
 
 
 def test_load_without_records_creates_the_five_tables(spark, empty_tables, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
     loader = Loader(spark, tmp_path)
     loader.load_batches(read_feeds(spark, empty_tables))
 
     for table in STORED_TABLES:
         written = spark.read.parquet(f"{loader.tables_folder()}/{table.name}.parquet")
-        assert written.dtypes == [(name, kind.lower()) for name, kind in table.traced.columns.items()]
+        declared = table.traced.columns.items()
+        assert written.dtypes == [(name, kind.lower()) for name, kind in declared]
     assert loader.ledger().isEmpty()
+    assert set(shared.iterdir()) == before
 
 
 def test_failed_load_publishes_nothing_and_starts_no_report(spark, tmp_path, monkeypatch):
@@ -172,13 +233,14 @@ def test_audit_names_every_broken_rule_of_loaded_rows(spark, tmp_path):
         "launches.id is missing: 1; launches.name repeats: 1; "
         "launches.tbd is no flag: 1; launches.upcoming is null: 1"
     )
-    assert audit(tables(seq="NULL"))["payloads"] == 2
+    audit(tables(seq="NULL"))
 
 
 def test_first_load_lists_refused_runs_with_reasons(spark, awkward_tables, tmp_path):
     load_from_files(spark, awkward_tables, str(tmp_path))
 
-    reasons = dict(Loader(spark, tmp_path / "store").ledger().select("batch_id", "reasons").collect())
+    ledger = Loader(spark, tmp_path / "store").ledger()
+    reasons = dict(ledger.select("batch_id", "reasons").collect())
     assert all("record lacks" in reason for reason in reasons.pop(3))
     assert reasons == {1: [], 2: [], 4: ["bad_json"], 5: ["http_error"], 6: ["no_answer"]}
 
@@ -222,3 +284,28 @@ def test_deleting_a_launch_drops_its_cores_and_unlinks_its_payloads(spark, tmp_p
     assert columns(read_rows(output, "launch_cores"), "id") == [(2,)]
     payloads = columns(read_rows(output, "payloads"), "id", "launch_id", "mass_kg")
     assert sorted(payloads) == [("p", None, 5.0), ("q", "b", None)]
+
+
+def test_payloads_follow_their_launch_to_its_successor(spark, tmp_path):
+    ids = ("renamed", "new id", "lost", "untouched")
+    records = [
+        launch_record("renamed", "Another name"),
+        launch_record("heir", "Name of new id"),
+        launch_record("passing", "Name of lost"),
+        launch_record("passing", "Moved on"),
+    ]
+    folder = write_tables(
+        tmp_path / "in",
+        launches=[launch(launch_id) for launch_id in ids],
+        payloads=[{"name": launch_id, "launch_id": launch_id} for launch_id in (*ids, None)],
+        launch_feed=feed(records),
+    )
+    relink_payloads(spark, folder, str(tmp_path / "out"))
+
+    assert dict(columns(read_rows(tmp_path / "out", "payloads"), "name", "launch_id")) == {
+        "renamed": "renamed",
+        "new id": "heir",
+        "lost": None,
+        "untouched": "untouched",
+        None: None,
+    }

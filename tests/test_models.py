@@ -12,12 +12,9 @@ from downrange.models.flights import (
     predict_landing_success,
     predict_launch_failure,
 )
-from downrange.models.payloads import (
-    cluster_orbits,
-    flag_unusual_payloads,
-    impute_payload_mass,
-    infer_payload_orbit,
-)
+from downrange.models.linear import category, with_median
+from downrange.models.outliers import flag_unusual_payloads
+from downrange.models.payloads import cluster_orbits, impute_payload_mass, infer_payload_orbit
 from downrange.plans.facts_sql import CORE_FLIGHTS, CORE_ORDER, LINKED_PAYLOADS
 from downrange.plans.reports.headline_sql import TOP_CUSTOMERS
 from downrange.plans.reports.market import approx_distinct_customers, approx_frequent_customers
@@ -83,6 +80,14 @@ def test_turnaround_beats_the_median(spark, folder):
     assert_same_rows(result.select("id", "actual_days").collect(), query(waits, folder).fetchall())
 
 
+def test_a_mass_of_zeros_does_not_drag_the_estimated_median(spark):
+    rows = spark.range(600).selectExpr(
+        "'train' AS role", "id % 2 AS kind", "IF(id % 3 = 0, 0D, IF(id % 2 = 0, 40D, 300D)) AS days"
+    )
+    estimates = with_median(rows, "days", {"group": category("kind")}).select("kind", "estimate")
+    assert set(estimates.collect()) == {(0, 40.0), (1, 300.0)}
+
+
 def test_mass_beats_the_median(spark, folder):
     train, test = train_and_test(impute_payload_mass(spark, folder).toPandas())
     error = np.log(test.predicted_kg / test.mass_kg).abs().mean()
@@ -204,7 +209,8 @@ def test_frequent_customers_are_all_found(spark, any_folder):
     total = sum(exact.values())
     result = approx_frequent_customers(spark, any_folder).collect()
 
-    assert {row.customer for row in result} >= {name for name in exact if exact[name] >= total / 100}
+    dominant = {name for name, count in exact.items() if count >= total / 100}
+    assert {row.customer for row in result} >= dominant
     for row in result:
         assert row.mentions == total
         assert exact[row.customer] >= total / 200

@@ -56,7 +56,8 @@ def test_ordered_scan_equals_a_loop(spark, readings, any_size, by, descending):
         running = accumulate(value or 0 for value in values)
         for row, *results in zip(group, known, [None, *values], running):
             expected.append((row[2], *results, len(group)))
-    assert_same_rows(result.select("id", "known", "before.value", "running", "size").collect(), expected)
+    actual = result.select("id", "known", "before.value", "running", "size")
+    assert_same_rows(actual.collect(), expected)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -108,7 +109,15 @@ def test_two_key_upsert_equals_replacing_one_by_one(spark, pairs):
     ("size", "expected"),
     [
         (2, [("other", 5, 50.0, False), ("a", 2, 20.0, False), ("other", 3, 30.0, True)]),
-        (4, [("other", 5, 50.0, False), *((n, c, 10.0 * c, False) for n, c in zip("abc", (2, 2, 1)))]),
+        (
+            4,
+            [
+                ("other", 5, 50.0, False),
+                ("a", 2, 20.0, False),
+                ("b", 2, 20.0, False),
+                ("c", 1, 10.0, False),
+            ],
+        ),
     ],
 )
 def test_top_with_other(spark, size, expected):

@@ -12,9 +12,10 @@ import pytest
 from downrange.plans.ingest.responses import fetch_answers, land_and_split
 from downrange.plans.reports.headline import report_run
 from downrange.sources.endpoints import fetch
+from downrange.sources.landing import land, read_bodies, split_arrays, unreadable
 from downrange.sources.store import Store
 from downrange.sources.tables import MissingTableError, write_table
-from downrange.workspace import materialize, shared_folder
+from downrange.workspace import materialize, run_together, shared_folder, temporary_steps
 
 
 def addresses(spark, *urls):
@@ -70,7 +71,8 @@ def test_a_hanging_request_does_not_outlast_the_timeout(spark):
 
 def test_real_addresses_are_opened(spark, tmp_path):
     (tmp_path / "feed.json").write_text("[1]")
-    urls = ((tmp_path / "feed.json").as_uri(), (tmp_path / "absent.json").as_uri(), "nonsense", None)
+    files = [(tmp_path / name).as_uri() for name in ("feed.json", "absent.json")]
+    urls = (*files, "nonsense", None)
     answers = fetch(addresses(spark, *urls)).orderBy("response_id").select("http_status", "body")
     assert answers.collect() == [(200, "[1]"), *[(None, None)] * 3]
 
@@ -83,10 +85,10 @@ def test_landing_keeps_bodies_verbatim_and_reports_every_unreadable_one(spark, t
         "response_id BIGINT, run_id BIGINT, feed STRING, http_status INT, body STRING",
     )
     output = tmp_path / "with space"
-    arrays, unreadable = land_and_split(responses.coalesce(2), str(output))
+    arrays, failed = land_and_split(responses.coalesce(2), str(output))
 
     assert dict(arrays.select("response_id", "docs").collect()) == {0: ['{"é":1}'], 1: []}
-    assert dict(unreadable.select("response_id", "reason").collect()) == {
+    assert dict(failed.select("response_id", "reason").collect()) == {
         **dict.fromkeys([2, 3, 4], "bad_json"),
         5: "http_error",
         6: "no_answer",
@@ -95,6 +97,19 @@ def test_landing_keeps_bodies_verbatim_and_reports_every_unreadable_one(spark, t
     assert landed.read_bytes() == bodies[0].encode()
 
 
+def test_a_lost_file_is_reported_and_a_stray_one_is_ignored(spark, tmp_path):
+    responses = spark.range(2).selectExpr(
+        "id AS response_id", "1L AS run_id", "'rockets' AS feed", "200 AS http_status", "'[]' body"
+    )
+    land(responses, str(tmp_path))
+    (file,) = tmp_path.rglob("rockets.1.0.json")
+    file.rename(file.with_name("rockets.1.7.json"))
+
+    arrays = split_arrays(read_bodies(spark, str(tmp_path)))
+    assert arrays.select("response_id").collect() == [(1,)]
+    assert unreadable(str(tmp_path), arrays).select("response_id").collect() == [(0,)]
+
+
 def test_store_finds_its_newest_commit_and_refuses_a_stale_writer(spark, tmp_path):
     store = Store(spark, tmp_path)
     assert store.latest() is None
@@ -126,6 +141,19 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert Path(file.removeprefix("file://")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_only_the_steps_made_within_a_scope_are_removed(spark):
+    def step():
+        (file,) = materialize(spark.range(1).coalesce(1)).inputFiles()
+        return Path(file.removeprefix("file://"))
+
+    lasting = step()
+    with temporary_steps(spark):
+        passing = [step(), *run_together(spark, step, step)]
+        assert all(file.exists() for file in passing)
+    assert lasting.exists() and step().exists()
+    assert not any(file.exists() for file in passing)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -106,8 +106,8 @@ def test_corrections_remove_rows_that_they_empty(spark, tmp_path):
 
 
 def test_a_replaced_record_still_beats_a_late_older_one(spark, tmp_path):
-    records = [launch_record("a", "X"), launch_record("b", "X"), launch_record("b", "Y"), {"id": "c"}]
-    oldest, *newer = feed(records)
+    records = [launch_record("a", "X"), launch_record("b", "X"), launch_record("b", "Y")]
+    oldest, *newer = feed([*records, {"id": "c"}])
     folder, output = tmp_path / "in", str(tmp_path / "out")
     write_rows(folder / "launches.parquet", "launches", [])
     for part, rows in enumerate([newer, [oldest]]):
