@@ -52,7 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh = add("refresh", _refresh)
     refresh.add_argument("store", help="the store to load into; created if missing")
     for feed in FEEDS:
-        refresh.add_argument(f"--{feed.name}", required=True, metavar="URL")
+        refresh.add_argument(f"--{feed.name}", required=True, nargs="+", metavar="URL")
     refresh.add_argument("--output", help="a new folder for the reports")
 
     report = add("report", _report)
@@ -75,10 +75,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _refresh(arguments: argparse.Namespace) -> None:
-    """Fetch the three feeds, load them and print the reports."""
+    """Fetch the pages of the three feeds, load them and print the reports."""
     spark = build_session()
-    urls = {feed.name: getattr(arguments, feed.name) for feed in FEEDS}
-    tables = load_from_endpoints(spark, urls, arguments.store)
+    pages = [(feed.name, url) for feed in FEEDS for url in getattr(arguments, feed.name)]
+    addresses = spark.createDataFrame(
+        [(number, *page) for number, page in enumerate(pages)],
+        "response_id BIGINT, feed STRING, url STRING",
+    )
+    tables = load_from_endpoints(addresses, arguments.store)
     ledger = Loader(spark, arguments.store).ledger()
     newest = ledger.orderBy(F.desc("batch_id")).limit(1)
     _show(newest.select("batch_id", *(f"{feed.name}_fetched" for feed in FEEDS)))

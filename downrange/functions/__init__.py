@@ -1,13 +1,36 @@
-"""Row-level rules, written as Spark SQL expressions.
+"""Row-level rules as Spark columns. None of them runs Python on rows.
 
-Each function takes SQL expressions as text and returns one, so rules nest freely and
-work alike in ``selectExpr``, ``where`` and ``spark.sql``. None of them runs Python on rows.
+Like Spark's own functions, they take a column or the name of one.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ColumnOrName = Column | str
+
+
+def to_column(value: ColumnOrName) -> Column:
+    """A column, given itself or its name."""
+    return F.col(value) if isinstance(value, str) else value
+
+
+def aliased(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under the name that maps to it."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def computed_once(value: ColumnOrName) -> Column:
+    """A costly value that later filters and projections must read rather than compute again.
+
+    The optimizer copies plain expressions into every place that uses them, but never the
+    output of a generator.
+    """
+    return F.explode(F.array(value))
+
 
-def named(**expressions: str) -> list[Column]:
-    """Columns from SQL text, named by keyword: ``rows.agg(*named(total="count(*)"))``."""
-    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+def clamped(value: ColumnOrName, low: float, high: float) -> Column:
+    """A value kept within bounds. Null stays null."""
+    value = to_column(value)
+    return F.when(value < low, low).when(value > high, high).otherwise(value)

@@ -1,6 +1,12 @@
 """ISO date text and epoch arithmetic. Nothing here depends on the session's time zone."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from downrange.functions import ColumnOrName, to_column
+
 SECONDS_PER_DAY = 86_400
+LAST_YEAR = 9999
 
 _HOURS_MINUTES = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _ISO_TEXT = (
@@ -9,63 +15,62 @@ _ISO_TEXT = (
 )
 
 
-def written_date(text: str) -> str:
+def written_date(text: ColumnOrName) -> Column:
     """The calendar date as written, without zone conversion; null unless the text is valid.
 
     Valid text is a real ``YYYY-MM-DD``, alone or followed by ``T`` or a space, a real
     ``hh:mm:ss``, an optional fraction and an optional ``Z`` or ``±hh:mm``.
     """
-    return f"IF({text} RLIKE r'{_ISO_TEXT}', try_cast(left({text}, 10) AS DATE), NULL)"
+    return F.when(to_column(text).rlike(_ISO_TEXT), F.substring(text, 1, 10).try_cast("date"))
 
 
-def date_parts(text: str, precision: str) -> dict[str, str]:
+def date_parts(text: ColumnOrName, precision: ColumnOrName) -> dict[str, Column]:
     """Year, month and day of date text, each only as far as the stated precision vouches."""
-    date = written_date(text)
+    date, precision = written_date(text), to_column(precision)
     return {
-        "year": f"year({date})",
-        "month": rf"IF({precision} RLIKE r'(?i)^(month|day|hour)\z', month({date}), NULL)",
-        "day": rf"IF({precision} RLIKE r'(?i)^(day|hour)\z', day({date}), NULL)",
+        "year": F.year(date),
+        "month": F.when(precision.rlike(r"(?i)^(month|day|hour)\z"), F.month(date)),
+        "day": F.when(precision.rlike(r"(?i)^(day|hour)\z"), F.day(date)),
     }
 
 
-def epoch_seconds(text: str) -> str:
+def epoch_seconds(text: ColumnOrName) -> Column:
     """The instant of valid date text in whole seconds. No zone is UTC, no time is midnight."""
 
-    def digits(position: int) -> str:
-        return f"try_cast(substr({text}, {position}, 2) AS INT)"
+    def digits(position: int) -> Column:
+        return F.substring(text, position, 2).try_cast("int")
 
-    clock = f"{digits(12)} * 3600 + {digits(15)} * 60 + {digits(18)}"
-    shift = f"({digits(-5)} * 3600 + {digits(-2)} * 60)"
-    offset = f"CASE substr({text}, -6, 1) WHEN '+' THEN {shift} WHEN '-' THEN -{shift} ELSE 0 END"
-    return (
-        f"(unix_date({written_date(text)}) * {SECONDS_PER_DAY}L"
-        f" + IF(length({text}) > 10, {clock} - {offset}, 0))"
-    )
+    midnight = F.unix_date(written_date(text)).cast("bigint") * SECONDS_PER_DAY
+    clock = digits(12) * 3600 + digits(15) * 60 + digits(18)
+    sign, shift = F.substring(text, -6, 1), digits(-5) * 3600 + digits(-2) * 60
+    offset = F.when(sign == "+", shift).when(sign == "-", -shift).otherwise(0)
+    return midnight + F.when(F.length(text) > 10, clock - offset).otherwise(0)
 
 
-def days_between(earlier: str, later: str) -> str:
+def days_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """The fractional days from one epoch second to another."""
-    return f"((CAST({later} AS DOUBLE) - {earlier}) / {SECONDS_PER_DAY})"
+    return (to_column(later).cast("double") - to_column(earlier)) / SECONDS_PER_DAY
 
 
-def mean_gap_days(time: str) -> str:
+def mean_gap_days(time: ColumnOrName) -> Column:
     """Aggregate: the mean days between a group's consecutive non-null times.
 
     Consecutive gaps add up to last minus first, so no ordering is needed.
     """
-    return f"({days_between(f'min({time})', f'max({time})')} / nullif(count({time}) - 1, 0))"
+    return F.try_divide(days_between(F.min(time), F.max(time)), F.count(time) - 1)
 
 
-def is_calendar_month(year: str, month: str) -> str:
+def is_calendar_month(year: ColumnOrName, month: ColumnOrName) -> Column:
     """Whether a year and month name a real month of the years 1 to 9999."""
-    return f"({year} BETWEEN 1 AND 9999 AND {month} BETWEEN 1 AND 12)"
+    return to_column(year).between(1, LAST_YEAR) & to_column(month).between(1, 12)
 
 
-def month_number(year: str, month: str) -> str:
+def month_number(year: ColumnOrName, month: ColumnOrName) -> Column:
     """A running number that grows by one with each calendar month."""
-    return f"({year} * 12 + {month} - 1)"
+    return to_column(year) * 12 + to_column(month) - 1
 
 
-def year_and_month(number: str) -> dict[str, str]:
-    """The inverse of :func:`month_number`."""
-    return {"year": f"CAST({number} DIV 12 AS INT)", "month": f"CAST({number} % 12 + 1 AS INT)"}
+def year_and_month(number: ColumnOrName) -> list[Column]:
+    """The columns ``year`` and ``month`` of a :func:`month_number`."""
+    number = to_column(number)
+    return [(number / 12).cast("int").alias("year"), (number % 12 + 1).cast("int").alias("month")]

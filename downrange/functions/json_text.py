@@ -5,102 +5,117 @@ refuse such text, it is parsed inside a frame that ends in a marker; the marker
 in its expected place only if the text was exactly one well-formed value.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from downrange.functions import ColumnOrName, to_column
+
 _END = "end of text"
 
-_STRICT_OPTIONS = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
-    "'columnNameOfCorruptRecord', 'broken')"
-)
+_STRICT_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
 
 # An array of strings without escapes, which can be split without a parser.
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 _PLAIN_LIST = rf"^\[(?:{_PLAIN_STRING}(?:, ?{_PLAIN_STRING})*+)?\]\z"
 
-# The JSON values that count as false, as Spark prints them.
-_FALSE_VALUES = """('false', '0', '0.0', '-0.0', '""', '[]', '{}')"""
-
-# The type names that Spark gives to variants, each with the JSON kind that it stands for.
-_KINDS = {
-    "VOID": "null",
-    "BOOLEAN": "boolean",
-    "BIGINT": "number",
-    "DECIMAL": "number",
-    "DOUBLE": "number",
-    "STRING": "string",
-    "ARRAY": "array",
-    "OBJECT": "object",
+# The JSON values besides false that count as false, as Spark prints them.
+_FALSE_VALUES = ("0", "0.0", "-0.0", '""', "[]", "{}")
+
+# Each JSON kind with the type names that Spark gives to variants of that kind.
+_TYPE_NAMES = {
+    "null": ("VOID",),
+    "boolean": ("BOOLEAN",),
+    "number": ("BIGINT", "DECIMAL", "DOUBLE"),
+    "string": ("STRING",),
+    "array": ("ARRAY",),
+    "object": ("OBJECT",),
 }
 
 
-def _if_parsed(text: str, sql_type: str, result: str) -> str:
-    framed = f"""concat('{{"items":[', {text}, ',null],"marker":"{_END}"}}')"""
-    schema = f"items ARRAY<{sql_type}>, marker STRING, broken STRING"
-    whole = f"frame.marker = '{_END}' AND frame.broken IS NULL AND size(frame.items) = 2"
-    parsed = f"from_json({framed}, '{schema}', {_STRICT_OPTIONS})"
-    return f"transform(array({parsed}), frame -> IF({whole}, {result}, NULL))[0]"
-
-
-def parse_as(text: str, sql_type: str) -> str:
+def parse_as(text: ColumnOrName, sql_type: str) -> Column:
     """The text as a value of the given type; null if it is malformed or of another kind."""
-    return _if_parsed(text, sql_type, "frame.items[0]")
+    return _frame_items(text, sql_type)[0]
 
 
-def is_well_formed(text: str) -> str:
+def is_well_formed(text: ColumnOrName) -> Column:
     """Whether the text is exactly one JSON value, with optional white space around it."""
-    parses = f"{_if_parsed(text, 'STRING', 'true')} IS NOT NULL"
-    return f"IF({text} RLIKE r'{_PLAIN_LIST}', true, {parses})"
+    parses = _frame_items(text, "STRING").isNotNull()
+    return F.when(to_column(text).rlike(_PLAIN_LIST), True).otherwise(parses)
 
 
-def elements(text: str, element_type: str = "VARIANT") -> str:
+def elements(text: ColumnOrName, element_type: str = "VARIANT") -> Column:
     """The elements of a JSON array, those of another type as nulls; null for other text."""
-    frame = f"""try_parse_json(concat('[', {text}, ',"{_END}"]'))"""
-    return (
-        f"IF(try_variant_get({frame}, '$[1]', 'STRING') = '{_END}', "
-        f"try_variant_get({frame}, '$[0]', 'ARRAY<{element_type}>'), NULL)"
+    frame = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    return F.when(
+        F.try_variant_get(frame, "$[1]", "STRING") == _END,
+        F.try_variant_get(frame, "$[0]", f"ARRAY<{element_type}>"),
     )
 
 
-def string_elements(text: str) -> str:
+def string_elements(text: ColumnOrName) -> Column:
     """The strings of a JSON array, other elements as nulls; null for other text."""
-    # Of all JSON kinds only strings convert to BINARY, whereas all convert to STRING.
-    parsed = f"CAST({elements(text, 'BINARY')} AS ARRAY<STRING>)"
-    split = f"""regexp_extract_all({text}, '"([^"]*)"')"""
-    return f"IF({text} RLIKE r'{_PLAIN_LIST}', {split}, {parsed})"
+    split = F.regexp_extract_all(text, F.lit('"([^"]*)"'))
+    return F.when(to_column(text).rlike(_PLAIN_LIST), split).otherwise(_parsed_strings(text))
 
 
-def element_texts(text: str) -> str:
+def element_texts(text: ColumnOrName) -> Column:
     """Each element of a JSON array as JSON text of its own; null for other text.
 
     Key order and the difference between ``3`` and ``3.0`` are kept.
     """
     # The first parse returns strings without their quotes; the second finds and quotes them.
-    quoted = "to_json(CAST(CAST(bytes AS STRING) AS VARIANT))"
-    return (
-        f"zip_with({parse_as(text, 'ARRAY<STRING>')}, "
-        f"coalesce({elements(text, 'BINARY')}, array()), "
-        f"(plain, bytes) -> coalesce({quoted}, plain, 'null'))"
+    return F.zip_with(
+        parse_as(text, "ARRAY<STRING>"),
+        F.coalesce(_parsed_strings(text), F.array()),
+        lambda plain, string: F.coalesce(F.to_json(string.cast("variant")), plain, F.lit("null")),
     )
 
 
-def kind_of(value: str) -> str:
+def kind_of(value: ColumnOrName) -> Column:
     """The JSON kind of a variant: null, boolean, number, string, array or object."""
-    cases = " ".join(f"WHEN '{name[:4]}' THEN '{kind}'" for name, kind in _KINDS.items())
-    return f"CASE left(schema_of_variant({value}), 4) {cases} END"
+    # Type names go on with parameters, and their first four letters tell them apart.
+    kinds = {name[:4]: kind for kind, names in _TYPE_NAMES.items() for name in names}
+    lookup = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
+    return lookup[F.substring(F.schema_of_variant(value), 1, 4)]
 
 
-def as_integer(value: str) -> str:
+def as_integer(value: ColumnOrName) -> Column:
     """A variant's value if it is written as a 64-bit integer, else null."""
-    return f"IF(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS BIGINT), NULL)"
+    return F.when(F.schema_of_variant(value) == "BIGINT", to_column(value).try_cast("bigint"))
 
 
-def as_number(value: str) -> str:
+def as_number(value: ColumnOrName) -> Column:
     """A variant's value if it is a JSON number, else null. Quoted numbers are text."""
-    return f"IF({kind_of(value)} = 'number', try_cast({value} AS DOUBLE), NULL)"
+    return F.when(kind_of(value) == "number", to_column(value).try_cast("double"))
 
 
-def as_flag(value: str) -> str:
+def as_flag(value: ColumnOrName) -> Column:
     """A variant as 0 (false, zero or empty), null (null or absent) or 1 (anything else)."""
-    return f"""CAST(CASE schema_of_variant({value})
-        WHEN 'BOOLEAN' THEN try_cast({value} AS BOOLEAN)
-        WHEN 'VOID' THEN NULL
-        ELSE to_json({value}) NOT IN {_FALSE_VALUES} END AS INT)"""
+    return (
+        F.when(F.schema_of_variant(value) == "BOOLEAN", to_column(value).try_cast("boolean"))
+        .when(~F.is_variant_null(value), ~F.to_json(value).isin(*_FALSE_VALUES))
+        .cast("int")
+    )
+
+
+def _frame_items(text: ColumnOrName, sql_type: str) -> Column:
+    """An array that starts with the text's value; null unless that is exactly one of the type."""
+
+    def if_whole(frame: Column) -> Column:
+        items = frame["items"]
+        is_whole = (frame["marker"] == _END) & frame["broken"].isNull() & (F.size(items) == 2)
+        return F.when(is_whole, items)
+
+    framed = F.concat(F.lit('{"items":['), text, F.lit(f',null],"marker":"{_END}"}}'))
+    schema = f"items ARRAY<{sql_type}>, marker STRING, broken STRING"
+    # As the argument of a lambda, the frame is parsed once for all of its uses.
+    return F.transform(F.array(F.from_json(framed, schema, _STRICT_OPTIONS)), if_whole)[0]
+
+
+def _parsed_strings(text: ColumnOrName) -> Column:
+    # Of all JSON kinds only strings convert to BINARY, whereas all convert to STRING.
+    return elements(text, "BINARY").cast("array<string>")

@@ -7,23 +7,26 @@ labels are dropped, and null, malformed or non-array text has none.
 
 from string import ascii_lowercase, ascii_uppercase
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from downrange.functions import ColumnOrName
 from downrange.functions.json_text import string_elements
 
 
-def as_label(text: str) -> str:
+def as_label(text: ColumnOrName) -> Column:
     """Text with outer spaces stripped and only A-Z lower-cased."""
-    return (
-        f"trim(IF(length({text}) = octet_length({text}), lower({text}), "
-        f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')))"
-    )
+    is_ascii = F.length(text) == F.octet_length(text)
+    letter_by_letter = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.trim(F.when(is_ascii, F.lower(text)).otherwise(letter_by_letter))
 
 
-def labels_in(json_list: str) -> str:
+def labels_in(json_list: ColumnOrName) -> Column:
     """The labels of a JSON list as an array, repeats included; null if it is no list."""
-    names = f"filter({string_elements(json_list)}, item -> trim(item) <> '')"
-    return f"transform({names}, item -> {as_label('item')})"
+    names = F.filter(string_elements(json_list), lambda name: F.trim(name) != "")
+    return F.transform(names, as_label)
 
 
-def distinct_labels_in(json_list: str) -> str:
+def distinct_labels_in(json_list: ColumnOrName) -> Column:
     """The labels of a JSON list as an array, each once; null if it is no list."""
-    return f"array_distinct({labels_in(json_list)})"
+    return F.array_distinct(labels_in(json_list))

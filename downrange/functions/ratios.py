@@ -1,13 +1,19 @@
 """Ratios of whole numbers, rounded half up without floating-point error."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def rounded_ratio(numerator: str, denominator: str, places: int = 2) -> str:
+from downrange.functions import ColumnOrName, to_column
+
+
+def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int = 2) -> Column:
     """One non-negative whole number over another, as a double; null if the second is 0."""
     scale = 10**places
-    top, bottom = (f"CAST({side} AS DECIMAL(30, 0))" for side in (numerator, denominator))
-    return f"((({top} * {2 * scale} + {bottom}) DIV nullif({bottom} * 2, 0)) / {scale}D)"
+    top, bottom = (to_column(side).cast("decimal(30, 0)") for side in (numerator, denominator))
+    scaled = F.call_function("div", top * (2 * scale) + bottom, F.nullifzero(bottom * 2))
+    return scaled / float(scale)
 
 
-def percent(part: str, whole: str, places: int = 2) -> str:
+def percent(part: ColumnOrName, whole: ColumnOrName, places: int = 2) -> Column:
     """One count as a percentage of another: 1 in 32 gives 3.13. Null if the whole is 0."""
-    return rounded_ratio(f"100 * ({part})", whole, places)
+    return rounded_ratio(100 * to_column(part), whole, places)

@@ -2,21 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from downrange.functions import named
 from downrange.functions.dates import days_between, is_calendar_month, month_number, year_and_month
 from downrange.jobs import job
-from downrange.models.linear import (
-    category,
-    magnitude,
-    split_by_flight_number,
-    trend,
-    with_median,
-    with_probability,
-)
+from downrange.models.linear import category, magnitude, trend, with_median, with_probability
+from downrange.models.roles import split_by_flight_number
 from downrange.operators.ordered import Previous
-from downrange.plans.facts import COMPLETED, FLOWN, along_cores, core_flights, with_launch
+from downrange.plans.facts import COMPLETED, along_cores, core_flights, flown_launches, with_launch
 from downrange.schemas import LAUNCH_CORES, LAUNCHES
 from downrange.sources.tables import read_table
 from downrange.workspace import reusable
@@ -31,35 +25,33 @@ def predict_launch_failure(spark: SparkSession, folder: str) -> DataFrame:
 
     Only what is known before lift-off is used: rocket, pad, date and launch window.
     """
-    role = split_by_flight_number(COMPLETED)
-    launches = read_table(spark, folder, LAUNCHES).selectExpr("*", role)
+    launches = split_by_flight_number(read_table(spark, folder, LAUNCHES), F.expr(COMPLETED))
     features = {
         "vehicle": category("rocket"),
         "pad": category("launchpad"),
         "window_length": magnitude("launch_window"),
-        "era": trend(f"coalesce(year, 1970 + date_unix DIV {_SECONDS_PER_YEAR})"),
+        "era": trend(F.coalesce("year", 1970 + F.floor(F.col("date_unix") / _SECONDS_PER_YEAR))),
     }
-    return with_probability(launches, "success = 0", features).selectExpr(
-        "id", "role", "estimate AS failure_probability"
-    )
+    scored = with_probability(launches, F.col("success") == 0, features)
+    return scored.select("id", "role", F.col("estimate").alias("failure_probability"))
 
 
 @job
 def predict_landing_success(spark: SparkSession, folder: str) -> DataFrame:
     """Learn the chance that a booster landing succeeds, and score every attempt."""
     cores = read_table(spark, folder, LAUNCH_CORES).where("landing_attempt = 1").drop("core_id")
-    attempts = with_launch(cores, folder, "flight_number", "rocket", "year").selectExpr(
-        "*", split_by_flight_number("landing_success IS NOT NULL")
-    )
+    launches = read_table(spark, folder, LAUNCHES)
+    attempts = with_launch(cores, launches, "flight_number", "rocket", "year").drop("launch_id")
     features = {
         **_core_features(),
         "has_gridfins": category("gridfins"),
         "has_legs": category("legs"),
         "is_reused": category("reused"),
     }
-    return with_probability(reusable(attempts), "landing_success = 1", features).selectExpr(
-        "id", "role", "estimate AS landing_probability"
-    )
+    result = F.col("landing_success")
+    rows = split_by_flight_number(reusable(attempts), result.isNotNull())
+    scored = with_probability(rows, result == 1, features)
+    return scored.select("id", "role", F.col("estimate").alias("landing_probability"))
 
 
 @job
@@ -77,18 +69,15 @@ def predict_core_turnaround(spark: SparkSession, folder: str) -> DataFrame:
     landings = (
         along_cores(flights, descending=True, next_unix=Previous("date_unix"))
         .where("landing_success = 1")
-        .selectExpr(
-            "*",
-            f"{days_between('date_unix', 'next_unix')} AS actual_days",
-            split_by_flight_number("next_unix IS NOT NULL"),
-        )
-    )
-    return with_median(reusable(landings), "actual_days", _core_features()).selectExpr(
-        "id", "role", "actual_days", "estimate AS predicted_days"
+        .withColumn("actual_days", days_between("date_unix", "next_unix"))
+        .drop("core_id", "launch_id")
     )
+    rows = split_by_flight_number(reusable(landings), F.isnotnull("actual_days"))
+    scored = with_median(rows, "actual_days", _core_features())
+    return scored.select("id", "role", "actual_days", F.col("estimate").alias("predicted_days"))
 
 
-def _core_features() -> dict[str, str]:
+def _core_features() -> dict[str, Column]:
     return {
         "experience": magnitude("flight", steps_per_doubling=2),
         "landing": category("landing_type"),
@@ -105,26 +94,28 @@ def forecast_launch_cadence(spark: SparkSession, folder: str) -> DataFrame:
     All pads share one history, from the first to the last month with any launch. Empty
     months add nothing to the sums that define the line, so they are never generated.
     """
+    number = month_number("year", "month")
     pads = reusable(
-        read_table(spark, folder, LAUNCHES)
-        .where(f"{FLOWN} AND launchpad IS NOT NULL AND {is_calendar_month('year', 'month')}")
-        .selectExpr("launchpad", f"{month_number('year', 'month')} AS number")
+        flown_launches(spark, folder)
+        .where(F.isnotnull("launchpad") & is_calendar_month("year", "month"))
         .groupBy("launchpad")
         .agg(
-            *named(flown="count(*)", moment="sum(number)", first="min(number)", last="max(number)")
+            F.count("*").alias("flown"),
+            F.sum(number).alias("moment"),
+            F.min(number).alias("first"),
+            F.max(number).alias("last"),
         )
     )
-    history = pads.selectExpr(
-        """struct(max(last) AS last, (min(first) + max(last)) / 2 AS middle,
-                  double(max(last) - min(first) + 1) AS months)"""
-    )
-    spread = "history.months * (pow(history.months, 2) - 1) / 12"
-    slope = f"coalesce((moment - flown * history.middle) / nullif({spread}, 0), 0)"
-    line = f"flown / history.months + {slope} * (number - history.middle)"
-    coming_months = f"sequence(history.last + 1, history.last + {FORECAST_MONTHS})"
-    forecast = {**year_and_month("number"), "expected_launches": f"greatest({line}, 0)"}
+    history = pads.agg(F.struct(F.min("first").alias("first"), F.max("last").alias("last")))
+
+    first, last, flown = F.col("history.first"), F.col("history.last"), F.col("flown")
+    months, middle = last - first + 1, (first + last) / 2
+    squared_deviations = months * (months**2 - 1) / 12
+    slope = F.zeroifnull(F.try_divide(F.col("moment") - flown * middle, squared_deviations))
+    line = flown / months + slope * (F.col("ahead") - middle)
     return (
         pads.withColumn("history", history.scalar())
-        .selectExpr("*", f"explode({coming_months}) AS number")
-        .select("launchpad", *named(**forecast))
+        .withColumn("ahead", F.explode(F.sequence(last + 1, last + FORECAST_MONTHS)))
+        .withColumn("expected_launches", F.greatest(line, F.lit(0)))
+        .select("launchpad", *year_and_month("ahead"), "expected_launches")
     )

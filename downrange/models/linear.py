@@ -14,10 +14,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from downrange.functions import named
+from downrange.functions import ColumnOrName, aliased, clamped, to_column
+from downrange.models.roles import train_rows
 from downrange.workspace import materialize
 
 HASHED_FEATURES = 2**14
@@ -34,107 +35,79 @@ _BAND_WIDTH = 0.1
 _LAST_BAND = 1_000
 _LEAST_BAND_ROWS = 30
 
+Features = Mapping[str, Column]
 
-def split_by_flight_number(answer_known: str) -> str:
-    """SQL for a ``role`` that holds out every fifth flight number."""
-    return _role(answer_known, held_out="flight_number % 5 = 0")
 
-
-def split_by_id(answer_known: str) -> str:
-    """SQL for a ``role`` that holds out the ids ending in 0, 1 or 2."""
-    return _role(answer_known, held_out="right(id, 1) IN ('0', '1', '2')")
-
-
-def category(value: str) -> str:
+def category(value: ColumnOrName) -> Column:
     """A feature with one coefficient per value, null being a value."""
-    return f"coalesce('=' || {value}, 'unknown')"
+    return F.coalesce(F.concat(F.lit("="), to_column(value).cast("string")), F.lit("unknown"))
 
 
-def magnitude(value: str, steps_per_doubling: int = 1) -> str:
+def magnitude(value: ColumnOrName, steps_per_doubling: int = 1) -> Column:
     """A feature with one coefficient per band of a logarithmic scale."""
-    return category(f"floor({steps_per_doubling} * log2({clamped(value, 0, 1e18)}))")
+    return category(F.floor(steps_per_doubling * F.log2(clamped(value, 0, 1e18))))
 
 
-def trend(year: str) -> str:
+def trend(year: ColumnOrName) -> Column:
     """A feature that rises evenly with the year, scaled to about -1 to 1."""
-    return f"double({clamped(year, 1950, 2100)} - 2016) / 8"
+    return (clamped(year, 1950, 2100) - 2016) / 8
 
 
-def clamped(value: str, low: float, high: float) -> str:
-    """A value kept within bounds. Null stays null."""
-    return f"IF({value} < {low}, {low}, IF({value} > {high}, {high}, {value}))"
-
-
-def with_probability(rows: DataFrame, event: str, features: Mapping[str, str]) -> DataFrame:
+def with_probability(rows: DataFrame, event: Column, features: Features) -> DataFrame:
     """Add ``estimate``: the chance of an event by logistic regression, strictly within 0 and 1.
 
     It is null if no row has the role ``train``.
     """
-    cells = _train_rows(rows).groupBy(*named(**features, label=f"double({event})")).count()
-    scored = _fit_and_score(LogisticRegression(family="binomial"), cells, rows, features)
-    if scored is None:
-        return _without_estimate(rows)
-    chance = clamped("chance", _LEAST_PROBABILITY, 1 - _LEAST_PROBABILITY)
-    return scored.withColumn("chance", vector_to_array("probability")[1]).selectExpr(
-        *rows.columns, f"{chance} AS estimate"
-    )
+    label = event.cast("double").alias("label")
+    cells = train_rows(rows).groupBy(*aliased(features), label).count()
+    chance = clamped(vector_to_array("probability")[1], _LEAST_PROBABILITY, 1 - _LEAST_PROBABILITY)
+    return _fit_and_score(LogisticRegression(family="binomial"), cells, rows, features, chance)
 
 
-def with_mean(rows: DataFrame, target: str, features: Mapping[str, str]) -> DataFrame:
+def with_mean(rows: DataFrame, target: Column, features: Features) -> DataFrame:
     """Add ``estimate``: the expected target by least squares; null without train rows."""
     cells = (
-        _train_rows(rows)
-        .groupBy(*named(**features))
-        .agg(*named(label=f"avg({target})", count="count(*)"))
+        train_rows(rows)
+        .groupBy(*aliased(features))
+        .agg(F.avg(target).alias("label"), F.count("*").alias("count"))
     )
-    scored = _fit_and_score(LinearRegression(solver="l-bfgs"), cells, rows, features)
-    if scored is None:
-        return _without_estimate(rows)
-    return scored.selectExpr(*rows.columns, "prediction AS estimate")
+    regression = LinearRegression(solver="l-bfgs")
+    return _fit_and_score(regression, cells, rows, features, F.col("prediction"))
 
 
-def with_median(rows: DataFrame, target: str, features: Mapping[str, str]) -> DataFrame:
+def with_median(rows: DataFrame, target: str, features: Features) -> DataFrame:
     """Add ``estimate``: the typical value of a non-negative target; null without train rows.
 
     A linear model of the logarithm sorts rows into narrow bands, and each band answers with
     the median of its train rows. A long tail or a mass of zeros, either of which would drag
     a mean, then has little effect. Thinly filled bands keep the linear estimate.
     """
-    band = f"floor({clamped(f'estimate / {_BAND_WIDTH}D', 0, _LAST_BAND)})"
-    banded = with_mean(rows, f"log1p({target})", features).selectExpr("*", f"{band} AS band")
+    logarithm = clamped("estimate", 0, _LAST_BAND * _BAND_WIDTH)
+    band = F.floor(logarithm / _BAND_WIDTH)
+    banded = with_mean(rows, F.log1p(target), features).withColumn("band", band)
     medians = (
-        _train_rows(banded)
+        train_rows(banded)
         .groupBy("band")
-        .agg(*named(median=f"percentile_approx({target}, 0.5D, 1000)", band_rows="count(*)"))
-        .where(f"band_rows >= {_LEAST_BAND_ROWS}")
+        .agg(F.percentile_approx(target, 0.5, 1000).alias("median"), F.count("*").alias("size"))
+        .where(F.col("size") >= _LEAST_BAND_ROWS)
     )
-    return banded.join(F.broadcast(medians), "band", "left").selectExpr(
-        *rows.columns, "coalesce(median, IF(estimate < 0, 0, expm1(estimate))) AS estimate"
+    return banded.join(F.broadcast(medians), "band", "left").select(
+        *rows.columns, F.coalesce("median", F.expm1(logarithm)).alias("estimate")
     )
 
 
-def _role(answer_known: str, held_out: str) -> str:
-    return f"IF({answer_known}, IF({held_out}, 'test', 'train'), 'score') AS role"
-
-
-def _train_rows(rows: DataFrame) -> DataFrame:
-    return rows.where("role = 'train'")
-
-
-def _without_estimate(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", "double(NULL) AS estimate")
-
-
 def _fit_and_score(
     estimator: LogisticRegression | LinearRegression,
     cells: DataFrame,
     rows: DataFrame,
-    features: Mapping[str, str],
-) -> DataFrame | None:
+    features: Features,
+    estimate: Column,
+) -> DataFrame:
+    """Fit on the cells, then add to the rows an ``estimate`` made from the model's output."""
     cells = materialize(cells)
-    train_count = cells.selectExpr("sum(count)").first()[0]
+    train_count = cells.agg(F.sum("count")).first()[0]
     if not train_count:
-        return None
+        return rows.withColumn("estimate", F.lit(None).cast("double"))
     hasher = FeatureHasher(
         numFeatures=HASHED_FEATURES, inputCols=list(features), outputCol="features"
     )
@@ -145,4 +118,5 @@ def _fit_and_score(
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
     ).fit(hasher.transform(cells))
-    return model.transform(hasher.transform(rows.select("*", *named(**features))))
+    scored = model.transform(hasher.transform(rows.select("*", *aliased(features))))
+    return scored.select(*rows.columns, estimate.alias("estimate"))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from downrange.functions import named
 from downrange.jobs import job
 from downrange.operators.skew import join_parent
-from downrange.plans.reports.cargo import KG_PER_POUND
+from downrange.plans.facts import KG_PER_POUND
 from downrange.schemas import PAYLOADS
 from downrange.sizing import spread
 from downrange.sources.tables import read_table
@@ -19,46 +19,49 @@ from downrange.workspace import materialize
 UNUSUAL_SCORE = 4.0
 MIN_PEERS = 20
 
+# The score of values that cannot be right together.
+FAULT_SCORE = 2 * UNUSUAL_SCORE
+
 # An orbit is unusual for a type if it holds less than this share of the type's payloads.
 RARE_ORBIT_SHARE = 0.001
 
 # The middle 80% of a normal distribution spans this many standard deviations.
 _DECILE_RANGE = 2.563
 
+_SHOWN = (
+    "id",
+    "name",
+    "type",
+    "orbit",
+    "mass_kg",
+    "mass_lbs",
+    "lifespan_years",
+    "apoapsis_km",
+    "periapsis_km",
+    "inclination_deg",
+)
+
 
 class _Measure(NamedTuple):
     """A value to compare, the column without which peers say nothing, and the least spread."""
 
-    value: str
+    name: str
+    value: Column
     needs: str
     least_spread: float
 
     @property
-    def deciles(self) -> str:
+    def usual(self) -> Column:
         """Aggregate: the first decile, median and last decile; null for too few values."""
-        deciles = f"percentile_approx({self.value}, array(0.1D, 0.5D, 0.9D), 1000)"
-        return f"IF(count({self.value}) < {MIN_PEERS}, NULL, {deciles})"
-
-    def distance(self, deciles: str) -> str:
-        """How many spreads the value lies from the median."""
-        width = f"greatest(({deciles}[2] - {deciles}[0]) / {_DECILE_RANGE}D, {self.least_spread}D)"
-        return f"IF({self.needs} IS NULL, NULL, abs({self.value} - {deciles}[1]) / {width})"
-
-
-_MEASURES = {
-    "mass": _Measure("ln(mass_kg)", "type", 0.1),
-    "lifespan": _Measure("log1p(lifespan_years)", "type", 0.25),
-    "apoapsis": _Measure("ln(apoapsis_km)", "orbit", 0.05),
-    "periapsis": _Measure("ln(periapsis_km)", "orbit", 0.05),
-    "inclination": _Measure("inclination_deg", "orbit", 1.0),
-}
+        deciles = F.percentile_approx(self.value, [0.1, 0.5, 0.9], accuracy=1000)
+        return F.when(F.count(self.value) >= MIN_PEERS, deciles).alias(f"usual_{self.name}")
 
-_FAULTS = {
-    "rare_orbit_for_type": f"orbit IS NOT NULL AND peers < {RARE_ORBIT_SHARE}D * of_type",
-    "impossible_value": "least(mass_kg, apoapsis_km, periapsis_km) <= 0 OR lifespan_years < 0",
-    "heights_swapped": "periapsis_km > apoapsis_km AND apoapsis_km > 0",
-    "mass_units_disagree": f"abs(mass_lbs * {KG_PER_POUND}D - mass_kg) > 1 + 0.05D * abs(mass_kg)",
-}
+    @property
+    def distance(self) -> Column:
+        """How many spreads the value lies from the median of its peers."""
+        low, median, high = (F.col(f"usual_{self.name}")[index] for index in range(3))
+        width = F.greatest((high - low) / _DECILE_RANGE, F.lit(self.least_spread))
+        return F.when(F.isnotnull(self.needs), F.abs(self.value - median) / width)
 
 
 @job
@@ -71,35 +74,46 @@ def flag_unusual_payloads(spark: SparkSession, folder: str) -> DataFrame:
     contradict each other, add fixed scores. ``score`` is the worst finding; ``reasons``
     names those that reach the limit, and ``is_unusual`` says whether there are any.
     """
-    shown = (
-        *("id", "name", "type", "orbit", "mass_kg", "mass_lbs", "lifespan_years"),
-        *("apoapsis_km", "periapsis_km", "inclination_deg"),
-    )
-    payloads = spread(read_table(spark, folder, PAYLOADS)).selectExpr(
-        *shown, "struct(type, orbit) AS peer_group"
+    payloads = spread(read_table(spark, folder, PAYLOADS)).select(
+        *_SHOWN, F.struct("type", "orbit").alias("peer_group")
     )
-    findings = {name: measure.distance(f"usual_{name}") for name, measure in _MEASURES.items()}
-    findings |= {name: f"IF({fault}, {2 * UNUSUAL_SCORE}D, 0D)" for name, fault in _FAULTS.items()}
-    entries = ", ".join(f"'{name}', {score}" for name, score in findings.items())
+    measures = [
+        _Measure("mass", F.ln("mass_kg"), needs="type", least_spread=0.1),
+        _Measure("lifespan", F.log1p("lifespan_years"), needs="type", least_spread=0.25),
+        _Measure("apoapsis", F.ln("apoapsis_km"), needs="orbit", least_spread=0.05),
+        _Measure("periapsis", F.ln("periapsis_km"), needs="orbit", least_spread=0.05),
+        _Measure("inclination", F.col("inclination_deg"), needs="orbit", least_spread=1.0),
+    ]
+    scores = {measure.name: measure.distance for measure in measures}
+    scores |= {name: F.when(fault, FAULT_SCORE).otherwise(0.0) for name, fault in _faults().items()}
+    findings = F.map_from_arrays(F.lit(list(scores)), "scores")
+    serious = F.map_filter(findings, lambda _, score: score >= UNUSUAL_SCORE)
     return (
-        join_parent(payloads, _norms(payloads), "peer_group", "left")
-        .selectExpr(*shown, f"map({entries}) AS findings")
-        .selectExpr(
-            *shown,
-            "array_max(map_values(findings)) AS score",
-            f"map_keys(map_filter(findings, (_, value) -> value >= {UNUSUAL_SCORE})) AS reasons",
-        )
-        .selectExpr("*", f"score >= {UNUSUAL_SCORE} AS is_unusual")
+        join_parent(payloads, _norms(payloads, measures), "peer_group", "left")
+        .withColumn("scores", F.array(*scores.values()))
+        .select(*_SHOWN, F.array_max("scores").alias("score"), F.map_keys(serious).alias("reasons"))
+        .withColumn("is_unusual", F.col("score") >= UNUSUAL_SCORE)
     )
 
 
-def _norms(payloads: DataFrame) -> DataFrame:
+def _faults() -> dict[str, Column]:
+    """The findings that either apply or do not, by name."""
+    kg, high, low = F.col("mass_kg"), F.col("apoapsis_km"), F.col("periapsis_km")
+    is_rare = F.col("peers") < RARE_ORBIT_SHARE * F.col("of_type")
+    return {
+        "rare_orbit_for_type": F.isnotnull("orbit") & is_rare,
+        "impossible_value": (F.least(kg, high, low) <= 0) | (F.col("lifespan_years") < 0),
+        "heights_swapped": (low > high) & (high > 0),
+        "mass_units_disagree": F.abs(F.col("mass_lbs") * KG_PER_POUND - kg) > 1 + 0.05 * F.abs(kg),
+    }
+
+
+def _norms(payloads: DataFrame, measures: list[_Measure]) -> DataFrame:
     """Per peer group: its size, that of its whole type, and the usual range of each measure."""
-    deciles = {f"usual_{name}": measure.deciles for name, measure in _MEASURES.items()}
     groups = materialize(
         payloads.groupBy("peer_group")
-        .agg(*named(peers="count(*)", **deciles))
-        .selectExpr("*", "peer_group.type AS peer_type")
+        .agg(F.count("*").alias("peers"), *(measure.usual for measure in measures))
+        .withColumn("peer_type", F.col("peer_group.type"))
     )
-    types = groups.groupBy("peer_type").agg(*named(of_type="sum(peers)"))
+    types = groups.groupBy("peer_type").agg(F.sum("peers").alias("of_type"))
     return materialize(join_parent(groups, types, "peer_type", "left"))

@@ -8,10 +8,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downrange.functions import named
+from downrange.functions import clamped
 from downrange.jobs import job
-from downrange.models.linear import category, clamped, magnitude, split_by_id, with_mean
+from downrange.models.linear import category, magnitude, with_mean
+from downrange.models.roles import split_by_id, train_rows
 from downrange.schemas import PAYLOADS
+from downrange.sizing import spread
 from downrange.sources.tables import read_table
 from downrange.workspace import materialize
 
@@ -24,7 +26,10 @@ MAX_ORBIT_CLASSES = 100
 # Orbits are clustered as weighted cells this many standard deviations wide.
 _CELL_WIDTH = 0.02
 
-_LARGEST = 1e300
+# Infinite inputs are taken as these bounds, within which the arithmetic stays finite.
+_LARGEST = 1e100
+_LARGEST_LOGARITHM = 700
+
 _SEED = 1
 
 
@@ -35,7 +40,7 @@ def impute_payload_mass(spark: SparkSession, folder: str) -> DataFrame:
     Masses span orders of magnitude, so the model works on logarithms. The mass in pounds
     is not used: it is the answer in another unit.
     """
-    payloads = read_table(spark, folder, PAYLOADS).selectExpr("*", split_by_id("mass_kg > 0"))
+    payloads = split_by_id(spread(read_table(spark, folder, PAYLOADS)), F.col("mass_kg") > 0)
     features = {
         "kind": category("type"),
         "destination": category("orbit"),
@@ -44,9 +49,9 @@ def impute_payload_mass(spark: SparkSession, folder: str) -> DataFrame:
         "life": magnitude("lifespan_years", steps_per_doubling=2),
         "height": magnitude("apoapsis_km"),
     }
-    return with_mean(payloads, f"ln(least(mass_kg, {_LARGEST}))", features).selectExpr(
-        "id", "mass_kg", "role", f"exp({clamped('estimate', -700, 700)}) AS predicted_kg"
-    )
+    scored = with_mean(payloads, F.ln(clamped("mass_kg", 0, _LARGEST)), features)
+    predicted = F.exp(clamped("estimate", -_LARGEST_LOGARITHM, _LARGEST_LOGARITHM))
+    return scored.select("id", "mass_kg", "role", predicted.alias("predicted_kg"))
 
 
 @job
@@ -55,14 +60,14 @@ def infer_payload_orbit(spark: SparkSession, folder: str) -> DataFrame:
 
     Orbit classes are defined by thresholds on those numbers, which is what a tree learns.
     """
-    numbers = ", ".join(clamped(number, -_LARGEST, _LARGEST) for number in ORBIT_NUMBERS)
-    payloads = (
+    numbers = F.array(*(clamped(number, -_LARGEST, _LARGEST) for number in ORBIT_NUMBERS))
+    measured = (
         read_table(spark, folder, PAYLOADS)
-        .where(" AND ".join(f"{number} IS NOT NULL" for number in ORBIT_NUMBERS))
-        .selectExpr("id", "orbit", split_by_id("orbit IS NOT NULL"), f"array({numbers}) AS numbers")
-        .withColumn("features", array_to_vector("numbers"))
+        .dropna(subset=ORBIT_NUMBERS)
+        .select("id", "orbit", array_to_vector(numbers).alias("features"))
     )
-    train = payloads.where("role = 'train'")
+    payloads = split_by_id(measured, F.isnotnull("orbit"))
+    train = train_rows(payloads)
     commonest = train.groupBy("orbit").count().orderBy(F.desc("count"), "orbit")
     orbits = [row.orbit for row in commonest.take(MAX_ORBIT_CLASSES)]
     if len(orbits) < 2:
@@ -75,7 +80,7 @@ def infer_payload_orbit(spark: SparkSession, folder: str) -> DataFrame:
     )
     tree = DecisionTreeClassifier(maxDepth=8, maxBins=128, seed=_SEED)
     model = tree.fit(train.select("features", label).where("label >= 0"))
-    predicted = F.get(names, F.expr("int(prediction)")).alias("predicted_orbit")
+    predicted = F.get(names, F.col("prediction").cast("int")).alias("predicted_orbit")
     return model.transform(payloads).select("id", "orbit", "role", predicted)
 
 
@@ -92,27 +97,24 @@ def cluster_orbits(spark: SparkSession, folder: str) -> DataFrame:
         .where("apoapsis_km > 0 AND periapsis_km > 0 AND inclination_deg IS NOT NULL")
         .select("id", *ORBIT_NUMBERS)
     )
-    axes = (
-        f"ln(least(apoapsis_km, {_LARGEST}))",
-        f"ln(least(periapsis_km, {_LARGEST}))",
-        clamped("inclination_deg", -1e100, 1e100),
-    )
-    moments = payloads.selectExpr(*(f"struct(avg({x}), stddev_pop({x}))" for x in axes)).first()
-    if not any(spread for _, spread in moments):
-        return payloads.selectExpr("*", "0 AS family")
+    apoapsis, periapsis, tilt = (clamped(name, -_LARGEST, _LARGEST) for name in ORBIT_NUMBERS)
+    axes = (F.ln(apoapsis), F.ln(periapsis), tilt)
+    moments = payloads.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
+    if not any(deviation for _, deviation in moments):
+        return payloads.withColumn("family", F.lit(0))
     point = [
-        f"({axis} - {mean!r}D) / {spread or 1.0!r}D"
-        for axis, (mean, spread) in zip(axes, moments, strict=True)
+        (axis - mean) / (deviation or 1.0)
+        for axis, (mean, deviation) in zip(axes, moments, strict=True)
     ]
 
     cells = materialize(
-        payloads.groupBy(*(F.expr(f"floor({x} / {_CELL_WIDTH}D)") for x in point))
-        .agg(*named(point=f"array({', '.join(f'avg({x})' for x in point)})", weight="count(*)"))
+        payloads.groupBy(*(F.floor(axis / _CELL_WIDTH) for axis in point))
+        .agg(F.array(*map(F.avg, point)).alias("point"), F.count("*").alias("weight"))
         .select("point", "weight")
     )
     kmeans = KMeans(
         k=ORBIT_FAMILIES, seed=_SEED, tol=0.01, weightCol="weight", predictionCol="family"
     )
     model = kmeans.fit(cells.withColumn("features", array_to_vector("point")))
-    points = payloads.withColumn("features", array_to_vector(F.expr(f"array({', '.join(point)})")))
+    points = payloads.withColumn("features", array_to_vector(F.array(*point)))
     return model.transform(points).drop("features")

@@ -5,9 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
+from functools import cache, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from downrange.functions import computed_once
 from downrange.functions.json_text import as_flag, as_integer, as_number, parse_as
 
 
@@ -36,14 +40,14 @@ class Kind(Enum):
 class Field:
     """One output column, read from the dotted ``path`` or else from the key of its name.
 
-    ``if_absent`` is SQL for a loosely typed value whose key is missing; an explicit
-    null does not get it.
+    ``if_absent`` stands in for a flag or number whose key is missing; an explicit null
+    does not get it.
     """
 
     column: str
     kind: Kind = Kind.TEXT
     path: str | None = None
-    if_absent: str | None = None
+    if_absent: int | None = None
     members: tuple[Field, ...] = ()
 
     @property
@@ -72,34 +76,37 @@ def read_fields(
     object lacks every field.
     """
     types = {field.keys[0]: "STRING" if field.is_verbatim else "VARIANT" for field in fields}
-    schema = f"STRUCT<{', '.join(f'`{key}`: {sql_type}' for key, sql_type in types.items())}>"
-    parsed = [f"{parse_as(document, schema)} AS _parsed"]
+    members = ", ".join(f"`{key}`: {sql_type}" for key, sql_type in types.items())
+    parses = [parse_as(document, f"STRUCT<{members}>").alias("declared")]
     if any(field.is_verbatim and field.kind in _EMPTY for field in fields):
         # As text, the string "[1]" looks like the array [1]. The rare documents in
         # which that can happen are parsed a second time, with their kinds.
-        suspect = " OR ".join(f"contains({document}, r'{start}')" for start in _QUOTED_BRACKETS)
-        parsed.append(f"IF({suspect}, try_parse_json({document}), NULL) AS _typed")
-    # A generator keeps later filters from being pushed into copies of the parse.
-    once = rows.selectExpr(*keep, f"inline(array(struct({', '.join(parsed)})))")
-    return once.selectExpr(*keep, *(f"{_value(field)} AS `{field.column}`" for field in fields))
+        is_suspect = reduce(or_, map(F.col(document).contains, _QUOTED_BRACKETS))
+        parses.append(F.when(is_suspect, F.try_parse_json(document)).alias("typed"))
+    parsed = rows.select(*keep, computed_once(F.struct(*parses)).alias("_parsed"))
+    return parsed.select(*keep, *map(_column, fields))
 
 
-def _value(field: Field) -> str:
+@cache
+def _column(field: Field) -> Column:
+    """A field's column over ``_parsed``. Building one takes dozens of calls into the JVM."""
     key, *inner = field.keys
-    raw = f"_parsed.`{key}`"
+    raw = F.col("_parsed.declared")[key]
     if not field.is_verbatim:
-        return _from_variant(field, raw, inner)
-    if field.kind is Kind.TEXT:
-        return raw
-    unquoted = f"IF(try_variant_get(_typed, '$.{key}', 'BINARY') IS NULL, {raw}, NULL)"
-    return _container(unquoted, field.kind)
+        value = _from_variant(field, raw, inner)
+    elif field.kind is Kind.TEXT:
+        value = raw
+    else:
+        is_unquoted = F.try_variant_get("_parsed.typed", f"$.{key}", "BINARY").isNull()
+        value = _container(F.when(is_unquoted, raw), field.kind)
+    return value.alias(field.column)
 
 
-def _from_variant(field: Field, parent: str, keys: Sequence[str]) -> str:
-    raw = f"try_variant_get({parent}, '$.{'.'.join(keys)}')" if keys else parent
+def _from_variant(field: Field, parent: Column, keys: Sequence[str]) -> Column:
+    raw = F.try_variant_get(parent, ".".join(["$", *keys]), "VARIANT") if keys else parent
     match field.kind:
         case Kind.TEXT:
-            value = f"try_cast({raw} AS STRING)"
+            value = raw.try_cast("string")
         case Kind.INTEGER:
             value = as_integer(raw)
         case Kind.NUMBER:
@@ -107,19 +114,29 @@ def _from_variant(field: Field, parent: str, keys: Sequence[str]) -> str:
         case Kind.FLAG:
             value = as_flag(raw)
         case Kind.LIST | Kind.OBJECT:
-            value = _container(f"to_json({raw})", field.kind)
+            value = _container(F.to_json(raw), field.kind)
         case Kind.RECORDS:
-            members = ", ".join(
-                f"{_from_variant(member, 'item', member.keys)} AS `{member.column}`"
-                for member in field.members
-            )
-            items = f"coalesce(try_cast({raw} AS ARRAY<VARIANT>), array())"
-            value = f"transform({items}, item -> struct({members}))"
+            value = _records(raw, field.members)
         case Kind.VARIANT:
             value = raw
-    return f"IF({raw} IS NULL, {field.if_absent}, {value})" if field.if_absent else value
+    if field.if_absent is None:
+        return value
+    return F.when(raw.isNull(), field.if_absent).otherwise(value)
 
 
-def _container(text: str, kind: Kind) -> str:
+def _records(array: Column, members: Sequence[Field]) -> Column:
+    def record(item: Column) -> Column:
+        values = (
+            _from_variant(member, item[member.keys[0]], member.keys[1:]).alias(member.column)
+            for member in members
+        )
+        return F.struct(*values)
+
+    keys = dict.fromkeys(member.keys[0] for member in members)
+    element_type = f"STRUCT<{', '.join(f'`{key}`: VARIANT' for key in keys)}>"
+    return F.transform(F.coalesce(array.try_cast(f"ARRAY<{element_type}>"), F.array()), record)
+
+
+def _container(text: Column, kind: Kind) -> Column:
     empty = _EMPTY[kind]
-    return f"IF(startswith({text}, '{empty[0]}'), {text}, '{empty}')"
+    return F.when(text.startswith(empty[0]), text).otherwise(empty)

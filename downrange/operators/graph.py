@@ -11,12 +11,13 @@ from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from downrange.functions import named
 from downrange.operators.skew import find_hot_keys, join_parent
 from downrange.workspace import materialize, step_folder
 
-_POOL = "-1L"
+_ENDS = ("source", "target")
+_POOL = -1
 _STEPS_PER_WRITE = 7
 
 
@@ -28,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     even a long chain takes logarithmically many iterations, each cheaper than the last
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    edges = materialize(edges.select("source", "target"))
+    edges = materialize(edges.select(*_ENDS))
     merges = []
     for iteration in count():
         merged = materialize(_first_neighbours(edges, seed=iteration))
@@ -40,34 +41,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = merges.pop()
     for merged in reversed(merges):
         later = components.toDF("component", "final")
-        components = join_parent(merged, later, "component", "left").selectExpr(
-            "node", "coalesce(final, component) AS component"
+        components = join_parent(merged, later, "component", "left").select(
+            "node", F.coalesce("final", "component").alias("component")
         )
     return components
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str) -> str:
-        return f"struct(xxhash64({seed}, {node}) AS draw, {node} AS node)"
-
+    """Each node with the first, in the seed's order, of itself and its neighbours."""
+    ranks = (
+        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
+        for end in _ENDS
+    )
     return (
-        edges.selectExpr(
-            "explode(array(source, target)) AS node",
-            f"least({rank('source')}, {rank('target')}) AS first",
-        )
+        edges.select(F.explode(F.array(*_ENDS)).alias("node"), F.least(*ranks).alias("first"))
         .groupBy("node")
-        .agg(*named(component="min(first).node"))
+        .agg(F.min("first")["node"].alias("component"))
     )
 
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
+    """The edges that remain between merged nodes."""
     ends = edges
-    for end in ("source", "target"):
+    for end in _ENDS:
         ends = join_parent(ends, merged.toDF(end, f"new_{end}"), end, sized_by=edges)
     return (
         ends.where("new_source <> new_target")
-        .selectExpr(
-            "least(new_source, new_target) AS source", "greatest(new_source, new_target) AS target"
+        .select(
+            F.least("new_source", "new_target").alias("source"),
+            F.greatest("new_source", "new_target").alias("target"),
         )
         .distinct()
     )
@@ -82,23 +84,24 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """
     edges = materialize(edges)
     nodes = materialize(
-        edges.selectExpr("stack(2, source, weight, target, 0L) AS (node, weight)")
+        edges.unpivot("weight", _ENDS, "end", "node")
         .groupBy("node")
-        .agg(*named(outgoing="sum(weight)"))
-        .selectExpr("*", "monotonically_increasing_id() AS number")
+        .agg(F.sum(F.when(F.col("end") == "source", F.col("weight"))).alias("outgoing"))
+        .withColumn("number", F.monotonically_increasing_id())
     )
     join_links = _joiner(materialize(_links_with_pool(edges, nodes, damping)), "source")
 
+    pool = F.lit(_POOL).cast("bigint")
+    carried = F.col("share") * F.col("score")
+    to_target_and_pool = F.stack(F.lit(2), "target", carried, pool, carried * F.col("pooled"))
     # The pool starts with the whole score, so the first step deals out the equal scores.
-    scores = edges.sparkSession.sql(f"SELECT {_POOL} AS number, 1D AS score")
+    scores = edges.sparkSession.range(1).select(pool.alias("number"), F.lit(1.0).alias("score"))
     for step in range(1, iterations + 2):
         scores = (
             join_links(scores.toDF("source", "score"))
-            .selectExpr(
-                f"stack(2, target, share, {_POOL}, share * pooled) AS (number, part)", "score"
-            )
+            .select(to_target_and_pool.alias("number", "amount"))
             .groupBy("number")
-            .agg(*named(score="sum(part * score)"))
+            .agg(F.sum("amount").alias("score"))
         )
         if step % _STEPS_PER_WRITE == 0:
             scores = materialize(scores)
@@ -112,22 +115,23 @@ def _links_with_pool(edges: DataFrame, nodes: DataFrame, damping: float) -> Data
     of that which its target hands to the pool.
     """
     ends = edges
-    for end in ("source", "target"):
+    for end in _ENDS:
         numbered = nodes.toDF(end, f"{end}_outgoing", f"{end}_number")
         ends = join_parent(ends, numbered, end, sized_by=edges)
-    between_nodes = ends.selectExpr(
-        "source_number AS source",
-        "target_number AS target",
-        f"{damping!r}D * weight / source_outgoing AS share",
-        "target_outgoing AS outgoing",
-    )
-    even_share = 1 / max(nodes.count(), 1)
-    from_pool = nodes.selectExpr(
-        f"{_POOL} AS source", "number AS target", f"{even_share!r}D AS share", "outgoing"
+    between_nodes = ends.select(
+        F.col("source_number").alias("source"),
+        F.col("target_number").alias("target"),
+        (damping * F.col("weight") / F.col("source_outgoing")).alias("share"),
+        F.col("target_outgoing").alias("outgoing"),
     )
-    return between_nodes.unionByName(from_pool).selectExpr(
-        "source", "target", "share", f"IF(outgoing = 0, 1D, 1 - {damping!r}D) AS pooled"
+    from_pool = nodes.select(
+        F.lit(_POOL).alias("source"),
+        F.col("number").alias("target"),
+        F.lit(1 / max(nodes.count(), 1)).alias("share"),
+        "outgoing",
     )
+    pooled = F.when(F.col("outgoing").isNull(), 1.0).otherwise(1 - damping)
+    return between_nodes.unionByName(from_pool).withColumn("pooled", pooled).drop("outgoing")
 
 
 def _joiner(children: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
@@ -145,10 +149,10 @@ def hops_from(edges: DataFrame, starts: DataFrame) -> DataFrame:
     Each level of the search is written once, as one partition of the result.
     """
     spark = edges.sparkSession
-    edges = materialize(edges.select("source", "target"))
+    edges = materialize(edges.select(*_ENDS))
     folder = step_folder(spark)
     level = starts.select("node")
-    schema = level.selectExpr("node", "0 AS hops").schema
+    schema = level.withColumn("hops", F.lit(0)).schema
     for hops in count():
         level.write.parquet(f"{folder}/hops={hops}")
         reached = spark.read.schema(schema).parquet(folder)
@@ -157,7 +161,7 @@ def hops_from(edges: DataFrame, starts: DataFrame) -> DataFrame:
             return reached
         level = (
             join_parent(edges, frontier.toDF("source"), "source", "left_semi")
-            .selectExpr("target AS node")
+            .select(F.col("target").alias("node"))
             .distinct()
             .join(reached, "node", "left_anti")
         )

@@ -12,25 +12,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from downrange.functions import named
+from downrange.functions import ColumnOrName
 from downrange.operators import union_all
 from downrange.operators.skew import join_parent
 
 
-def survivors(records: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
+def survivors(records: DataFrame, keys: Sequence[str], order: ColumnOrName = "seq") -> DataFrame:
     """The records that no later record matches in any one of the keys. Null matches nothing.
 
     A record evicts earlier ones even if it is evicted in turn: of (a, X), (b, X) and
-    (b, Y) only the last stays. ``order`` is SQL for a unique position in time.
+    (b, Y) only the last stays. ``order`` gives each record a unique position in time.
     """
     kept = records
     for key in keys:
-        groups = records.groupBy(key, F.expr(f"IF({key} IS NULL, seq, NULL) AS _keyless"))
-        last = groups.agg(*named(seq=f"max_by(seq, {order})")).select("seq")
-        kept = kept.join(last, "seq", "left_semi")
+        own_group = F.when(F.col(key).isNull(), F.col("seq"))
+        last = records.groupBy(key, own_group).agg(F.max_by("seq", order).alias("seq"))
+        kept = kept.join(last.select("seq"), "seq", "left_semi")
     return kept
 
 
+def newest_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """The row with the greatest ``order`` for each value of one key. Null is a value."""
+    return rows.groupBy(*key).agg(F.max_by(F.struct("*"), order).alias("row")).select("row.*")
+
+
 def displaced(stored: DataFrame, records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct values of the first key under which stored rows must go.
 
@@ -40,33 +45,49 @@ def displaced(stored: DataFrame, records: DataFrame, keys: Sequence[str]) -> Dat
     first, *others = keys
     hit_otherwise = [
         stored.select(first, key)
-        .where(f"{key} IS NOT NULL")
+        .dropna(subset=key)
         .join(records.select(key).distinct(), key, "left_semi")
         for key in others
     ]
     return union_all(rows.select(first) for rows in [records, *hit_otherwise]).distinct()
 
 
+def first_claims(
+    stored: DataFrame, records: DataFrame, keys: Sequence[str], order: str
+) -> DataFrame:
+    """The keys of the stored rows that a record matches, and when that first happens.
+
+    ``claimed`` is the least ``order`` of a matching record, and ``<key>_claimed`` that of
+    a record matching in that key. Stored keys must be unique and not null.
+    """
+    rows = stored.select(*keys)
+    for key in keys:
+        firsts = records.groupBy(key).agg(F.min(order).alias(f"{key}_claimed"))
+        rows = rows.join(firsts, key, "left")
+    earliest = F.array_min(F.array(*(f"{key}_claimed" for key in keys)))
+    return rows.withColumn("claimed", earliest).dropna(subset="claimed")
+
+
 def upsert(
-    stored: DataFrame, records: DataFrame, keys: Sequence[str], order: str = "seq"
+    stored: DataFrame, records: DataFrame, keys: Sequence[str], order: ColumnOrName = "seq"
 ) -> DataFrame:
     """Stored rows after each record has replaced, whole, all rows sharing one of its keys."""
     kept = delete_matching(stored, displaced(stored, records, keys), keys[0])
-    return kept.unionByName(survivors(records, keys, order).selectExpr(*stored.columns))
+    return kept.unionByName(survivors(records, keys, order).select(*stored.columns))
 
 
 def delete_matching(rows: DataFrame, gone: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` is not among the distinct values of the one-column ``gone``."""
-    return join_parent(rows, gone.toDF(column), column, "left_anti").selectExpr(*rows.columns)
+    return join_parent(rows, gone.toDF(column), column, "left_anti").select(*rows.columns)
 
 
 def unlink_matching(
     rows: DataFrame, gone: DataFrame, column: str, sized_by: DataFrame | None = None
 ) -> DataFrame:
     """All rows, with ``column`` cleared where it is among the distinct values of ``gone``."""
-    marks = gone.toDF(column).selectExpr(column, "true AS _gone")
+    marks = gone.toDF(column).withColumn("_gone", F.lit(True))
     return (
         join_parent(rows, marks, column, "left", sized_by=sized_by)
-        .withColumn(column, F.expr(f"IF(_gone, NULL, {column})"))
-        .selectExpr(*rows.columns)
+        .withColumn(column, F.when(F.col("_gone").isNull(), F.col(column)))
+        .select(*rows.columns)
     )

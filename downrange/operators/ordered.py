@@ -7,85 +7,97 @@ the other slices arrives as one summary value per slice.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from downrange.functions import named
-from downrange.operators.skew import MAX_PIECES, HotKeys, find_hot_keys
+from downrange.functions import ColumnOrName, computed_once, to_column
+from downrange.operators.skew import HotKeys, find_hot_keys
 from downrange.workspace import materialize
 
 _SAMPLED_PER_SLICE = 10
+_SLICE = ["_hot_key", "_slice"]
 
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_BEFORE = (Window.unboundedPreceding, -1)
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-@dataclass(frozen=True)
-class Previous:
-    """The nearest non-null value among earlier rows.
+class Scan(ABC):
+    """A window function whose result can be put together from slices of the group."""
 
-    Wrap the value in a struct to get that of the row right before, null or not.
-    """
+    def __init__(self, value: ColumnOrName):
+        self.value = to_column(value)
 
-    value: str
-
-    def within(self, window: str) -> str:
+    @abstractmethod
+    def within(self, window: WindowSpec) -> Column:
         """The result among the rows of one slice."""
-        return f"last({self.value}, true) OVER ({window} {_BEFORE})"
 
-    def summary(self, position: str, descending: bool) -> str:
+    @abstractmethod
+    def summary(self, position: Column, descending: bool) -> Column:
         """The aggregate that tells other slices about this one."""
-        pick = "min_by" if descending else "max_by"
-        return f"{pick}({self.value}, IF({self.value} IS NULL, NULL, {position}))"
 
-    def carried(self, summary: str, window: str) -> str:
+    @abstractmethod
+    def carried(self, summary: str, window: WindowSpec) -> Column:
         """What a slice takes from the summaries of its group."""
-        return f"last({summary}, true) OVER ({window} {_BEFORE})"
 
-    def combine(self, within: str, carried: str) -> str:
-        """The result over the whole group."""
-        return f"coalesce({within}, {carried})"
+    @abstractmethod
+    def combine(self, within: Column, carried: str) -> Column:
+        """The result over the whole group. Nothing is carried in a group that is not sliced."""
 
 
-@dataclass(frozen=True)
-class RunningSum:
-    """The sum of a non-null value up to and including the row. ``"1"`` numbers the rows."""
+class Previous(Scan):
+    """The nearest non-null value among earlier rows.
 
-    value: str
+    Wrap the value in a struct to get that of the row right before, null or not.
+    """
 
-    _row_frame = _SO_FAR
-    _slice_frame = _BEFORE
+    def within(self, window: WindowSpec) -> Column:
+        return F.last(self.value, ignorenulls=True).over(window.rowsBetween(*_BEFORE))
 
-    def within(self, window: str) -> str:
-        """The result among the rows of one slice."""
-        return f"sum({self.value}) OVER ({window} {self._row_frame})"
+    def summary(self, position: Column, descending: bool) -> Column:
+        pick = F.min_by if descending else F.max_by
+        return pick(self.value, F.when(self.value.isNotNull(), position))
 
-    def summary(self, position: str, descending: bool) -> str:
-        """The aggregate that tells other slices about this one."""
-        return f"sum({self.value})"
+    def carried(self, summary: str, window: WindowSpec) -> Column:
+        return Previous(summary).within(window)
 
-    def carried(self, summary: str, window: str) -> str:
-        """What a slice takes from the summaries of its group."""
-        return f"sum({summary}) OVER ({window} {self._slice_frame})"
+    def combine(self, within: Column, carried: str) -> Column:
+        return F.coalesce(within, carried)
+
+
+class RunningSum(Scan):
+    """The sum of a non-null value up to and including the row. Summing 1 numbers the rows."""
+
+    def within(self, window: WindowSpec) -> Column:
+        return F.sum(self.value).over(window.rowsBetween(*_SO_FAR))
+
+    def summary(self, position: Column, descending: bool) -> Column:
+        return F.sum(self.value)
 
-    def combine(self, within: str, carried: str) -> str:
-        """The result over the whole group."""
-        return f"{within} + coalesce({carried}, 0)"
+    def carried(self, summary: str, window: WindowSpec) -> Column:
+        return F.sum(summary).over(window.rowsBetween(*_BEFORE))
 
+    def combine(self, within: Column, carried: str) -> Column:
+        return within + F.zeroifnull(carried)
 
-class GroupSum(RunningSum):
+
+class GroupSum(Scan):
     """The sum of a non-null value over the row's whole group."""
 
-    _row_frame = _WHOLE
-    _slice_frame = _WHOLE
+    def within(self, window: WindowSpec) -> Column:
+        return F.sum(self.value).over(window.rowsBetween(*_WHOLE))
+
+    def summary(self, position: Column, descending: bool) -> Column:
+        return F.sum(self.value)
 
-    def combine(self, within: str, carried: str) -> str:
-        """The result over the whole group. What is carried includes the row's own slice."""
-        return f"coalesce({carried}, {within})"
+    def carried(self, summary: str, window: WindowSpec) -> Column:
+        return GroupSum(summary).within(window)
+
+    def combine(self, within: Column, carried: str) -> Column:
+        return F.coalesce(carried, within)
 
 
 def scan_in_order(
@@ -94,9 +106,9 @@ def scan_in_order(
     order: Sequence[str],
     *,
     descending: bool = False,
-    **steps: Previous | RunningSum,
+    **scans: Scan,
 ) -> DataFrame:
-    """Add one column per step, computed along ``order`` within each group of ``by``.
+    """Add one column per scan, computed along ``order`` within each group of ``by``.
 
     The order must tell all rows of a group apart; null is its least value. ``by`` may
     be empty. Large inputs are read several times, so pass costly ones through
@@ -105,64 +117,64 @@ def scan_in_order(
     hot = find_hot_keys(rows, by)
     if hot is None:
         window = _window(by, order, descending)
-        return rows.select("*", *named(**{name: s.within(window) for name, s in steps.items()}))
+        return rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
 
-    position = f"struct({', '.join(order)})"
+    position = F.struct(*order)
     sliced = with_slices(rows, hot, position)
-    across = _window(["_hot_key"], ["_slice"], descending)
-    carries = (
+    summaries = (
         sliced.where("_hot_key IS NOT NULL")
-        .groupBy("_hot_key", "_slice")
-        .agg(*named(**{name: s.summary(position, descending) for name, s in steps.items()}))
-        .select(
-            "_hot_key",
-            "_slice",
-            *named(**{f"_carried_{name}": s.carried(name, across) for name, s in steps.items()}),
-        )
+        .groupBy(*_SLICE)
+        .agg(*(scan.summary(position, descending).alias(name) for name, scan in scans.items()))
     )
-    window = _window([*by, "_slice"], order, descending)
-    results = {name: s.combine(s.within(window), f"_carried_{name}") for name, s in steps.items()}
-    return sliced.join(F.broadcast(carries), ["_hot_key", "_slice"], "left").select(
-        *rows.columns, *named(**results)
-    )
-
-
-def _window(by: Sequence[str], order: Sequence[str], descending: bool) -> str:
-    direction = "DESC NULLS LAST" if descending else "ASC NULLS FIRST"
-    partition = f"PARTITION BY {', '.join(by)} " if by else ""
-    return f"{partition}ORDER BY {', '.join(f'{column} {direction}' for column in order)}"
+    across = _window(["_hot_key"], ["_slice"], descending)
+    carried = [scan.carried(name, across).alias(f"_carried_{name}") for name, scan in scans.items()]
+    informed = sliced.join(F.broadcast(summaries.select(*_SLICE, *carried)), _SLICE, "left")
 
+    window = _window([*by, "_slice"], order, descending)
+    results = [
+        scan.combine(scan.within(window), f"_carried_{name}").alias(name)
+        for name, scan in scans.items()
+    ]
+    return informed.select(*rows.columns, *results)
 
-def with_slices(rows: DataFrame, hot: HotKeys, position: str) -> DataFrame:
-    """Add ``_hot_key`` and ``_slice``, which never falls along a group's order.
 
-    Hot rows are sampled by hash, so that a retried task picks the same ones, and every
-    tenth of them in order starts a slice. That makes about ``MAX_PIECES`` slices at most,
-    however large the input, which bounds the sample, the cut points and the summaries.
-    """
-    per_slice = min(_SAMPLED_PER_SLICE, hot.piece_rows)
-    sample = f"sort_array(collect_set({position}))"
+def with_slices(rows: DataFrame, hot: HotKeys, position: Column) -> DataFrame:
+    """Add ``_hot_key`` and ``_slice``, which never falls along a group's order."""
     if hot.columns:
         marked = hot.mark(rows)
+        sliced = marked.join(F.broadcast(_cuts(marked, hot, position)), "_hot_key", "left")
     else:
-        marked = rows.selectExpr("*", "true AS _hot_key")
-    cuts = materialize(
+        marked = rows.withColumn("_hot_key", F.lit(True))
+        sliced = marked.withColumn("_cuts", _cuts(marked, hot, position).select("_cuts").scalar())
+
+    # A binary search, one projection per step, counts the cuts at or before each row.
+    passed = F.col("_slice")
+    sliced = sliced.withColumn("_slice", F.lit(0))
+    for power in reversed(range((2 * hot.most_pieces).bit_length())):
+        ahead = passed + 2**power
+        is_passed = F.get("_cuts", ahead - 1) <= position
+        sliced = sliced.withColumn("_slice", F.when(is_passed, ahead).otherwise(passed))
+    # Copied into later expressions, the search would triple in size with each of its steps.
+    return sliced.select(*rows.columns, "_hot_key", computed_once(passed).alias("_slice"))
+
+
+def _cuts(marked: DataFrame, hot: HotKeys, position: Column) -> DataFrame:
+    """Per hot key, the sorted positions at which a new slice starts.
+
+    Rows are sampled by hash, so that a retried task picks the same ones, and every tenth of
+    them in order is a cut. The number of pieces is bounded however large the input is, and
+    with it the sample, the cuts and the summaries of the slices.
+    """
+    per_slice = min(_SAMPLED_PER_SLICE, hot.piece_rows)
+    sample = F.sort_array(F.collect_set(position))
+    return materialize(
         marked.where("_hot_key IS NOT NULL")
-        .where(f"pmod(xxhash64({position}), {hot.piece_rows}) < {per_slice}")
+        .where(F.pmod(F.xxhash64(position), F.lit(hot.piece_rows)) < per_slice)
         .groupBy("_hot_key")
-        .agg(*named(_cuts=f"filter({sample}, (_, index) -> (index + 1) % {per_slice} = 0)"))
+        .agg(F.filter(sample, lambda _, index: (index + 1) % per_slice == 0).alias("_cuts"))
     )
-    if hot.columns:
-        sliced = marked.join(F.broadcast(cuts), "_hot_key", "left")
-    else:
-        sliced = marked.withColumn("_cuts", cuts.select("_cuts").scalar())
-    sliced = sliced.selectExpr("*", "0 AS _slice")
-    # A binary search, one projection per step, counts the cuts at or before each row.
-    for power in reversed(range((2 * MAX_PIECES).bit_length())):
-        ahead = f"_slice + {2**power}"
-        sliced = sliced.withColumn(
-            "_slice", F.expr(f"IF(get(_cuts, {ahead} - 1) <= {position}, {ahead}, _slice)")
-        )
-    # The generator stops the optimizer from inlining the steps, which triples the size of
-    # the expression with each of them.
-    return sliced.selectExpr(*rows.columns, "_hot_key", "explode(array(_slice)) AS _slice")
+
+
+def _window(by: Sequence[str], order: Sequence[str], descending: bool) -> WindowSpec:
+    direction = F.desc_nulls_last if descending else F.asc_nulls_first
+    return Window.partitionBy(*by).orderBy(*map(direction, order))

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from downrange.functions import named
+from downrange.functions import ColumnOrName, to_column
 from downrange.operators.ordered import GroupSum, RunningSum, scan_in_order
 from downrange.workspace import reusable
 
 
 def exact_percentiles(
-    rows: DataFrame, by: Sequence[str], value: str, **fractions: float
+    rows: DataFrame, by: Sequence[str], value: ColumnOrName, **fractions: float
 ) -> DataFrame:
     """Per group: ``row_count``, ``value_count``, ``mean`` and one column per named fraction.
 
@@ -20,27 +21,27 @@ def exact_percentiles(
     position p * (value_count - 1) of the sorted values, counted from 0.
     """
     histogram = (
-        rows.groupBy(*by, *named(value=value))
-        .agg(*named(row_count="count(*)"))
-        .selectExpr("*", "IF(value IS NULL, 0, row_count) AS weight")
+        rows.groupBy(*by, to_column(value).alias("value"))
+        .count()
+        .withColumn("weight", F.when(F.col("value").isNull(), 0).otherwise(F.col("count")))
     )
     ranked = scan_in_order(
         reusable(histogram), by, ["value"], through=RunningSum("weight"), total=GroupSum("weight")
     )
+    return ranked.groupBy(*by).agg(
+        F.sum("count").alias("row_count"),
+        F.sum("weight").alias("value_count"),
+        F.try_divide(F.sum(F.col("value") * F.col("weight")), F.sum("weight")).alias("mean"),
+        *(_interpolated(fraction).alias(name) for name, fraction in fractions.items()),
+    )
 
-    def value_at(index: str) -> str:
-        return f"max(IF({index} BETWEEN through - weight AND through - 1, value, NULL))"
 
-    def interpolated(fraction: float) -> str:
-        position = f"({fraction}D * (total - 1))"
-        below, above = value_at(f"floor{position}"), value_at(f"ceil{position}")
-        return f"{below} + ({above} - {below}) * max({position} - floor{position})"
+def _interpolated(fraction: float) -> Column:
+    position = fraction * (F.col("total") - 1)
+    below, above = _value_at(F.floor(position)), _value_at(F.ceil(position))
+    return below + (above - below) * F.max(position - F.floor(position))
 
-    return ranked.groupBy(*by).agg(
-        *named(
-            row_count="sum(row_count)",
-            value_count="sum(weight)",
-            mean="sum(value * weight) / nullif(sum(weight), 0)",
-            **{name: interpolated(fraction) for name, fraction in fractions.items()},
-        )
-    )
+
+def _value_at(index: Column) -> Column:
+    through = F.col("through")
+    return F.max(F.when(index.between(through - F.col("weight"), through - 1), F.col("value")))

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from downrange.functions import named
 from downrange.functions.json_text import string_elements
 from downrange.functions.labels import as_label
 from downrange.functions.ratios import percent
@@ -16,9 +15,9 @@ from downrange.functions.ratios import percent
 def explode_labels(rows: DataFrame, json_list: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per occurrence of a ``label`` in a list column, beside the columns to keep."""
     return (
-        rows.selectExpr(*keep, f"explode({string_elements(json_list)}) AS element")
-        .where("trim(element) <> ''")
-        .selectExpr(*keep, f"{as_label('element')} AS label")
+        rows.select(*keep, F.explode(string_elements(json_list)).alias("element"))
+        .where(F.trim("element") != "")
+        .select(*keep, as_label("element").alias("label"))
     )
 
 
@@ -27,11 +26,11 @@ def count_labels(rows: DataFrame, json_list: str, by: Sequence[str] = ()) -> Dat
 
     Most lists recur many times, so equal texts are counted first and parsed once.
     """
-    lists = rows.groupBy(*by, json_list).agg(*named(copies="count(*)"))
+    lists = rows.groupBy(*by, json_list).count()
     return (
-        explode_labels(lists, json_list, keep=[*by, "copies"])
+        explode_labels(lists, json_list, keep=[*by, "count"])
         .groupBy(*by, "label")
-        .agg(*named(mentions="sum(copies)"))
+        .agg(F.sum("count").alias("mentions"))
     )
 
 
@@ -45,24 +44,19 @@ def top_with_other(counts: DataFrame, size: int) -> DataFrame:
 
     Adds ``share_pct`` and ``is_other``, which tells that row from a real label "other".
     """
-    total = counts.agg(F.sum("mentions")).scalar()
-    leaders = (
-        by_mentions(counts)
-        .limit(size)
-        .agg(
-            *named(
-                slices="collect_list(struct(label, mentions, false AS is_other))",
-                covered="sum(mentions)",
-            )
-        )
-        .withColumn("total", total)
+    leader = F.struct("label", "mentions", F.lit(False).alias("is_other"))
+    rest = F.struct(
+        F.lit("other").alias("label"),
+        (F.col("total") - F.col("covered")).alias("mentions"),
+        F.lit(True).alias("is_other"),
     )
-    rest = "struct('other' AS label, total - covered AS mentions, true AS is_other)"
     return (
-        leaders.selectExpr("total", f"inline(array_append(slices, {rest}))")
+        by_mentions(counts)
+        .limit(size)
+        .agg(F.collect_list(leader).alias("leaders"), F.sum("mentions").alias("covered"))
+        .withColumn("total", counts.agg(F.sum("mentions")).scalar())
+        .select("total", F.inline(F.array_append("leaders", rest)))
         .where("mentions > 0")
-        .selectExpr(
-            "label", "mentions", f"{percent('mentions', 'total', 1)} AS share_pct", "is_other"
-        )
+        .select("label", "mentions", percent("mentions", "total", 1).alias("share_pct"), "is_other")
         .orderBy("is_other", F.desc("mentions"), "label")
     )

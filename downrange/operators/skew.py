@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from downrange.sizing import is_small, task_rows
@@ -16,33 +16,33 @@ MAX_PIECES = 30_000
 _SAMPLED_PER_TASK = 20
 
 
-def _packed(columns: Sequence[str]) -> str:
-    """Key columns as one struct. Structs compare nulls as equal, so null can be a hot key."""
-    return f"struct({', '.join(columns) or 'true'})"
-
-
 @dataclass(frozen=True)
 class HotKeys:
-    """At most ``MAX_HOT_KEYS`` oversized keys, and the size of the pieces to cut them into."""
+    """At most ``MAX_HOT_KEYS`` oversized keys, to be cut into about ``MAX_PIECES`` at most.
+
+    ``pieces`` holds each ``_hot_key`` with its number of ``_pieces``, of which ``most_pieces``
+    is the largest. A piece has about ``piece_rows`` rows.
+    """
 
     columns: Sequence[str]
     pieces: DataFrame
     piece_rows: int
+    most_pieces: int
 
     def mark(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Add ``_hot_key`` and its number of ``_pieces``, both null for ordinary keys."""
-        same_key = F.expr(f"{_packed(self.columns)} = _hot_key")
-        return rows.join(F.broadcast(self.pieces), same_key, how)
+        """Add ``_hot_key`` and ``_pieces``, both null for ordinary keys."""
+        return rows.join(F.broadcast(self.pieces), _packed(self.columns) == F.col("_hot_key"), how)
 
     def salt(self, children: DataFrame) -> DataFrame:
         """Add ``_salt``: one of its pieces for a row of a hot key, otherwise 0."""
-        salt = f"IF(_pieces IS NULL, 0, pmod({row_salt(children)}, _pieces))"
-        return self.mark(children).selectExpr(*children.columns, f"{salt} AS _salt")
+        pieces = F.col("_pieces")
+        salt = F.when(pieces.isNull(), 0).otherwise(F.pmod(row_salt(*children.columns), pieces))
+        return self.mark(children).select(*children.columns, salt.alias("_salt"))
 
     def replicate(self, parents: DataFrame) -> DataFrame:
         """Copy each row once for every ``_salt`` that its key can have."""
-        salts = "explode(sequence(0L, coalesce(_pieces, 1) - 1))"
-        return self.mark(parents).selectExpr(*parents.columns, f"{salts} AS _salt")
+        salts = F.sequence(F.lit(0), F.zeroifnull(F.col("_pieces") - 1))
+        return self.mark(parents).select(*parents.columns, F.explode(salts).alias("_salt"))
 
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys | None:
@@ -56,23 +56,24 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys | None:
     spark = rows.sparkSession
     limit = task_rows(spark)
     fraction = min(1.0, _SAMPLED_PER_TASK / limit)
-    sizes = (
-        rows.selectExpr(f"{_packed(columns)} AS _hot_key")
+    found = (
+        rows.select(_packed(columns).alias("_hot_key"))
         .sample(fraction, seed=1)
         .groupBy("_hot_key")
-        .agg(F.expr(f"count(*) / {fraction}D AS row_count"))
-        .where(f"row_count > {limit}")
+        .agg((F.count("*") / fraction).alias("row_count"))
+        .where(F.col("row_count") > limit)
         .orderBy(F.desc("row_count"), "_hot_key")
         .limit(MAX_HOT_KEYS)
         .toArrow()
     )
-    if not sizes.num_rows:
+    sizes = found["row_count"].to_pylist()
+    if not sizes:
         return None
-    piece_rows = max(limit, math.ceil(sum(sizes["row_count"].to_pylist()) / MAX_PIECES))
-    pieces = spark.createDataFrame(sizes).selectExpr(
-        "_hot_key", f"ceil(row_count / {piece_rows}) AS _pieces"
+    piece_rows = max(limit, math.ceil(sum(sizes) / MAX_PIECES))
+    pieces = spark.createDataFrame(found).select(
+        "_hot_key", F.ceil(F.col("row_count") / piece_rows).alias("_pieces")
     )
-    return HotKeys(columns, pieces, piece_rows)
+    return HotKeys(columns, pieces, piece_rows, math.ceil(max(sizes) / piece_rows))
 
 
 def join_parent(
@@ -97,10 +98,15 @@ def join_parent(
     return hot.salt(children).join(hot.replicate(parents), [key, "_salt"], how).drop("_salt")
 
 
-def row_salt(rows: DataFrame) -> str:
+def row_salt(*columns: str) -> Column:
     """A number that spreads rows evenly and is the same when a task is retried.
 
     Unlike a random number it ignores the order of rows within a partition, and unlike
     a plain hash it separates identical rows that come from different partitions.
     """
-    return f"xxhash64(spark_partition_id(), {', '.join(rows.columns)})"
+    return F.xxhash64(F.spark_partition_id(), *columns)
+
+
+def _packed(columns: Sequence[str]) -> Column:
+    """Key columns as one struct. Structs compare nulls as equal, so null can be a hot key."""
+    return F.struct(*columns) if columns else F.lit(True)

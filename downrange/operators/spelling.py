@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from downrange.functions import named
 from downrange.operators import union_all
+from downrange.sizing import spread
 from downrange.workspace import materialize
 
-_POSITIONS = "sequence(1, length(text))"
-_SWAPPED = "overlay(text, reverse(substr(text, at, 2)), at)"
-
 
 def one_edit_pairs(texts: DataFrame, column: str, *, swaps: bool = False) -> DataFrame:
     """All pairs of rows whose distinct texts differ in exactly one code point.
@@ -22,32 +20,50 @@ def one_edit_pairs(texts: DataFrame, column: str, *, swaps: bool = False) -> Dat
     removes, every pair formed is a result. No group can outgrow the alphabet.
     """
     rows = materialize(
-        texts.select(*named(row="struct(*)", text=column, id="monotonically_increasing_id()"))
+        texts.select(
+            F.struct("*").alias("row"),
+            F.col(column).alias("text"),
+            F.monotonically_increasing_id().alias("id"),
+        )
     )
-    cuts = rows.where("text <> ''").selectExpr("id", "text", f"explode({_POSITIONS}) AS at")
-    shortened = cuts.selectExpr("id", "at", "xxhash64(overlay(text, '', at, 1)) AS key")
-    whole = rows.selectExpr("id AS other_id", "xxhash64(text) AS key")
-
-    # Spark's size estimate overlooks the row per position, so it must not pick a broadcast.
-    others = shortened.withColumnRenamed("id", "other_id").hint("merge")
-    candidates = [
-        shortened.join(others, ["key", "at"]).where("id < other_id"),
-        shortened.join(whole, "key"),
-    ]
-    is_edit = "levenshtein(text, other_text, 1) = 1"
+    text, other = F.col("text"), F.col("other_text")
+    is_edit = F.levenshtein(text, other, threshold=1) == 1
     if swaps:
-        swapped = cuts.selectExpr("id", f"xxhash64({_SWAPPED}) AS key")
-        candidates.append(swapped.join(whole, "key").where("id < other_id"))
-        is_edit += f" OR exists({_POSITIONS}, at -> {_SWAPPED} = other_text)"
-
+        is_edit |= F.exists(_positions(), lambda at: _swapped(at) == other)
+    row, other_row = F.col("row"), F.col("other_row")
     return (
-        union_all(pairs.select("id", "other_id") for pairs in candidates)
-        .distinct()
+        _candidates(spread(rows), swaps)
         .join(rows, "id")
         .join(rows.toDF("other_row", "other_text", "other_id"), "other_id")
         .where(is_edit)
-        .selectExpr(
-            "IF(text < other_text, row, other_row) AS a",
-            "IF(text < other_text, other_row, row) AS b",
+        .select(
+            F.when(text < other, row).otherwise(other_row).alias("a"),
+            F.when(text < other, other_row).otherwise(row).alias("b"),
         )
     )
+
+
+def _candidates(rows: DataFrame, swaps: bool) -> DataFrame:
+    """The distinct pairs of ``id`` and ``other_id`` whose texts meet on a key."""
+    cuts = rows.where("text <> ''").select("id", "text", F.explode(_positions()).alias("at"))
+    shortened = cuts.select(
+        "id", "at", F.xxhash64(F.overlay("text", F.lit(""), "at", 1)).alias("key")
+    )
+    whole = rows.select(F.col("id").alias("other_id"), F.xxhash64("text").alias("key"))
+
+    # Spark's size estimate overlooks the row per position, so it must not pick a broadcast.
+    others = shortened.withColumnRenamed("id", "other_id").hint("merge")
+    replaced = shortened.join(others, ["key", "at"]).where("id < other_id")
+    pairs = [replaced, shortened.join(whole, "key")]
+    if swaps:
+        swapped = cuts.select("id", F.xxhash64(_swapped(F.col("at"))).alias("key"))
+        pairs.append(swapped.join(whole, "key").where("id < other_id"))
+    return union_all(found.select("id", "other_id") for found in pairs).distinct()
+
+
+def _positions() -> Column:
+    return F.sequence(F.lit(1), F.length("text"))
+
+
+def _swapped(at: Column) -> Column:
+    return F.overlay("text", F.reverse(F.substring("text", at, 2)), at)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import unicodedata
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from downrange.functions import named
 from downrange.functions.json_text import string_elements
 from downrange.jobs import job
 from downrange.operators.ordered import RunningSum, scan_in_order
@@ -38,10 +38,6 @@ _UNACCENTED = {
     if (plain := unicodedata.normalize("NFD", letter)[0]).isascii() and letter.islower()
 }
 
-_COMMONEST_SPELLING = (
-    f"trim(regexp_replace(min(struct(is_typo, -mentions, spelling)).spelling, r'[{_SPACE}]+', ' '))"
-)
-
 
 @job
 def label_alias_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +58,7 @@ def organisation_aliases(spark: SparkSession, folder: str) -> DataFrame:
     organisation is called by its commonest spelling.
     """
     spellings = _resolved_spellings(spark, folder)
-    names = spellings.groupBy("identity").agg(*named(organisation=_COMMONEST_SPELLING))
+    names = spellings.groupBy("identity").agg(_commonest_spelling().alias("organisation"))
     return join_parent(spellings, names, "identity").select(
         "spelling", "organisation", "is_typo", "mentions"
     )
@@ -78,59 +74,64 @@ def resolve_organisation_aliases(spark: SparkSession, folder: str) -> DataFrame:
         _resolved_spellings(spark, folder)
         .groupBy("identity")
         .agg(
-            *named(
-                organisation=_COMMONEST_SPELLING,
-                mentions="sum(mentions)",
-                as_customer="sum(as_customer)",
-                as_manufacturer="sum(mentions - as_customer)",
-                spellings="count(*)",
-            )
+            _commonest_spelling().alias("organisation"),
+            F.sum("mentions").alias("mentions"),
+            F.sum("as_customer").alias("as_customer"),
+            F.sum(F.col("mentions") - F.col("as_customer")).alias("as_manufacturer"),
+            F.count("*").alias("spellings"),
         )
         .drop("identity")
     )
     ranked = scan_in_order(
-        organisations.selectExpr("*", "-mentions AS rarity"),
+        organisations.withColumn("rarity", -F.col("mentions")),
         [],
         ["rarity", "organisation"],
-        place=RunningSum("1"),
+        place=RunningSum(F.lit(1)),
     )
     return ranked.select("place", *organisations.columns).orderBy("place")
 
 
-def identity_key(name: str) -> str:
-    """SQL for what remains of a name without the ways in which people write it differently."""
-    key = f"translate(lower({name}), '{''.join(_UNACCENTED)}', '{''.join(_UNACCENTED.values())}')"
+def identity_key(name: Column) -> Column:
+    """What remains of a name without the ways in which people write it differently."""
+    key = F.translate(F.lower(name), "".join(_UNACCENTED), "".join(_UNACCENTED.values()))
     for noise in (_CLOSING_REMARK, _CLOSING_LEGAL_FORM, _NO_LETTER_OR_DIGIT):
-        key = f"regexp_replace({key}, r'{noise}', '')"
-    return f"coalesce(nullif({key}, ''), trim({name}))"
+        key = F.regexp_replace(key, noise, "")
+    return F.coalesce(F.nullif(key, F.lit("")), F.trim(name))
+
+
+def _commonest_spelling() -> Column:
+    """Aggregate: the commonest spelling that is no typo, with its spacing tidied."""
+    spelling = F.min_by("spelling", F.struct("is_typo", -F.col("mentions"), "spelling"))
+    return F.trim(F.regexp_replace(spelling, f"[{_SPACE}]+", " "))
 
 
 def _name_lists(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, PAYLOADS).selectExpr(
-        "stack(2, true, customers_json, false, manufacturers_json) AS (is_customer, names)"
-    )
+    """Each payload's two JSON lists of ``names``, with the ``column`` that holds the list."""
+    lists = ["customers_json", "manufacturers_json"]
+    return read_table(spark, folder, PAYLOADS).unpivot([], lists, "column", "names")
 
 
 def _resolved_spellings(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct ``spelling`` with its counts and the ``identity`` of its organisation."""
+    as_customer = F.count_if(F.col("column") == "customers_json")
     spellings = materialize(
         _name_lists(spark, folder)
         .groupBy("names")
-        .agg(*named(copies="count(*)", customer_copies="count_if(is_customer)"))
-        .selectExpr("*", f"explode({string_elements('names')}) AS spelling")
-        .where(f"spelling RLIKE r'[^{_SPACE}]'")
+        .agg(F.count("*").alias("mentions"), as_customer.alias("as_customer"))
+        .withColumn("spelling", F.explode(string_elements("names")))
+        .where(F.col("spelling").rlike(f"[^{_SPACE}]"))
         .groupBy("spelling")
-        .agg(*named(mentions="sum(copies)", as_customer="sum(customer_copies)"))
-        .selectExpr("*", f"{identity_key('spelling')} AS key")
+        .agg(F.sum("mentions").alias("mentions"), F.sum("as_customer").alias("as_customer"))
+        .withColumn("key", identity_key(F.col("spelling")))
     )
-    keys = spellings.groupBy("key").agg(*named(mentions="sum(mentions)"))
+    keys = spellings.groupBy("key").agg(F.sum("mentions").alias("mentions"))
     return materialize(
-        join_parent(spellings, _corrections(keys), "key", "left").selectExpr(
+        join_parent(spellings, _corrections(keys), "key", "left").select(
             "spelling",
             "mentions",
             "as_customer",
-            "coalesce(meant, key) AS identity",
-            "meant IS NOT NULL AS is_typo",
+            F.coalesce("meant", "key").alias("identity"),
+            F.isnotnull("meant").alias("is_typo"),
         )
     )
 
@@ -139,20 +140,22 @@ def _corrections(keys: DataFrame) -> DataFrame:
     """Each mistyped ``key`` with the key that was ``meant``.
 
     A key follows only its commonest neighbour, so a typo between two real names cannot
-    fuse them.
+    fuse them. Names that differ in a digit are never typos of each other.
     """
+    commonest_first = F.struct(-F.col("common.mentions"), "common.key")
     corrections = materialize(
         one_edit_pairs(keys, "key", swaps=True)
-        .selectExpr("stack(2, a, b, b, a) AS (rare, common)")
-        .where(f"common.mentions >= {MIN_TYPO_RATIO} * rare.mentions")
-        .where(f"length(common.key) >= {MIN_TYPO_LENGTH}")
-        .where(r"regexp_replace(rare.key, r'\D', '') = regexp_replace(common.key, r'\D', '')")
-        .groupBy(*named(key="rare.key"))
-        .agg(*named(meant="min(struct(-common.mentions, common.key AS key)).key"))
+        .select(F.stack(F.lit(2), "a", "b", "b", "a").alias("rare", "common"))
+        .where(F.col("common.mentions") >= MIN_TYPO_RATIO * F.col("rare.mentions"))
+        .where(F.length("common.key") >= MIN_TYPO_LENGTH)
+        .where(F.regexp_replace("rare.key", r"\D", "") == F.regexp_replace("common.key", r"\D", ""))
+        .groupBy(F.col("rare.key").alias("key"))
+        .agg(F.min_by("common.key", commonest_first).alias("meant"))
     )
     # A typo of a typo is followed to the end. Mentions grow along the way, so there is one.
     while True:
-        onward = corrections.join(corrections.toDF("meant", "further"), "meant", "left")
+        onward = join_parent(corrections, corrections.toDF("meant", "further"), "meant", "left")
         if onward.where("further IS NOT NULL").isEmpty():
             return corrections
-        corrections = materialize(onward.selectExpr("key", "coalesce(further, meant) AS meant"))
+        followed = onward.select("key", F.coalesce("further", "meant").alias("meant"))
+        corrections = materialize(followed)

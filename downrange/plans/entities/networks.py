@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from downrange.functions import named
+from downrange.functions import aliased, computed_once
 from downrange.functions.labels import distinct_labels_in
 from downrange.jobs import job
 from downrange.operators.graph import connected_components, hops_from, page_rank
@@ -31,12 +32,16 @@ def launch_identity_chains(spark: SparkSession, folder: str) -> DataFrame:
     stored = read_table(spark, folder, LAUNCHES).select("id", "name")
     pairs = materialize(stored.unionByName(fed).distinct())
     # Tying every bearer of a name to its least bearer links them all with one edge each.
-    bearers = pairs.groupBy("name").agg(*named(first_id="min(id)"))
+    bearers = pairs.groupBy("name").agg(F.min("id").alias("first_id"))
     links = materialize(join_parent(pairs, bearers, "name").drop("name"))
-    ids = links.groupBy("id").agg(*named(names="count_if(id = first_id)"))
-    edges = links.where("id <> first_id").toDF("source", "target")
+    is_first = F.col("id") == F.col("first_id")
     return _with_group_totals(
-        ids, "id", edges, chain_id="min(id)", id_count="count(*)", name_count="sum(names)"
+        nodes=links.groupBy("id").agg(F.count_if(is_first).alias("names")),
+        key="id",
+        edges=links.where(~is_first).toDF("source", "target"),
+        chain_id=F.min("id"),
+        id_count=F.count("*"),
+        name_count=F.sum("names"),
     )
 
 
@@ -48,27 +53,27 @@ def customer_groups(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, PAYLOADS)
         .select("customers_json")
         .distinct()
-        .selectExpr(f"explode(array({distinct_labels_in('customers_json')})) AS labels")
-        .selectExpr("labels", "array_min(labels) AS target")
-        .selectExpr("explode(labels) AS source", "target")
+        .select(computed_once(distinct_labels_in("customers_json")).alias("labels"))
+        .withColumn("target", F.array_min("labels"))
+        .select(F.explode("labels").alias("source"), "target")
         .distinct()
     )
-    customers = links.selectExpr("source AS customer").distinct()
-    edges = links.where("source <> target")
     return _with_group_totals(
-        customers, "customer", edges, group_id="min(customer)", group_size="count(*)"
+        nodes=links.select(F.col("source").alias("customer")).distinct(),
+        key="customer",
+        edges=links.where("source <> target"),
+        group_id=F.min("customer"),
+        group_size=F.count("*"),
     )
 
 
-def _with_group_totals(nodes: DataFrame, key: str, edges: DataFrame, **totals: str) -> DataFrame:
+def _with_group_totals(nodes: DataFrame, key: str, edges: DataFrame, **totals: Column) -> DataFrame:
     """Each node's key with aggregates over its component. A node on no edge is its own."""
     components = connected_components(edges).toDF(key, "component")
     members = materialize(
-        nodes.join(components, key, "left").selectExpr(
-            *nodes.columns, f"coalesce(component, {key}) AS component"
-        )
+        nodes.join(components, key, "left").withColumn("component", F.coalesce("component", key))
     )
-    groups = members.groupBy("component").agg(*named(**totals))
+    groups = members.groupBy("component").agg(*aliased(totals))
     return join_parent(members, groups, "component").select(key, *totals)
 
 
@@ -97,9 +102,9 @@ def _purchases(spark: SparkSession, folder: str) -> DataFrame:
     """The ``payloads`` that each ``customer`` has from each other ``manufacturer``."""
     return (
         trade_lists(spark, folder)
-        .selectExpr("*", "explode(customers) AS customer")
-        .selectExpr("*", "explode(manufacturers) AS manufacturer")
+        .withColumn("customer", F.explode("customers"))
+        .withColumn("manufacturer", F.explode("manufacturers"))
         .where("customer <> manufacturer")
         .groupBy("customer", "manufacturer")
-        .agg(*named(payloads="sum(copies)"))
+        .agg(F.sum("copies").alias("payloads"))
     )

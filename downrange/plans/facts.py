@@ -4,28 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from downrange.functions.ratios import percent
-from downrange.operators.ordered import Previous, RunningSum, scan_in_order
+from downrange.operators.ordered import Scan, scan_in_order
 from downrange.operators.skew import join_parent
-from downrange.schemas import LAUNCH_CORES, LAUNCH_DATES, LAUNCHES
+from downrange.schemas import LAUNCH_CORES, LAUNCHES
 from downrange.sources.tables import read_table
 from downrange.workspace import reusable
 
-FLOWN = "upcoming = 0"
+KG_PER_POUND = 0.45359237
+
 COMPLETED = "upcoming = 0 AND success IS NOT NULL"
-DELIVERED = "upcoming = 0 AND success = 1"
 
-_FAILURES = "count_if(success = 0)"
 
-# Aggregates over completed launches.
-FAILURE_RATE = {
-    "failures": _FAILURES,
-    "total": "count(*)",
-    "failure_rate_pct": percent(_FAILURES, "count(*)"),
-}
-OUTCOMES = {"failures": _FAILURES, "successes": "count_if(success = 1)", **FAILURE_RATE}
+def flown_launches(spark: SparkSession, folder: str) -> DataFrame:
+    """The launches that are no longer upcoming."""
+    return read_table(spark, folder, LAUNCHES).where("upcoming = 0")
 
 
 def completed_launches(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,16 +29,22 @@ def completed_launches(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, LAUNCHES).where(COMPLETED)
 
 
-def with_launch(children: DataFrame, folder: str, *columns: str, where: str = "true") -> DataFrame:
-    """The core or payload rows whose launch meets a condition, with columns of that launch."""
-    launches = read_table(children.sparkSession, folder, LAUNCHES).where(where)
-    return join_parent(children, launches.selectExpr("id AS launch_id", *columns), "launch_id")
+def failure_rate() -> list[Column]:
+    """Aggregates over completed launches: ``failures``, ``total`` and ``failure_rate_pct``."""
+    failures, total = F.count_if(F.col("success") == 0), F.count("*")
+    rate = percent(failures, total)
+    return [failures.alias("failures"), total.alias("total"), rate.alias("failure_rate_pct")]
+
 
+def with_launch(children: DataFrame, launches: DataFrame, *columns: str) -> DataFrame:
+    """The core or payload rows that belong to one of the launches, with columns of it."""
+    parents = launches.select(F.col("id").alias("launch_id"), *columns)
+    return join_parent(children, parents, "launch_id")
 
-def with_dates(launches: DataFrame, folder: str, *columns: str) -> DataFrame:
+
+def with_dates(launches: DataFrame, dates: DataFrame, *columns: str) -> DataFrame:
     """Launch rows with columns of their date row, which are null where there is none."""
-    dates = read_table(launches.sparkSession, folder, LAUNCH_DATES)
-    parents = dates.selectExpr("launch_id AS date_key", *columns)
+    parents = dates.select(F.col("launch_id").alias("date_key"), *columns)
     return join_parent(launches, parents, "date_key", "left")
 
 
@@ -51,23 +53,23 @@ def core_flights(
     folder: str,
     core_columns: Sequence[str] = (),
     launch_columns: Sequence[str] = (),
-    where: str = "true",
+    *,
+    flown_only: bool = False,
 ) -> DataFrame:
-    """The rows of known cores on launches that have a time and meet the condition.
+    """The rows of known cores on launches that have a time.
 
     Always has ``id``, ``core_id``, ``launch_id`` and ``date_unix``.
     """
     cores = (
         read_table(spark, folder, LAUNCH_CORES)
         .where("core_id IS NOT NULL")
-        .selectExpr("id", "core_id", "launch_id", *core_columns)
+        .select("id", "core_id", "launch_id", *core_columns)
     )
-    timed = f"date_unix IS NOT NULL AND {where}"
-    return reusable(with_launch(cores, folder, "date_unix", *launch_columns, where=timed))
+    launches = flown_launches(spark, folder) if flown_only else read_table(spark, folder, LAUNCHES)
+    timed = launches.where("date_unix IS NOT NULL")
+    return reusable(with_launch(cores, timed, "date_unix", *launch_columns))
 
 
-def along_cores(
-    flights: DataFrame, descending: bool = False, **steps: Previous | RunningSum
-) -> DataFrame:
+def along_cores(flights: DataFrame, *, descending: bool = False, **scans: Scan) -> DataFrame:
     """Compute columns along each core's history, which is ordered by time and then row id."""
-    return scan_in_order(flights, ["core_id"], ["date_unix", "id"], descending=descending, **steps)
+    return scan_in_order(flights, ["core_id"], ["date_unix", "id"], descending=descending, **scans)

@@ -12,23 +12,27 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from downrange.functions import named
 from downrange.operators import union_all
-from downrange.operators.merge import delete_matching, survivors, unlink_matching, upsert
+from downrange.operators.merge import (
+    delete_matching,
+    first_claims,
+    survivors,
+    unlink_matching,
+    upsert,
+)
 from downrange.operators.skew import join_parent
 from downrange.plans.ingest.core_ids import count_cores, numbered_cores
 from downrange.plans.ingest.flatten import date_rows, launch_rows
-from downrange.schemas import LAUNCH_DATES, ROCKETS
-from downrange.sources.feeds import NAMES_A_LAUNCH, FeedSet
+from downrange.schemas import LAUNCH_DATES, LAUNCHES, ROCKETS
+from downrange.sources.feeds import FeedSet, names_a_launch
 from downrange.workspace import materialize
 
 SKIPPED_PAYLOADS = "skipped_payloads"
 
 _ORDER = ("step", "seq")
-_POSITION = "struct(step, seq)"
-_SIZES = ("launch_rows", "core_rows", "payload_rows", "last_core_id")
 
 
 class Merge:
@@ -41,15 +45,15 @@ class Merge:
 
     def tables(self) -> dict[str, DataFrame]:
         """The five tables after the records, and the list of skipped payloads, by name."""
-        stored, records = self._stored, self._records
+        stored, records, position = self._stored, self._records, F.struct(*_ORDER)
         staying = records.launches.join(self._tenures.where("ended IS NULL"), "seq", "left_semi")
         dates = date_rows(records.launches, *_ORDER)
         old_cores = delete_matching(stored["launch_cores"], self._replaced, "launch_id")
         new_cores = numbered_cores(records.launches, staying, self._core_id, _ORDER)
         return {
-            "rockets": upsert(stored["rockets"], records.rockets, ROCKETS.unique, _POSITION),
+            "rockets": upsert(stored["rockets"], records.rockets, ROCKETS.unique, position),
             "launches": self._untouched.unionByName(launch_rows(staying, "seq")),
-            "launch_dates": upsert(stored["launch_dates"], dates, LAUNCH_DATES.unique, _POSITION),
+            "launch_dates": upsert(stored["launch_dates"], dates, LAUNCH_DATES.unique, position),
             "launch_cores": old_cores.unionByName(new_cores),
             "payloads": self._payloads(),
             SKIPPED_PAYLOADS: skip_reasons(self._placements.where("NOT accepted")),
@@ -65,14 +69,18 @@ class Merge:
         The sizes are summed from the rows that each step adds and removes, so the tables
         in between are never built.
         """
-        quiet = steps.selectExpr("step", "NULL AS size", "0L AS change")
-        # The window holds one row per step of a single commit, after one for the stored rows.
-        totals = {
-            size: f"sum(sum(IF(size = '{size}', change, 0))) OVER (ORDER BY step)"
-            for size in _SIZES
-        }
-        totals["last_core_id"] += f" + {self._core_id}L"
-        sizes = union_all([quiet, *self._size_changes()]).groupBy("step").agg(*named(**totals))
+
+        def so_far(change: str) -> Column:
+            # The window holds one row per step of one commit, after one for the stored rows.
+            return F.sum(F.sum(change)).over(Window.orderBy("step"))
+
+        changes = union_all([_change(steps, "step"), *self._size_changes()])
+        sizes = changes.groupBy("step").agg(
+            so_far("launches").alias("launch_rows"),
+            so_far("cores").alias("core_rows"),
+            so_far("payloads").alias("payload_rows"),
+            (so_far("core_ids") + self._core_id).alias("last_core_id"),
+        )
         return steps.join(sizes, "step")
 
     @cached_property
@@ -83,15 +91,12 @@ class Merge:
         launches that get replaced, which have neither ``seq`` nor ``began``. A tenure ends in
         the first later step that claims its id or name.
         """
-        by_id, by_name = (_claims(self._records.launches, key) for key in ("id", "name"))
-        fed = by_id.join(by_name.drop("step"), "seq").selectExpr(
-            "id", "seq", "step AS began", "least(next_id_step, next_name_step) AS ended"
-        )
-        old = self._stored["launches"].select("id", "name")
-        for key in ("id", "name"):
-            first = self._records.launches.groupBy(key).agg(*named(**{f"{key}_step": "min(step)"}))
-            old = old.join(first, key, "left")
-        old = old.selectExpr("id", "least(id_step, name_step) AS ended").where("ended IS NOT NULL")
+        records = self._records.launches
+        standing = _claims(records, "id").join(_claims(records, "name").drop("step"), "seq")
+        ended = F.least("next_id_step", "next_name_step")
+        fed = standing.select("id", "seq", F.col("step").alias("began"), ended.alias("ended"))
+        claimed = first_claims(self._stored["launches"], records, LAUNCHES.unique, "step")
+        old = claimed.select("id", F.col("claimed").alias("ended"))
         return materialize(fed.unionByName(old, allowMissingColumns=True))
 
     @cached_property
@@ -105,39 +110,41 @@ class Merge:
     @cached_property
     def _placements(self) -> DataFrame:
         """Per payload record: whether its launch stood in its step, and whether it still stands."""
-        changing = self._tenures.groupBy("id").agg(
-            *named(spans="collect_list(struct(began, ended))")  # At most one span per step.
-        )
-        constant = self._untouched.selectExpr(
-            "id", "array(struct(bigint(NULL) AS began, bigint(NULL) AS ended)) AS spans"
-        )
-        launches = changing.unionByName(constant).withColumnRenamed("id", "launch_id")
-        covers = "coalesce(span.began <= step, true) AND coalesce(step < span.ended, true)"
-        keys = self._records.payloads.selectExpr(*_ORDER, "id", "launch_id")
+
+        def covers_step(span: Column) -> Column:
+            began, ended, step = span["began"], span["ended"], F.col("step")
+            return (began.isNull() | (began <= step)) & (ended.isNull() | (step < ended))
+
+        # A launch has at most one span per step.
+        spans = F.collect_list(F.struct("began", "ended"))
+        always = F.array(F.struct(F.lit(None).alias("began"), F.lit(None).alias("ended")))
+        changing = self._tenures.groupBy("id").agg(spans)
+        launches = changing.union(self._untouched.select("id", always)).toDF("launch_id", "spans")
+        keys = self._records.payloads.select(*_ORDER, "id", "launch_id")
         return materialize(
             join_parent(keys, launches, "launch_id", "left")
-            .selectExpr(*keys.columns, f"get(filter(spans, span -> {covers}), 0) AS span")
-            .selectExpr(
+            .withColumn("span", F.get(F.filter("spans", covers_step), 0))
+            .select(
                 *keys.columns,
-                f"{NAMES_A_LAUNCH} AND span IS NOT NULL AS accepted",
-                "span.ended IS NULL AS still_linked",
+                (names_a_launch() & F.isnotnull("span")).alias("accepted"),
+                F.isnull("span.ended").alias("still_linked"),
             )
         )
 
     def _payloads(self) -> DataFrame:
         stored, accepted = self._stored["payloads"], self._placements.where("accepted")
-        links = survivors(accepted, ["id"], _POSITION).selectExpr(
-            "seq", "IF(still_linked, launch_id, NULL) AS launch_id"
+        links = survivors(accepted, ["id"], F.struct(*_ORDER)).select(
+            "seq", F.when(F.col("still_linked"), F.col("launch_id")).alias("launch_id")
         )
         new = self._records.payloads.drop("launch_id").join(links, "seq")
         kept = delete_matching(stored, accepted.select("id").distinct(), "id")
         unlinked = unlink_matching(kept, self._replaced, "launch_id", sized_by=stored)
-        return unlinked.unionByName(new.selectExpr(*stored.columns))
+        return unlinked.unionByName(new.select(*stored.columns))
 
     def _size_changes(self) -> list[DataFrame]:
-        """Rows of ``step``, the ``size`` that it affects and the ``change`` to that size."""
-        stored = self._stored
-        core_counts = self._records.launches.selectExpr(*_ORDER, "size(cores) AS cores")
+        """The stored rows, and all that steps add to them or take away, as :func:`_change`."""
+        stored, cores = self._stored, F.col("cores")
+        core_counts = self._records.launches.select(*_ORDER, F.size(cores).alias("cores"))
         fed = self._tenures.join(core_counts, "seq")
         old_counts = stored["launch_cores"].groupBy("launch_id").count().toDF("id", "cores")
         old = self._tenures.where("seq IS NULL").join(old_counts, "id", "left")
@@ -147,42 +154,43 @@ class Merge:
         first_sent = (
             accepted.where("id IS NOT NULL")
             .groupBy("id")
-            .agg(*named(step="min(step)"))
+            .agg(F.min("step").alias("step"))
             .join(stored["payloads"].groupBy("id").count(), "id", "left")
         )
-
-        def changes(rows: DataFrame, step: str, **amounts: str) -> DataFrame:
-            pairs = ", ".join(f"'{size}', bigint({amount})" for size, amount in amounts.items())
-            return rows.selectExpr(f"{step} AS step", f"explode(map({pairs})) AS (size, change)")
-
         return [
-            changes(stored["launches"], "NULL", launch_rows="1"),
-            changes(stored["launch_cores"], "NULL", core_rows="1"),
-            changes(stored["payloads"], "NULL", payload_rows="1"),
-            changes(core_counts, "step", last_core_id="cores"),
-            changes(fed, "began", launch_rows="1", core_rows="cores"),
-            changes(fed.where("ended IS NOT NULL"), "ended", launch_rows="-1", core_rows="-cores"),
-            changes(old, "ended", launch_rows="-1", core_rows="-coalesce(cores, 0)"),
-            changes(accepted.where("id IS NULL"), "step", payload_rows="1"),
-            changes(first_sent, "step", payload_rows="1 - coalesce(count, 0)"),
+            _change(stored["launches"], None, launches=1),
+            _change(stored["launch_cores"], None, cores=1),
+            _change(stored["payloads"], None, payloads=1),
+            _change(core_counts, "step", core_ids=cores),
+            _change(fed, "began", launches=1, cores=cores),
+            _change(fed.where("ended IS NOT NULL"), "ended", launches=-1, cores=-cores),
+            _change(old, "ended", launches=-1, cores=-F.zeroifnull(cores)),
+            _change(accepted.where("id IS NULL"), "step", payloads=1),
+            _change(first_sent, "step", payloads=1 - F.zeroifnull("count")),
         ]
 
 
 def skip_reasons(skipped: DataFrame) -> DataFrame:
     """Payload records that found no launch, as rows of the list of skipped payloads."""
-    return skipped.selectExpr(
-        "seq",
-        "id AS payload_id",
-        "launch_id",
-        f"IF({NAMES_A_LAUNCH}, 'missing_launch', 'null_launch_id') AS reason",
+    reason = F.when(names_a_launch(), "missing_launch").otherwise("null_launch_id")
+    return skipped.select(
+        "seq", F.col("id").alias("payload_id"), "launch_id", reason.alias("reason")
     )
 
 
 def _claims(records: DataFrame, key: str) -> DataFrame:
     """The last record to claim each key in each step, and the next step to claim it again."""
     # One row per key and step reaches the window, however often the key was sent.
+    next_step = F.lead("step").over(Window.partitionBy(key).orderBy("step"))
     return (
         records.groupBy(key, "step")
-        .agg(*named(seq="max(seq)"))
-        .selectExpr("*", f"lead(step) OVER (PARTITION BY {key} ORDER BY step) AS next_{key}_step")
+        .agg(F.max("seq").alias("seq"))
+        .withColumn(f"next_{key}_step", next_step)
     )
+
+
+def _change(rows: DataFrame, step: str | None, **amounts: Column | int) -> DataFrame:
+    """What each row adds to the four counters, in the step that a column names or before all."""
+    counters = ("launches", "cores", "payloads", "core_ids")
+    columns = (F.lit(amounts.get(counter, 0)) for counter in counters)
+    return rows.select(step or F.lit(None), *columns).toDF("step", *counters)

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downrange.functions import named
 from downrange.jobs import job
-from downrange.operators.merge import delete_matching, survivors, unlink_matching
+from downrange.operators.merge import delete_matching, first_claims, survivors, unlink_matching
 from downrange.operators.skew import join_parent
 from downrange.plans.ingest.core_ids import read_last_core_id, write_last_core_id
 from downrange.plans.ingest.merges import complete_launches
@@ -29,9 +28,14 @@ def cascade_launch_deletes(
     launches = read_table(spark, folder, LAUNCHES)
     cores = read_table(spark, folder, LAUNCH_CORES)
     payloads = read_table(spark, folder, PAYLOADS)
+    by_id, by_name = (F.col(f"{key}_claimed") == F.col("claimed") for key in ("id", "name"))
+    cause = F.when(by_id & by_name, "both").when(by_id, "id").otherwise("name")
     with temporary_steps(spark):
-        claimed = _claimed(launches, reusable(complete_launches(spark, folder)))
-        deleted = write_table(claimed.drop("name"), output, "deleted_launches")
+        records = reusable(complete_launches(spark, folder))
+        claims = first_claims(launches, records, LAUNCHES.unique, "seq").select(
+            "id", F.col("claimed").alias("first_seq"), cause.alias("cause")
+        )
+        deleted = write_table(claims, output, "deleted_launches")
 
     gone = deleted.select("id")
     tables = {
@@ -59,45 +63,29 @@ def relink_payloads(spark: SparkSession, folder: str, output: str | None = None)
     """
     output = output or new_folder(spark, "relink")
     payloads = read_table(spark, folder, PAYLOADS)
+    matched_by = (
+        F.when(F.isnotnull("same_id"), "id")
+        .when(F.isnotnull("same_name"), "name")
+        .otherwise("none")
+    )
     with temporary_steps(spark):
         records = materialize(complete_launches(spark, folder))
         staying = survivors(records, LAUNCHES.unique)
         moves = (
-            _claimed(read_table(spark, folder, LAUNCHES), records)
+            first_claims(read_table(spark, folder, LAUNCHES), records, LAUNCHES.unique, "seq")
             .join(payloads.groupBy("launch_id").count().toDF("id", "payload_count"), "id")
             .join(staying.selectExpr("id", "id AS same_id"), "id", "left")
             .join(staying.selectExpr("name", "id AS same_name"), "name", "left")
-            .selectExpr(
-                "id AS launch_id",
-                "coalesce(same_id, same_name) AS successor_id",
-                """CASE WHEN same_id IS NOT NULL THEN 'id' WHEN same_name IS NOT NULL THEN 'name'
-                   ELSE 'none' END AS matched_by""",
+            .select(
+                F.col("id").alias("launch_id"),
+                F.coalesce("same_id", "same_name").alias("successor_id"),
+                matched_by.alias("matched_by"),
                 "payload_count",
             )
         )
         moves = write_table(moves, output, "moved_links")
 
-    relinked = join_parent(payloads, moves, "launch_id", "left").withColumn(
-        "launch_id", F.expr("IF(matched_by IS NULL, launch_id, successor_id)")
-    )
+    link = F.when(F.isnull("matched_by"), F.col("launch_id")).otherwise(F.col("successor_id"))
+    relinked = join_parent(payloads, moves, "launch_id", "left").withColumn("launch_id", link)
     write_table(relinked.select(*payloads.columns), output, PAYLOADS.name)
     return moves
-
-
-def _claimed(launches: DataFrame, records: DataFrame) -> DataFrame:
-    """The launches whose id or name a record bears, with the first such record and the cause."""
-    claimed = launches.select(*LAUNCHES.unique)
-    for key in LAUNCHES.unique:
-        first_claims = records.groupBy(key).agg(*named(**{f"{key}_seq": "min(seq)"}))
-        claimed = claimed.join(first_claims, key, "left")
-    return (
-        claimed.selectExpr("*", "least(id_seq, name_seq) AS first_seq")
-        .where("first_seq IS NOT NULL")
-        .selectExpr(
-            "id",
-            "name",
-            "first_seq",
-            """CASE WHEN id_seq = name_seq THEN 'both' WHEN id_seq = first_seq THEN 'id'
-               ELSE 'name' END AS cause""",
-        )
-    )

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from downrange.functions import named
 from downrange.functions.dates import days_between
 from downrange.jobs import job
 from downrange.operators.ordered import GroupSum, Previous, RunningSum, scan_in_order
@@ -29,27 +29,25 @@ COMPARED_FIELDS = (
 @job
 def launch_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Preview a load: is each fed launch new, the same or changed, and in which fields."""
-    values = f"struct({', '.join(COMPARED_FIELDS)})"
+    values = F.struct(*COMPARED_FIELDS)
     latest = (
         complete_launches(spark, folder, *COMPARED_FIELDS)
         .groupBy("id")
-        .agg(*named(last_seq="max(seq)", fed=f"max_by({values}, seq)"))
+        .agg(F.max("seq").alias("seq"), F.max_by(values, "seq").alias("new"))
     )
-    stored = read_table(spark, folder, LAUNCHES).selectExpr("id", f"{values} AS stored")
-    differing = ", ".join(
-        f"IF(stored IS NULL OR fed.{name} <=> stored.{name}, NULL, '{name}')"
+    stored = read_table(spark, folder, LAUNCHES).select("id", values.alias("old"))
+    old, new = F.col("old"), F.col("new")
+    differing = (
+        F.when(old.isNotNull() & ~F.equal_null(old[name], new[name]), name)
         for name in COMPARED_FIELDS
     )
+    status = (
+        F.when(old.isNull(), "new").when(F.size("changed_fields") == 0, "same").otherwise("changed")
+    )
     return (
         latest.join(stored, "id", "left")
-        .selectExpr("*", f"array_compact(array({differing})) AS changed_fields")
-        .selectExpr(
-            "id",
-            "last_seq AS seq",
-            """CASE WHEN stored IS NULL THEN 'new' WHEN size(changed_fields) = 0 THEN 'same'
-               ELSE 'changed' END AS status""",
-            "changed_fields",
-        )
+        .withColumn("changed_fields", F.array_compact(F.array(*differing)))
+        .select("id", "seq", status.alias("status"), "changed_fields")
     )
 
 
@@ -61,25 +59,25 @@ def launch_schedule_history(spark: SparkSession, folder: str) -> DataFrame:
     also when it returns to older values.
     """
     records = LAUNCH_RECORDS.read(spark, folder, "id", "date_unix", "date_precision")
-    schedule = "struct(date_unix, date_precision)"
+    schedule = F.struct("date_unix", "date_precision")
     starts = scan_in_order(
         reusable(records.where("id IS NOT NULL")), ["id"], ["seq"], before=Previous(schedule)
-    ).where(f"NOT (before <=> {schedule})")
+    ).where(~F.equal_null("before", schedule))
     versions = scan_in_order(
         reusable(starts),
         ["id"],
         ["seq"],
         descending=True,
         to_seq=Previous("seq"),
-        from_last=RunningSum("1"),
-        version_count=GroupSum("1"),
+        from_last=RunningSum(F.lit(1)),
+        version_count=GroupSum(F.lit(1)),
     )
-    return versions.selectExpr(
+    return versions.select(
         "id",
-        "version_count - from_last + 1 AS version",
+        (F.col("version_count") - F.col("from_last") + 1).alias("version"),
         "date_unix",
         "date_precision",
-        "seq AS from_seq",
+        F.col("seq").alias("from_seq"),
         "to_seq",
-        f"{days_between('before.date_unix', 'date_unix')} AS slip_days",
+        days_between("before.date_unix", "date_unix").alias("slip_days"),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from downrange.files import Files
 from downrange.operators.ordered import RunningSum, scan_in_order
@@ -24,7 +25,7 @@ def read_last_core_id(spark: SparkSession, folder: str | None) -> int:
     files = Files(spark)
     if folder is not None and files.exists(f"{folder}/{_COUNTER_FILE}"):
         return int(files.read_text(f"{folder}/{_COUNTER_FILE}"))
-    return read_or_empty(spark, folder, LAUNCH_CORES).selectExpr("coalesce(max(id), 0)").first()[0]
+    return read_or_empty(spark, folder, LAUNCH_CORES).agg(F.max("id")).first()[0] or 0
 
 
 def write_last_core_id(spark: SparkSession, folder: str, last_id: int) -> None:
@@ -34,7 +35,7 @@ def write_last_core_id(spark: SparkSession, folder: str, last_id: int) -> None:
 
 def count_cores(records: DataFrame) -> int:
     """How many ids the cores of parsed launch records draw."""
-    return records.selectExpr("coalesce(sum(size(cores)), 0)").first()[0]
+    return records.agg(F.sum(F.size("cores"))).first()[0] or 0
 
 
 def numbered_cores(
@@ -45,9 +46,12 @@ def numbered_cores(
     The cores of all ``records`` draw the numbers after ``last_id``, in order, so those
     of records that did not stay remain unused.
     """
-    sizes = records.selectExpr(*order, "size(cores) AS core_count").where("core_count > 0")
-    first_ids = scan_in_order(sizes, [], order, through=RunningSum("core_count")).selectExpr(
-        "seq", f"{last_id}L + through - core_count + 1 AS first_id"
+    sizes = records.select(*order, F.size("cores").alias("core_count")).where("core_count > 0")
+    first_ids = scan_in_order(sizes, [], order, through=RunningSum("core_count")).select(
+        "seq", (last_id + F.col("through") - F.col("core_count") + 1).alias("first_id")
+    )
+    return (
+        core_rows(staying.join(first_ids, "seq"), "seq", "first_id")
+        .withColumn("id", F.col("first_id") + F.col("pos"))
+        .select(*LAUNCH_CORES.traced.columns)
     )
-    rows = core_rows(staying.join(first_ids, "seq"), "seq", "first_id")
-    return rows.selectExpr("first_id + pos AS id", "*").selectExpr(*LAUNCH_CORES.traced.columns)

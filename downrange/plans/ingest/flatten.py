@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from downrange.functions import named
+from downrange.functions import aliased
 from downrange.functions.dates import date_parts, epoch_seconds
 from downrange.jobs import job
-from downrange.schemas import LAUNCH_DATES, LAUNCHES, Table
-from downrange.sources.feeds import LAUNCH_RECORDS, NAMES_A_LAUNCH, PAYLOAD_RECORDS, ROCKET_RECORDS
+from downrange.schemas import LAUNCH_DATES, LAUNCHES
+from downrange.sources.feeds import LAUNCH_RECORDS, PAYLOAD_RECORDS, ROCKET_RECORDS, names_a_launch
 
 # The fields of a launch record that its row in ``launches`` is made from.
 LAUNCH_FIELDS = (
@@ -20,24 +21,19 @@ LAUNCH_FIELDS = (
 
 def launch_rows(records: DataFrame, *keep: str) -> DataFrame:
     """Parsed launch records as the columns to keep, then those of ``launches``."""
-    derived = {"date_key": "id", **date_parts("date_utc", "date_precision")}
-    return records.selectExpr(*keep, *_columns(LAUNCHES, derived))
+    derived = {"date_key": F.col("id"), **date_parts("date_utc", "date_precision")}
+    return records.withColumns(derived).select(*keep, *LAUNCHES.columns)
 
 
 def date_rows(records: DataFrame, *keep: str) -> DataFrame:
     """Parsed launch records as the columns to keep, then those of ``launch_dates``."""
-    return records.selectExpr(*keep, *_columns(LAUNCH_DATES, {"launch_id": "id"}))
+    return records.withColumnRenamed("id", "launch_id").select(*keep, *LAUNCH_DATES.columns)
 
 
 def core_rows(records: DataFrame, *keep: str) -> DataFrame:
     """One row per element of parsed launch records' cores, with its position as ``pos``."""
-    return records.selectExpr(*keep, "id", "posexplode(cores) AS (pos, core)").selectExpr(
-        *keep, "pos", "id AS launch_id", "core.*"
-    )
-
-
-def _columns(table: Table, derived: dict[str, str]) -> list[str]:
-    return [f"{derived.get(name, name)} AS {name}" for name in table.columns]
+    cores = records.select(*keep, "id", F.posexplode("cores").alias("pos", "core"))
+    return cores.select(*keep, "pos", F.col("id").alias("launch_id"), "core.*")
 
 
 @job
@@ -71,7 +67,7 @@ def explode_launch_cores(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def flatten_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Every payload record that names a launch as a row of the payloads table."""
-    return PAYLOAD_RECORDS.read(spark, folder).where(NAMES_A_LAUNCH)
+    return PAYLOAD_RECORDS.read(spark, folder).where(names_a_launch())
 
 
 @job
@@ -83,9 +79,7 @@ def date_parts_by_precision(spark: SparkSession, folder: str) -> DataFrame:
     """
     return LAUNCH_RECORDS.read(spark, folder, "id", "date_utc", "date_precision").select(
         "seq",
-        *named(
-            launch_id="id",
-            **date_parts("date_utc", "date_precision"),
-            epoch_seconds=epoch_seconds("date_utc"),
-        ),
+        F.col("id").alias("launch_id"),
+        *aliased(date_parts("date_utc", "date_precision")),
+        epoch_seconds("date_utc").alias("epoch_seconds"),
     )

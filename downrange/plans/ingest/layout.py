@@ -7,9 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downrange.functions import named
 from downrange.jobs import job
-from downrange.operators import union_all
 from downrange.operators.skew import row_salt
 from downrange.schemas import LAUNCH_CORES, LAUNCHES, PAYLOADS, Table
 from downrange.sources.tables import read_table, table_path
@@ -37,27 +35,26 @@ def write_clustered(spark: SparkSession, folder: str, output: str | None = None)
         for table in _CHILD_TABLES
     )
     run_together(spark, by_date, *by_launch)
+    return _describe(spark, output)
 
-    launches = read_table(spark, output, LAUNCHES).selectExpr(
-        "'launches' AS table_name", "year", "id AS launch_id", "date_unix"
-    )
-    children = (
-        read_table(spark, output, table).selectExpr(
-            f"'{table.name}' AS table_name", "NULL AS year", "launch_id", "NULL AS date_unix"
-        )
-        for table in _CHILD_TABLES
+
+def _describe(spark: SparkSession, folder: str) -> DataFrame:
+    rows = read_table(spark, folder, LAUNCHES).select(
+        F.lit(LAUNCHES.name).alias("table_name"),
+        F.col("id").alias("launch_id"),
+        "year",
+        "date_unix",
     )
-    return (
-        union_all([launches, *children])
-        .groupBy("table_name", "year")
-        .agg(
-            *named(
-                row_count="count(*)",
-                launch_ids="count(DISTINCT launch_id)",
-                first_unix="min(date_unix)",
-                last_unix="max(date_unix)",
-            )
+    for table in _CHILD_TABLES:
+        children = read_table(spark, folder, table).select(
+            F.lit(table.name).alias("table_name"), "launch_id"
         )
+        rows = rows.unionByName(children, allowMissingColumns=True)
+    return rows.groupBy("table_name", "year").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("launch_id").alias("launch_ids"),
+        F.min("date_unix").alias("first_unix"),
+        F.max("date_unix").alias("last_unix"),
     )
 
 
@@ -73,7 +70,7 @@ def _write_by_date(launches: DataFrame, output: str) -> None:
 def _write_by_launch(children: DataFrame, table: Table, output: str) -> None:
     # The salt lets the rows of one huge launch span several neighbouring files.
     (
-        children.withColumn("_salt", F.expr(row_salt(children.select("id"))))
+        children.withColumn("_salt", row_salt("id"))
         .repartitionByRange("launch_id", "_salt")
         .drop("_salt")
         .sortWithinPartitions("launch_id")

@@ -9,7 +9,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downrange.functions import named
 from downrange.operators import union_all
 from downrange.operators.skew import join_parent
 from downrange.plans.ingest.apply import Merge
@@ -18,7 +17,7 @@ from downrange.plans.quality.gate import audit, judge_batches
 from downrange.schemas import STORED_TABLES, Table
 from downrange.sizing import spread
 from downrange.sources.feeds import FEEDS, FeedSet
-from downrange.sources.store import Commit, Store
+from downrange.sources.store import Commit, Store, number_after
 from downrange.sources.tables import MissingTableError, read_or_empty, read_table, write_tables
 from downrange.workspace import materialize, run_together, temporary_steps
 
@@ -133,13 +132,13 @@ class Loader:
         spark, store = self._spark, self._store
         base, version = store.latest(), store.new_version()
         before = State.of(base)
-        step = F.expr("0L" if at_once else "batch_id")
+        step = F.lit(0) if at_once else F.col("batch_id")
 
         records = self._parse(feeds)
         verdicts = materialize(judge_batches(records, faults))
         summary = verdicts.agg(
             F.greatest(F.max("batch_id"), F.lit(before.last_batch)).alias("last_batch"),
-            *named(any_accepted="bool_or(accepted)"),
+            F.bool_or("accepted").alias("any_accepted"),
         ).first()
 
         source = store.path(before.tables) if base else self._seed
@@ -148,7 +147,7 @@ class Loader:
             FeedSet(*(rows.withColumn("step", step) for rows in _accepted(records, verdicts))),
             read_last_core_id(spark, source),
         )
-        entries = verdicts.selectExpr("*", f"{base.number + 1 if base else 1}L AS commit")
+        entries = verdicts.withColumn("commit", F.lit(number_after(base)))
         if self._track_sizes:
             entries = merge.with_sizes(entries.withColumn("step", step)).drop("step")
         earlier = read_or_empty(spark, store.path(before.version) if base else None, BATCHES)

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from downrange.functions import named
 from downrange.jobs import job
 from downrange.operators import union_all
 from downrange.plans.ingest.apply import SKIPPED_PAYLOADS
@@ -37,10 +35,10 @@ def load_feeds(spark: SparkSession, folder: str, output: str | None = None) -> D
     loader.load_batches(read_feeds(spark, folder))
     tables = loader.tables_folder()
     return union_all(
-        read_table(spark, tables, table.traced).selectExpr(
-            f"'{table.name}' AS table_name",
-            f"CAST({next(iter(table.columns))} AS STRING) AS row_id",
-            f"{'launch_id' if table.references else 'string(NULL)'} AS launch_id",
+        read_table(spark, tables, table.traced).select(
+            F.lit(table.name).alias("table_name"),
+            F.col(next(iter(table.columns))).cast("string").alias("row_id"),
+            (F.col("launch_id") if table.references else F.lit(None)).alias("launch_id"),
             "seq",
         )
         for table in STORED_TABLES
@@ -56,27 +54,30 @@ def dry_run_load(spark: SparkSession, folder: str) -> DataFrame:
     """
     feeds = read_feeds(spark, folder)
     planned = Loader(spark, new_folder(spark, "store"), seed=folder).draft(feeds).outputs
-    skipped = planned[SKIPPED_PAYLOADS].selectExpr("'payloads' AS feed", "seq", "false AS is_kept")
-    kept, fetched = [], []
-    for feed, raw in zip(FEEDS, feeds, strict=True):
-        loaded = planned[feed.name].where("seq IS NOT NULL")
-        kept.append(loaded.selectExpr(f"'{feed.name}' AS feed", "seq", "true AS is_kept"))
-        fetched.append(raw.selectExpr(f"'{feed.name}' AS feed", "seq", "batch_id"))
+    fetched = union_all(
+        raw.select(F.lit(feed.name).alias("feed"), "seq", "batch_id")
+        for feed, raw in zip(FEEDS, feeds, strict=True)
+    )
+    # Each feed's records are kept in the table of its name.
+    destinations = [(feed.name, feed.name) for feed in FEEDS] + [("payloads", SKIPPED_PAYLOADS)]
+    fates = union_all(
+        planned[table].select(F.lit(feed).alias("feed"), "seq", F.lit(table == feed).alias("stays"))
+        for feed, table in destinations
+    )
+    accepted, stays = F.col("accepted"), F.col("stays")
+    rest = F.col("fetched") - F.col("skipped") - F.col("kept")
     return (
-        union_all(fetched)
-        .join(union_all([skipped, *kept]).distinct(), ["feed", "seq"], "left")
+        fetched.join(fates.where("seq IS NOT NULL").distinct(), ["feed", "seq"], "left")
         .groupBy("batch_id", "feed")
-        .agg(*named(fetched="count(*)", skipped="count_if(NOT is_kept)", kept="count_if(is_kept)"))
-        .join(planned[BATCHES.name].select("batch_id", "accepted"), "batch_id")
-        .selectExpr(
-            "batch_id",
-            "feed",
-            "fetched",
-            "IF(accepted, 0, fetched) AS refused",
-            "skipped",
-            "IF(accepted, fetched - skipped - kept, 0) AS superseded",
-            "kept",
+        .agg(
+            F.count("*").alias("fetched"),
+            F.count_if(~stays).alias("skipped"),
+            F.count_if(stays).alias("kept"),
         )
+        .join(planned[BATCHES.name].select("batch_id", "accepted"), "batch_id")
+        .withColumn("refused", F.when(accepted, 0).otherwise(rest))
+        .withColumn("superseded", F.when(accepted, rest).otherwise(0))
+        .select("batch_id", "feed", "fetched", "refused", "skipped", "superseded", "kept")
     )
 
 
@@ -153,9 +154,9 @@ def resume_load(spark: SparkSession, folder: str, output: str | None = None) ->
 
     restarted = Loader(spark, output, seed=folder, track_sizes=True)
     restarted.load_batches(feeds)
-    return restarted.ledger().selectExpr(
+    return restarted.ledger().select(
         "batch_id",
-        "IF(accepted, 'loaded', 'refused') AS status",
+        F.when(F.col("accepted"), "loaded").otherwise("refused").alias("status"),
         "launch_rows",
         "core_rows",
         "payload_rows",
@@ -163,39 +164,41 @@ def resume_load(spark: SparkSession, folder: str, output: str | None = None) ->
     )
 
 
-def load_from_endpoints(spark: SparkSession, urls: Mapping[str, str], root: str) -> str:
-    """Fetch one address per feed name and load the answers into a store as one batch.
+def load_from_endpoints(addresses: DataFrame, root: str) -> str:
+    """Fetch a table of addresses and load the answers into a store as one batch.
 
-    Returns the folder of the resulting tables. The answers are kept in the store. If a
-    request or a record is bad, the tables stay as they were and RefusedBatchError is raised.
+    Each address has a ``url``, the name of its ``feed`` and a unique ``response_id`` that puts
+    the pages in order. Returns the folder of the resulting tables. The answers are kept in the
+    store. If a request or a record is bad, the tables stay as they were and RefusedBatchError
+    is raised.
     """
-    known = [feed.name for feed in FEEDS]
-    if not urls or not set(urls) <= set(known):
-        raise ValueError(f"Give addresses for some of the feeds {known}, not {list(urls)}.")
+    spark = addresses.sparkSession
     store, loader = Store(spark, root), Loader(spark, root)
     batch_id = loader.next_batch_id()
-    addresses = spark.createDataFrame(
-        [(number, batch_id, feed, url) for number, (feed, url) in enumerate(urls.items())],
-        "response_id BIGINT, run_id BIGINT, feed STRING, url STRING",
-    )
-    answers = fetch_answers(addresses, store.path(store.new_version()))
-    faults = answers.where("outcome <> 'ok'").selectExpr(
-        "run_id AS batch_id", "concat_ws(': ', feed, outcome, error) AS reason"
-    )
+    requests = addresses.withColumn("run_id", F.lit(batch_id).cast("bigint"))
+    answers = fetch_answers(requests, store.path(store.new_version()))
+
+    is_known = F.col("feed").isin(*(feed.name for feed in FEEDS))
+    failure = F.when(F.col("outcome") != "ok", F.concat_ws(": ", "feed", "outcome"))
+    reason = F.when(is_known, failure).otherwise("unknown feed")
+    faults = answers.select(F.col("run_id").alias("batch_id"), reason.alias("reason")).dropna()
     with temporary_steps(spark):
         loader.load_at_once(arrays_to_feeds(materialize(split_arrays(answers))), faults)
-    refusal = loader.ledger().where(f"batch_id = {batch_id} AND NOT accepted").first()
-    if refusal:
-        raise RefusedBatchError(f"Batch {batch_id} was refused: {'; '.join(refusal.reasons)}")
+
+    verdict = loader.ledger().where(F.col("batch_id") == batch_id).first()
+    if verdict and not verdict.accepted:
+        errors = [f"{row.url}: {row.error}" for row in answers.where("error IS NOT NULL").take(3)]
+        details = "; ".join([*verdict.reasons, *errors])
+        raise RefusedBatchError(f"Batch {batch_id} was refused: {details}")
     return loader.tables_folder()
 
 
 def _table_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(
-        read_table(spark, folder, table).selectExpr(
-            f"'{table.name}' AS table_name",
-            "count(*) AS row_count",
-            f"{'max(id)' if table is LAUNCH_CORES else 'bigint(NULL)'} AS max_id",
+        read_table(spark, folder, table).select(
+            F.lit(table.name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            (F.max("id") if table is LAUNCH_CORES else F.lit(None)).alias("max_id"),
         )
         for table in STORED_TABLES
     )

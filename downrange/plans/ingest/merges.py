@@ -22,10 +22,10 @@ from downrange.plans.ingest.flatten import LAUNCH_FIELDS, launch_rows, project_l
 from downrange.schemas import LAUNCH_CORES, LAUNCH_DATES, LAUNCHES, PAYLOADS, ROCKETS, Table
 from downrange.sources.feeds import (
     LAUNCH_RECORDS,
-    NAMES_A_LAUNCH,
     PAYLOAD_RECORDS,
     ROCKET_RECORDS,
     Feed,
+    names_a_launch,
 )
 from downrange.sources.tables import read_table, write_table, write_tables
 from downrange.workspace import materialize, new_folder, reusable, temporary_steps
@@ -35,9 +35,8 @@ LEFT_OUT = "left_out"
 
 def left_out(feed: Feed, records: DataFrame) -> DataFrame:
     """The parsed records that lack required values, with the names of those values."""
-    return records.where(f"NOT {feed.is_complete}").selectExpr(
-        "seq", "id", "name", f"{feed.lacking} AS lacking"
-    )
+    incomplete = records.where(~feed.is_complete)
+    return incomplete.select("seq", "id", "name", feed.lacking.alias("lacking"))
 
 
 def complete_launches(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -133,6 +132,6 @@ def _merge_complete(
 
 
 def _without_launch(records: DataFrame, launches: DataFrame) -> DataFrame:
-    parents = launches.selectExpr("id AS launch_id").where(NAMES_A_LAUNCH)
+    parents = launches.selectExpr("id AS launch_id").where(names_a_launch())
     keys = records.select("seq", "id", "launch_id")
     return skip_reasons(join_parent(keys, parents, "launch_id", "left_anti"))

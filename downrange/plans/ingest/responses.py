@@ -7,17 +7,21 @@ from typing import Any
 from urllib.request import urlopen
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from downrange.functions import computed_once
 from downrange.functions.json_text import parse_as
 from downrange.jobs import job
 from downrange.operators.ordered import RunningSum, scan_in_order
 from downrange.schemas import FEED_RESPONSES
-from downrange.sources.endpoints import fetch, outcome
+from downrange.sources.endpoints import delivered_body, fetch, outcome
 from downrange.sources.feeds import FEEDS, FeedSet
 from downrange.sources.landing import land, read_bodies, split_arrays, unreadable
 from downrange.sources.tables import read_table, table_path, write_table
 from downrange.workspace import materialize, new_folder, reusable
 
+_REQUESTS_PER_TASK = 10_000
+
 
 def fetch_answers(
     addresses: DataFrame, output: str, open_url: Callable[..., Any] = urlopen
@@ -31,17 +35,15 @@ def fetch_answers(
     """
     spark = addresses.sparkSession
     # Addresses are tiny next to their answers, so their size says nothing about the work.
-    tasks = max(spark.sparkContext.defaultParallelism, len(addresses.inputFiles()))
-    records = f"array_size(IF(is_valid_utf8(body), {parse_as('body', 'ARRAY<STRING>')}, NULL))"
+    tasks = max(spark.sparkContext.defaultParallelism, addresses.count() // _REQUESTS_PER_TASK)
+    items = parse_as(F.try_validate_utf8(delivered_body()), "ARRAY<STRING>")
+    is_array = F.isnotnull("records")
     answers = (
         fetch(addresses.repartition(tasks, "response_id"), open_url)
-        .selectExpr("*", f"IF(http_status < 400, {records}, NULL) AS records")
-        .selectExpr(
-            "* EXCEPT (body)",
-            "IF(records IS NULL, NULL, body) AS body",
-            "CAST(IF(records IS NULL, NULL, octet_length(body)) AS BIGINT) AS body_bytes",
-            f"{outcome('records IS NOT NULL')} AS outcome",
-        )
+        .withColumn("records", F.array_size(items).cast("bigint"))
+        .withColumn("body", F.when(is_array, F.col("body")))
+        .withColumn("body_bytes", F.octet_length("body").cast("bigint"))
+        .withColumn("outcome", outcome(is_array))
     )
     path = table_path(output, "answers")
     answers.write.partitionBy("outcome", "feed").parquet(path)
@@ -50,9 +52,7 @@ def fetch_answers(
 
 def fetch_report(answers: DataFrame) -> DataFrame:
     """One row per request: its outcome and, for good answers, their records and bytes."""
-    return answers.selectExpr(
-        "response_id", "feed", "outcome", "CAST(records AS BIGINT) AS records", "body_bytes"
-    )
+    return answers.select("response_id", "feed", "outcome", "records", "body_bytes")
 
 
 def land_and_split(responses: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
@@ -68,14 +68,15 @@ def land_and_split(responses: DataFrame, output: str) -> tuple[DataFrame, DataFr
 
 def arrays_to_feeds(arrays: DataFrame) -> FeedSet:
     """Split arrays into raw feed records, numbered by response and then by position."""
-    sizes = arrays.selectExpr("response_id", "size(docs) AS records")
+    sizes = arrays.select("response_id", F.size("docs").alias("records"))
     offsets = scan_in_order(reusable(sizes), [], ["response_id"], through=RunningSum("records"))
+    seq = F.col("through") - F.col("records") + F.col("pos") + 1
     records = (
         arrays.join(reusable(offsets), "response_id")
-        .selectExpr("*", "posexplode(docs) AS (pos, doc)")
-        .selectExpr("feed", "through - records + pos + 1 AS seq", "run_id AS batch_id", "doc")
+        .select("*", F.posexplode("docs").alias("pos", "doc"))
+        .select("feed", seq.alias("seq"), F.col("run_id").alias("batch_id"), "doc")
     )
-    return FeedSet(*(records.where(f"feed = '{feed.name}'").drop("feed") for feed in FEEDS))
+    return FeedSet(*(records.where(F.col("feed") == feed.name).drop("feed") for feed in FEEDS))
 
 
 @job
@@ -89,7 +90,8 @@ def scan_json_array(spark: SparkSession, folder: str, output: str | None = None)
     arrays, _ = land_and_split(responses, output or new_folder(spark, "scan"))
     identity = parse_as("doc", "STRUCT<id: STRING, name: STRING>")
     return (
-        arrays.selectExpr("response_id", "feed", "posexplode(docs) AS (pos, doc)")
-        .selectExpr("*", f"inline_outer(array({identity}))")
-        .selectExpr("response_id", "pos", "feed", "id AS record_id", "name AS record_name", "doc")
+        arrays.select("response_id", "feed", F.posexplode("docs").alias("pos", "doc"))
+        .withColumn("record", computed_once(identity))
+        .withColumns({"record_id": F.col("record.id"), "record_name": F.col("record.name")})
+        .select("response_id", "pos", "feed", "record_id", "record_name", "doc")
     )

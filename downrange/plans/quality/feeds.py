@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downrange.functions import named
 from downrange.functions.json_text import kind_of, parse_as
 from downrange.jobs import job
 from downrange.operators import union_all
@@ -17,15 +19,23 @@ from downrange.sources.tables import read_table
 
 _TOP_LEVEL_FLAGS = ("tbd", "net", "success", "upcoming", "auto_update")
 
-# Per feed, the unique columns that its fields fill, as (table, column, field).
+
+class _Key(NamedTuple):
+    """A unique column of a table, and the column or feed field that supplies its values."""
+
+    table: str
+    column: str
+    source: str
+
+
 _FED_KEYS = {
-    "rockets": (("rockets", "id", "id"), ("rockets", "name", "name")),
+    "rockets": (_Key("rockets", "id", "id"), _Key("rockets", "name", "name")),
     "launches": (
-        ("launches", "id", "id"),
-        ("launches", "name", "name"),
-        ("launch_dates", "launch_id", "id"),
+        _Key("launches", "id", "id"),
+        _Key("launches", "name", "name"),
+        _Key("launch_dates", "launch_id", "id"),
     ),
-    "payloads": (("payloads", "id", "id"),),
+    "payloads": (_Key("payloads", "id", "id"),),
 }
 
 
@@ -49,8 +59,11 @@ def validate_batches(spark: SparkSession, folder: str) -> DataFrame:
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """List each required value that a record lacks, and so the reasons for refused batches."""
     return union_all(
-        feed.read(spark, folder, *feed.required, keep=["seq", "batch_id"]).selectExpr(
-            f"'{feed.name}' AS feed", "seq", f"explode({feed.lacking}) AS field", "batch_id"
+        feed.read(spark, folder, *feed.required, keep=["seq", "batch_id"]).select(
+            F.lit(feed.name).alias("feed"),
+            "seq",
+            F.explode(feed.lacking).alias("field"),
+            "batch_id",
         )
         for feed in FEEDS
         if feed.required
@@ -60,74 +73,74 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """Find the key values that would collide if the feeds were appended without merging."""
-
-    def key_values(rows: DataFrame, keys: list[tuple[str, str, str]], is_fed: bool) -> DataFrame:
-        structs = ", ".join(
-            f"struct('{table}' AS table_name, '{column}' AS column_name, "
-            f"CAST({source} AS STRING) AS key_value)"
-            for table, column, source in keys
-        )
-        return rows.selectExpr(f"inline(array({structs}))", f"{is_fed} AS is_fed")
-
     sides = []
     for table in STORED_TABLES:
-        keys = [(table.name, column, column) for column in table.unique]
-        sides.append(key_values(read_table(spark, folder, table), keys, is_fed=False))
+        keys = [_Key(table.name, column, column) for column in table.unique]
+        sides.append(_key_values(read_table(spark, folder, table), keys, is_fed=False))
     for feed in FEEDS:
-        keys = list(_FED_KEYS[feed.name])
-        fields = sorted({field for _, _, field in keys})
-        sides.append(key_values(feed.read(spark, folder, *fields), keys, is_fed=True))
+        keys = _FED_KEYS[feed.name]
+        records = feed.read(spark, folder, *sorted({key.source for key in keys}))
+        sides.append(_key_values(records, keys, is_fed=True))
+    is_fed = F.col("is_fed")
     return (
         union_all(sides)
         .where("key_value IS NOT NULL")
         .groupBy("table_name", "column_name", "key_value")
-        .agg(*named(stored_rows="count_if(NOT is_fed)", fed_rows="count_if(is_fed)"))
+        .agg(F.count_if(~is_fed).alias("stored_rows"), F.count_if(is_fed).alias("fed_rows"))
         .where("stored_rows + fed_rows > 1")
     )
 
 
+def _key_values(rows: DataFrame, keys: Sequence[_Key], *, is_fed: bool) -> DataFrame:
+    values = (
+        F.struct(
+            F.lit(key.table).alias("table_name"),
+            F.lit(key.column).alias("column_name"),
+            F.col(key.source).cast("string").alias("key_value"),
+        )
+        for key in keys
+    )
+    return rows.select(F.inline(F.array(*values)), F.lit(is_fed).alias("is_fed"))
+
+
 @job
 def coerce_feed_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Show what each top-level launch flag turns into, and how often it was no plain boolean."""
     fields = [LAUNCH_RECORDS.field(name) for name in _TOP_LEVEL_FLAGS]
     fields += [Field(f"raw_{name}", Kind.VARIANT, name) for name in _TOP_LEVEL_FLAGS]
-    kinds = {f"{name}_kind": kind_of(f"raw_{name}") for name in _TOP_LEVEL_FLAGS}
-    readings = read_fields(LAUNCH_RECORDS.raw(spark, folder), fields).select(
-        *_TOP_LEVEL_FLAGS, *named(**kinds)
-    )
-    counts = ", ".join(
-        f"""struct('{name}' AS field,
-            count_if({name} = 0) AS zero_count,
-            count_if({name} = 1) AS one_count,
-            count_if({name} IS NULL) AS null_count,
-            count_if({name}_kind IS NULL) AS absent_count,
-            count_if({name}_kind NOT IN ('boolean', 'null')) AS coerced_count)"""
-        for name in _TOP_LEVEL_FLAGS
-    )
-    return readings.selectExpr(f"inline(array({counts}))")
+
+    def counts(name: str) -> Column:
+        flag, raw = F.col(name), F.col(f"raw_{name}")
+        return F.struct(
+            F.lit(name).alias("field"),
+            F.count_if(flag == 0).alias("zero_count"),
+            F.count_if(flag == 1).alias("one_count"),
+            F.count_if(flag.isNull()).alias("null_count"),
+            F.count_if(raw.isNull()).alias("absent_count"),
+            F.count_if(~kind_of(raw).isin("boolean", "null")).alias("coerced_count"),
+        )
+
+    records = read_fields(LAUNCH_RECORDS.raw(spark, folder), fields)
+    return records.select(F.inline(F.array(*map(counts, _TOP_LEVEL_FLAGS))))
 
 
 @job
 def feed_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Spot schema drift: each feed's top-level keys, their JSON kinds and the batches they span."""
     records = union_all(
-        feed.raw(spark, folder).selectExpr(f"'{feed.name}' AS feed", "batch_id", "doc")
-        for feed in FEEDS
+        feed.raw(spark, folder).withColumn("feed", F.lit(feed.name)) for feed in FEEDS
     )
-    members = f"explode({parse_as('doc', 'MAP<STRING, VARIANT>')}) AS (field, value)"
-    three_totals = records.groupBy("feed").agg(*named(feed_records="count(*)"))
+    members = F.explode(parse_as("doc", "MAP<STRING, VARIANT>")).alias("field", "value")
+    three_totals = records.groupBy("feed").agg(F.count("*").alias("feed_records"))
     return (
-        records.selectExpr("feed", "batch_id", members)
-        .groupBy("feed", "field", *named(kind=kind_of("value")))
-        .agg(*named(records="count(*)", first_batch="min(batch_id)", last_batch="max(batch_id)"))
-        .join(F.broadcast(three_totals), "feed")
-        .selectExpr(
-            "feed",
-            "field",
-            "kind",
-            "records",
-            "100 * records / feed_records AS share_pct",
-            "first_batch",
-            "last_batch",
+        records.select("feed", "batch_id", members)
+        .groupBy("feed", "field", kind_of("value").alias("kind"))
+        .agg(
+            F.count("*").alias("records"),
+            F.min("batch_id").alias("first_batch"),
+            F.max("batch_id").alias("last_batch"),
         )
+        .join(F.broadcast(three_totals), "feed")
+        .withColumn("share_pct", 100 * F.col("records") / F.col("feed_records"))
+        .select("feed", "field", "kind", "records", "share_pct", "first_batch", "last_batch")
     )

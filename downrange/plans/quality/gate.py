@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from downrange.functions import named
 from downrange.operators import union_all
 from downrange.schemas import STORED_TABLES, Table
-from downrange.sources.feeds import FEEDS, FeedSet
+from downrange.sources.feeds import FEEDS, Feed, FeedSet
 
 
 class IntegrityError(ValueError):
@@ -22,36 +24,37 @@ def judge_batches(records: FeedSet, faults: DataFrame | None = None) -> DataFram
     One record that lacks a required value refuses its batch, even if a good version
     follows. ``faults`` adds further pairs of ``batch_id`` and ``reason``.
     """
-    findings = [
-        rows.selectExpr(
-            "batch_id",
-            f"'{feed.name}' AS feed",
-            f"transform({feed.lacking}, field -> '{feed.name} record lacks ' || field) AS reasons",
-        )
-        for feed, rows in zip(FEEDS, records, strict=True)
-    ]
+    findings = [_record_findings(feed, rows) for feed, rows in zip(FEEDS, records, strict=True)]
     if faults is not None:
-        findings.append(faults.selectExpr("batch_id", "'' AS feed", "array(reason) AS reasons"))
-
-    def count(condition: str) -> str:
-        return f"sum(IF({condition}, count, 0))"
-
-    fetched = {f"{feed.name}_fetched": count(f"feed = '{feed.name}'") for feed in FEEDS}
-    bad = {
-        f"bad_{feed.name}": count(f"feed = '{feed.name}' AND size(reasons) > 0")
-        for feed in FEEDS
-        if feed.required
-    }
-    reasons = "array_sort(array_distinct(flatten(collect_list(reasons))))"
+        findings.append(
+            faults.select("batch_id", F.lit("").alias("feed"), F.array("reason").alias("reasons"))
+        )
+
+    def total(feed: Feed, condition: Column | bool = True) -> Column:
+        counted = (F.col("feed") == feed.name) & condition
+        return F.sum(F.when(counted, F.col("count")).otherwise(0))
+
+    is_bad = F.size("reasons") > 0
     return (
         union_all(findings)
         .groupBy("batch_id", "feed", "reasons")
         .count()
         .groupBy("batch_id")
-        .agg(*named(**fetched, **bad, accepted="max(size(reasons)) = 0", reasons=reasons))
+        .agg(
+            *(total(feed).alias(f"{feed.name}_fetched") for feed in FEEDS),
+            *(total(feed, is_bad).alias(f"bad_{feed.name}") for feed in FEEDS if feed.required),
+            (~F.bool_or(is_bad)).alias("accepted"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("reasons")))).alias("reasons"),
+        )
     )
 
 
+def _record_findings(feed: Feed, records: DataFrame) -> DataFrame:
+    opening = F.lit(f"{feed.name} record lacks ")
+    reasons = F.transform(feed.lacking, lambda field: F.concat(opening, field))
+    return records.select("batch_id", F.lit(feed.name).alias("feed"), reasons.alias("reasons"))
+
+
 def audit(tables: Mapping[str, DataFrame]) -> None:
     """Check required values, flags, unique keys and references of the five tables.
 
@@ -71,30 +74,36 @@ def audit(tables: Mapping[str, DataFrame]) -> None:
 
 def _row_findings(table: Table, rows: DataFrame) -> DataFrame:
     """One ``finding`` per loaded row and rule that it breaks."""
-    rules = {f"{table.name}.{name} is null": f"{name} IS NULL" for name in table.required}
-    rules |= {f"{table.name}.{name} is no flag": f"{name} NOT IN (0, 1)" for name in table.flags}
-    names = ", ".join(f"IF({test}, '{rule}', NULL)" for rule, test in rules.items())
-    faulty = rows.where(f"seq IS NOT NULL AND ({' OR '.join(rules.values())})")
-    return faulty.selectExpr(f"explode(array_compact(array({names}))) AS finding")
+    faults = {f"{name} is null": F.isnull(name) for name in table.required}
+    faults |= {f"{name} is no flag": ~F.col(name).isin(0, 1) for name in table.flags}
+    findings = F.array(*(F.when(test, f"{table.name}.{fault}") for fault, test in faults.items()))
+    faulty = rows.where(F.isnotnull("seq") & reduce(or_, faults.values()))
+    return faulty.select(F.explode(F.array_compact(findings)).alias("finding"))
 
 
 def _key_findings(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every key value in use must have exactly one owning row; one aggregation checks all."""
-
-    def uses(table: Table) -> DataFrame:
-        keys = [(f"{table.name}.{column}", column, 1) for column in table.unique]
-        keys += [(target, column, 0) for column, target in table.references.items()]
-        structs = ", ".join(
-            f"struct('{key}' AS key, CAST({column} AS STRING) AS value, {owns} AS owns)"
-            for key, column, owns in keys
-        )
-        return tables[table.name].selectExpr("seq", f"inline(array({structs}))")
-
+    fault = F.when(F.col("owners") == 0, " is missing").otherwise(" repeats")
     return (
-        union_all(uses(table) for table in STORED_TABLES)
+        union_all(_key_uses(table, tables[table.name]) for table in STORED_TABLES)
         .where("value IS NOT NULL")
         .groupBy("key", "value")
-        .agg(*named(owners="sum(owns)", loaded="count(seq)"))
+        .agg(F.count_if("owns").alias("owners"), F.count("seq").alias("loaded"))
         .where("owners <> 1 AND loaded > 0")
-        .selectExpr("key || IF(owners = 0, ' is missing', ' repeats') AS finding")
+        .select(F.concat("key", fault).alias("finding"))
+    )
+
+
+def _key_uses(table: Table, rows: DataFrame) -> DataFrame:
+    """Each ``key`` and ``value`` that a row ``owns`` or refers to."""
+    keys = [(f"{table.name}.{column}", column, True) for column in table.unique]
+    keys += [(target, column, False) for column, target in table.references.items()]
+    uses = (
+        F.struct(
+            F.lit(key).alias("key"),
+            F.col(column).cast("string").alias("value"),
+            F.lit(owns).alias("owns"),
+        )
+        for key, column, owns in keys
     )
+    return rows.select("seq", F.inline(F.array(*uses)))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from downrange.functions import named
+from downrange.functions import aliased
 from downrange.functions.dates import epoch_seconds
 from downrange.functions.json_text import as_integer, elements, is_well_formed
 from downrange.jobs import job
@@ -34,18 +35,23 @@ _REFERENCES = (
     (LAUNCHES, "rocket", ROCKETS, "id"),
 )
 
+_JSON_STATES = ("null", "malformed", "wrong_kind", "empty", "filled")
+
 
 @job
 def check_flag_domain(spark: SparkSession, folder: str) -> DataFrame:
     """Count the zeros, ones, nulls and illegal values in each stored flag column."""
-    conditions = {
-        "zero_count": "= 0",
-        "one_count": "= 1",
-        "null_count": "IS NULL",
-        "violations": "NOT IN (0, 1)",
-    }
+
+    def cases(flag: Column) -> dict[str, Column]:
+        return {
+            "zero_count": flag == 0,
+            "one_count": flag == 1,
+            "null_count": flag.isNull(),
+            "violations": ~flag.isin(0, 1),
+        }
+
     return union_all(
-        _count_per_column(read_table(spark, folder, table), table.name, table.flags, conditions)
+        _count_per_column(read_table(spark, folder, table), table.name, table.flags, cases)
         for table in STORED_TABLES
         if table.flags
     )
@@ -54,69 +60,77 @@ def check_flag_domain(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def check_json_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Count, per JSON column, the texts that reports would silently skip and those they read."""
-    states = ("null", "malformed", "wrong_kind", "empty", "filled")
-    conditions = {f"{state}_count": f"= '{state}'" for state in states}
-
-    def state_of(column: str) -> str:
-        opening, closing = "{}" if column == "dragon_json" else "[]"
-        return rf"""CASE WHEN {column} IS NULL THEN 'null'
-            WHEN {column} = '{opening}{closing}' THEN 'empty'
-            WHEN NOT {is_well_formed(column)} THEN 'malformed'
-            WHEN {column} NOT RLIKE r'^\s*\{opening}' THEN 'wrong_kind'
-            WHEN {column} RLIKE r'^\s*\{opening}\s*\{closing}' THEN 'empty'
-            ELSE 'filled' END"""
+
+    def cases(found: Column) -> dict[str, Column]:
+        return {f"{state}_count": found == state for state in _JSON_STATES}
 
     def profile(table: Table) -> DataFrame:
-        columns = {name: state_of(name) for name in table.columns if name.endswith("_json")}
-        verdicts = spread(read_table(spark, folder, table)).select(*named(**columns))
-        return _count_per_column(verdicts, table.name, list(columns), conditions)
+        states = {name: _json_state(name) for name in table.columns if name.endswith("_json")}
+        verdicts = spread(read_table(spark, folder, table)).select(*aliased(states))
+        return _count_per_column(verdicts, table.name, list(states), cases)
 
-    return union_all(profile(table) for table in (LAUNCHES, PAYLOADS))
+    return profile(LAUNCHES).unionByName(profile(PAYLOADS))
 
 
-def _count_per_column(
-    rows: DataFrame, table_name: str, columns: Sequence[str], conditions: Mapping[str, str]
-) -> DataFrame:
-    """One row per column with a count per condition, from a single pass over the table."""
+def _json_state(column: str) -> Column:
+    text = F.col(column)
+    opening, closing = "{}" if column == "dragon_json" else "[]"
+    return (
+        F.when(text.isNull(), "null")
+        .when(text == opening + closing, "empty")
+        .when(~is_well_formed(text), "malformed")
+        .when(~text.rlike(rf"^\s*\{opening}"), "wrong_kind")
+        .when(text.rlike(rf"^\s*\{opening}\s*\{closing}"), "empty")
+        .otherwise("filled")
+    )
 
-    def counts(column: str) -> str:
-        names = [f"'{table_name}' AS table_name", f"'{column}' AS column_name"]
-        tests = [f"count_if({column} {test}) AS {name}" for name, test in conditions.items()]
-        return f"struct({', '.join(names + tests)})"
 
-    return rows.selectExpr(f"inline(array({', '.join(map(counts, columns))}))")
+def _count_per_column(
+    rows: DataFrame,
+    table_name: str,
+    columns: Sequence[str],
+    cases: Callable[[Column], Mapping[str, Column]],
+) -> DataFrame:
+    """One row per column with a count for each of its cases, from a single pass over the table."""
+    counts = (
+        F.struct(
+            F.lit(table_name).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            *(F.count_if(case).alias(name) for name, case in cases(F.col(column)).items()),
+        )
+        for column in columns
+    )
+    return rows.select(F.inline(F.array(*counts)))
 
 
 @job
 def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
     """Count broken references, both those that loads enforce and those never declared."""
     tables = {table.name: read_table(spark, folder, table) for table in STORED_TABLES}
+    # Keeps a reference in the result when both of its tables are empty.
+    placeholder = spark.range(1, numPartitions=1).select(F.lit(None).cast("string"))
     uses = []
     for child, column, parent, key in _REFERENCES:
-        reference = (
-            f"'{child.name}' AS table_name",
-            f"'{column}' AS column_name",
-            f"{column in child.references} AS enforced",
-        )
-        uses += [
-            tables[child.name].selectExpr(*reference, f"{column} AS value", "true AS refers"),
-            tables[parent.name].selectExpr(*reference, f"{key} AS value", "false AS refers"),
-            # Keeps the reference in the result when both of its tables are empty.
-            spark.sql(f"SELECT {', '.join(reference)}, NULL AS value, false AS refers"),
-        ]
-    references = ("table_name", "column_name", "enforced")
+        referring = tables[child.name].select(column, F.lit(True))
+        offered = tables[parent.name].select(key).union(placeholder).select(key, F.lit(False))
+        reference = {
+            "table_name": F.lit(child.name),
+            "column_name": F.lit(column),
+            "enforced": F.lit(column in child.references),
+        }
+        uses.append(referring.union(offered).toDF("value", "refers").withColumns(reference))
+
+    rows, is_null = F.col("rows"), F.isnull("value")
     return (
         union_all(uses)
-        .groupBy(*references, "value")
-        .agg(*named(rows="count_if(refers)", orphan="value IS NOT NULL AND bool_and(refers)"))
-        .groupBy(*references)
+        .groupBy("table_name", "column_name", "enforced", "value")
+        .agg(F.count_if("refers").alias("rows"), (~is_null & F.bool_and("refers")).alias("orphan"))
+        .groupBy("table_name", "column_name", "enforced")
         .agg(
-            *named(
-                row_count="sum(rows)",
-                null_rows="sum(IF(value IS NULL, rows, 0))",
-                orphan_rows="sum(IF(orphan, rows, 0))",
-                orphan_values="count_if(orphan)",
-            )
+            F.sum(rows).alias("row_count"),
+            F.sum(F.when(is_null, rows).otherwise(0)).alias("null_rows"),
+            F.sum(F.when(F.col("orphan"), rows).otherwise(0)).alias("orphan_rows"),
+            F.count_if("orphan").alias("orphan_values"),
         )
     )
 
@@ -125,29 +139,30 @@ def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
 def check_date_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """List the launches whose dates are unreadable or contradict each other, and by how much."""
     launches = read_table(spark, folder, LAUNCHES).select("id", "date_key", "date_unix")
-    dated = with_dates(launches, folder, "date_utc", "date_local", "static_fire_date_unix")
-    instants = dated.select(
-        "id",
-        "date_unix",
-        "static_fire_date_unix",
-        *named(utc_unix=epoch_seconds("date_utc"), local_unix=epoch_seconds("date_local")),
+    dates = read_table(spark, folder, LAUNCH_DATES).select(
+        "launch_id",
+        epoch_seconds("date_utc").alias("utc"),
+        epoch_seconds("date_local").alias("local"),
+        F.col("static_fire_date_unix").alias("fired"),
+    )
+    unix, utc, local, fired = map(F.col, ("date_unix", "utc", "local", "fired"))
+
+    def finding(problem: str, applies: Column, seconds_off: Column | None = None) -> Column:
+        off = F.lit(seconds_off).cast("bigint")
+        return F.when(applies, F.struct(F.lit(problem).alias("problem"), off.alias("seconds_off")))
+
+    findings = F.array(
+        finding("bad_utc", utc.isNull()),
+        finding("no_unix", unix.isNull()),
+        finding("unix_differs", unix != utc, F.try_subtract(unix, utc)),
+        finding("local_differs", local != utc, local - utc),
+        finding("fired_after_launch", fired > unix, F.try_subtract(fired, unix)),
     )
-    # Each problem with its condition and the seconds by which its two sides differ.
-    problems = {
-        "bad_utc": ("utc_unix IS NULL", "NULL"),
-        "no_unix": ("date_unix IS NULL", "NULL"),
-        "unix_differs": ("date_unix <> utc_unix", "try_subtract(date_unix, utc_unix)"),
-        "local_differs": ("local_unix <> utc_unix", "local_unix - utc_unix"),
-        "fired_after_launch": (
-            "static_fire_date_unix > date_unix",
-            "try_subtract(static_fire_date_unix, date_unix)",
-        ),
-    }
-    findings = ", ".join(
-        f"struct('{name}' AS problem, {applies} AS applies, bigint({off}) AS seconds_off)"
-        for name, (applies, off) in problems.items()
+    return (
+        with_dates(launches, dates, "utc", "local", "fired")
+        .select("id", F.inline(findings))
+        .where("problem IS NOT NULL")
     )
-    return instants.selectExpr("id", f"inline(array({findings}))").where("applies").drop("applies")
 
 
 @job
@@ -155,7 +170,7 @@ def check_core_flight_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """List the core rows whose reported flight count is not their place in the core's history."""
     flights = core_flights(spark, folder, core_columns=["flight"])
     return (
-        along_cores(flights, expected_flight=RunningSum("1"))
+        along_cores(flights, expected_flight=RunningSum(F.lit(1)))
         .where("flight <> expected_flight")
         .select("id", "core_id", "launch_id", "flight", "expected_flight")
     )
@@ -165,25 +180,22 @@ def check_core_flight_numbers(spark: SparkSession, folder: str) -> DataFrame:
 def shared_catalogue_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Find satellite catalogue numbers claimed by several payloads, a sign of double entry."""
     claims = (
-        read_table(spark, folder, PAYLOADS)
+        spread(read_table(spark, folder, PAYLOADS))
         .where("id IS NOT NULL")
-        .selectExpr("id", "launch_id", f"explode({elements('norad_ids_json')}) AS element")
-        .selectExpr("id", "launch_id", f"{as_integer('element')} AS norad_id")
+        .select("id", "launch_id", F.explode(elements("norad_ids_json")).alias("element"))
+        .select("id", "launch_id", as_integer("element").alias("norad_id"))
         .where("norad_id IS NOT NULL")
     )
     # Payloads and launches get rows of their own, so one step makes both distinct.
-    claimants = claims.selectExpr(
-        "norad_id", "stack(2, id, NULL, NULL, launch_id) AS (payload, launch)"
-    ).distinct()
+    claimants = claims.unpivot("norad_id", ["id", "launch_id"], "role", "claimant").distinct()
+    payload = F.when(F.col("role") == "id", F.col("claimant"))
     return (
         claimants.groupBy("norad_id")
         .agg(
-            *named(
-                payload_count="count(payload)",
-                first_payload="min(payload)",
-                last_payload="max(payload)",
-                launch_count="count(launch)",
-            )
+            F.count(payload).alias("payload_count"),
+            F.min(payload).alias("first_payload"),
+            F.max(payload).alias("last_payload"),
+            (F.count("claimant") - F.count(payload)).alias("launch_count"),
         )
         .where("payload_count > 1")
     )

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from downrange.functions import named
+from downrange.functions.dates import LAST_YEAR
 from downrange.jobs import job
 from downrange.operators.ranking import explode_labels
 from downrange.operators.skew import join_parent
-from downrange.plans.facts import DELIVERED, completed_launches, with_dates, with_launch
-from downrange.schemas import LAUNCH_CORES, LAUNCHES, PAYLOADS, ROCKETS
+from downrange.plans.facts import KG_PER_POUND, completed_launches, with_dates, with_launch
+from downrange.schemas import LAUNCH_CORES, LAUNCH_DATES, LAUNCHES, PAYLOADS, ROCKETS
 from downrange.sources.tables import read_table, write_table
 from downrange.workspace import new_folder, reusable
 
-KG_PER_POUND = 0.45359237
-_LAST_YEAR = 9999
-
 
 @job
 def launch_manifest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -27,31 +24,31 @@ def launch_manifest(spark: SparkSession, folder: str, output: str | None = None)
     """
     launches = read_table(spark, folder, LAUNCHES).select("id", "name", "rocket", "date_key")
     rockets = read_table(spark, folder, ROCKETS).selectExpr("id AS rocket", "name AS rocket_name")
+    cores = read_table(spark, folder, LAUNCH_CORES).where("core_id IS NOT NULL")
     payloads = read_table(spark, folder, PAYLOADS).where("launch_id IS NOT NULL")
+    customers = explode_labels(payloads, "customers_json", keep=["launch_id"])
+    core_ids = F.sort_array(F.collect_list(F.struct("id", "core_id")))["core_id"]
     per_launch = (
-        read_table(spark, folder, LAUNCH_CORES)
-        .where("core_id IS NOT NULL")
-        .groupBy("launch_id")
-        .agg(*named(core_ids="sort_array(collect_list(struct(id, core_id))).core_id")),
-        payloads.groupBy("launch_id").agg(*named(payloads="count(*)", mass_kg="sum(mass_kg)")),
-        explode_labels(payloads, "customers_json", keep=["launch_id"])
-        .groupBy("launch_id")
-        .agg(*named(customers="count(DISTINCT label)")),
+        cores.groupBy("launch_id").agg(core_ids.alias("core_ids")),
+        payloads.groupBy("launch_id").agg(
+            F.count("*").alias("payload_count"), F.sum("mass_kg").alias("payload_mass_kg")
+        ),
+        customers.groupBy("launch_id").agg(F.count_distinct("label").alias("customer_count")),
     )
 
-    wide = with_dates(launches, folder, "date_utc")
+    wide = with_dates(launches, read_table(spark, folder, LAUNCH_DATES), "date_utc")
     wide = join_parent(wide, rockets, "rocket", "left", sized_by=launches)
     for totals in per_launch:
         wide = wide.join(totals.withColumnRenamed("launch_id", "id"), "id", "left")
-    manifest = wide.selectExpr(
+    manifest = wide.fillna(0, ["payload_count", "customer_count"]).select(
         "id",
         "name",
         "rocket_name",
         "date_utc",
-        "coalesce(core_ids, array()) AS core_ids",
-        "coalesce(payloads, 0) AS payload_count",
-        "mass_kg AS payload_mass_kg",
-        "coalesce(customers, 0) AS customer_count",
+        F.coalesce("core_ids", F.array()).alias("core_ids"),
+        "payload_count",
+        "payload_mass_kg",
+        "customer_count",
     )
     return write_table(manifest, output or new_folder(spark, "manifest"), "launch_manifest")
 
@@ -62,22 +59,20 @@ def mass_to_orbit(spark: SparkSession, folder: str) -> DataFrame:
 
     Pounds stand in where kilograms are missing.
     """
-    payloads = read_table(spark, folder, PAYLOADS).selectExpr(
-        "launch_id", "orbit", f"coalesce(mass_kg, mass_lbs * {KG_PER_POUND}D) AS mass"
-    )
+    mass = F.coalesce("mass_kg", F.col("mass_lbs") * KG_PER_POUND)
+    payloads = read_table(spark, folder, PAYLOADS).select("launch_id", "orbit", mass.alias("mass"))
+    launches = completed_launches(spark, folder).where("success = 1 AND year IS NOT NULL")
     # The window sees one row per orbit and year.
-    running_total = "sum(mass_kg) OVER (PARTITION BY orbit ORDER BY year)"
+    years_so_far = Window.partitionBy("orbit").orderBy("year")
     return (
-        with_launch(payloads, folder, "year", where=f"{DELIVERED} AND year IS NOT NULL")
+        with_launch(payloads, launches, "year")
         .groupBy("orbit", "year")
         .agg(
-            *named(
-                payload_count="count(*)",
-                unknown_mass_count="count_if(mass IS NULL)",
-                mass_kg="coalesce(sum(mass), 0)",
-            )
+            F.count("*").alias("payload_count"),
+            F.count_if(F.isnull("mass")).alias("unknown_mass_count"),
+            F.zeroifnull(F.sum("mass")).alias("mass_kg"),
         )
-        .selectExpr("*", f"{running_total} AS cumulative_mass_kg")
+        .withColumn("cumulative_mass_kg", F.sum("mass_kg").over(years_so_far))
     )
 
 
@@ -87,26 +82,27 @@ def cost_per_kg_by_rocket(spark: SparkSession, folder: str) -> DataFrame:
     cargo = (
         read_table(spark, folder, PAYLOADS)
         .where("mass_kg > 0")
-        .groupBy(*named(id="launch_id"))
-        .agg(*named(mass_kg="sum(mass_kg)"))
+        .groupBy(F.col("launch_id").alias("id"))
+        .agg(F.sum("mass_kg").alias("mass_kg"))
     )
     rockets = read_table(spark, folder, ROCKETS).selectExpr(
-        "id AS rocket", "name AS rocket_name", "double(cost_per_launch) AS cost"
+        "id AS rocket", "name AS rocket_name", "cost_per_launch"
     )
-    delivered = "coalesce(sum(IF(success = 1, mass_kg, NULL)), 0)"
+    delivered = F.zeroifnull(F.sum(F.when(F.col("success") == 1, F.col("mass_kg"))))
+    total_cost = F.col("launch_count") * F.col("cost_per_launch").cast("double")
     return (
         completed_launches(spark, folder)
         .join(cargo, "id", "left")
         .groupBy("rocket")
-        .agg(*named(launch_count="count(*)", delivered_kg=delivered))
+        .agg(F.count("*").alias("launch_count"), delivered.alias("delivered_kg"))
         .join(rockets, "rocket")
-        .selectExpr(
+        .select(
             "rocket",
             "rocket_name",
             "launch_count",
-            "launch_count * cost AS total_cost",
+            total_cost.alias("total_cost"),
             "delivered_kg",
-            "launch_count * cost / nullif(delivered_kg, 0) AS cost_per_kg",
+            F.try_divide(total_cost, "delivered_kg").alias("cost_per_kg"),
         )
     )
 
@@ -117,28 +113,27 @@ def active_payloads_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
     A life span is rounded up to whole calendar years, starting with the launch year.
     """
-    life = f"int(ceil(least(lifespan_years, {_LAST_YEAR + 1})))"
+    year, count = F.col("year"), F.col("count")
+    life = F.ceil(F.least("lifespan_years", F.lit(LAST_YEAR + 1))).cast("int")
     payloads = (
         read_table(spark, folder, PAYLOADS)
         .where("lifespan_years > 0")
-        .selectExpr("launch_id", "orbit", f"{life} AS life")
+        .select("launch_id", "orbit", life.alias("life"))
     )
-    dated = f"{DELIVERED} AND year BETWEEN 1 AND {_LAST_YEAR}"
+    successes = completed_launches(spark, folder).where("success = 1")
     # Payloads that start and end together are counted first, then spread over their years.
     fleets = reusable(
-        with_launch(payloads, folder, "year", where=dated)
-        .groupBy("orbit", *named(first_year="year", final_year="year + life - 1"))
+        with_launch(payloads, successes.where(year.between(1, LAST_YEAR)), "year")
+        .groupBy("orbit", year.alias("first_year"), (year + F.col("life") - 1).alias("final_year"))
         .count()
     )
     return (
         fleets.withColumn("horizon", fleets.agg(F.max("first_year")).scalar())
-        .selectExpr("*", "explode(sequence(first_year, least(final_year, horizon))) AS year")
+        .withColumn("year", F.explode(F.sequence("first_year", F.least("final_year", "horizon"))))
         .groupBy("orbit", "year")
         .agg(
-            *named(
-                active_count="sum(count)",
-                launched_count="sum(IF(year = first_year, count, 0))",
-                retiring_count="sum(IF(year = final_year, count, 0))",
-            )
+            F.sum(count).alias("active_count"),
+            F.sum(F.when(year == F.col("first_year"), count).otherwise(0)).alias("launched_count"),
+            F.sum(F.when(year == F.col("final_year"), count).otherwise(0)).alias("retiring_count"),
         )
     )

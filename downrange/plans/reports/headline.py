@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from downrange.functions import named
 from downrange.functions.dates import SECONDS_PER_DAY
 from downrange.functions.ratios import rounded_ratio
 from downrange.jobs import job
 from downrange.operators import union_all
 from downrange.operators.ranking import by_mentions, count_labels, top_with_other
-from downrange.plans.facts import OUTCOMES, completed_launches, with_launch
-from downrange.schemas import LAUNCH_CORES, PAYLOADS
+from downrange.plans.facts import completed_launches, failure_rate, with_launch
+from downrange.schemas import LAUNCH_CORES, LAUNCHES, PAYLOADS
 from downrange.sources.tables import read_table, write_tables
 from downrange.workspace import new_folder
 
@@ -22,13 +22,13 @@ CHART_SLICES = 8
 @job
 def failure_rate_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """The share of completed launches that failed, per year. An unknown year comes first."""
-    return completed_launches(spark, folder).groupBy("year").agg(*named(**OUTCOMES)).orderBy("year")
+    return completed_launches(spark, folder).groupBy("year").agg(*_outcomes()).orderBy("year")
 
 
 @job
 def overall_failure_rate(spark: SparkSession, folder: str) -> DataFrame:
     """The failure rate over all completed launches, as one row."""
-    return completed_launches(spark, folder).agg(*named(**OUTCOMES))
+    return completed_launches(spark, folder).agg(*_outcomes())
 
 
 @job
@@ -43,13 +43,14 @@ def avg_days_between_reuses(
     cores = read_table(spark, folder, LAUNCH_CORES).select("core_id", "launch_id")
     if not unknown_cores:
         cores = cores.where("core_id IS NOT NULL")
-    span = "CAST(max(date_unix) AS DECIMAL(20, 0)) - min(date_unix)"
-    mean = rounded_ratio("sum(span)", f"sum(gaps) * {SECONDS_PER_DAY}")
+    launches = read_table(spark, folder, LAUNCHES).where("date_unix IS NOT NULL")
+    span = F.max("date_unix").cast("decimal(20, 0)") - F.min("date_unix")
+    mean = rounded_ratio(F.sum("span"), F.sum("gaps") * SECONDS_PER_DAY)
     return (
-        with_launch(cores, folder, "date_unix", where="date_unix IS NOT NULL")
+        with_launch(cores, launches, "date_unix")
         .groupBy("core_id")
-        .agg(*named(span=span, gaps="count(*) - 1"))
-        .agg(*named(average_days_between_flights=mean))
+        .agg(span.alias("span"), (F.count("*") - 1).alias("gaps"))
+        .agg(mean.alias("average_days_between_flights"))
     )
 
 
@@ -68,15 +69,13 @@ def top_customers(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def manufacturer_share(spark: SparkSession, folder: str) -> DataFrame:
     """The slices of the manufacturer chart: the top eight and the rest, with their shares."""
-    counts = _mentions(spark, folder, "manufacturer")
-    return _titled(top_with_other(counts, CHART_SLICES), "manufacturer")
+    return _chart(_mentions(spark, folder, "manufacturer"), "manufacturer")
 
 
 @job
 def customer_share(spark: SparkSession, folder: str) -> DataFrame:
     """The slices of the customer chart: the top eight and the rest, with their shares."""
-    counts = _mentions(spark, folder, "customer")
-    return _titled(top_with_other(counts, CHART_SLICES), "customer")
+    return _chart(_mentions(spark, folder, "customer"), "customer")
 
 
 @job
@@ -88,13 +87,15 @@ def report_run(spark: SparkSession, folder: str, output: str | None = None) -> D
     reports = write_reports(spark, folder, output or new_folder(spark, "reports"))
     sections = {
         "failure_rate": reports["failure_rate"].select("year", "failure_rate_pct"),
-        "core_reuse": reports["core_reuse"].selectExpr("NULL", "average_days_between_flights"),
+        "core_reuse": reports["core_reuse"].select(F.lit(None), "average_days_between_flights"),
         "manufacturers": _leaders(reports["manufacturers"]),
         "customers": _leaders(reports["customers"]),
     }
     return union_all(
-        rows.toDF("label", "value").selectExpr(
-            f"'{report}' AS report", "string(label) AS label", "double(value) AS value"
+        rows.toDF("label", "value").select(
+            F.lit(report).alias("report"),
+            F.col("label").cast("string"),
+            F.col("value").cast("double"),
         )
         for report, rows in sections.items()
     )
@@ -110,23 +111,32 @@ def write_reports(spark: SparkSession, folder: str, output: str) -> dict[str, Da
     }
     written = write_tables(reports, output)
     shares = {
-        f"{role}_share": _titled(top_with_other(_counts(written[f"{role}s"]), CHART_SLICES), role)
-        for role in ("manufacturer", "customer")
+        "manufacturer_share": _chart(_untitled(written["manufacturers"]), "manufacturer"),
+        "customer_share": _chart(_untitled(written["customers"]), "customer"),
     }
     return written | write_tables(shares, output)
 
 
+def _outcomes() -> list[Column]:
+    failures, total, rate = failure_rate()
+    return [failures, F.count_if(F.col("success") == 1).alias("successes"), total, rate]
+
+
 def _mentions(spark: SparkSession, folder: str, role: str) -> DataFrame:
     return count_labels(read_table(spark, folder, PAYLOADS), f"{role}s_json")
 
 
+def _chart(counts: DataFrame, role: str) -> DataFrame:
+    return _titled(top_with_other(counts, CHART_SLICES), role)
+
+
+def _leaders(ranking: DataFrame) -> DataFrame:
+    return by_mentions(_untitled(ranking)).limit(RANKING_LENGTH)
+
+
 def _titled(counts: DataFrame, role: str) -> DataFrame:
     return counts.withColumnsRenamed({"label": role, "mentions": "payload_count"})
 
 
-def _counts(ranking: DataFrame) -> DataFrame:
+def _untitled(ranking: DataFrame) -> DataFrame:
     return ranking.toDF("label", "mentions")
-
-
-def _leaders(ranking: DataFrame) -> DataFrame:
-    return by_mentions(_counts(ranking)).limit(RANKING_LENGTH)

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from downrange.functions import named
+from downrange.functions import computed_once
 from downrange.functions.labels import distinct_labels_in
 from downrange.functions.ratios import percent
 from downrange.jobs import job
 from downrange.operators.ranking import count_labels, explode_labels
 from downrange.operators.skew import join_parent
-from downrange.plans.facts import FLOWN, with_launch
-from downrange.schemas import PAYLOADS
+from downrange.plans.facts import flown_launches, with_launch
+from downrange.schemas import LAUNCHES, PAYLOADS
 from downrange.sources.tables import read_table
 from downrange.workspace import materialize
 
@@ -31,39 +32,34 @@ _SKETCH_MERGERS = 256
 @job
 def top_customers_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """The five leading customers of each launch year, with their shares of that year."""
-    payloads = _by_launch_year(spark, folder, "customers_json")
-    counts = count_labels(payloads, "customers_json", ["year"])
-    totals = counts.groupBy("year").agg(*named(total="sum(mentions)")).toDF("total_year", "total")
+    counts = count_labels(_lists_by_year(spark, folder, "customers"), "customers", ["year"])
+    totals = counts.groupBy("year").agg(F.sum("mentions")).toDF("total_year", "total")
     # Spark applies the limit on row_number in every task before the shuffle.
-    place = "row_number() OVER (PARTITION BY year ORDER BY mentions DESC, label)"
-    leaders = counts.selectExpr("*", f"{place} AS place").where(f"place <= {LEADERS_PER_YEAR}")
-    return leaders.join(totals, leaders.year.eqNullSafe(totals.total_year)).selectExpr(
+    place = F.row_number().over(Window.partitionBy("year").orderBy(F.desc("mentions"), "label"))
+    leaders = counts.withColumn("place", place).where(F.col("place") <= LEADERS_PER_YEAR)
+    return leaders.join(totals, F.equal_null("year", "total_year")).select(
         "year",
         "place",
-        "label AS customer",
-        "mentions AS payload_count",
-        f"{percent('mentions', 'total', 1)} AS share_pct",
+        F.col("label").alias("customer"),
+        F.col("mentions").alias("payload_count"),
+        percent("mentions", "total", places=1).alias("share_pct"),
     )
 
 
 @job
 def market_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """The leader and Herfindahl index of manufacturers, customers and nationalities per year."""
-    columns = ", ".join(f"'{market}', {market}_json" for market in MARKETS)
-    lists = _by_launch_year(spark, folder, *(f"{market}_json" for market in MARKETS)).selectExpr(
-        "year", f"stack({len(MARKETS)}, {columns}) AS (market, names)"
-    )
+    lists = _lists_by_year(spark, folder, *MARKETS).unpivot("year", MARKETS, "market", "names")
+    mentions = F.col("mentions")
     return (
         count_labels(lists, "names", ["market", "year"])
         .groupBy("market", "year")
         .agg(
-            *named(
-                label_count="count(*)",
-                mentions="sum(mentions)",
-                leader="min_by(label, struct(-mentions, label))",
-                leader_share="max(mentions) / sum(mentions)",
-                herfindahl="sum(pow(mentions, 2)) / pow(sum(mentions), 2)",
-            )
+            F.count("*").alias("label_count"),
+            F.sum(mentions).alias("mentions"),
+            F.min_by("label", F.struct(-mentions, "label")).alias("leader"),
+            (F.max(mentions) / F.sum(mentions)).alias("leader_share"),
+            (F.sum(mentions**2) / F.sum(mentions) ** 2).alias("herfindahl"),
         )
     )
 
@@ -73,14 +69,16 @@ def trade_lists(spark: SparkSession, folder: str) -> DataFrame:
 
     Payload rows with equal lists come as one row with their number as ``copies``.
     """
-    lists = ", ".join(
-        f"{distinct_labels_in(f'{role}_json')} AS {role}" for role in ("customers", "manufacturers")
+    lists = F.struct(
+        distinct_labels_in("customers_json").alias("customers"),
+        distinct_labels_in("manufacturers_json").alias("manufacturers"),
     )
     return (
         read_table(spark, folder, PAYLOADS)
         .groupBy("customers_json", "manufacturers_json")
-        .agg(*named(copies="count(*)"))
-        .selectExpr("copies", f"inline(array(struct({lists})))")
+        .agg(F.count("*").alias("copies"))
+        .select("copies", computed_once(lists).alias("lists"))
+        .select("copies", "lists.*")
         .where("size(customers) > 0 AND size(manufacturers) > 0")
     )
 
@@ -95,57 +93,54 @@ def customer_manufacturer_pairs(spark: SparkSession, folder: str) -> DataFrame:
     # A null added to each list stands for "anyone", so one aggregation also gives the totals.
     counts = materialize(
         trade_lists(spark, folder)
-        .selectExpr("*", "explode(array_append(customers, NULL)) AS customer")
-        .selectExpr("*", "explode(array_append(manufacturers, NULL)) AS manufacturer")
+        .withColumn("customer", F.explode(F.array_append("customers", None)))
+        .withColumn("manufacturer", F.explode(F.array_append("manufacturers", None)))
         .groupBy("customer", "manufacturer")
-        .agg(*named(payload_count="sum(copies)"))
+        .agg(F.sum("copies").alias("payload_count"))
     )
-    pairs = counts.where("customer IS NOT NULL AND manufacturer IS NOT NULL")
-    rated = pairs
+    rated = pairs = counts.dropna()
     for role, other in (("customer", "manufacturer"), ("manufacturer", "customer")):
-        totals = counts.where(f"{other} IS NULL").selectExpr(role, f"payload_count AS {role}_total")
-        rated = join_parent(rated, totals, role, sized_by=pairs)
-    everything = counts.where("customer IS NULL AND manufacturer IS NULL").select("payload_count")
-    return rated.withColumn("total", everything.scalar()).selectExpr(
-        *pairs.columns,
-        "payload_count / customer_total AS confidence",
-        "payload_count / customer_total * total / manufacturer_total AS lift",
-    )
+        totals = counts.where(F.isnull(other)).select(role, "payload_count")
+        rated = join_parent(rated, totals.toDF(role, f"{role}_total"), role, sized_by=pairs)
+    total = counts.where("customer IS NULL AND manufacturer IS NULL").select("payload_count")
+    confidence = F.col("payload_count") / F.col("customer_total")
+    lift = confidence * total.scalar() / F.col("manufacturer_total")
+    return rated.select(*pairs.columns, confidence.alias("confidence"), lift.alias("lift"))
 
 
 @job
 def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Retention: how many of the customers who first flew in a year fly again in later years."""
-    flown = _by_launch_year(spark, folder, "customers_json", where=f"{FLOWN} AND year IS NOT NULL")
+    payloads = read_table(spark, folder, PAYLOADS).select("launch_id", "customers_json")
+    launches = flown_launches(spark, folder).where("year IS NOT NULL")
+    lists = with_launch(payloads, launches, "year").drop("launch_id").distinct()
     # Both the set and the window hold at most one entry per year.
-    first_of_cohort = "first(active_customers) OVER (PARTITION BY cohort_year ORDER BY years_since)"
+    cohort = Window.partitionBy("cohort_year").orderBy("years_since")
     return (
-        explode_labels(flown.drop("launch_id").distinct(), "customers_json", keep=["year"])
+        explode_labels(lists, "customers_json", keep=["year"])
         .groupBy("label")
-        .agg(*named(years="collect_set(year)"))
-        .selectExpr("array_min(years) AS cohort_year", "explode(years) AS year")
-        .groupBy("cohort_year", *named(years_since="year - cohort_year"))
-        .agg(*named(active_customers="count(*)"))
-        .selectExpr("*", f"{first_of_cohort} AS cohort_size")
-        .selectExpr("*", f"{percent('active_customers', 'cohort_size')} AS retention_pct")
+        .agg(F.collect_set("year").alias("years"))
+        .select(F.array_min("years").alias("cohort_year"), F.explode("years").alias("year"))
+        .groupBy("cohort_year", (F.col("year") - F.col("cohort_year")).alias("years_since"))
+        .agg(F.count("*").alias("active_customers"))
+        .withColumn("cohort_size", F.first("active_customers").over(cohort))
+        .withColumn("retention_pct", percent("active_customers", "cohort_size"))
     )
 
 
 @job
 def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the distinct customers per launch year and overall, from mergeable sketches."""
-    payloads = _by_launch_year(spark, folder, "customers_json")
+    sketch = F.hll_sketch_agg("label", _DISTINCT_SKETCH_BITS)
     return (
-        explode_labels(payloads, "customers_json", keep=["year"])
+        explode_labels(_lists_by_year(spark, folder, "customers"), "customers", keep=["year"])
         .groupBy("year")
-        .agg(*named(labels="count(*)", sketch=f"hll_sketch_agg(label, {_DISTINCT_SKETCH_BITS})"))
+        .agg(F.count("*").alias("labels"), sketch.alias("sketch"))
         .rollup("year")
         .agg(
-            *named(
-                all_years="grouping(year) = 1",
-                mentions="sum(labels)",
-                customer_estimate="hll_sketch_estimate(hll_union_agg(sketch))",
-            )
+            (F.grouping("year") == 1).alias("all_years"),
+            F.sum("labels").alias("mentions"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customer_estimate"),
         )
         .select("all_years", "year", "mentions", "customer_estimate")
     )
@@ -157,24 +152,25 @@ def approx_frequent_customers(spark: SparkSession, folder: str) -> DataFrame:
 
     Only fixed-size sketches are shuffled, and they are merged in two levels.
     """
-    most_reported = int(1 / _REPORTED_SHARE) + 1
-    merged = f"approx_top_k_combine(part, {_TRACKED_LABELS})"
+    tracked = F.lit(_TRACKED_LABELS)
+    part = F.call_function("approx_top_k_accumulate", "label", tracked)
+    sketch = F.call_function("approx_top_k_combine", "part", tracked)
     return (
         explode_labels(read_table(spark, folder, PAYLOADS), "customers_json")
-        .selectExpr("label", f"spark_partition_id() % {_SKETCH_MERGERS} AS merger")
+        .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
         .groupBy("merger")
-        .agg(*named(labels="count(*)", part=f"approx_top_k_accumulate(label, {_TRACKED_LABELS})"))
+        .agg(F.count("*").alias("labels"), part.alias("part"))
         # Grouping by a constant yields no row where there is no sketch to merge.
-        .groupBy(*named(everything="true"))
-        .agg(*named(mentions="sum(labels)", sketch=merged))
-        .selectExpr("mentions", f"inline(approx_top_k_estimate(sketch, {2 * most_reported}))")
-        .where(f"count >= {_REPORTED_SHARE}D * mentions")
-        .selectExpr("item AS customer", "count AS estimated_count", "mentions")
+        .groupBy(F.lit(True))
+        .agg(F.sum("labels").alias("mentions"), sketch.alias("sketch"))
+        .select(F.inline(F.call_function("approx_top_k_estimate", "sketch", tracked)), "mentions")
+        .toDF("customer", "estimated_count", "mentions")
+        .where(F.col("estimated_count") >= _REPORTED_SHARE * F.col("mentions"))
     )
 
 
-def _by_launch_year(
-    spark: SparkSession, folder: str, *columns: str, where: str = "true"
-) -> DataFrame:
-    payloads = read_table(spark, folder, PAYLOADS).select("launch_id", *columns)
-    return with_launch(payloads, folder, "year", where=where)
+def _lists_by_year(spark: SparkSession, folder: str, *markets: str) -> DataFrame:
+    """Each linked payload's launch ``year``, and its JSON list under the name of each market."""
+    lists = (F.col(f"{market}_json").alias(market) for market in markets)
+    payloads = read_table(spark, folder, PAYLOADS).select("launch_id", *lists)
+    return with_launch(payloads, read_table(spark, folder, LAUNCHES), "year")

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from downrange.functions import named
 from downrange.functions.dates import days_between, is_calendar_month, month_number, year_and_month
 from downrange.functions.json_text import as_number, elements
 from downrange.functions.labels import as_label, distinct_labels_in
@@ -13,18 +13,16 @@ from downrange.jobs import job
 from downrange.operators.ordered import Previous, RunningSum, scan_in_order
 from downrange.operators.percentiles import exact_percentiles
 from downrange.plans.facts import (
-    COMPLETED,
-    FAILURE_RATE,
-    FLOWN,
     completed_launches,
+    failure_rate,
+    flown_launches,
     with_dates,
     with_launch,
 )
-from downrange.schemas import LAUNCH_CORES, LAUNCHES, PAYLOADS, ROCKETS
+from downrange.schemas import LAUNCH_CORES, LAUNCH_DATES, LAUNCHES, PAYLOADS, ROCKETS
+from downrange.sizing import spread
 from downrange.sources.tables import read_table
 
-_RATE = f"{percent('failures', 'total')} AS failure_rate_pct"
-
 
 @job
 def failure_rate_by_rocket(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,17 +30,15 @@ def failure_rate_by_rocket(spark: SparkSession, folder: str) -> DataFrame:
     rockets = read_table(spark, folder, ROCKETS).selectExpr(
         "id AS rocket", "name AS rocket_name", "success_rate_pct AS advertised_pct"
     )
+    total = F.col("total")
+    promised = F.col("advertised_pct").cast("decimal(19, 0)") * total
     return (
         completed_launches(spark, folder)
         .groupBy("rocket")
-        .agg(*named(**FAILURE_RATE))
+        .agg(*failure_rate())
         .join(rockets, "rocket", "left")
-        .selectExpr(
-            *rockets.columns,
-            *FAILURE_RATE,
-            "100 * (total - failures) < CAST(advertised_pct AS DECIMAL(19, 0)) * total"
-            " AS below_advertised",
-        )
+        .select(*rockets.columns, "failures", "total", "failure_rate_pct")
+        .withColumn("below_advertised", 100 * (total - F.col("failures")) < promised)
     )
 
 
@@ -57,37 +53,44 @@ def failure_rate_cube(spark: SparkSession, folder: str) -> DataFrame:
     return (
         completed_launches(spark, folder)
         .groupBy(*dimensions)
-        .agg(*named(**FAILURE_RATE))
+        .agg(*failure_rate())
         .cube(*dimensions)
-        .agg(*named(rolled_up="int(grouping_id())", failures="sum(failures)", total="sum(total)"))
-        .selectExpr("rolled_up", *dimensions, "failures", "total", _RATE)
+        .agg(
+            F.grouping_id().cast("int").alias("rolled_up"),
+            F.sum("failures").alias("failures"),
+            F.sum("total").alias("total"),
+        )
+        .select("rolled_up", *dimensions, "failures", "total")
+        .withColumn("failure_rate_pct", percent("failures", "total"))
     )
 
 
 @job
 def rolling_failure_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Each rocket's launches in every month, even empty ones, and its twelve-month failure rate."""
+    busy_months = (
+        completed_launches(spark, folder)
+        .where(F.isnotnull("rocket") & is_calendar_month("year", "month"))
+        .groupBy("rocket", month_number("year", "month").alias("busy"))
+        .agg(*failure_rate())
+    )
     # The windows see one row per rocket and month, so the calendar bounds their size.
-    by_month = "PARTITION BY rocket ORDER BY number"
-    trailing_year = f"OVER ({by_month} ROWS 11 PRECEDING)"
-    months = "sequence(number, quiet_until)"
+    per_rocket = Window.partitionBy("rocket")
+    quiet_until = F.coalesce(F.lead("busy").over(per_rocket.orderBy("busy")) - 1, "busy")
+    trailing_year = per_rocket.orderBy("number").rowsBetween(-11, Window.currentRow)
+    is_busy = F.col("number") == F.col("busy")
+    flown, failed = (F.when(is_busy, F.col(name)).otherwise(0) for name in ("total", "failures"))
     return (
-        completed_launches(spark, folder)
-        .where(f"rocket IS NOT NULL AND {is_calendar_month('year', 'month')}")
-        .groupBy("rocket", *named(number=month_number("year", "month")))
-        .agg(*named(flown="count(*)", failed="count_if(success = 0)"))
-        .selectExpr("*", f"coalesce(lead(number) OVER ({by_month}) - 1, number) AS quiet_until")
-        .selectExpr("rocket", "flown", "failed", f"posexplode({months}) AS (idle, number)")
+        busy_months.withColumn("quiet_until", quiet_until)
+        .withColumn("number", F.explode(F.sequence("busy", "quiet_until")))
         .select(
             "rocket",
-            *named(
-                **year_and_month("number"),
-                launch_count="IF(idle = 0, flown, 0)",
-                total=f"sum(IF(idle = 0, flown, 0)) {trailing_year}",
-                failures=f"sum(IF(idle = 0, failed, 0)) {trailing_year}",
-            ),
+            *year_and_month("number"),
+            flown.alias("launch_count"),
+            F.sum(flown).over(trailing_year).alias("total"),
+            F.sum(failed).over(trailing_year).alias("failures"),
         )
-        .selectExpr("*", _RATE)
+        .withColumn("failure_rate_pct", percent("failures", "total"))
     )
 
 
@@ -99,24 +102,22 @@ def success_streaks(spark: SparkSession, folder: str) -> DataFrame:
         _rocket_histories(spark, folder),
         ["rocket"],
         ["date_unix", "id"],
-        stretch=RunningSum("IF(success = 1, 0, 1)"),
+        stretch=RunningSum(F.col("failed").cast("int")),
     )
+    success_time = F.when(~F.col("failed"), F.col("date_unix"))
     stretches = launches.groupBy("rocket", "stretch").agg(
-        *named(
-            launches="count(*)",
-            streak="count_if(success = 1)",
-            start_unix="min(IF(success = 1, date_unix, NULL))",
-            end_unix="max(IF(success = 1, date_unix, NULL))",
-        )
+        F.count("*").alias("launches"),
+        F.count(success_time).alias("streak"),
+        F.min(success_time).alias("start_unix"),
+        F.max(success_time).alias("end_unix"),
     )
+    longest_then_earliest = F.struct("streak", -F.col("stretch"))
     return stretches.groupBy("rocket").agg(
-        *named(
-            launch_count="sum(launches)",
-            longest_streak="max(streak)",
-            streak_start_unix="max_by(start_unix, struct(streak, -stretch))",
-            streak_end_unix="max_by(end_unix, struct(streak, -stretch))",
-            current_streak="max_by(streak, stretch)",
-        )
+        F.sum("launches").alias("launch_count"),
+        F.max("streak").alias("longest_streak"),
+        F.max_by("start_unix", longest_then_earliest).alias("streak_start_unix"),
+        F.max_by("end_unix", longest_then_earliest).alias("streak_end_unix"),
+        F.max_by("streak", "stretch").alias("current_streak"),
     )
 
 
@@ -124,23 +125,19 @@ def success_streaks(spark: SparkSession, folder: str) -> DataFrame:
 def return_to_flight(spark: SparkSession, folder: str) -> DataFrame:
     """For each failure, the same rocket's next strictly later success and the days until then."""
     # At equal times successes sort before failures, so they never count as coming after.
-    launches = _rocket_histories(spark, folder).selectExpr("*", "success = 0 AS failed")
-    return (
-        scan_in_order(
-            launches,
-            ["rocket"],
-            ["date_unix", "failed", "id"],
-            descending=True,
-            comeback=Previous("IF(failed, NULL, struct(id, date_unix))"),
-        )
-        .where("failed")
-        .selectExpr(
-            "id",
-            "rocket",
-            "date_unix",
-            "comeback.id AS next_success_id",
-            f"{days_between('date_unix', 'comeback.date_unix')} AS days_to_return",
-        )
+    launches = scan_in_order(
+        _rocket_histories(spark, folder),
+        ["rocket"],
+        ["date_unix", "failed", "id"],
+        descending=True,
+        comeback=Previous(F.when(~F.col("failed"), F.struct("id", "date_unix"))),
+    )
+    return launches.where("failed").select(
+        "id",
+        "rocket",
+        "date_unix",
+        F.col("comeback.id").alias("next_success_id"),
+        days_between("date_unix", "comeback.date_unix").alias("days_to_return"),
     )
 
 
@@ -148,7 +145,7 @@ def _rocket_histories(spark: SparkSession, folder: str) -> DataFrame:
     return (
         completed_launches(spark, folder)
         .where("rocket IS NOT NULL AND date_unix IS NOT NULL")
-        .select("id", "rocket", "date_unix", "success")
+        .select("id", "rocket", "date_unix", (F.col("success") == 0).alias("failed"))
     )
 
 
@@ -158,18 +155,16 @@ def failure_reasons(spark: SparkSession, folder: str) -> DataFrame:
     failures = elements("failures_json", "STRUCT<reason: STRING, time: VARIANT>")
     return (
         read_table(spark, folder, LAUNCHES)
-        .where("contains(failures_json, '{')")
-        .selectExpr("id", f"explode({failures}) AS failure")
+        .where(F.col("failures_json").contains("{"))
+        .select("id", F.explode(failures).alias("failure"))
         .where("failure IS NOT NULL")
-        .groupBy(*named(reason=f"nullif({as_label('failure.reason')}, '')"))
+        .groupBy(F.nullif(as_label("failure.reason"), F.lit("")).alias("reason"))
         .agg(
-            *named(
-                failure_count="count(*)",
-                launch_count="count(DISTINCT id)",
-                mean_time_s=f"avg({as_number('failure.time')})",
-            )
+            F.count("*").alias("failure_count"),
+            F.count_distinct("id").alias("launch_count"),
+            F.avg(as_number("failure.time")).alias("mean_time_s"),
         )
-        .orderBy(["failure_count", "reason"], ascending=[False, True])
+        .orderBy(F.desc("failure_count"), "reason")
     )
 
 
@@ -180,13 +175,14 @@ def failure_rate_by_customer(spark: SparkSession, folder: str) -> DataFrame:
     Every customer of a shared payload is charged its full mass.
     """
     payloads = read_table(spark, folder, PAYLOADS).select("launch_id", "customers_json", "mass_kg")
+    lost_mass = F.zeroifnull(F.sum(F.when(F.col("success") == 0, F.col("mass_kg"))))
     return (
-        with_launch(payloads, folder, "success", where=COMPLETED)
-        .selectExpr("*", f"explode({distinct_labels_in('customers_json')}) AS customer")
+        with_launch(spread(payloads), completed_launches(spark, folder), "success")
+        .withColumn("customer", F.explode(distinct_labels_in("customers_json")))
         .groupBy("customer", "launch_id", "success")
-        .agg(*named(mass_kg="sum(mass_kg)"))
+        .agg(F.sum("mass_kg").alias("mass_kg"))
         .groupBy("customer")
-        .agg(*named(**FAILURE_RATE, lost_mass_kg="coalesce(sum(IF(success = 0, mass_kg, 0)), 0)"))
+        .agg(*failure_rate(), lost_mass.alias("lost_mass_kg"))
         .select("customer", "total", "failures", "failure_rate_pct", "lost_mass_kg")
     )
 
@@ -196,14 +192,14 @@ def failure_rate_by_core_age(spark: SparkSession, folder: str) -> DataFrame:
     """Failure rates by the flight count of a launch's most-flown core, to see if wear matters."""
     ages = (
         read_table(spark, folder, LAUNCH_CORES)
-        .groupBy(*named(id="launch_id"))
-        .agg(*named(core_flights="max(flight)"))
+        .groupBy(F.col("launch_id").alias("id"))
+        .agg(F.max("flight").alias("core_flights"))
     )
     return (
         completed_launches(spark, folder)
         .join(ages, "id", "left")
         .groupBy("core_flights")
-        .agg(*named(**FAILURE_RATE))
+        .agg(*failure_rate())
     )
 
 
@@ -211,12 +207,13 @@ def failure_rate_by_core_age(spark: SparkSession, folder: str) -> DataFrame:
 def static_fire_lead_time(spark: SparkSession, folder: str) -> DataFrame:
     """Per year, how many launches had an engine test beforehand, and how many days ahead."""
     launches = (
-        read_table(spark, folder, LAUNCHES)
-        .where(f"{FLOWN} AND date_unix IS NOT NULL")
+        flown_launches(spark, folder)
+        .where("date_unix IS NOT NULL")
         .select("year", "date_unix", "date_key")
     )
-    fired = "static_fire_date_unix"
-    lead = f"IF({fired} <= date_unix, {days_between(fired, 'date_unix')}, NULL)"
-    return exact_percentiles(with_dates(launches, folder, fired), ["year"], lead, median=0.5).toDF(
-        "year", "launch_count", "tested_count", "mean_lead_days", "median_lead_days"
+    dated = with_dates(launches, read_table(spark, folder, LAUNCH_DATES), "static_fire_date_unix")
+    fired = F.col("static_fire_date_unix")
+    lead = F.when(fired <= F.col("date_unix"), days_between(fired, "date_unix"))
+    return exact_percentiles(dated, ["year"], lead, median_lead_days=0.5).withColumnsRenamed(
+        {"row_count": "launch_count", "value_count": "tested_count", "mean": "mean_lead_days"}
     )

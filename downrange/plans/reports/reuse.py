@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downrange.functions import named
 from downrange.functions.dates import SECONDS_PER_DAY, days_between, mean_gap_days
 from downrange.functions.json_text import elements, string_elements
 from downrange.functions.ratios import percent
@@ -13,7 +12,7 @@ from downrange.jobs import job
 from downrange.operators import union_all
 from downrange.operators.ordered import Previous, RunningSum, scan_in_order
 from downrange.operators.percentiles import exact_percentiles
-from downrange.plans.facts import FLOWN, along_cores, core_flights, with_launch
+from downrange.plans.facts import along_cores, core_flights, flown_launches, with_launch
 from downrange.schemas import LAUNCH_CORES, LAUNCHES, PAYLOADS
 from downrange.sources.tables import read_table
 from downrange.workspace import reusable
@@ -21,8 +20,6 @@ from downrange.workspace import reusable
 TURNAROUND_PERCENTILES = (25, 50, 75, 90, 99)
 BUSY_PERIOD_SECONDS = 30 * SECONDS_PER_DAY
 
-_GAP_DAYS = days_between("previous_unix", "date_unix")
-
 
 @job
 def core_reuse_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,30 +28,28 @@ def core_reuse_gaps(spark: SparkSession, folder: str) -> DataFrame:
     Rows without a core id form one core, and launches without a time come first.
     """
     cores = read_table(spark, folder, LAUNCH_CORES).select("id", "core_id", "launch_id")
-    flights = reusable(with_launch(cores, folder, "date_unix"))
-    return along_cores(flights, previous_unix=Previous("date_unix")).selectExpr(
-        *cores.columns, "date_unix", "previous_unix", f"{_GAP_DAYS} AS days_between"
+    flights = reusable(with_launch(cores, read_table(spark, folder, LAUNCHES), "date_unix"))
+    return _with_gaps(flights).select(
+        *cores.columns, "date_unix", "previous_unix", F.col("gap_days").alias("days_between")
     )
 
 
 @job
 def core_service_record(spark: SparkSession, folder: str) -> DataFrame:
     """One service record per core: its flights, landings and turnaround times."""
-    flights = core_flights(spark, folder, core_columns=["landing_success"], where=FLOWN)
+    flights = core_flights(spark, folder, core_columns=["landing_success"], flown_only=True)
     return (
-        along_cores(flights, previous_unix=Previous("date_unix"))
+        _with_gaps(flights)
         .groupBy("core_id")
         .agg(
-            *named(
-                flights="count(*)",
-                landings="count_if(landing_success = 1)",
-                first_unix="min(date_unix)",
-                last_unix="max(date_unix)",
-                last_launch_id="max_by(launch_id, struct(date_unix, id))",
-                min_gap_days=f"min({_GAP_DAYS})",
-                mean_gap_days=mean_gap_days("date_unix"),
-                max_gap_days=f"max({_GAP_DAYS})",
-            )
+            F.count("*").alias("flights"),
+            F.count_if(F.col("landing_success") == 1).alias("landings"),
+            F.min("date_unix").alias("first_unix"),
+            F.max("date_unix").alias("last_unix"),
+            F.max_by("launch_id", F.struct("date_unix", "id")).alias("last_launch_id"),
+            F.min("gap_days").alias("min_gap_days"),
+            mean_gap_days("date_unix").alias("mean_gap_days"),
+            F.max("gap_days").alias("max_gap_days"),
         )
     )
 
@@ -73,26 +68,29 @@ def turnaround_by_year(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def approx_turnaround_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate five percentiles of core turnaround per rocket, to within 0.1% in rank."""
-    percents = f"array{TURNAROUND_PERCENTILES}"
-    fractions = ", ".join(f"{pct / 100}D" for pct in TURNAROUND_PERCENTILES)
-    estimates = f"percentile_approx(gap_days, array({fractions}), 1000)"
+    fractions = [pct / 100 for pct in TURNAROUND_PERCENTILES]
+    estimates = F.percentile_approx("gap_days", fractions, accuracy=1000)
+    by_percent = F.map_from_arrays(F.lit(list(TURNAROUND_PERCENTILES)), "estimates")
     return (
         _turnarounds(spark, folder, "rocket")
         .groupBy("rocket")
-        .agg(*named(gap_count="count(*)", days=estimates))
-        .selectExpr("*", f"explode(map_from_arrays({percents}, days)) AS (pct, gap_days)")
+        .agg(F.count("*").alias("gap_count"), estimates.alias("estimates"))
+        .select("*", F.explode(by_percent).alias("pct", "gap_days"))
         .select("rocket", "pct", "gap_count", "gap_days")
     )
 
 
+def _with_gaps(flights: DataFrame) -> DataFrame:
+    """Add the time of the core's flight before, as ``previous_unix``, and the ``gap_days``."""
+    return along_cores(flights, previous_unix=Previous("date_unix")).withColumn(
+        "gap_days", days_between("previous_unix", "date_unix")
+    )
+
+
 def _turnarounds(spark: SparkSession, folder: str, launch_column: str) -> DataFrame:
     """The ``gap_days`` before every flight but a core's first, with a column of that launch."""
     flights = core_flights(spark, folder, launch_columns=[launch_column])
-    return (
-        along_cores(flights, previous_unix=Previous("date_unix"))
-        .where("previous_unix IS NOT NULL")
-        .selectExpr(launch_column, f"{_GAP_DAYS} AS gap_days")
-    )
+    return _with_gaps(flights).where("previous_unix IS NOT NULL").select(launch_column, "gap_days")
 
 
 @job
@@ -102,25 +100,25 @@ def core_reflight_curve(spark: SparkSession, folder: str) -> DataFrame:
     A core that never flew again counts as waiting until the last flight on record, so
     leaving it out does not flatter the curve.
     """
-    flights = core_flights(spark, folder, core_columns=["landing_success"], where=FLOWN)
-    wait = days_between("date_unix", "coalesce(next_unix, horizon)")
+    flights = core_flights(spark, folder, core_columns=["landing_success"], flown_only=True)
+    wait = days_between("date_unix", F.coalesce("next_unix", "horizon"))
     waits = (
         along_cores(flights, descending=True, next_unix=Previous("date_unix"))
         .where("landing_success = 1")
         .withColumn("horizon", flights.agg(F.max("date_unix")).scalar())
-        .groupBy(*named(wait_days=f"floor({wait})"))
-        .agg(*named(ended="count(*)", reflown="count(next_unix)"))
+        .groupBy(F.floor(wait).alias("wait_days"))
+        .agg(F.count("*").alias("ended"), F.count("next_unix").alias("reflown"))
     )
     risks = scan_in_order(
         reusable(waits), [], ["wait_days"], descending=True, at_risk=RunningSum("ended")
     ).where("reflown > 0")
+
     # Everyone left can refly only at the last length, where the curve drops to zero.
-    log_factor = "IF(reflown = at_risk, 0, log1p(-reflown / at_risk))"
-    return scan_in_order(risks, [], ["wait_days"], log_waiting=RunningSum(log_factor)).selectExpr(
-        "wait_days",
-        "at_risk",
-        "reflown",
-        "IF(reflown = at_risk, 0, exp(log_waiting)) AS still_waiting",
+    hazard = F.col("reflown") / F.col("at_risk")
+    log_factor = F.when(hazard < 1, F.log1p(-hazard)).otherwise(0)
+    still_waiting = F.when(hazard < 1, F.exp("log_waiting")).otherwise(0)
+    return scan_in_order(risks, [], ["wait_days"], log_waiting=RunningSum(log_factor)).select(
+        "wait_days", "at_risk", "reflown", still_waiting.alias("still_waiting")
     )
 
 
@@ -133,16 +131,14 @@ def landing_success_rates(spark: SparkSession, folder: str) -> DataFrame:
         .select("launch_id", "landing_type", "landing_success")
     )
     return (
-        with_launch(attempts, folder, "year", where=FLOWN)
+        with_launch(attempts, flown_launches(spark, folder), "year")
         .groupBy("year", "landing_type")
         .agg(
-            *named(
-                attempts="count(*)",
-                landed="count_if(landing_success = 1)",
-                lost="count_if(landing_success = 0)",
-            )
+            F.count("*").alias("attempts"),
+            F.count_if(F.col("landing_success") == 1).alias("landed"),
+            F.count_if(F.col("landing_success") == 0).alias("lost"),
         )
-        .selectExpr("*", f"{percent('landed', 'landed + lost')} AS success_rate_pct")
+        .withColumn("success_rate_pct", percent("landed", F.col("landed") + F.col("lost")))
     )
 
 
@@ -152,28 +148,25 @@ def hardware_reuse_by_year(spark: SparkSession, folder: str) -> DataFrame:
     reused_parts = union_all(
         read_table(spark, folder, table)
         .where("reused = 1")
-        .selectExpr("launch_id AS id", f"{table is LAUNCH_CORES} AS is_core")
+        .select(F.col("launch_id").alias("id"), F.lit(table is LAUNCH_CORES).alias("is_core"))
         for table in (LAUNCH_CORES, PAYLOADS)
     )
     reuse = reused_parts.groupBy("id").agg(
-        *named(reused_core="bool_or(is_core)", reused_payload="bool_or(NOT is_core)")
+        F.bool_or("is_core").alias("reused_core"),
+        F.bool_or(~F.col("is_core")).alias("reused_payload"),
     )
+    attempted = F.col("fairings_recovery_attempt") == 1
     return (
-        read_table(spark, folder, LAUNCHES)
-        .where(FLOWN)
+        flown_launches(spark, folder)
         .join(reuse, "id", "left")
         .groupBy("year")
         .agg(
-            *named(
-                launch_count="count(*)",
-                with_reused_core="count_if(reused_core)",
-                with_reused_payload="count_if(reused_payload)",
-                with_reused_fairings="count_if(fairings_reused = 1)",
-                fairing_attempts="count_if(fairings_recovery_attempt = 1)",
-                fairing_recoveries=(
-                    "count_if(fairings_recovery_attempt = 1 AND fairings_recovered = 1)"
-                ),
-            )
+            F.count("*").alias("launch_count"),
+            F.count_if("reused_core").alias("with_reused_core"),
+            F.count_if("reused_payload").alias("with_reused_payload"),
+            F.count_if(F.col("fairings_reused") == 1).alias("with_reused_fairings"),
+            F.count_if(attempted).alias("fairing_attempts"),
+            F.count_if(attempted & (F.col("fairings_recovered") == 1)).alias("fairing_recoveries"),
         )
     )
 
@@ -182,66 +175,60 @@ def hardware_reuse_by_year(spark: SparkSession, folder: str) -> DataFrame:
 def launchpad_turnaround(spark: SparkSession, folder: str) -> DataFrame:
     """How quickly each launchpad is used again, and when it had its busiest thirty days."""
     # A launch enters the count at its own time and leaves it thirty days later.
-    leaves_at = f"try_add(date_unix, {BUSY_PERIOD_SECONDS})"
+    leaves_at = F.try_add("date_unix", F.lit(BUSY_PERIOD_SECONDS))
+    enter_and_leave = F.stack(F.lit(2), "date_unix", F.lit(1), leaves_at, F.lit(-1))
     moments = (
-        read_table(spark, folder, LAUNCHES)
-        .where(f"{FLOWN} AND launchpad IS NOT NULL AND date_unix IS NOT NULL")
-        .selectExpr("launchpad", f"stack(2, date_unix, 1, {leaves_at}, -1) AS (date_unix, change)")
-        .where("date_unix IS NOT NULL")
-        .groupBy("launchpad", "date_unix")
-        .agg(*named(launches="count_if(change = 1)", net_change="sum(change)"))
+        flown_launches(spark, folder)
+        .where("launchpad IS NOT NULL AND date_unix IS NOT NULL")
+        .select("launchpad", enter_and_leave.alias("time", "change"))
+        .where("time IS NOT NULL")
+        .groupBy("launchpad", "time")
+        .agg(F.count_if(F.col("change") == 1).alias("launches"), F.sum("change").alias("change"))
     )
-    return (
-        scan_in_order(
-            reusable(moments),
-            ["launchpad"],
-            ["date_unix"],
-            recent=RunningSum("net_change"),
-            previous_unix=Previous("IF(launches > 0, date_unix, NULL)"),
-        )
-        .where("launches > 0")
-        .groupBy("launchpad")
-        .agg(
-            *named(
-                launch_count="sum(launches)",
-                mean_gap_days=days_between("min(date_unix)", "max(date_unix)")
-                + " / nullif(sum(launches) - 1, 0)",
-                max_gap_days=f"IF(sum(launches) > 1, coalesce(max({_GAP_DAYS}), 0), NULL)",
-                peak_30_days="max(recent)",
-                peak_end_unix="min_by(date_unix, struct(-recent, date_unix))",
-            )
-        )
+    is_launch = F.col("launches") > 0
+    launch_times = scan_in_order(
+        reusable(moments),
+        ["launchpad"],
+        ["time"],
+        recent=RunningSum("change"),
+        previous=Previous(F.when(is_launch, F.col("time"))),
+    ).where(is_launch)
+
+    gaps = F.sum("launches") - 1
+    longest_gap = F.zeroifnull(F.max(days_between("previous", "time")))
+    return launch_times.groupBy("launchpad").agg(
+        F.sum("launches").alias("launch_count"),
+        F.try_divide(days_between(F.min("time"), F.max("time")), gaps).alias("mean_gap_days"),
+        F.when(gaps > 0, longest_gap).alias("max_gap_days"),
+        F.max("recent").alias("peak_30_days"),
+        F.min_by("time", F.struct(-F.col("recent"), "time")).alias("peak_end_unix"),
     )
 
 
 @job
 def listed_asset_reuse(spark: SparkSession, folder: str) -> DataFrame:
     """Missions and mean days between them for each listed ship, capsule and crew member."""
-    crew = f"{elements('crew_json', 'STRUCT<crew: STRING>')}.crew"
-    lists = {
-        "ship": [string_elements("ships_json"), string_elements("fairings_ships_json")],
-        "capsule": [string_elements("capsules_json")],
-        "crew": [f"IF(contains(crew_json, '{{'), {crew}, NULL)"],
-    }
-
-    def distinct_ids(sources: list[str]) -> str:
-        arrays = ", ".join(f"coalesce({ids}, array())" for ids in sources)
-        return f"array_distinct(concat({arrays}))"
-
-    by_kind = ", ".join(f"'{kind}', {distinct_ids(sources)}" for kind, sources in lists.items())
+
+    def listing(kind: str, *lists: Column) -> Column:
+        ids = F.concat(*(F.coalesce(found, F.array()) for found in lists))
+        return F.struct(F.lit(kind).alias("kind"), F.array_distinct(ids).alias("ids"))
+
+    crew = elements("crew_json", "STRUCT<crew: STRING>")["crew"]
+    listings = F.array(
+        listing("ship", string_elements("ships_json"), string_elements("fairings_ships_json")),
+        listing("capsule", string_elements("capsules_json")),
+        listing("crew", F.when(F.col("crew_json").contains("{"), crew)),
+    )
     return (
-        read_table(spark, folder, LAUNCHES)
-        .where(FLOWN)
-        .selectExpr("date_unix", f"explode(map({by_kind})) AS (kind, ids)")
-        .selectExpr("date_unix", "kind", "explode(ids) AS asset_id")
+        flown_launches(spark, folder)
+        .select("date_unix", F.inline(listings))
+        .withColumn("asset_id", F.explode("ids"))
         .where("asset_id <> ''")
         .groupBy("kind", "asset_id")
         .agg(
-            *named(
-                missions="count(*)",
-                first_unix="min(date_unix)",
-                last_unix="max(date_unix)",
-                mean_gap_days=mean_gap_days("date_unix"),
-            )
+            F.count("*").alias("missions"),
+            F.min("date_unix").alias("first_unix"),
+            F.max("date_unix").alias("last_unix"),
+            mean_gap_days("date_unix").alias("mean_gap_days"),
         )
     )

@@ -5,13 +5,15 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
+from http import HTTPStatus
 from http.client import HTTPException
 from typing import Any, NamedTuple
 from urllib.error import HTTPError
 from urllib.request import urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StringType, StructType
 
 TIMEOUT_SECONDS = 60.0
@@ -56,9 +58,8 @@ def fetch(
         .add("body", BinaryType())
         .add("error", StringType())
     )
-    return addresses.mapInArrow(fetch_batches, schema).selectExpr(
-        *addresses.columns, "http_status", "CAST(body AS STRING) AS body", "error"
-    )
+    answers = addresses.mapInArrow(fetch_batches, schema)
+    return answers.withColumn("body", F.col("body").cast("string"))
 
 
 def _request_all(
@@ -91,9 +92,17 @@ def _request(url: str | None, open_url: Callable[..., Any], timeout: float) -> _
         return _Answer(None, None, f"{type(error).__name__}: {error}")
 
 
-def outcome(is_array: str) -> str:
-    """SQL that classes an answer by its ``http_status`` and whether its body is a JSON array."""
-    return f"""CASE WHEN http_status IS NULL THEN 'no_answer'
-        WHEN http_status >= 400 THEN 'http_error'
-        WHEN {is_array} THEN 'ok'
-        ELSE 'bad_json' END"""
+def outcome(is_array: Column) -> Column:
+    """The class of an answer, from its ``http_status`` and whether its body is a JSON array."""
+    status = F.col("http_status")
+    return (
+        F.when(status.isNull(), "no_answer")
+        .when(status >= HTTPStatus.BAD_REQUEST.value, "http_error")
+        .when(is_array, "ok")
+        .otherwise("bad_json")
+    )
+
+
+def delivered_body() -> Column:
+    """An answer's ``body``; null if its status is missing or reports an error."""
+    return F.when(F.col("http_status") < HTTPStatus.BAD_REQUEST.value, F.col("body"))

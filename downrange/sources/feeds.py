@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downrange.operators.documents import Field, Kind, read_fields
@@ -25,15 +27,15 @@ class Feed:
     required: tuple[str, ...] = ()
 
     @property
-    def is_complete(self) -> str:
-        """SQL that is true for parsed records with every required value."""
-        return f"({' AND '.join(f'{column} IS NOT NULL' for column in self.required) or 'true'})"
+    def is_complete(self) -> Column:
+        """Whether a parsed record has every required value."""
+        return reduce(and_, map(F.isnotnull, self.required), F.lit(True))
 
     @property
-    def lacking(self) -> str:
-        """SQL for the array of required columns that a parsed record lacks."""
-        names = ", ".join(f"IF({column} IS NULL, '{column}', NULL)" for column in self.required)
-        return f"array_compact(CAST(array({names}) AS ARRAY<STRING>))"
+    def lacking(self) -> Column:
+        """The names of the required values that a parsed record lacks, as an array."""
+        names = (F.when(F.isnull(column), column) for column in self.required)
+        return F.array_compact(F.array(*names).cast("array<string>"))
 
     def field(self, column: str) -> Field:
         """The field that fills a column."""
@@ -53,7 +55,7 @@ class Feed:
         """The feed's unparsed records in a folder, in enough partitions to parse them."""
         return spread(read_table(spark, folder, self.table))
 
-    def stream(self, spark: SparkSession, folder: str, files_per_batch: int | None) -> DataFrame:
+    def stream(self, spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
         """The same as a stream."""
         records = stream_table(spark, folder, self.table, files_per_batch)
         return spread(records, sized_by=read_or_empty(spark, folder, self.table))
@@ -124,7 +126,7 @@ LAUNCH_RECORDS = Feed(
         Field("capsules_json", Kind.LIST, "capsules"),
         Field("launchpad"),
         Field("upcoming", Kind.FLAG),
-        Field("auto_update", Kind.FLAG, if_absent="1"),
+        Field("auto_update", Kind.FLAG, if_absent=1),
         Field("cores", Kind.RECORDS, members=CORE_FIELDS),
     ),
     required=("id", "name", "flight_number", "upcoming"),
@@ -158,8 +160,10 @@ PAYLOAD_RECORDS = Feed(
 
 FEEDS = (ROCKET_RECORDS, LAUNCH_RECORDS, PAYLOAD_RECORDS)
 
-# True for a parsed payload record that names a launch. The id is not trimmed.
-NAMES_A_LAUNCH = "coalesce(launch_id <> '', false)"
+
+def names_a_launch() -> Column:
+    """Whether a parsed payload record names a launch. The id is not trimmed."""
+    return F.coalesce(F.col("launch_id") != "", F.lit(False))
 
 
 class FeedSet(NamedTuple):

@@ -15,12 +15,14 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from downrange.files import Files
+from downrange.functions import computed_once
 from downrange.functions.json_text import element_texts
 from downrange.schemas import Table
 from downrange.sizing import spread
-from downrange.sources.endpoints import outcome
+from downrange.sources.endpoints import delivered_body, outcome
 from downrange.sources.tables import read_table, write_table
 
 MANIFEST = Table(
@@ -36,7 +38,8 @@ MANIFEST = Table(
 )
 
 _ANSWER = ["response_id", "run_id", "feed"]
-_BYTES_PER_TASK = (1 << 20, 64 << 20)
+_LEAST_TASK_BYTES = 1 << 20
+_MOST_TASK_BYTES = 64 << 20
 _BYTES_PER_BATCH = 8 << 20
 
 
@@ -52,20 +55,21 @@ def land(responses: DataFrame, folder: str) -> None:
         def write(name: pa.StringScalar, body: pa.BinaryScalar) -> str | None:
             if not body.is_valid:
                 return None
-            with system.open_output_stream(f"{root}/{attempt}/{name}") as file:
-                file.write(body.as_buffer())
-            return f"{attempt}/{name}"
+            file = f"{attempt}/{name}.json"
+            with system.open_output_stream(f"{root}/{file}") as stream:
+                stream.write(body.as_buffer())
+            return file
 
         for batch in batches:
             files = pa.array(map(write, batch["name"], batch["body"]), pa.string())
             yield batch.drop_columns(["name", "body"]).append_column("file", files)
 
-    answers = spread(responses).selectExpr(
+    answers = spread(responses).select(
         *_ANSWER,
         "http_status",
-        "octet_length(body) AS body_bytes",
-        "concat_ws('.', url_encode(feed), run_id, response_id, 'json') AS name",
-        "CAST(IF(http_status < 400, body, NULL) AS BINARY) AS body",
+        F.octet_length("body").alias("body_bytes"),
+        F.concat_ws(".", F.url_encode("feed"), "run_id", "response_id").alias("name"),
+        delivered_body().cast("binary").alias("body"),
     )
     write_table(answers.mapInArrow(write_files, MANIFEST.ddl), folder, MANIFEST.name)
 
@@ -93,20 +97,20 @@ def read_bodies(spark: SparkSession, folder: str) -> DataFrame:
 
     # The manifest is tiny next to the bodies, so tasks are sized by the bytes that it lists.
     files = read_table(spark, folder, MANIFEST).where("file IS NOT NULL")
-    total = files.selectExpr("coalesce(sum(body_bytes), 0)").first()[0]
-    most, fewest = (total // size + 1 for size in _BYTES_PER_TASK)
-    tasks = max(fewest, min(most, spark.sparkContext.defaultParallelism))
+    total = files.agg(F.sum("body_bytes")).first()[0] or 0
+    busy_cores = min(total // _LEAST_TASK_BYTES, spark.sparkContext.defaultParallelism)
+    tasks = max(busy_cores, total // _MOST_TASK_BYTES + 1)
     return (
         files.repartition(tasks, "response_id")
         .mapInArrow(read_files, MANIFEST.with_columns(body="BINARY").ddl)
-        .selectExpr(*_ANSWER, "CAST(body AS STRING) AS body")
+        .select(*_ANSWER, F.col("body").cast("string"))
     )
 
 
 def split_arrays(bodies: DataFrame) -> DataFrame:
     """The bodies that are one well-formed JSON array, with its elements in order as ``docs``."""
-    docs = f"IF(is_valid_utf8(body), {element_texts('body')}, NULL)"
-    return bodies.selectExpr(*_ANSWER, f"explode(array({docs})) AS docs").where("docs IS NOT NULL")
+    docs = element_texts(F.try_validate_utf8("body"))
+    return bodies.select(*_ANSWER, computed_once(docs).alias("docs")).where("docs IS NOT NULL")
 
 
 def unreadable(folder: str, arrays: DataFrame) -> DataFrame:
@@ -114,7 +118,7 @@ def unreadable(folder: str, arrays: DataFrame) -> DataFrame:
     return (
         read_table(arrays.sparkSession, folder, MANIFEST)
         .join(arrays.select("response_id"), "response_id", "left_anti")
-        .selectExpr("*", f"{outcome(is_array='false')} AS reason")
+        .withColumn("reason", outcome(is_array=F.lit(False)))
     )
 
 

@@ -27,6 +27,11 @@ class Commit:
     facts: dict[str, Any]
 
 
+def number_after(base: Commit | None) -> int:
+    """The number of the commit that follows ``base``, or of the first one."""
+    return base.number + 1 if base else 1
+
+
 class Store:
     """The commit records and version folders below one root."""
 
@@ -56,7 +61,7 @@ class Store:
 
     def publish(self, base: Commit | None, **facts: Any) -> Commit:
         """Record the step after ``base``; raises FileExistsError if there already is one."""
-        commit = Commit(base.number + 1 if base else 1, facts)
+        commit = Commit(number_after(base), facts)
         self._files.create_text(self._record(commit.number), json.dumps(vars(commit)))
         return commit
 

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from downrange.files import Files
 from downrange.schemas import Table
@@ -40,8 +41,8 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """The declared columns without rows."""
-    columns = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in table.columns.items())
-    return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
+    # Unlike an empty list of rows, this lets the optimizer drop whole joins.
+    return spark.range(0).select(F.inline(F.array().cast(f"ARRAY<STRUCT<{table.ddl}>>"))).limit(0)
 
 
 def read_or_empty(spark: SparkSession, folder: str | None, table: Table) -> DataFrame:
@@ -51,13 +52,9 @@ def read_or_empty(spark: SparkSession, folder: str | None, table: Table) -> Data
     return empty_table(spark, table)
 
 
-def stream_table(
-    spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int) -> DataFrame:
     """A table as a stream that delivers each of its files once."""
-    reader = spark.readStream.schema(table.ddl)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
     # The file source takes only folders and patterns; a pattern also covers a single file.
     literal_folder = re.sub(r"([\[\]{}*?\\])", r"\\\1", str(folder))
     return reader.parquet(table_path(literal_folder, f"{{{table.name}}}"))

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from operator import gt, lt
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downrange.functions import named
 from downrange.jobs import job
 from downrange.operators import union_all
 from downrange.operators.skew import join_parent
 from downrange.plans.ingest.flatten import launch_rows
 from downrange.plans.ingest.merges import left_out
 from downrange.schemas import LAUNCH_FEED, LAUNCHES, Table
-from downrange.sources.feeds import FEEDS, LAUNCH_RECORDS, NAMES_A_LAUNCH, PAYLOAD_RECORDS, Feed
+from downrange.sources.feeds import FEEDS, LAUNCH_RECORDS, PAYLOAD_RECORDS, Feed, names_a_launch
 from downrange.sources.tables import read_or_empty, read_table, stream_table, table_path
 from downrange.streaming.live import CATCH_UP, LiveFolder, LiveTable, Pace, Revision, run
 from downrange.workspace import materialize, new_folder, reusable
@@ -78,28 +79,31 @@ def stream_upsert_launches(
         batch = materialize(batch)
         revision.put(LEFT_OUT, left_out(LAUNCH_RECORDS, batch))
         records = batch.where(LAUNCH_RECORDS.is_complete)
-        claims = records.selectExpr("stack(2, 'id', id, 'name', name) AS (field, value)", "seq")
-        won = _put_improvements(revision, LAUNCH_CLAIMS, claims, "max")
+        won = _put_extremes(revision, LAUNCH_CLAIMS, _claims(records), "seq", greatest=True)
 
-        winners = won.groupBy("seq").count().where("count = 2")
+        winners = won.groupBy("seq").count().where(F.col("count") == len(LAUNCHES.unique))
         added = records.join(winners, "seq", "left_semi")
-        current = revision.read(LIVE_LAUNCHES)
         beaten = (
-            current.selectExpr("id", "stack(2, 'id', id, 'name', name) AS (field, value)")
+            _claims(revision.read(LIVE_LAUNCHES))
             .join(won, ["field", "value"], "left_semi")
             .select("id")
             .distinct()
         )
-        revision.put(LIVE_LAUNCHES, added.join(beaten, "id", "full"), remove_if="seq IS NULL")
+        revision.put(LIVE_LAUNCHES, added.join(beaten, "id", "full"), remove_if=F.isnull("seq"))
 
     live = LiveFolder(spark, output or new_folder(spark, "stream"))
     stored = read_table(spark, folder, LAUNCHES)
-    live.seed(LIVE_LAUNCHES, stored.selectExpr("*", "bigint(NULL) AS seq"))
+    live.seed(LIVE_LAUNCHES, stored.withColumn("seq", F.lit(None).cast("bigint")))
     raw = LAUNCH_RECORDS.stream(spark, folder, pace.files_per_batch)
     live.follow(launch_rows(LAUNCH_RECORDS.parse(raw), "seq"), update, pace)
     return live.read(LIVE_LAUNCHES).select("id", "name", "date_unix", "success", "upcoming", "seq")
 
 
+def _claims(launches: DataFrame) -> DataFrame:
+    """Each launch's ``id`` and ``seq``, once for each unique ``field`` with its ``value``."""
+    return launches.unpivot(["id", "seq"], LAUNCHES.unique, "field", "value")
+
+
 @job
 def stream_match_payloads(
     spark: SparkSession, folder: str, output: str | None = None, pace: Pace = CATCH_UP
@@ -113,7 +117,7 @@ def stream_match_payloads(
     def update(revision: Revision, batch: DataFrame) -> None:
         batch = materialize(batch)
         launches = batch.where("is_launch").selectExpr("launch_id", "fetched_at AS seen_at")
-        moved = _put_improvements(revision, SIGHTINGS, launches, "min")
+        moved = _put_extremes(revision, SIGHTINGS, launches, "seen_at", greatest=False)
 
         columns = ("seq", "launch_id", "fetched_at")
         unsettled = revision.read(MATCHES).where("status NOT IN ('stored', 'null_launch_id')")
@@ -126,17 +130,7 @@ def stream_match_payloads(
             .join(wanted, "launch_id", "left_semi")
         )
         known = revision.lookup(SIGHTINGS, wanted).join(stored, "launch_id", "full")
-        status = f"""CASE WHEN NOT {NAMES_A_LAUNCH} THEN 'null_launch_id'
-            WHEN is_stored THEN 'stored'
-            WHEN seen_at <= fetched_at THEN 'ready'
-            WHEN seen_at > fetched_at THEN 'waited'
-            ELSE 'missing_launch' END"""
-        matches = (
-            join_parent(payloads, known, "launch_id", "left")
-            .selectExpr("*", f"{status} AS status")
-            .selectExpr("*", "IF(status IN ('ready', 'waited'), seen_at, NULL) AS launch_seen_at")
-        )
-        revision.put(MATCHES, matches)
+        revision.put(MATCHES, _with_status(join_parent(payloads, known, "launch_id", "left")))
 
     keep = ("seq", "fetched_at")
     raw_launches = LAUNCH_RECORDS.stream(spark, folder, pace.files_per_batch)
@@ -152,14 +146,30 @@ def stream_match_payloads(
     return live.read(MATCHES).drop("fetched_at")
 
 
-def _put_improvements(revision: Revision, live: LiveTable, rows: DataFrame, best: str) -> DataFrame:
-    """Keep the ``best`` (min or max) of a table's one value column; return the changed rows."""
-    (value,) = (column for column in live.table.columns if column not in live.key)
-    better = {"min": "<", "max": ">"}[best]
-    offers = rows.groupBy(*live.key).agg(*named(**{value: f"{best}({value})"}))
-    known = revision.lookup(live, offers).withColumnRenamed(value, "known")
-    compared = offers.join(known, list(live.key), "left")
-    return revision.put(live, compared.where(f"known IS NULL OR {value} {better} known"))
+def _with_status(payloads: DataFrame) -> DataFrame:
+    """Add ``status`` and ``launch_seen_at``, from what is known of each payload's launch."""
+    seen_at, fetched_at = F.col("seen_at"), F.col("fetched_at")
+    status = (
+        F.when(~names_a_launch(), "null_launch_id")
+        .when(F.col("is_stored"), "stored")
+        .when(seen_at <= fetched_at, "ready")
+        .when(seen_at > fetched_at, "waited")
+        .otherwise("missing_launch")
+    )
+    return payloads.withColumns(
+        {"status": status, "launch_seen_at": F.when(status.isin("ready", "waited"), seen_at)}
+    )
+
+
+def _put_extremes(
+    revision: Revision, live: LiveTable, rows: DataFrame, column: str, *, greatest: bool
+) -> DataFrame:
+    """Keep the greatest or the least value of a column per key; return the rows that changed."""
+    extreme, beats = (F.max, gt) if greatest else (F.min, lt)
+    offers = rows.groupBy(*live.key).agg(extreme(column).alias(column))
+    known = revision.lookup(live, offers).withColumnRenamed(column, "known")
+    is_better = F.isnull("known") | beats(F.col(column), F.col("known"))
+    return revision.put(live, offers.join(known, list(live.key), "left").where(is_better))
 
 
 @job
@@ -202,20 +212,23 @@ def stream_feed_health(
 
     def readings(feed: Feed) -> DataFrame:
         raw = feed.stream(spark, folder, pace.files_per_batch)
-        is_payload = feed is PAYLOAD_RECORDS
-        needed = ("launch_id",) if is_payload else feed.required
-        return feed.parse(raw, *needed, keep=("fetched_at", "doc")).selectExpr(
-            f"'{feed.name}' AS feed",
-            "fetched_at",
-            f"{NAMES_A_LAUNCH if is_payload else feed.is_complete} AS usable",
-            "octet_length(doc) AS bytes",
+        if feed is PAYLOAD_RECORDS:
+            needed, usable = ("launch_id",), names_a_launch()
+        else:
+            needed, usable = feed.required, feed.is_complete
+        return feed.parse(raw, *needed, keep=("fetched_at", "doc")).select(
+            F.lit(feed.name).alias("feed"), "fetched_at", "doc", usable.alias("usable")
         )
 
     hours = (
         union_all(readings(feed) for feed in FEEDS)
         .groupBy("feed", F.window("fetched_at", "1 hour"))
-        .agg(*named(records="count(*)", unusable="count_if(NOT usable)", doc_bytes="sum(bytes)"))
-        .selectExpr("*", "window.start AS hour_start")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(~F.col("usable")).alias("unusable"),
+            F.sum(F.octet_length("doc")).alias("doc_bytes"),
+        )
+        .withColumn("hour_start", F.col("window.start"))
     )
     live = LiveFolder(spark, output or new_folder(spark, "stream"))
     live.follow(hours, lambda revision, changed: revision.put(FEED_HEALTH, changed), pace)

@@ -9,13 +9,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from downrange.functions import named
+from downrange.operators.merge import newest_per_key
 from downrange.schemas import Table
-from downrange.sources.store import Store
+from downrange.sources.store import Store, number_after
 from downrange.sources.tables import empty_table, table_path, write_table
 from downrange.workspace import temporary_steps
 
@@ -25,10 +25,13 @@ MAX_LAYERS = 32
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream runs: until it has caught up, or for good with a trigger ``interval``."""
+    """How a stream runs: until it has caught up, or for good with a trigger ``interval``.
+
+    A long backlog is worked off ``files_per_batch`` at a time, so that a stop loses little.
+    """
 
     interval: str | None = None
-    files_per_batch: int | None = None
+    files_per_batch: int = 10_000
 
 
 CATCH_UP = Pace()
@@ -72,7 +75,7 @@ class Revision:
         rows = reader.parquet(oldest)
         if newer:
             rows = _overlay(rows, reader.parquet(*newer), live.key)
-        return rows.where("NOT _removed").selectExpr(*live.table.columns)
+        return rows.where("NOT _removed").select(*live.table.columns)
 
     def lookup(self, live: LiveTable, wanted: DataFrame) -> DataFrame:
         """The current rows whose key is among the distinct keys of ``wanted``.
@@ -82,41 +85,43 @@ class Revision:
         """
         return _match_keys(self.read(live), wanted, live.key, "left_semi")
 
-    def put(self, live: LiveTable, rows: DataFrame, remove_if: str = "false") -> DataFrame:
+    def put(self, live: LiveTable, rows: DataFrame, remove_if: Column | bool = False) -> DataFrame:
         """Write one row per changed key and return them as read back.
 
         Rows that meet ``remove_if`` take their key out. Call once per table and revision.
         """
-        name = live.table.name
-        number = self._base.number + 1 if self._base else 1
-
-        def write_layer(layer: DataFrame, version: str, removed: str) -> DataFrame:
-            marks = (f"{number}L AS _commit", f"{removed} AS _removed")
-            marked = layer.selectExpr(*live.table.columns, *marks)
-            return write_table(marked, self._store.path(version), name)
-
-        versions = self._layers.get(name, [])
+        versions = self._layers.get(live.table.name, [])
         if len(versions) >= MAX_LAYERS:
             versions = [self._store.new_version()]
-            write_layer(self.read(live), versions[0], "false")
-        written = write_layer(rows, self._version, remove_if)
-        self._layers[name] = [*versions, self._version]
-        return written.selectExpr(*live.table.columns)
+            self._write_layer(live, self.read(live), versions[0], removed=False)
+        written = self._write_layer(live, rows, self._version, remove_if)
+        self._layers[live.table.name] = [*versions, self._version]
+        return written.select(*live.table.columns)
 
     def publish(self, micro_batch: int) -> None:
         """Make all changes visible at once."""
         self._store.publish(self._base, micro_batch=micro_batch, layers=self._layers)
 
+    def _write_layer(
+        self, live: LiveTable, rows: DataFrame, version: str, removed: Column | bool
+    ) -> DataFrame:
+        layer = rows.select(
+            *live.table.columns,
+            F.lit(number_after(self._base)).cast("bigint").alias("_commit"),
+            F.lit(removed).alias("_removed"),
+        )
+        return write_table(layer, self._store.path(version), live.table.name)
+
 
 def _overlay(rows: DataFrame, changes: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    newest = changes.groupBy(*key).agg(*named(row="max_by(struct(*), _commit)")).select("row.*")
+    newest = newest_per_key(changes, key, "_commit")
     return _match_keys(rows, changes, key, "left_anti").unionByName(newest)
 
 
 def _match_keys(rows: DataFrame, others: DataFrame, key: tuple[str, ...], how: str) -> DataFrame:
     """A semi or anti join in which null is a key like any other."""
-    keys = others.selectExpr(*(f"{column} AS other_{column}" for column in key))
-    return rows.join(keys, [F.expr(f"{column} <=> other_{column}") for column in key], how)
+    keys = others.select(*(F.col(column).alias(f"other_{column}") for column in key))
+    return rows.join(keys, [F.equal_null(column, f"other_{column}") for column in key], how)
 
 
 class LiveFolder:

@@ -7,17 +7,18 @@ that it supersedes and rewrites only the result rows that those or their success
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from downrange.functions import named
 from downrange.functions.dates import days_between, mean_gap_days, written_date
 from downrange.functions.labels import labels_in
 from downrange.functions.ratios import percent
 from downrange.jobs import job
+from downrange.operators.merge import newest_per_key
 from downrange.operators.ordered import Previous, scan_in_order
 from downrange.operators.skew import join_parent
 from downrange.plans.facts import COMPLETED
 from downrange.schemas import Table
-from downrange.sources.feeds import LAUNCH_RECORDS, NAMES_A_LAUNCH, PAYLOAD_RECORDS
+from downrange.sources.feeds import LAUNCH_RECORDS, PAYLOAD_RECORDS, names_a_launch
 from downrange.streaming.live import CATCH_UP, LiveFolder, LiveTable, Pace, Revision
 from downrange.workspace import materialize, new_folder, reusable
 
@@ -59,21 +60,23 @@ def stream_failure_rate_by_year(
 
     def update(revision: Revision, batch: DataFrame) -> None:
         changes = _supersede(revision, LAUNCH_OUTCOMES, batch).where(COMPLETED)
-        amounts = changes.select("year", *named(failures="IF(success = 0, sign, 0)", total="sign"))
-        _add_to_totals(revision, YEAR_TOTALS, amounts, empty="total = 0")
+        sign = F.col("sign")
+        failures = F.when(F.col("success") == 0, sign).otherwise(0)
+        amounts = changes.select("year", failures.alias("failures"), sign.alias("total"))
+        _add_to_totals(revision, YEAR_TOTALS, amounts, count="total")
 
     raw = LAUNCH_RECORDS.stream(spark, folder, pace.files_per_batch)
-    records = LAUNCH_RECORDS.parse(raw, "id", "date_utc", "upcoming", "success").selectExpr(
-        "id", "seq", f"year({written_date('date_utc')}) AS year", "upcoming", "success"
+    records = LAUNCH_RECORDS.parse(raw, "id", "date_utc", "upcoming", "success").select(
+        "id", "seq", F.year(written_date("date_utc")).alias("year"), "upcoming", "success"
     )
     live = LiveFolder(spark, output or new_folder(spark, "stream"))
     live.follow(records.where("id IS NOT NULL"), update, pace)
-    return live.read(YEAR_TOTALS).selectExpr(
+    return live.read(YEAR_TOTALS).select(
         "year",
         "failures",
-        "total - failures AS successes",
+        (F.col("total") - F.col("failures")).alias("successes"),
         "total",
-        f"{percent('failures', 'total')} AS failure_rate_pct",
+        percent("failures", "total").alias("failure_rate_pct"),
     )
 
 
@@ -85,19 +88,16 @@ def stream_customer_counts(
 
     def update(revision: Revision, batch: DataFrame) -> None:
         changes = _supersede(revision, PAYLOAD_CUSTOMERS, batch)
-        amounts = changes.selectExpr("explode(customers) AS customer", "sign AS payload_count")
-        _add_to_totals(revision, CUSTOMER_TOTALS, amounts, empty="payload_count = 0")
+        amounts = changes.select(F.explode("customers"), "sign").toDF("customer", "payload_count")
+        _add_to_totals(revision, CUSTOMER_TOTALS, amounts, count="payload_count")
 
     raw = PAYLOAD_RECORDS.stream(spark, folder, pace.files_per_batch)
+    # Nothing can revise a record without an id, so it is known by its seq.
+    key = F.coalesce(F.concat(F.lit("id "), "id"), F.concat(F.lit("seq "), "seq"))
     records = (
         PAYLOAD_RECORDS.parse(raw, "id", "launch_id", "customers_json")
-        .where(NAMES_A_LAUNCH)
-        .selectExpr(
-            # Nothing can revise a record without an id, so it is known by its seq.
-            "coalesce('id ' || id, 'seq ' || seq) AS id",
-            "seq",
-            f"{labels_in('customers_json')} AS customers",
-        )
+        .where(names_a_launch())
+        .select(key.alias("id"), "seq", labels_in("customers_json").alias("customers"))
     )
     live = LiveFolder(spark, output or new_folder(spark, "stream"))
     live.follow(records, update, pace)
@@ -119,18 +119,16 @@ def stream_core_turnaround(
             flights, ["core_id"], ["date_unix", "id", "pos"], previous_unix=Previous("date_unix")
         )
         cores = gaps.groupBy("core_id").agg(
-            *named(
-                flights="count(*)",
-                last_unix="max(date_unix)",
-                mean_gap_days=mean_gap_days("date_unix"),
-                min_gap_days=f"min({days_between('previous_unix', 'date_unix')})",
-            )
+            F.count("*").alias("flights"),
+            F.max("date_unix").alias("last_unix"),
+            mean_gap_days("date_unix").alias("mean_gap_days"),
+            F.min(days_between("previous_unix", "date_unix")).alias("min_gap_days"),
         )
-        revision.put(CORE_TURNAROUND, touched.join(cores, "core_id", "left"), "flights IS NULL")
+        revision.put(CORE_TURNAROUND, touched.join(cores, "core_id", "left"), F.isnull("flights"))
 
     raw = LAUNCH_RECORDS.stream(spark, folder, pace.files_per_batch)
-    records = LAUNCH_RECORDS.parse(raw, "id", "date_unix", "cores").selectExpr(
-        "id", "seq", "date_unix", "cores.core_id AS core_ids"
+    records = LAUNCH_RECORDS.parse(raw, "id", "date_unix", "cores").select(
+        "id", "seq", "date_unix", F.col("cores.core_id").alias("core_ids")
     )
     live = LiveFolder(spark, output or new_folder(spark, "stream"))
     live.follow(records.where("id IS NOT NULL"), update, pace)
@@ -140,27 +138,25 @@ def stream_core_turnaround(
 def _flights(launches: DataFrame) -> DataFrame:
     return (
         launches.where("date_unix IS NOT NULL")
-        .selectExpr("id", "date_unix", "posexplode(core_ids) AS (pos, core_id)")
+        .select("id", "date_unix", F.posexplode("core_ids").alias("pos", "core_id"))
         .where("core_id IS NOT NULL")
     )
 
 
 def _supersede(revision: Revision, versions: LiveTable, batch: DataFrame) -> DataFrame:
     """Store a batch's newer versions; return them with ``sign`` 1 and the old ones with -1."""
-    latest = materialize(
-        batch.groupBy("id").agg(*named(row="max_by(struct(*), seq)")).select("row.*")
-    )
+    latest = materialize(newest_per_key(batch, versions.key, "seq"))
     before = revision.lookup(versions, latest)
     compared = latest.join(before.selectExpr("id", "seq AS known_seq"), "id", "left")
     added = revision.put(versions, compared.where("known_seq IS NULL OR seq > known_seq"))
     withdrawn = before.join(added.select("id"), "id", "left_semi")
-    return added.selectExpr("*", "1L AS sign").unionByName(withdrawn.selectExpr("*", "-1L AS sign"))
+    return added.withColumn("sign", F.lit(1)).unionByName(withdrawn.withColumn("sign", F.lit(-1)))
 
 
-def _add_to_totals(revision: Revision, totals: LiveTable, amounts: DataFrame, empty: str) -> None:
-    """Add signed amounts to their totals, and remove the totals that become ``empty``."""
+def _add_to_totals(revision: Revision, totals: LiveTable, amounts: DataFrame, count: str) -> None:
+    """Add signed amounts to their totals, and remove those whose ``count`` falls to zero."""
     (key,) = totals.key
-    sums = named(**{column: f"sum({column})" for column in totals.table.columns if column != key})
+    sums = [F.sum(column).alias(column) for column in totals.table.columns if column != key]
     changes = amounts.groupBy(key).agg(*sums)
     updated = changes.unionByName(revision.lookup(totals, changes)).groupBy(key).agg(*sums)
-    revision.put(totals, updated, remove_if=empty)
+    revision.put(totals, updated, remove_if=F.col(count) == 0)

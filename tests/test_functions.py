@@ -22,7 +22,7 @@ def texts(spark, values):
 
 
 def evaluate(spark, expression, values):
-    return dict(texts(spark, values).selectExpr("doc", expression).collect())
+    return dict(texts(spark, values).select("doc", expression).collect())
 
 
 def field_values(spark, field, values):
@@ -58,7 +58,7 @@ def test_lists_keep_their_content_and_default_to_empty(spark):
 
 def test_only_an_absent_key_gets_the_default(spark):
     docs = {"{}": 1, '{"x": null}': None, '{"x": false}': 0, '{"inner": {"x": false}}': 1}
-    rows = read_fields(texts(spark, docs), [Field("x", Kind.FLAG, if_absent="1")], keep=["doc"])
+    rows = read_fields(texts(spark, docs), [Field("x", Kind.FLAG, if_absent=1)], keep=["doc"])
     assert dict(rows.collect()) == docs
 
 
@@ -96,16 +96,16 @@ def test_labels(spark):
 @pytest.mark.parametrize(
     ("precision", "expected"),
     [
-        ("'HOUR'", (2020, 12, 31)),
-        ("'month'", (2020, 12, None)),
-        ("' day'", (2020, None, None)),
-        ("'minute'", (2020, None, None)),
-        ("string(NULL)", (2020, None, None)),
+        ("HOUR", (2020, 12, 31)),
+        ("month", (2020, 12, None)),
+        (" day", (2020, None, None)),
+        ("minute", (2020, None, None)),
+        (None, (2020, None, None)),
     ],
 )
 def test_date_parts_are_as_written_and_follow_the_precision(spark, precision, expected):
-    parts = date_parts("doc", precision).values()
-    assert texts(spark, ["2020-12-31T23:30:00-05:00"]).selectExpr(*parts).first() == expected
+    parts = date_parts("doc", F.lit(precision).cast("string")).values()
+    assert texts(spark, ["2020-12-31T23:30:00-05:00"]).select(*parts).first() == expected
 
 
 def test_instants(spark):
@@ -121,5 +121,6 @@ def test_instants(spark):
 
 
 def test_percentages_go_up_at_an_exact_half(spark):
-    ratios = [percent("1", "32"), percent("201", "20000"), percent("1", "16", 1), percent("0", "0")]
-    assert spark.range(1).selectExpr(*ratios).first() == (3.13, 1.01, 6.3, None)
+    cases = [(1, 32, 2), (201, 20_000, 2), (1, 16, 1), (0, 0, 2)]
+    ratios = [percent(F.lit(part), F.lit(whole), places) for part, whole, places in cases]
+    assert spark.range(1).select(*ratios).first() == (3.13, 1.01, 6.3, None)

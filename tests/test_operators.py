@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from downrange.operators.merge import upsert
 from downrange.operators.ordered import GroupSum, Previous, RunningSum, scan_in_order
@@ -42,9 +43,9 @@ def test_ordered_scan_equals_a_loop(spark, readings, any_size, by, descending):
         ["time", "id"],
         descending=descending,
         known=Previous("value"),
-        before=Previous("struct(value)"),
-        running=RunningSum("coalesce(value, 0)"),
-        size=GroupSum("1"),
+        before=Previous(F.struct("value")),
+        running=RunningSum(F.zeroifnull("value")),
+        size=GroupSum(F.lit(1)),
     )
 
     expected = []
@@ -79,7 +80,8 @@ def test_null_can_be_a_hot_key(spark, as_if_huge):
 
 def test_percentiles_equal_numpy(spark, readings, any_size):
     rows = [*readings, ("no values", None, 0, 0), ("one value", 3, 0, 0)]
-    result = exact_percentiles(frame(spark, rows), ["key"], "double(time)", p50=0.5, p90=0.9)
+    value = F.col("time").cast("double")
+    result = exact_percentiles(frame(spark, rows), ["key"], value, p50=0.5, p90=0.9)
 
     expected = []
     for key in {row[0] for row in rows}:

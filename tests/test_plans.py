@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from downrange.jobs import all_jobs
 from downrange.operators.ordered import with_slices
@@ -69,7 +70,7 @@ def test_a_hot_key_is_salted_evenly(one_hot_key):
 
 
 def test_a_hot_group_is_sliced_evenly_despite_ties(one_hot_key):
-    sliced = with_slices(one_hot_key, find_hot_keys(one_hot_key, ["key"]), "struct(time, id)")
+    sliced = with_slices(one_hot_key, find_hot_keys(one_hot_key, ["key"]), F.struct("time", "id"))
     assert sliced.groupBy("key", "_slice").count().selectExpr("max(count)").first()[0] < 2_500
 
 
