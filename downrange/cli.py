@@ -24,6 +24,8 @@ from downrange.sources.tables import MissingTableError, write_table
 from downrange.streaming.live import Pace
 from downrange.workspace import new_folder, temporary_steps
 
+_FETCHED = [f"{feed.name}_fetched" for feed in FEEDS]
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
@@ -55,6 +57,9 @@ def _parser() -> argparse.ArgumentParser:
         refresh.add_argument(f"--{feed.name}", required=True, nargs="+", metavar="URL")
     refresh.add_argument("--output", help="a new folder for the reports")
 
+    history = add("history", _history)
+    history.add_argument("store")
+
     report = add("report", _report)
     report.add_argument("source", help=source_help)
     report.add_argument("--output", help="a new folder for the reports")
@@ -85,10 +90,17 @@ def _refresh(arguments: argparse.Namespace) -> None:
     tables = load_from_endpoints(addresses, arguments.store)
     ledger = Loader(spark, arguments.store).ledger()
     newest = ledger.orderBy(F.desc("batch_id")).limit(1)
-    _show(newest.select("batch_id", *(f"{feed.name}_fetched" for feed in FEEDS)))
+    _show(newest.select("batch_id", *_FETCHED))
     _print_reports(spark, tables, arguments.output)
 
 
+def _history(arguments: argparse.Namespace) -> None:
+    """List the newest batches of a store, each with the folder of the tables after its commit."""
+    batches = Loader(build_session(), arguments.store).history()
+    newest = batches.orderBy(F.desc("commit"), F.desc("batch_id"))
+    newest.select("batch_id", *_FETCHED, "accepted", "reasons", "folder").show(truncate=False)
+
+
 def _report(arguments: argparse.Namespace) -> None:
     """Write and print the four headline reports and the chart slices."""
     spark = build_session()

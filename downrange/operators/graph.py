@@ -89,7 +89,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         .agg(F.sum(F.when(F.col("end") == "source", F.col("weight"))).alias("outgoing"))
         .withColumn("number", F.monotonically_increasing_id())
     )
-    join_links = _joiner(materialize(_links_with_pool(edges, nodes, damping)), "source")
+    join_links = _joiner(materialize(_links_with_pool(edges, nodes, damping)))
 
     pool = F.lit(_POOL).cast("bigint")
     carried = F.col("share") * F.col("score")
@@ -134,13 +134,18 @@ def _links_with_pool(edges: DataFrame, nodes: DataFrame, damping: float) -> Data
     return between_nodes.unionByName(from_pool).withColumn("pooled", pooled).drop("outgoing")
 
 
-def _joiner(children: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """A join of fixed children with changing parents, whose hot keys are salted only once."""
-    hot = find_hot_keys(children, [key])
+def _joiner(links: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A join of the links with one value per ``source``, for which hubs are salted only once.
+
+    The hint keeps the links partitioned, so that the steps between two writes share one
+    shuffle of them.
+    """
+    hot = find_hot_keys(links, ["source"])
     if hot is None:
-        return lambda parents: children.join(parents, key)
-    salted = materialize(hot.salt(children))
-    return lambda parents: salted.join(hot.replicate(parents), [key, "_salt"])
+        return lambda values: links.join(values.hint("shuffle_hash"), "source")
+    salted = materialize(hot.salt(links))
+    keys = ["source", "_salt"]
+    return lambda values: salted.join(hot.replicate(values).hint("shuffle_hash"), keys)
 
 
 def hops_from(edges: DataFrame, starts: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ MAX_HOT_KEYS = 10_000
 MAX_PIECES = 30_000
 _SAMPLED_PER_TASK = 20
 
+# Several pieces may hash to the same task, so each is only a part of a task's share.
+_PIECES_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -69,7 +72,7 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys | None:
     sizes = found["row_count"].to_pylist()
     if not sizes:
         return None
-    piece_rows = max(limit, math.ceil(sum(sizes) / MAX_PIECES))
+    piece_rows = math.ceil(max(limit / _PIECES_PER_TASK, sum(sizes) / MAX_PIECES))
     pieces = spark.createDataFrame(found).select(
         "_hot_key", F.ceil(F.col("row_count") / piece_rows).alias("_pieces")
     )

@@ -28,7 +28,7 @@ from downrange.plans.ingest.core_ids import count_cores, numbered_cores
 from downrange.plans.ingest.flatten import date_rows, launch_rows
 from downrange.schemas import LAUNCH_DATES, LAUNCHES, ROCKETS
 from downrange.sources.feeds import FeedSet, names_a_launch
-from downrange.workspace import materialize
+from downrange.workspace import materialize, run_together
 
 SKIPPED_PAYLOADS = "skipped_payloads"
 
@@ -42,22 +42,25 @@ class Merge:
         self._stored = stored
         self._records = records
         self._core_id = core_id
+        self._tenures = materialize(_tenures(stored["launches"], records.launches))
+        self._replaced = self._tenures.where("seq IS NULL").select("id")
+        self._untouched = stored["launches"].join(self._replaced, "id", "left_anti")
+        standing = self._tenures.where("ended IS NULL")
+        self._staying = records.launches.join(standing, "seq", "left_semi")
 
     def tables(self) -> dict[str, DataFrame]:
         """The five tables after the records, and the list of skipped payloads, by name."""
-        stored, records, position = self._stored, self._records, F.struct(*_ORDER)
-        staying = records.launches.join(self._tenures.where("ended IS NULL"), "seq", "left_semi")
-        dates = date_rows(records.launches, *_ORDER)
-        old_cores = delete_matching(stored["launch_cores"], self._replaced, "launch_id")
-        new_cores = numbered_cores(records.launches, staying, self._core_id, _ORDER)
-        return {
-            "rockets": upsert(stored["rockets"], records.rockets, ROCKETS.unique, position),
-            "launches": self._untouched.unionByName(launch_rows(staying, "seq")),
-            "launch_dates": upsert(stored["launch_dates"], dates, LAUNCH_DATES.unique, position),
-            "launch_cores": old_cores.unionByName(new_cores),
-            "payloads": self._payloads(),
-            SKIPPED_PAYLOADS: skip_reasons(self._placements.where("NOT accepted")),
+        builders = {
+            "rockets": self._rockets,
+            "launches": self._launches,
+            "launch_dates": self._dates,
+            "launch_cores": self._cores,
+            "payloads": self._payloads,
         }
+        # Planning a large table looks for its hot keys, which is a Spark job in itself.
+        built = run_together(self._tenures.sparkSession, *builders.values())
+        skipped = skip_reasons(self._placements.where("NOT accepted"))
+        return dict(zip(builders, built, strict=True)) | {SKIPPED_PAYLOADS: skipped}
 
     def last_core_id(self) -> int:
         """The highest core row id issued once all records are applied."""
@@ -83,53 +86,25 @@ class Merge:
         )
         return steps.join(sizes, "step")
 
-    @cached_property
-    def _tenures(self) -> DataFrame:
-        """``id``, ``seq``, ``began`` and ``ended`` of the launches that the records touch.
+    def _rockets(self) -> DataFrame:
+        records = self._records.rockets
+        return upsert(self._stored["rockets"], records, ROCKETS.unique, F.struct(*_ORDER))
 
-        These are the records still standing at the end of their own step, and the stored
-        launches that get replaced, which have neither ``seq`` nor ``began``. A tenure ends in
-        the first later step that claims its id or name.
-        """
-        records = self._records.launches
-        standing = _claims(records, "id").join(_claims(records, "name").drop("step"), "seq")
-        ended = F.least("next_id_step", "next_name_step")
-        fed = standing.select("id", "seq", F.col("step").alias("began"), ended.alias("ended"))
-        claimed = first_claims(self._stored["launches"], records, LAUNCHES.unique, "step")
-        old = claimed.select("id", F.col("claimed").alias("ended"))
-        return materialize(fed.unionByName(old, allowMissingColumns=True))
+    def _launches(self) -> DataFrame:
+        return self._untouched.unionByName(launch_rows(self._staying, "seq"))
 
-    @cached_property
-    def _replaced(self) -> DataFrame:
-        return self._tenures.where("seq IS NULL").select("id")
+    def _dates(self) -> DataFrame:
+        records = date_rows(self._records.launches, *_ORDER)
+        return upsert(self._stored["launch_dates"], records, LAUNCH_DATES.unique, F.struct(*_ORDER))
 
-    @cached_property
-    def _untouched(self) -> DataFrame:
-        return self._stored["launches"].join(self._replaced, "id", "left_anti")
+    def _cores(self) -> DataFrame:
+        old = delete_matching(self._stored["launch_cores"], self._replaced, "launch_id")
+        new = numbered_cores(self._records.launches, self._staying, self._core_id, _ORDER)
+        return old.unionByName(new)
 
     @cached_property
     def _placements(self) -> DataFrame:
-        """Per payload record: whether its launch stood in its step, and whether it still stands."""
-
-        def covers_step(span: Column) -> Column:
-            began, ended, step = span["began"], span["ended"], F.col("step")
-            return (began.isNull() | (began <= step)) & (ended.isNull() | (step < ended))
-
-        # A launch has at most one span per step.
-        spans = F.collect_list(F.struct("began", "ended"))
-        always = F.array(F.struct(F.lit(None).alias("began"), F.lit(None).alias("ended")))
-        changing = self._tenures.groupBy("id").agg(spans)
-        launches = changing.union(self._untouched.select("id", always)).toDF("launch_id", "spans")
-        keys = self._records.payloads.select(*_ORDER, "id", "launch_id")
-        return materialize(
-            join_parent(keys, launches, "launch_id", "left")
-            .withColumn("span", F.get(F.filter("spans", covers_step), 0))
-            .select(
-                *keys.columns,
-                (names_a_launch() & F.isnotnull("span")).alias("accepted"),
-                F.isnull("span.ended").alias("still_linked"),
-            )
-        )
+        return materialize(_place_payloads(self._records.payloads, self._tenures, self._untouched))
 
     def _payloads(self) -> DataFrame:
         stored, accepted = self._stored["payloads"], self._placements.where("accepted")
@@ -178,6 +153,21 @@ def skip_reasons(skipped: DataFrame) -> DataFrame:
     )
 
 
+def _tenures(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """``id``, ``seq``, ``began`` and ``ended`` of the launches that the records touch.
+
+    These are the records still standing at the end of their own step, and the stored
+    launches that get replaced, which have neither ``seq`` nor ``began``. A tenure ends in
+    the first later step that claims its id or name.
+    """
+    standing = _claims(records, "id").join(_claims(records, "name").drop("step"), "seq")
+    ended = F.least("next_id_step", "next_name_step")
+    fed = standing.select("id", "seq", F.col("step").alias("began"), ended.alias("ended"))
+    claimed = first_claims(stored, records, LAUNCHES.unique, "step")
+    old = claimed.select("id", F.col("claimed").alias("ended"))
+    return fed.unionByName(old, allowMissingColumns=True)
+
+
 def _claims(records: DataFrame, key: str) -> DataFrame:
     """The last record to claim each key in each step, and the next step to claim it again."""
     # One row per key and step reaches the window, however often the key was sent.
@@ -189,6 +179,29 @@ def _claims(records: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _place_payloads(payloads: DataFrame, tenures: DataFrame, untouched: DataFrame) -> DataFrame:
+    """Per payload record: whether its launch stood in its step, and whether it still stands."""
+
+    def covers_step(span: Column) -> Column:
+        began, ended, step = span["began"], span["ended"], F.col("step")
+        return (began.isNull() | (began <= step)) & (ended.isNull() | (step < ended))
+
+    # A launch has at most one span per step.
+    changing = tenures.groupBy("id").agg(F.collect_list(F.struct("began", "ended")))
+    always = F.array(F.struct(F.lit(None).alias("began"), F.lit(None).alias("ended")))
+    launches = changing.union(untouched.select("id", always)).toDF("launch_id", "spans")
+    keys = payloads.select(*_ORDER, "id", "launch_id")
+    return (
+        join_parent(keys, launches, "launch_id", "left")
+        .withColumn("span", F.get(F.filter("spans", covers_step), 0))
+        .select(
+            *keys.columns,
+            (names_a_launch() & F.isnotnull("span")).alias("accepted"),
+            F.isnull("span.ended").alias("still_linked"),
+        )
+    )
+
+
 def _change(rows: DataFrame, step: str | None, **amounts: Column | int) -> DataFrame:
     """What each row adds to the four counters, in the step that a column names or before all."""
     counters = ("launches", "cores", "payloads", "core_ids")

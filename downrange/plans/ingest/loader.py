@@ -186,6 +186,12 @@ class Loader:
         """Every finished batch: its records per feed, its fate and the commit that holds it."""
         return read_table(self._spark, self.audit_folder(), BATCHES)
 
+    def history(self) -> DataFrame:
+        """The ledger with the ``folder`` of each commit's tables, for reports as of that time."""
+        folder = F.concat(F.lit(self._store.path("")), "tables")
+        commits = self._store.history("tables: STRING").select("commit", folder.alias("folder"))
+        return join_parent(self.ledger(), commits, "commit")
+
     def _current(self) -> State:
         commit = self._store.latest()
         if commit is None:

@@ -50,6 +50,21 @@ def test_refresh_reports_and_a_bad_feed_changes_nothing(spark, feed_files, tmp_p
     assert main(["sql", store, "SELECT count(*) AS launches FROM launches"]) == 0
     assert "|3|" in printed(capsys)
 
+    assert main(["history", store]) == 0
+    assert f"|1|1|3|1|true|[]|{store}/versions/" in printed(capsys)
+
+
+def test_later_pages_of_a_feed_replace_earlier_ones(spark, feed_files, tmp_path, capsys):
+    pages = [tmp_path / "second.json", tmp_path / "first.json"]
+    for page, name in zip(pages, ["Old name", "New name"]):
+        page.write_text(json.dumps([launch_record("a", name)]))
+    store, (rockets, _, payloads) = str(tmp_path / "store"), feed_files
+    launches = ["--launches", *(page.as_uri() for page in pages)]
+
+    assert main(["refresh", store, rockets, payloads, *launches]) == 0
+    assert main(["sql", store, "SELECT id, name FROM launches"]) == 0
+    assert "|a|Newname|" in printed(capsys)
+
 
 def test_run_saves_the_result_of_a_job(spark, sample_data, tmp_path):
     tables = str(sample_data / "sf0.001")

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from downrange.functions.duckdb_sql import labels
+from downrange.functions.duckdb_sql import labels, strings
 from downrange.operators.graph import connected_components, hops_from
 from downrange.plans.entities.aliases import organisation_aliases, resolve_organisation_aliases
 from downrange.plans.entities.networks import (
@@ -129,6 +129,19 @@ def test_hops_take_the_shortest_way_through_cycles(spark):
     assert_same_rows(result.collect(), distances(edges, 0).items())
 
 
+def test_resolving_aliases_keeps_every_mention(spark, folder):
+    lists = f"list_concat({strings('customers_json')}, {strings('manufacturers_json')})"
+    spellings = query(f"SELECT unnest({lists}) FROM payloads", folder).fetchall()
+    expected = Counter(spelling for (spelling,) in spellings if spelling.strip())
+
+    mapping = organisation_aliases(spark, folder)
+    assert_same_rows(mapping.select("spelling", "mentions").collect(), expected.items())
+    ranking = resolve_organisation_aliases(spark, folder).collect()
+    totals = mapping.groupBy("organisation").sum("mentions").collect()
+    assert_same_rows([(row.organisation, row.mentions) for row in ranking], totals)
+    assert [row.place for row in ranking] == list(range(1, len(ranking) + 1))
+
+
 def test_spellings_of_one_organisation_merge_and_others_do_not(spark, tmp_path):
     # Made-up organisations, each with its usual count and its other spellings.
     organisations = {

@@ -35,7 +35,8 @@ def test_a_lookup_of_one_year_opens_no_other_folder(spark, awkward_tables, tmp_p
     write_clustered(spark, awkward_tables, str(tmp_path))
     for file in (tmp_path / "launches.parquet").glob("year=*/part-*.parquet"):
         if file.parent.name != "year=2018":
-            file.write_text("corrupted on purpose, so that opening this file fails")
+            # Made up for the test, so that opening the file would fail.
+            file.write_text("no Parquet")
 
     found, expected = (
         read_table(spark, folder, LAUNCHES).where("year = 2018").collect()

@@ -87,10 +87,9 @@ def test_a_commit_per_batch_holds_the_tracked_sizes(spark, awkward_tables, tmp_p
     model = StoreModel(awkward_tables)
     assert_tables_match(loader.tables_folder(), model)
     assert Store(spark, tmp_path).latest().number == len(model.ledger)
-    history = Store(spark, tmp_path).history("tables: STRING")
-    for row in loader.ledger().join(history, "commit").collect():
+    for row in loader.history().collect():
         names = ("launches", "launch_cores", "payloads")
-        sizes = [len(read_rows(tmp_path / row.tables, name)) for name in names]
+        sizes = [len(read_rows(row.folder, name)) for name in names]
         assert sizes == [row.launch_rows, row.core_rows, row.payload_rows]
 
 

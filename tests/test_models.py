@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -114,6 +115,54 @@ def test_orbit_families_are_tight(spark, folder):
     assert ((points - centres[result.family]) ** 2).sum() <= 0.15 * (points**2).sum()
 
 
+@pytest.fixture(scope="module")
+def planted(tmp_path_factory):
+    """Eight made-up orbit classes with their own masses; a third of the rows are copies of one."""
+    draw = random.Random(6)
+    classes = list(product((400, 30_000), (10, 40, 70, 100)))
+
+    def payload(number):
+        height, inclination = draw.choice(classes)
+        return {
+            "id": f"P{number}",
+            "orbit": f"{height} km at {inclination}",
+            "apoapsis_km": height * draw.uniform(1, 1.1),
+            "periapsis_km": height * draw.uniform(0.9, 1),
+            "inclination_deg": inclination + draw.uniform(-1, 1),
+            "mass_kg": inclination**2 * draw.uniform(0.9, 1.1),
+        }
+
+    payloads = [payload(number) for number in range(1000)]
+    payloads += [payloads[0] | {"id": None}] * 500
+    payloads += [{}, {"id": "", "apoapsis_km": -1.0, "mass_kg": 0.0}, payload(7) | {"orbit": None}]
+    return write_tables(tmp_path_factory.mktemp("planted"), payloads=payloads)
+
+
+def test_planted_orbit_classes_are_learnt(spark, planted):
+    _, test = train_and_test(infer_payload_orbit(spark, planted).toPandas())
+    assert len(test) == 300
+    assert (test.orbit == test.predicted_orbit).mean() > 0.95
+
+
+def test_planted_masses_are_learnt(spark, planted):
+    result = impute_payload_mass(spark, planted).toPandas()
+    _, test = train_and_test(result)
+    assert len(result) == 1503
+    assert np.log(test.predicted_kg / test.mass_kg).abs().mean() < 0.1
+
+
+def test_planted_orbit_families_are_found(spark, planted):
+    rows = cluster_orbits(spark, planted).collect()
+    found = {(row.apoapsis_km > 1000, round(row.inclination_deg, -1), row.family) for row in rows}
+    assert sorted(family for *_, family in found) == list(range(8))
+
+
+def test_odd_payloads_all_get_a_score(spark, awkward_tables, any_size):
+    scores = [row.score for row in flag_unusual_payloads(spark, awkward_tables).collect()]
+    assert len(scores) == len(read_rows(awkward_tables, "payloads"))
+    assert all(0 <= score < math.inf for score in scores)
+
+
 def test_planted_entry_errors_are_flagged_with_their_reason(spark, tmp_path):
     draw = random.Random(5)
 

@@ -74,7 +74,7 @@ def test_salted_join_equals_a_plain_join(spark, readings, as_if_huge, how):
 def test_null_can_be_a_hot_key(spark, as_if_huge):
     rows = spark.range(90).selectExpr("IF(id < 30, NULL, id) AS key")
     marked = find_hot_keys(rows, ["key"]).mark(rows, "inner")
-    assert marked.select("key", "_pieces").distinct().collect() == [(None, 4)]
+    assert marked.select("key", "_pieces").distinct().collect() == [(None, 15)]
     assert find_hot_keys(rows.where("key IS NOT NULL"), ["key"]) is None
 
 

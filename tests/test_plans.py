@@ -66,12 +66,12 @@ def test_exploded_spellings_are_never_broadcast(spark, plan_of):
 
 def test_a_hot_key_is_salted_evenly(one_hot_key):
     pieces = find_hot_keys(one_hot_key, ["key"]).salt(one_hot_key).groupBy("key", "_salt").count()
-    assert pieces.selectExpr("max(count)").first()[0] < 1_500
+    assert pieces.selectExpr("max(count)").first()[0] < 400
 
 
 def test_a_hot_group_is_sliced_evenly_despite_ties(one_hot_key):
     sliced = with_slices(one_hot_key, find_hot_keys(one_hot_key, ["key"]), F.struct("time", "id"))
-    assert sliced.groupBy("key", "_slice").count().selectExpr("max(count)").first()[0] < 2_500
+    assert sliced.groupBy("key", "_slice").count().selectExpr("max(count)").first()[0] < 1_000
 
 
 def test_only_input_that_cannot_be_split_is_dealt_out(spark, sample_data, tmp_path):
