@@ -8,6 +8,7 @@ import sys
 from collections.abc import Callable, Sequence
 from itertools import groupby
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         arguments.command(arguments)
     except argparse.ArgumentTypeError as error:
         parser.error(str(error))
-    except (MissingTableError, RefusedBatchError, IntegrityError) as error:
+    except (MissingTableError, RefusedBatchError, IntegrityError, AnalysisException) as error:
         print(error, file=sys.stderr)
         return 1
     return 0

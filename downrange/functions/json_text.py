@@ -43,17 +43,16 @@ def parse_as(text: ColumnOrName, sql_type: str) -> Column:
 
 def is_well_formed(text: ColumnOrName) -> Column:
     """Whether the text is exactly one JSON value, with optional white space around it."""
+    # The faster parser refuses objects that repeat a key, so the slower one has the last word.
     parses = _frame_items(text, "STRING").isNotNull()
-    return F.when(to_column(text).rlike(_PLAIN_LIST), True).otherwise(parses)
+    return F.when(_ends_in_marker(_variant_frame(text)), True).otherwise(parses)
 
 
 def elements(text: ColumnOrName, element_type: str = "VARIANT") -> Column:
     """The elements of a JSON array, those of another type as nulls; null for other text."""
-    frame = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    return F.when(
-        F.try_variant_get(frame, "$[1]", "STRING") == _END,
-        F.try_variant_get(frame, "$[0]", f"ARRAY<{element_type}>"),
-    )
+    frame = _variant_frame(text)
+    items = F.try_variant_get(frame, "$[0]", f"ARRAY<{element_type}>")
+    return F.when(_ends_in_marker(frame), items)
 
 
 def string_elements(text: ColumnOrName) -> Column:
@@ -116,6 +115,14 @@ def _frame_items(text: ColumnOrName, sql_type: str) -> Column:
     return F.transform(F.array(F.from_json(framed, schema, _STRICT_OPTIONS)), if_whole)[0]
 
 
+def _variant_frame(text: ColumnOrName) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+
+
+def _ends_in_marker(frame: Column) -> Column:
+    return F.try_variant_get(frame, "$[1]", "STRING") == _END
+
+
 def _parsed_strings(text: ColumnOrName) -> Column:
     # Of all JSON kinds only strings convert to BINARY, whereas all convert to STRING.
     return elements(text, "BINARY").cast("array<string>")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,10 +20,7 @@ from downrange.workspace import materialize
 UNUSUAL_SCORE = 4.0
 MIN_PEERS = 20
 
-# The score of values that cannot be right together.
-FAULT_SCORE = 2 * UNUSUAL_SCORE
-
-# An orbit is unusual for a type if it holds less than this share of the type's payloads.
+# An orbit is unusual for a type if it holds no more than this share of the type's payloads.
 RARE_ORBIT_SHARE = 0.001
 
 # The middle 80% of a normal distribution spans this many standard deviations.
@@ -43,49 +41,54 @@ _SHOWN = (
 
 
 class _Measure(NamedTuple):
-    """A value to compare, the column without which peers say nothing, and the least spread."""
+    """A value to compare, the column that mainly ``decides`` it, and the least spread assumed."""
 
     name: str
     value: Column
-    needs: str
+    decides: str
     least_spread: float
 
-    @property
-    def usual(self) -> Column:
+    def deciles(self, scope: str) -> Column:
         """Aggregate: the first decile, median and last decile; null for too few values."""
-        deciles = F.percentile_approx(self.value, [0.1, 0.5, 0.9], accuracy=1000)
-        return F.when(F.count(self.value) >= MIN_PEERS, deciles).alias(f"usual_{self.name}")
+        found = F.percentile_approx(self.value, [0.1, 0.5, 0.9], accuracy=1000)
+        return F.when(F.count(self.value) >= MIN_PEERS, found).alias(f"{scope}_{self.name}")
 
-    @property
     def distance(self) -> Column:
         """How many spreads the value lies from the median of its peers."""
-        low, median, high = (F.col(f"usual_{self.name}")[index] for index in range(3))
-        width = F.greatest((high - low) / _DECILE_RANGE, F.lit(self.least_spread))
-        return F.when(F.isnotnull(self.needs), F.abs(self.value - median) / width)
+        # In a rare pairing of type and orbit, the peers may well share the error.
+        peers = F.when(F.col("orbit_share") > 10 * RARE_ORBIT_SHARE, F.col(f"peer_{self.name}"))
+        usual = F.coalesce(peers, f"{self.decides}_{self.name}")
+        width = F.greatest((usual[2] - usual[0]) / _DECILE_RANGE, F.lit(self.least_spread))
+        return F.when(F.isnotnull(self.decides), F.abs(self.value - usual[1]) / width)
 
 
 @job
 def flag_unusual_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Score how badly each payload fits its type, so that people can review likely entry errors.
 
-    A payload's peers share its type and orbit class. Mass, life span, heights and
-    inclination are each measured from the peers' median, in robust spreads that the errors
-    themselves cannot inflate. An orbit that the type hardly ever uses, and values that
-    contradict each other, add fixed scores. ``score`` is the worst finding; ``reasons``
-    names those that reach the limit, and ``is_unusual`` says whether there are any.
+    A payload's peers share its type and orbit class or, where those are few, one of the two.
+    Mass, life span, heights and inclination are each measured from the peers' median, in
+    robust spreads that the errors themselves cannot inflate. The orbit scores by how seldom
+    the type uses it, and values that cannot be right score just enough to be flagged.
+    ``score`` is the worst finding; ``reasons`` names those that reach the limit, and
+    ``is_unusual`` says whether there are any.
     """
     payloads = spread(read_table(spark, folder, PAYLOADS)).select(
         *_SHOWN, F.struct("type", "orbit").alias("peer_group")
     )
     measures = [
-        _Measure("mass", F.ln("mass_kg"), needs="type", least_spread=0.1),
-        _Measure("lifespan", F.log1p("lifespan_years"), needs="type", least_spread=0.25),
-        _Measure("apoapsis", F.ln("apoapsis_km"), needs="orbit", least_spread=0.05),
-        _Measure("periapsis", F.ln("periapsis_km"), needs="orbit", least_spread=0.05),
-        _Measure("inclination", F.col("inclination_deg"), needs="orbit", least_spread=1.0),
+        _Measure("mass", F.ln("mass_kg"), decides="type", least_spread=0.1),
+        _Measure("lifespan", F.log1p("lifespan_years"), decides="type", least_spread=0.25),
+        _Measure("apoapsis", F.ln("apoapsis_km"), decides="orbit", least_spread=0.05),
+        _Measure("periapsis", F.ln("periapsis_km"), decides="orbit", least_spread=0.05),
+        _Measure("inclination", F.col("inclination_deg"), decides="orbit", least_spread=1.0),
     ]
-    scores = {measure.name: measure.distance for measure in measures}
-    scores |= {name: F.when(fault, FAULT_SCORE).otherwise(0.0) for name, fault in _faults().items()}
+    rarity = UNUSUAL_SCORE * F.ln("orbit_share") / math.log(RARE_ORBIT_SHARE)
+    scores = {
+        **{measure.name: measure.distance() for measure in measures},
+        "rare_orbit_for_type": F.when(F.isnotnull("orbit"), F.abs(rarity)),
+        **{name: F.when(fault, UNUSUAL_SCORE).otherwise(0.0) for name, fault in _faults().items()},
+    }
     findings = F.map_from_arrays(F.lit(list(scores)), "scores")
     serious = F.map_filter(findings, lambda _, score: score >= UNUSUAL_SCORE)
     return (
@@ -99,9 +102,7 @@ def flag_unusual_payloads(spark: SparkSession, folder: str) -> DataFrame:
 def _faults() -> dict[str, Column]:
     """The findings that either apply or do not, by name."""
     kg, high, low = F.col("mass_kg"), F.col("apoapsis_km"), F.col("periapsis_km")
-    is_rare = F.col("peers") < RARE_ORBIT_SHARE * F.col("of_type")
     return {
-        "rare_orbit_for_type": F.isnotnull("orbit") & is_rare,
         "impossible_value": (F.least(kg, high, low) <= 0) | (F.col("lifespan_years") < 0),
         "heights_swapped": (low > high) & (high > 0),
         "mass_units_disagree": F.abs(F.col("mass_lbs") * KG_PER_POUND - kg) > 1 + 0.05 * F.abs(kg),
@@ -109,11 +110,16 @@ def _faults() -> dict[str, Column]:
 
 
 def _norms(payloads: DataFrame, measures: list[_Measure]) -> DataFrame:
-    """Per peer group: its size, that of its whole type, and the usual range of each measure."""
+    """Per peer group: its share of its type, and deciles within it, its type and its orbit."""
     groups = materialize(
-        payloads.groupBy("peer_group")
-        .agg(F.count("*").alias("peers"), *(measure.usual for measure in measures))
-        .withColumn("peer_type", F.col("peer_group.type"))
+        payloads.groupBy("peer_group", "type", "orbit").agg(
+            F.count("*").alias("peer_count"), *(measure.deciles("peer") for measure in measures)
+        )
     )
-    types = groups.groupBy("peer_type").agg(F.sum("peers").alias("of_type"))
-    return materialize(join_parent(groups, types, "peer_type", "left"))
+    norms = groups
+    for column in ("type", "orbit"):
+        deciles = (measure.deciles(column) for measure in measures if measure.decides == column)
+        wider = payloads.groupBy(column).agg(F.count("*").alias(f"{column}_count"), *deciles)
+        norms = join_parent(norms, wider, column, "left", sized_by=groups)
+    share = F.col("peer_count") / F.col("type_count")
+    return materialize(norms.withColumn("orbit_share", share).drop("type", "orbit"))

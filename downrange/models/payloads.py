@@ -20,8 +20,8 @@ from downrange.workspace import materialize
 ORBIT_NUMBERS = ("apoapsis_km", "periapsis_km", "inclination_deg")
 ORBIT_FAMILIES = 8
 
-# Only the commonest orbit names can be predicted, which bounds the size of the tree's tallies.
-MAX_ORBIT_CLASSES = 100
+# The tree tells this many orbit names apart and pools the rest, which bounds its tallies.
+TREE_CLASSES = 100
 
 # Orbits are clustered as weighted cells this many standard deviations wide.
 _CELL_WIDTH = 0.02
@@ -59,6 +59,8 @@ def infer_payload_orbit(spark: SparkSession, folder: str) -> DataFrame:
     """Name each payload's orbit class from its heights and inclination, by a decision tree.
 
     Orbit classes are defined by thresholds on those numbers, which is what a tree learns.
+    Each leaf answers with the commonest orbit among its train rows, however rare that orbit
+    is elsewhere.
     """
     numbers = F.array(*(clamped(number, -_LARGEST, _LARGEST) for number in ORBIT_NUMBERS))
     measured = (
@@ -69,19 +71,26 @@ def infer_payload_orbit(spark: SparkSession, folder: str) -> DataFrame:
     payloads = split_by_id(measured, F.isnotnull("orbit"))
     train = train_rows(payloads)
     commonest = train.groupBy("orbit").count().orderBy(F.desc("count"), "orbit")
-    orbits = [row.orbit for row in commonest.take(MAX_ORBIT_CLASSES)]
-    if len(orbits) < 2:
-        only = F.lit(orbits[0] if orbits else None).cast("string")
-        return payloads.select("id", "orbit", "role", only.alias("predicted_orbit"))
-
-    names = F.lit(orbits)
-    label = (F.array_position(names, F.col("orbit")) - 1).alias(
-        "label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(orbits)}}
+    orbits = [row.orbit for row in commonest.take(TREE_CLASSES)]
+    if not orbits:
+        unknown = F.lit(None).cast("string")
+        return payloads.select("id", "orbit", "role", unknown.alias("predicted_orbit"))
+
+    label = F.array_position(F.lit(orbits), F.col("orbit")).alias(
+        "label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(orbits) + 1}}
+    )
+    tree = DecisionTreeClassifier(maxDepth=8, maxBins=128, seed=_SEED, leafCol="leaf")
+    placed = tree.fit(train.select("features", label)).transform(payloads)
+    # A tree of depth 8 has 256 leaves at most.
+    answers = (
+        train_rows(placed)
+        .groupBy("leaf", "orbit")
+        .count()
+        .groupBy("leaf")
+        .agg(F.min_by("orbit", F.struct(-F.col("count"), "orbit")).alias("predicted_orbit"))
     )
-    tree = DecisionTreeClassifier(maxDepth=8, maxBins=128, seed=_SEED)
-    model = tree.fit(train.select("features", label).where("label >= 0"))
-    predicted = F.get(names, F.col("prediction").cast("int")).alias("predicted_orbit")
-    return model.transform(payloads).select("id", "orbit", "role", predicted)
+    named = placed.join(F.broadcast(answers), "leaf", "left")
+    return named.select("id", "orbit", "role", "predicted_orbit")
 
 
 @job

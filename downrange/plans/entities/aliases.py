@@ -17,11 +17,14 @@ from downrange.schemas import PAYLOADS
 from downrange.sources.tables import read_table
 from downrange.workspace import materialize
 
-# In a shorter name, one letter is too often all that tells two organisations apart.
-MIN_TYPO_LENGTH = 8
+# One letter is often all that tells two short names apart, so below this length nothing is
+# taken for a typo, and below the next only a spelling with a tiny share of the mentions.
+MIN_TYPO_LENGTH = 5
+LONG_NAME_LENGTH = 8
 
-# A spelling is taken for a typo only if its neighbour is at least this many times as common.
-MIN_TYPO_RATIO = 2
+# The most mentions that one typo can have, as a share of those of the name that was meant.
+SHORT_NAME_TYPO_SHARE = 0.01
+LONG_NAME_TYPO_SHARE = 0.1
 
 # Legal forms that may end a name without changing whom it means.
 LEGAL_FORMS = ("ag", "co", "corp", "corporation", "gmbh", "inc", "limited", "llc", "ltd", "plc")
@@ -136,19 +139,34 @@ def _resolved_spellings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _is_typo(rare: Column, common: Column) -> Column:
+    """Whether a key is better explained as a slip of its neighbour than as a name of its own.
+
+    A single mention is enough for a typo of a long name. Names that differ in a digit are
+    never typos of each other.
+    """
+    length, mentions = F.length(common["key"]), common["mentions"]
+    plausible_mentions = (
+        F.when(length >= LONG_NAME_LENGTH, F.greatest(LONG_NAME_TYPO_SHARE * mentions, F.lit(1)))
+        .when(length >= MIN_TYPO_LENGTH, SHORT_NAME_TYPO_SHARE * mentions)
+        .otherwise(0)
+    )
+    digits, other_digits = (F.regexp_replace(side["key"], r"\D", "") for side in (rare, common))
+    is_rare = (rare["mentions"] < mentions) & (rare["mentions"] <= plausible_mentions)
+    return is_rare & (digits == other_digits)
+
+
 def _corrections(keys: DataFrame) -> DataFrame:
     """Each mistyped ``key`` with the key that was ``meant``.
 
     A key follows only its commonest neighbour, so a typo between two real names cannot
-    fuse them. Names that differ in a digit are never typos of each other.
+    fuse them.
     """
     commonest_first = F.struct(-F.col("common.mentions"), "common.key")
     corrections = materialize(
         one_edit_pairs(keys, "key", swaps=True)
         .select(F.stack(F.lit(2), "a", "b", "b", "a").alias("rare", "common"))
-        .where(F.col("common.mentions") >= MIN_TYPO_RATIO * F.col("rare.mentions"))
-        .where(F.length("common.key") >= MIN_TYPO_LENGTH)
-        .where(F.regexp_replace("rare.key", r"\D", "") == F.regexp_replace("common.key", r"\D", ""))
+        .where(_is_typo(F.col("rare"), F.col("common")))
         .groupBy(F.col("rare.key").alias("key"))
         .agg(F.min_by("common.key", commonest_first).alias("meant"))
     )

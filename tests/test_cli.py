@@ -5,6 +5,7 @@ import json
 import pytest
 
 from downrange.cli import main
+from downrange.plans.reports.headline import avg_days_between_reuses
 from tests.support.tables import launch_record, read_rows
 
 DAY = 86_400
@@ -78,6 +79,21 @@ def test_a_missing_store_is_an_error_without_a_traceback(spark, tmp_path, capsys
     assert "run a load first" in capsys.readouterr().err
 
 
+def test_own_sql_can_restate_a_report(spark, sample_data, capsys):
+    tables = str(sample_data / "sf0.001")
+    statement = """
+        WITH waits AS (
+            SELECT lead(date_unix) OVER (PARTITION BY core_id ORDER BY date_unix) - date_unix AS s
+            FROM launches JOIN launch_cores ON launch_id = launches.id
+        )
+        SELECT round(avg(s) / 86400, 2) FROM waits"""
+    assert main(["sql", tables, statement]) == 0
+    assert f"|{avg_days_between_reuses(spark, tables).first()[0]}|" in printed(capsys)
+
+    assert main(["sql", tables, "SELECT altitude FROM launches"]) == 1
+    assert "`altitude` cannot be resolved" in capsys.readouterr().err
+
+
 def test_only_streams_can_keep_running(tmp_path):
     with pytest.raises(SystemExit):
         main(["run", "top_customers", str(tmp_path), "--every", "1 minute"])

@@ -151,6 +151,8 @@ def test_spellings_of_one_organisation_merge_and_others_do_not(spark, tmp_path):
             *("Étoile Dynamcs", "Étoile Dynamcs", "Étoile Dynamcs", "Étoile Dynmcs"),
             *("Étoile Dynamiccs", "Étoile Dynaimcs"),
         ],
+        ("Vega Launch Works", 40): [],
+        ("Vera Launch Works", 12): [],
         ("Société Générale Spatiale", 9): ["SOCIETE GENERALE SPATIALE"],
         ("Étoile Imaging", 8): [],
         ("Kestrel Works", 7): [],
@@ -171,4 +173,11 @@ def test_spellings_of_one_organisation_merge_and_others_do_not(spark, tmp_path):
     ranking = resolve_organisation_aliases(spark, folder).collect()
     assert ranking[0] == (1, "Étoile Dynamics", 44, 43, 1, 12)
     assert [row.place for row in ranking] == list(range(1, len(planted) + 1))
-    assert [row.mentions for row in ranking] == [44, 10, 8, 7, 6, 5, 4, 2, 1]
+    assert [row.mentions for row in ranking] == [44, 40, 12, 10, 8, 7, 6, 5, 4, 2, 1]
+
+
+def test_a_short_name_takes_in_only_very_rare_neighbours(spark, tmp_path):
+    names = ["Zenith"] * 200 + ["Zeinth"] + ["Zenit"] * 5
+    folder = write_tables(tmp_path, payloads=[{"customers_json": json.dumps(names)}])
+    ranking = resolve_organisation_aliases(spark, folder).select("organisation", "mentions")
+    assert ranking.collect() == [("Zenith", 201), ("Zenit", 5)]

@@ -144,6 +144,11 @@ def test_planted_orbit_classes_are_learnt(spark, planted):
     assert (test.orbit == test.predicted_orbit).mean() > 0.95
 
 
+def test_an_orbit_that_the_tree_pools_can_still_be_predicted(spark, planted, monkeypatch):
+    monkeypatch.setattr("downrange.models.payloads.TREE_CLASSES", 7)
+    assert infer_payload_orbit(spark, planted).select("predicted_orbit").distinct().count() == 8
+
+
 def test_planted_masses_are_learnt(spark, planted):
     result = impute_payload_mass(spark, planted).toPandas()
     _, test = train_and_test(result)
