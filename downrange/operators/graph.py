@@ -24,15 +24,16 @@ _STEPS_PER_WRITE = 7
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` for each ``node`` on an undirected edge: one node of that component.
 
-    Each iteration merges every node into the neighbour that comes first in a fresh
-    pseudo-random order. The graph shrinks by a constant factor whatever its shape, so
+    Each iteration merges every node into the neighbour that comes first in a pseudo-random
+    order. Under a fresh order the graph shrinks by a constant factor whatever its shape, so
     even a long chain takes logarithmically many iterations, each cheaper than the last
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Each order
+    is used twice: a hub then takes in all the neighbours that it missed the first time.
     """
     edges = materialize(edges.select(*_ENDS))
     merges = []
     for iteration in count():
-        merged = materialize(_first_neighbours(edges, seed=iteration))
+        merged = materialize(_first_neighbours(edges, seed=iteration // 2))
         merges.append(merged)
         edges = materialize(_contract(edges, merged))
         if edges.isEmpty():

@@ -66,6 +66,7 @@ def audit(tables: Mapping[str, DataFrame]) -> None:
         for table in STORED_TABLES
         if table.required or table.flags
     ]
+    # One row per broken rule at most.
     counts = union_all([*findings, _key_findings(tables)]).groupBy("finding").count().collect()
     if counts:
         faults = "; ".join(f"{finding}: {count}" for finding, count in sorted(counts))

@@ -15,6 +15,8 @@ def build_session(
         map={
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            # Recording each call site makes building a column several times slower.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
     )

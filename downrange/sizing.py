@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 
 from downrange.files import Files, few_input_files
@@ -22,7 +24,8 @@ def is_small(rows: DataFrame) -> bool:
     """Whether the files behind the rows are so small that one task handles them easily."""
     spark = rows.sparkSession
     uris = few_input_files(rows, _MAX_INSPECTED_FILES)
-    return 0 < sum(map(Files(spark).size, uris)) <= task_rows(spark) * _STORED_BYTES_PER_ROW
+    limit = task_rows(spark) * _STORED_BYTES_PER_ROW
+    return bool(uris) and all(total <= limit for total in accumulate(map(Files(spark).size, uris)))
 
 
 def spread(rows: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
