@@ -43,9 +43,12 @@ def parse_as(text: ColumnOrName, sql_type: str) -> Column:
 
 def is_well_formed(text: ColumnOrName) -> Column:
     """Whether the text is exactly one JSON value, with optional white space around it."""
-    # The faster parser refuses objects that repeat a key, so the slower one has the last word.
-    parses = _frame_items(text, "STRING").isNotNull()
-    return F.when(_ends_in_marker(_variant_frame(text)), True).otherwise(parses)
+    # The cheapest test comes first. Only the last one accepts objects that repeat a key.
+    return (
+        F.when(to_column(text).rlike(_PLAIN_LIST), True)
+        .when(_ends_in_marker(_variant_frame(text)), True)
+        .otherwise(_frame_items(text, "STRING").isNotNull())
+    )
 
 
 def elements(text: ColumnOrName, element_type: str = "VARIANT") -> Column:

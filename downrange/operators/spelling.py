@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from downrange.operators import union_all
 from downrange.sizing import spread
 from downrange.workspace import materialize
 
+_WHOLE = 0
+_SWAPPED = -1
+
 
 def one_edit_pairs(texts: DataFrame, column: str, *, swaps: bool = False) -> DataFrame:
     """All pairs of rows whose distinct texts differ in exactly one code point.
@@ -17,7 +20,8 @@ def one_edit_pairs(texts: DataFrame, column: str, *, swaps: bool = False) -> Dat
     neighbours changing places. The rows come as structs ``a`` and ``b``, the lesser text
     first. Each text is keyed once per position by the hash of the rest of it, and texts
     meet only on such keys, so apart from hash collisions, which a final comparison
-    removes, every pair formed is a result. No group can outgrow the alphabet.
+    removes, every pair formed is a result. The texts on one key all lie one edit from
+    it, so their number depends on its length and the alphabet, not on the size of the input.
     """
     rows = materialize(
         texts.select(
@@ -32,7 +36,7 @@ def one_edit_pairs(texts: DataFrame, column: str, *, swaps: bool = False) -> Dat
         is_edit |= F.exists(_positions(), lambda at: _swapped(at) == other)
     row, other_row = F.col("row"), F.col("other_row")
     return (
-        _candidates(spread(rows), swaps)
+        _candidates(materialize(_shared_keys(spread(rows), swaps)))
         .join(rows, "id")
         .join(rows.toDF("other_row", "other_text", "other_id"), "other_id")
         .where(is_edit)
@@ -43,22 +47,36 @@ def one_edit_pairs(texts: DataFrame, column: str, *, swaps: bool = False) -> Dat
     )
 
 
-def _candidates(rows: DataFrame, swaps: bool) -> DataFrame:
-    """The distinct pairs of ``id`` and ``other_id`` whose texts meet on a key."""
+def _shared_keys(rows: DataFrame, swaps: bool) -> DataFrame:
+    """The keys that several texts have, each with its text's ``id`` and how it was made.
+
+    ``at`` is the position left out of the text, or marks a whole or a swapped text.
+    """
     cuts = rows.where("text <> ''").select("id", "text", F.explode(_positions()).alias("at"))
-    shortened = cuts.select(
-        "id", "at", F.xxhash64(F.overlay("text", F.lit(""), "at", 1)).alias("key")
+    variants = [
+        rows.select("id", F.lit(_WHOLE), "text"),
+        cuts.select("id", "at", F.overlay("text", F.lit(""), "at", 1)),
+    ]
+    if swaps:
+        variants.append(cuts.select("id", F.lit(_SWAPPED), _swapped(F.col("at"))))
+    same_key = Window.partitionBy("key")
+    return (
+        union_all(variant.toDF("id", "at", "text") for variant in variants)
+        .select("id", "at", F.xxhash64("text").alias("key"))
+        .withColumn("is_shared", F.min("id").over(same_key) < F.max("id").over(same_key))
+        .where("is_shared")
+        .drop("is_shared")
     )
-    whole = rows.select(F.col("id").alias("other_id"), F.xxhash64("text").alias("key"))
 
-    # Spark's size estimate overlooks the row per position, so it must not pick a broadcast.
-    others = shortened.withColumnRenamed("id", "other_id").hint("merge")
-    replaced = shortened.join(others, ["key", "at"]).where("id < other_id")
-    pairs = [replaced, shortened.join(whole, "key")]
-    if swaps:
-        swapped = cuts.select("id", F.xxhash64(_swapped(F.col("at"))).alias("key"))
-        pairs.append(swapped.join(whole, "key").where("id < other_id"))
-    return union_all(found.select("id", "other_id") for found in pairs).distinct()
+
+def _candidates(keys: DataFrame) -> DataFrame:
+    """The distinct pairs of ``id`` and ``other_id`` whose keys meet as one edit would make them."""
+    at, others = F.col("at"), keys.withColumnRenamed("id", "other_id")
+    replaced = keys.where(at > 0).join(others, ["key", "at"])
+    turned_into = keys.where(at != _WHOLE).join(others.where(at == _WHOLE), "key")
+    ends = (F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id"))
+    pairs = union_all(found.select(*ends) for found in (replaced, turned_into))
+    return pairs.where("id < other_id").distinct()
 
 
 def _positions() -> Column:

@@ -6,20 +6,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Recording each call site makes building a column several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM never compiles a longer method, and flattening a launch would generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, that of ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("downrange").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            # Recording each call site makes building a column several times slower.
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName("downrange").config(map=_SETTINGS | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     context = spark.sparkContext
     partitions = "spark.sql.shuffle.partitions"

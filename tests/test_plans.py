@@ -14,6 +14,7 @@ from downrange.schemas import LAUNCH_FEED
 from downrange.sizing import TASK_ROWS_SETTING, spread
 from downrange.sources.feeds import LAUNCH_RECORDS
 from downrange.sources.tables import read_table, write_table
+from downrange.workspace import materialize
 
 _PACKAGES = ("downrange.plans.reports", "downrange.plans.quality", "downrange.plans.ingest.flatten")
 READING_JOBS = [job for job in all_jobs().values() if job.__module__.startswith(_PACKAGES)]
@@ -58,10 +59,17 @@ def test_jobs_need_no_python_or_nested_loop(spark, awkward_tables, as_if_huge, p
     assert not re.search("Python|InArrow|InPandas|CartesianProduct|NestedLoopJoin", plan)
 
 
-def test_exploded_spellings_are_never_broadcast(spark, plan_of):
-    words = spark.range(10).selectExpr("string(id) AS word")
-    plan = plan_of(one_edit_pairs(words, "word"))
-    assert re.search(r"SortMergeJoin \[key#\d+L, at#\d+\]", plan)
+def test_exploded_spellings_are_never_broadcast(spark, plan_of, monkeypatch):
+    plans = []
+
+    def record(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("downrange.operators.spelling.materialize", record)
+    record(one_edit_pairs(spark.range(10).selectExpr("string(id) AS word"), "word", swaps=True))
+    exploding = [plan for plan in plans if "Generate" in plan]
+    assert exploding and not any("Broadcast" in plan for plan in exploding)
 
 
 def test_a_hot_key_is_salted_evenly(one_hot_key):
