@@ -11,8 +11,6 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording each call site makes building a column several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The JVM never compiles a longer method, and flattening a launch would generate one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
