@@ -48,10 +48,14 @@ def step_folder(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and continue from what was written."""
-    spark = rows.sparkSession
+    return _write_step(rows, step_folder(rows.sparkSession))
+
+
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the steps that it took to get there."""
     path = step_folder(spark)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with temporary_steps(spark):
+        return _write_step(build(), path)
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -78,3 +82,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
             for action in actions
         ]
         return [future.result() for future in futures]
+
+
+def _write_step(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
