@@ -35,8 +35,8 @@ MAX_POSTINGS = 2_000_000
 
 _STEM_BYTES = (5, 6, 7)
 _LEAST_G_STATISTIC = 15.0
-_LEAST_ODDS_RATIO = 6.0
-_CLEAN_PRIOR_WEIGHT = 0.25
+_LEAST_ODDS_RATIO = 20.0
+_CLEAN_PRIOR_WEIGHT = 0.5
 _VOTE_DECIMALS = 3
 _SCORES = "score double, evidence array<struct<doc_id: long, toxic: double, cosine: double>>"
 
@@ -204,7 +204,7 @@ def _select_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _association(toxic_with: Column, clean_with: Column, toxic: int, clean: int) -> Column:
-    """The G statistic of a term's 2 x 2 table, or 0 unless it raises the odds several times."""
+    """The G statistic of a term's 2 x 2 table, or 0 unless it raises the odds many times."""
 
     def entropy(one, other):
         terms = (F.when(count > 0, count * F.log(count)) for count in (one + other, one, other))
