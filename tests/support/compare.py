@@ -24,9 +24,9 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result, sql, folder):
+def assert_matches_sql(result, sql, folder, tables=TABLES):
     """A DataFrame has the columns, types and rows that DuckDB gives for the folder's tables."""
-    expected = query(sql, folder)
+    expected = query(sql, folder, tables)
     types = [_SPARK_TYPES.get(str(name), str(name).lower()) for name in expected.types]
     assert result.dtypes == list(zip(expected.columns, types, strict=True))
     is_json = [name == "doc" or name.endswith("_json") for name in result.columns]
@@ -40,10 +40,10 @@ def assert_matches_sql(result, sql, folder):
     assert_same_rows(parsed(result.collect()), parsed(expected.fetchall()))
 
 
-def query(sql, folder):
+def query(sql, folder, tables=TABLES):
     """Run SQL in DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
-    for name in TABLES:
+    for name in tables:
         path = Path(folder) / f"{name}.parquet"
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
