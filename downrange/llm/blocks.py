@@ -4,6 +4,9 @@ As Spark rows they would take several times the space of the text. So each task
 records by bucket and emits one compressed block per bucket; Spark shuffles the blocks, and each
 bucket is reduced on its own. The number of buckets grows with the input, and tasks combine equal
 keys before they emit them, so a bucket stays small however frequent a key is.
+
+With thousands of buckets a block has too few records to be worth compressing. Then the records
+travel plain, and no step takes Python time per block.
 """
 
 from __future__ import annotations
@@ -17,13 +20,14 @@ from pyspark.sql import DataFrame
 from downrange.llm.arrays import changes, mix, sum_by_key
 from downrange.llm.frames import Columns, map_chunks, map_groups
 
-BLOCKS = "bucket long, records long, block binary"
+BLOCKS = "bucket long, packed_records long, block binary"
 COUNT_TYPES = (np.uint64, np.int64)
 SHUFFLE_CHUNK_BYTES = 1 << 21
 
 _BUCKET_RECORDS = 1_000_000
 _LEAST_BUCKETS = 64
 _MOST_PENDING_KEYS = 1_000_000
+_LEAST_PACKED_RECORDS = 100
 
 
 def bucket_count(records: float) -> int:
@@ -41,10 +45,14 @@ def to_blocks(buckets: np.ndarray, *columns: np.ndarray) -> Columns:
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     buckets, columns = buckets[order], [column[order] for column in columns]
     bounds = np.append(np.flatnonzero(changes(buckets)), len(order))
-    blocks = [
-        _pack([column[start:end] for column in columns]) for start, end in zip(bounds, bounds[1:])
-    ]
-    return buckets[bounds[:-1]], np.diff(bounds), blocks
+    starts, ends = bounds[:-1], bounds[1:]
+    if len(order) >= _LEAST_PACKED_RECORDS * len(starts):
+        parts = ([column[start:end] for column in columns] for start, end in zip(starts, ends))
+        return buckets[starts], ends - starts, list(map(_pack, parts))
+    records = np.rec.fromarrays(columns)
+    buffers = map(pa.py_buffer, [(bounds * records.itemsize).astype(np.int32), records.tobytes()])
+    plain = pa.Array.from_buffers(pa.binary(), len(starts), [None, *buffers])
+    return buckets[starts], np.zeros_like(starts), plain
 
 
 def reduce_buckets(
@@ -56,9 +64,12 @@ def reduce_buckets(
     """Call ``reduce(bucket, *columns)`` with all the records of each bucket, in no set order."""
 
     def reduce_group(group):
-        sizes = group["records"].to_numpy()
-        columns = [np.empty(sizes.sum(), dtype) for dtype in types]
-        for block, size, end in zip(group["block"], sizes, np.cumsum(sizes)):
+        sizes = group["packed_records"].to_numpy()
+        plain_bytes = b"".join(group["block"].filter(sizes == 0).to_numpy())
+        plain = np.frombuffer(plain_bytes, [("", dtype) for dtype in types])
+        columns = [np.pad(plain[name], (sizes.sum(), 0)) for name in plain.dtype.names]
+        packed, sizes = group["block"].filter(sizes > 0), sizes[sizes > 0]
+        for block, size, end in zip(packed, sizes, np.cumsum(sizes)):
             _unpack(block.as_buffer(), [column[end - size : end] for column in columns])
         return reduce(group["bucket"][0].as_py(), *columns)
 
