@@ -153,13 +153,14 @@ def _unit(weights: Ragged) -> Ragged:
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    chosen = (
+    labelled = materialize(
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg(F.col("toxic").cast("int")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
     )
+    # The draw leaves about the right number of ids, and the limit makes that a strict bound.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(labelled.count() or 1))
+    chosen = labelled.where(draw < max_examples).orderBy(draw, "doc_id").limit(max_examples)
     return (
         documents.join(F.broadcast(chosen), "doc_id")
         .groupBy("text")
