@@ -31,20 +31,27 @@ from downrange.llm.pii_labelers import (
     NO,
     YES,
     Candidate,
+    features_of,
     vote_feature,
 )
 from downrange.workspace import materialize, temporary_steps
 
 SPANS = "array<struct<kind: string, start: long, end: long, base: boolean, probability: double>>"
 
-# What is assumed of a labeler before any data: how often it says no, nothing and yes, on an
-# impersonal span and on a personal one.
-_ASSUMED_RELIABILITY = np.array([[0.45, 0.50, 0.05], [0.05, 0.40, 0.55]])
+# What is assumed of each labeler before any data: how often it says no, nothing and yes, on an
+# impersonal span and on a personal one. Form alone says least, since every candidate has it.
+_ASSUMED_RELIABILITY = np.array(
+    [
+        [[0.40, 0.35, 0.25], [0.05, 0.30, 0.65]],
+        [[0.45, 0.50, 0.05], [0.05, 0.45, 0.50]],
+        [[0.40, 0.57, 0.03], [0.02, 0.48, 0.50]],
+    ]
+)
 _ASSUMED_WEIGHTS = {"bias": -1.0} | {
     vote_feature(labeler, vote): 2.0 * vote for labeler in LABELERS for vote in (NO, ABSTAIN, YES)
 }
 _PRIOR_SPANS = 20
-_PRIOR_SHARE = 0.1
+_PRIOR_SHARE = 0.05
 _EM_STEPS = 100
 _GRADIENT_STEPS = 200
 _LEAST_FEATURE_USES = 3
@@ -65,12 +72,12 @@ class LabelModel:
     def fit(cls, votes: np.ndarray, counts: np.ndarray) -> LabelModel:
         """Estimate by EM from the distinct rows of ``votes`` and their ``counts``.
 
-        The prior weighs a tenth of the data at any size. Without that, a large corpus could
-        pull the two hidden classes towards any other split of the candidates.
+        The prior weighs a twentieth of the data at any size. Without that, a large corpus
+        could pull the two hidden classes towards any other split of the candidates.
         """
         prior = _PRIOR_SPANS + _PRIOR_SHARE * counts.sum()
         cast = np.eye(3)[votes + 1]
-        model = cls(0.5, np.tile(_ASSUMED_RELIABILITY, (votes.shape[1], 1, 1)))
+        model = cls(0.5, _ASSUMED_RELIABILITY)
         for _ in range(_EM_STEPS):
             personal = model.probabilities(votes)
             expected = np.column_stack([1 - personal, personal]) * counts[:, None]
@@ -94,7 +101,8 @@ class SpanClassifier:
 
     def spans(self, candidates: list[Candidate], threshold: float) -> list[tuple]:
         """All base spans, and the likely other ones that overlap no likelier span, by start."""
-        logits = [sum(self.weights.get(name, 0) for name in each.features) for each in candidates]
+        features = (features_of(each.kind, each.votes, each.clues) for each in candidates)
+        logits = [sum(self.weights.get(name, 0) for name in names) for names in features]
         scored = zip(candidates, sigmoid(np.array(logits, float)).tolist())
         taken, accepted = bytearray(max(each.end for each in candidates)), []
         for span, chance in sorted(scored, key=lambda pair: (not pair[0].base, -pair[1])):
@@ -115,10 +123,10 @@ def train_span_classifier(documents: DataFrame, spans_per_kind: int = 5_000) ->
     def list_candidates(chunks):
         for chunk in chunks:
             for row, _, candidates in _candidates(chunk["text"]):
-                kinds, starts, _, _, votes, features = zip(*candidates)
-                yield [chunk["text_hash"][row].as_py()] * len(kinds), starts, kinds, votes, features
+                kinds, starts, _, _, votes, clues = zip(*candidates)
+                yield [chunk["text_hash"][row].as_py()] * len(kinds), starts, kinds, votes, clues
 
-    schema = "text_hash long, start long, kind string, votes array<int>, features array<string>"
+    schema = "text_hash long, start long, kind string, votes array<int>, clues array<string>"
     texts = documents.select("text", F.xxhash64("text").alias("text_hash"))
     with temporary_steps(documents.sparkSession):
         found = materialize(map_chunks(texts, schema, list_candidates, _CHUNK_BYTES).distinct())
@@ -126,12 +134,12 @@ def train_span_classifier(documents: DataFrame, spans_per_kind: int = 5_000) ->
         sizes = found.groupBy("kind").count()
         is_drawn = F.pmod(F.xxhash64("text_hash", "start"), F.col("count")) < spans_per_kind
         drawn = found.join(F.broadcast(sizes), "kind").where(is_drawn)
-        sample = _by_kind(drawn.select("kind", "votes", "features"))
+        sample = _by_kind(drawn.select("kind", "votes", "clues"))
 
     features, targets = [], []
-    for kind, (votes, lists) in sample.items():
+    for kind, (votes, clues) in sample.items():
         label_model = LabelModel.fit(*map(np.array, patterns[kind]))
-        features.extend(lists)
+        features.extend(features_of(kind, *span) for span in zip(votes, clues))
         targets.extend(label_model.probabilities(np.array(votes)))
     return _fit_classifier(features, np.array(targets))
 

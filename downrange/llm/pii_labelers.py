@@ -7,7 +7,7 @@ context labeler reads the words before it. Each says yes, no or nothing. None ha
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -44,14 +44,17 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 
 
 class Candidate(NamedTuple):
-    """A span in code points, end exclusive. A ``base`` span is personal whatever the votes."""
+    """A span in code points, end exclusive. A ``base`` span is personal whatever the votes.
+
+    The ``clues`` are what the classifier sees besides the votes.
+    """
 
     kind: str
     start: int
     end: int
     base: bool
     votes: tuple[int, int, int]
-    features: list[str]
+    clues: list[str]
 
 
 @dataclass(frozen=True)
@@ -72,7 +75,7 @@ class Finder:
     base: bool = False
 
     def candidates(self, text: str) -> Iterator[Candidate]:
-        """The proposed spans of a text, with their votes and the features for the classifier."""
+        """The proposed spans of a text, with their votes."""
         cues = set(self.cues.split())
         for match in re.finditer(self.pattern, text):
             span, (start, end) = match[1], match.span(1)
@@ -82,8 +85,8 @@ class Finder:
             before = _LETTERS.findall(lead)[-_CONTEXT_WORDS:]
             context = _vote(not cues.isdisjoint(before), not _IMPERSONAL_CUES.isdisjoint(before))
             votes = (self.regex(span), self.gazetteer(span), context)
-            features = _features(self.kind, span, before, votes)
-            yield Candidate(self.kind, start, end, self.base and votes[0] == YES, votes, features)
+            is_base = self.base and votes[0] == YES
+            yield Candidate(self.kind, start, end, is_base, votes, _clues(span, before))
 
 
 def vote_feature(labeler: str, vote: int) -> str:
@@ -91,15 +94,16 @@ def vote_feature(labeler: str, vote: int) -> str:
     return f"{labeler}={vote}"
 
 
-def _features(kind: str, span: str, before: list[str], votes: tuple[int, ...]) -> list[str]:
-    shape = re.sub("[0-9]+", "9", re.sub("[a-zß-ÿ]+", "a", re.sub("[A-ZÀ-Þ]+", "A", span)))
+def features_of(kind: str, votes: Sequence[int], clues: Sequence[str]) -> list[str]:
+    """The classifier's features. Votes count once for all kinds, and once more for this one."""
     voted = list(map(vote_feature, LABELERS, votes))
-    own = [
-        f"shape={shape[:12]}",
-        f"length={len(span).bit_length()}",
-        *(f"after={word}" for word in before),
-    ]
-    return ["bias", kind, *voted, *(f"{kind}:{feature}" for feature in voted + own)]
+    return ["bias", kind, *voted, *(f"{kind}:{feature}" for feature in (*voted, *clues))]
+
+
+def _clues(span: str, before: list[str]) -> list[str]:
+    shape = re.sub("[0-9]+", "9", re.sub("[a-zß-ÿ]+", "a", re.sub("[A-ZÀ-Þ]+", "A", span)))
+    words = (f"after={word}" for word in before)
+    return [f"shape={shape[:12]}", f"length={len(span).bit_length()}", *words]
 
 
 def _vote(yes: object = False, no: object = False) -> int:
