@@ -20,8 +20,9 @@ from downrange.workspace import materialize
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 
-# All of ASCII but letters and digits separates words.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# All of ASCII but letters and digits separates words. Java looks single characters up in a
+# table, whereas it tries ranges one after another.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
 
