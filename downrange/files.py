@@ -5,9 +5,22 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+_MOST_REMEMBERED_FOOTERS = 4_096
+
+
+class Footer(NamedTuple):
+    """How many rows a Parquet file has, and into how many parts it can be split."""
+
+    rows: int
+    row_groups: int
+
+
+_footers: dict[tuple[str, int, int], Footer] = {}
+
 
 def few_input_files(rows: DataFrame, limit: int) -> list[str]:
     """The URIs of the files behind the rows, or none at all if there are more than ``limit``."""
@@ -39,13 +52,16 @@ class Files:
         system, path = self._resolve_uri(uri)
         return system.getFileStatus(path).getLen()
 
-    def row_groups(self, uri: str) -> int:
-        """Into how many parts a Parquet file can be split."""
-        _, path = self._resolve_uri(uri)
-        source = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
-        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        with closing(reader.open(source.fromPath(path, self._configuration))) as file:
-            return file.getRowGroups().size()
+    def footer(self, uri: str) -> Footer:
+        """What a Parquet file says about its rows. An unchanged file is not opened again."""
+        system, path = self._resolve_uri(uri)
+        status = system.getFileStatus(path)
+        version = (uri, status.getLen(), status.getModificationTime())
+        footer = _footers.get(version) or self._read_footer(status)
+        if len(_footers) >= _MOST_REMEMBERED_FOOTERS:
+            _footers.clear()
+        _footers[version] = footer
+        return footer
 
     def read_text(self, location: str) -> str:
         """The content of a small UTF-8 file."""
@@ -73,6 +89,14 @@ class Files:
         finally:
             system.delete(made, True)
 
+    def _read_footer(self, status) -> Footer:
+        source = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        options = getattr(self._jvm, "org.apache.parquet.HadoopReadOptions")
+        file = source.fromStatus(status, self._configuration)
+        with closing(reader.open(file, options.builder(self._configuration).build())) as opened:
+            return Footer(opened.getRecordCount(), opened.getRowGroups().size())
+
     def _resolve(self, location):
         path = self._path(location)
         return path.getFileSystem(self._configuration), path

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +22,18 @@ def task_rows(spark: SparkSession) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the files behind the rows are so small that one task handles them easily."""
-    spark = rows.sparkSession
+    """Whether the files behind the rows are so small that one task handles them easily.
+
+    Both bytes and rows count, because millions of repeated rows compress to almost nothing.
+    """
+    files, limit = Files(rows.sparkSession), task_rows(rows.sparkSession)
     uris = few_input_files(rows, _MAX_INSPECTED_FILES)
-    limit = task_rows(spark) * _STORED_BYTES_PER_ROW
-    return bool(uris) and all(total <= limit for total in accumulate(map(Files(spark).size, uris)))
+    counts = (files.footer(uri).rows for uri in uris if uri.endswith(".parquet"))
+    return (
+        bool(uris)
+        and _stays_within(map(files.size, uris), limit * _STORED_BYTES_PER_ROW)
+        and _stays_within(counts, limit)
+    )
 
 
 def spread(rows: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
@@ -41,4 +49,9 @@ def spread(rows: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
     tasks = min(cores, sum(map(files.size, uris)) // _LEAST_BYTES_PER_TASK)
     if tasks <= 2 * len(uris) or not all(uri.endswith(".parquet") for uri in uris):
         return rows
-    return rows.repartition(tasks) if tasks > 2 * sum(map(files.row_groups, uris)) else rows
+    parts = sum(files.footer(uri).row_groups for uri in uris)
+    return rows.repartition(tasks) if tasks > 2 * parts else rows
+
+
+def _stays_within(amounts: Iterable[int], limit: int) -> bool:
+    return all(total <= limit for total in accumulate(amounts))

@@ -77,6 +77,12 @@ def test_a_hot_key_is_salted_evenly(one_hot_key):
     assert pieces.selectExpr("max(count)").first()[0] < 400
 
 
+def test_repeated_rows_that_compress_to_nothing_are_a_hot_key(spark, tmp_path):
+    rows = write_table(spark.range(20_000_000).selectExpr("'same' AS key"), tmp_path, "repeats")
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 1_000_000
+    assert find_hot_keys(rows, ["key"]).most_pieces > 100
+
+
 def test_a_hot_group_is_sliced_evenly_despite_ties(one_hot_key):
     sliced = with_slices(one_hot_key, find_hot_keys(one_hot_key, ["key"]), F.struct("time", "id"))
     assert sliced.groupBy("key", "_slice").count().selectExpr("max(count)").first()[0] < 1_000
