@@ -36,11 +36,11 @@ class HotKeys:
         """Add ``_hot_key`` and ``_pieces``, both null for ordinary keys."""
         return rows.join(F.broadcast(self.pieces), _packed(self.columns) == F.col("_hot_key"), how)
 
-    def salt(self, children: DataFrame) -> DataFrame:
-        """Add ``_salt``: one of its pieces for a row of a hot key, otherwise 0."""
-        pieces = F.col("_pieces")
-        salt = F.when(pieces.isNull(), 0).otherwise(F.pmod(row_salt(*children.columns), pieces))
-        return self.mark(children).select(*children.columns, salt.alias("_salt"))
+    def salt(self, children: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Add ``_salt``: for a hot key one of its pieces, ``by`` some columns or all; else 0."""
+        pieces, draw = F.col("_pieces"), row_salt(*(by or children.columns))
+        salt = F.when(pieces.isNull(), 0).otherwise(F.pmod(draw, pieces))
+        return self.mark(children).withColumn("_salt", salt).drop("_hot_key", "_pieces")
 
     def replicate(self, parents: DataFrame) -> DataFrame:
         """Copy each row once for every ``_salt`` that its key can have."""
@@ -86,19 +86,22 @@ def join_parent(
     how: str = "inner",
     *,
     sized_by: DataFrame | None = None,
+    salted_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join many children to few parents per key, spreading hot keys over many tasks.
 
     The children of a hot key are salted and its parents copied once per salt; other
     keys join as usual. ``how`` is inner, left, left_semi or left_anti. Finding hot keys
     reads the key column once more, so where ``children`` is costly to compute, pass a
-    cheaper frame with about the same keys as ``sized_by``.
+    cheaper frame with about the same keys as ``sized_by``. The salt is a hash of all columns
+    unless ``salted_by`` names some, which lets Spark prune the others.
     """
     probe = children if sized_by is None else sized_by
     hot = None if is_small(parents) else find_hot_keys(probe, [key])
     if hot is None:
         return children.join(parents, key, how)
-    return hot.salt(children).join(hot.replicate(parents), [key, "_salt"], how).drop("_salt")
+    salted = hot.salt(children, salted_by)
+    return salted.join(hot.replicate(parents), [key, "_salt"], how).drop("_salt")
 
 
 def row_salt(*columns: str) -> Column:
