@@ -2,15 +2,18 @@
 
 Spark's JSON functions stop after the first value and ignore whatever follows it. To
 refuse such text, it is parsed inside a frame that ends in a marker; the marker lands
-in its expected place only if the text was exactly one well-formed value.
+in its expected place only if the text was exactly one well-formed value. The marker is
+drawn at random, so no text can bring a copy of it along.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from downrange.functions import ColumnOrName, to_column
 
-_END = "end of text"
+_END = secrets.token_urlsafe(8)
 
 _STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -22,6 +25,8 @@ _STRICT_OPTIONS = {
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 _PLAIN_LIST = rf"^\[(?:{_PLAIN_STRING}(?:, ?{_PLAIN_STRING})*+)?\]\z"
 
+_ANY_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+
 # The JSON values besides false that count as false, as Spark prints them.
 _FALSE_VALUES = ("0", "0.0", "-0.0", '""', "[]", "{}")
 
@@ -53,9 +58,13 @@ def is_well_formed(text: ColumnOrName) -> Column:
 
 def elements(text: ColumnOrName, element_type: str = "VARIANT") -> Column:
     """The elements of a JSON array, those of another type as nulls; null for other text."""
-    frame = _variant_frame(text)
-    items = F.try_variant_get(frame, "$[0]", f"ARRAY<{element_type}>")
-    return F.when(_ends_in_marker(frame), items)
+
+    def parse(item: Column) -> Column:
+        if element_type.startswith("STRUCT"):
+            return parse_as(item, element_type)
+        return F.try_parse_json(item).try_cast(element_type)
+
+    return _variant_items(text, f"ARRAY<{element_type}>", F.transform(element_texts(text), parse))
 
 
 def string_elements(text: ColumnOrName) -> Column:
@@ -85,6 +94,15 @@ def kind_of(value: ColumnOrName) -> Column:
     return lookup[F.substring(F.schema_of_variant(value), 1, 4)]
 
 
+def as_text(value: ColumnOrName) -> Column:
+    """A variant as text. Numbers are spelt as by :func:`parse_as`, so ``7.0`` is not ``7``."""
+    value = to_column(value)
+    text, number = value.try_cast("string"), value.try_cast("double")
+    # A variant drops trailing zeros, but its type still tells a 64-bit integer from the rest.
+    is_fraction = F.schema_of_variant(value).startswith("DECIMAL") & (F.abs(number) < 2.0**63)
+    return F.when(is_fraction, number.cast("string")).otherwise(text)
+
+
 def as_integer(value: ColumnOrName) -> Column:
     """A variant's value if it is written as a 64-bit integer, else null."""
     return F.when(F.schema_of_variant(value) == "BIGINT", to_column(value).try_cast("bigint"))
@@ -108,12 +126,13 @@ def _frame_items(text: ColumnOrName, sql_type: str) -> Column:
     """An array that starts with the text's value; null unless that is exactly one of the type."""
 
     def if_whole(frame: Column) -> Column:
-        items = frame["items"]
-        is_whole = (frame["marker"] == _END) & frame["broken"].isNull() & (F.size(items) == 2)
-        return F.when(is_whole, items)
+        # Text that closes the array itself cannot help adding a key or losing one.
+        is_intact = F.map_keys(frame["frame"]) == F.lit([_END, f"{_END}."])
+        items = frame["frame"][_END]
+        return F.when(is_intact & frame["broken"].isNull() & (F.size(items) == 2), items)
 
-    framed = F.concat(F.lit('{"items":['), text, F.lit(f',null],"marker":"{_END}"}}'))
-    schema = f"items ARRAY<{sql_type}>, marker STRING, broken STRING"
+    framed = F.concat(F.lit(f'{{"frame":{{"{_END}":['), text, F.lit(f',null],"{_END}.":null}}}}'))
+    schema = f"frame MAP<STRING, ARRAY<{sql_type}>>, broken STRING"
     # As the argument of a lambda, the frame is parsed once for all of its uses.
     return F.transform(F.array(F.from_json(framed, schema, _STRICT_OPTIONS)), if_whole)[0]
 
@@ -126,6 +145,18 @@ def _ends_in_marker(frame: Column) -> Column:
     return F.try_variant_get(frame, "$[1]", "STRING") == _END
 
 
+def _variant_items(text: ColumnOrName, array_type: str, if_keys_repeat: Column) -> Column:
+    """A JSON array by way of the variant parser, which is fast but refuses repeated keys."""
+    frame = _variant_frame(text)
+    items = F.try_variant_get(frame, "$[0]", array_type)
+    has_objects = to_column(text).contains("{")
+    return F.when(_ends_in_marker(frame), items).when(has_objects, if_keys_repeat)
+
+
 def _parsed_strings(text: ColumnOrName) -> Column:
+    # With an "s" put at the start of every string, strings differ from the text of other values.
+    tagged = parse_as(F.regexp_replace(text, _ANY_STRING, '"s$1"'), "ARRAY<STRING>")
+    untagged = F.transform(tagged, lambda tag: F.when(tag.startswith("s"), F.substr(tag, F.lit(2))))
     # Of all JSON kinds only strings convert to BINARY, whereas all convert to STRING.
-    return elements(text, "BINARY").cast("array<string>")
+    strings = _variant_items(text, "ARRAY<BINARY>", untagged.cast("array<binary>"))
+    return strings.cast("array<string>")

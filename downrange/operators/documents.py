@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from downrange.functions import computed_once
-from downrange.functions.json_text import as_flag, as_integer, as_number, parse_as
+from downrange.functions.json_text import as_flag, as_integer, as_number, as_text, parse_as
 
 
 class Kind(Enum):
@@ -106,7 +106,7 @@ def _from_variant(field: Field, parent: Column, keys: Sequence[str]) -> Column:
     raw = F.try_variant_get(parent, ".".join(["$", *keys]), "VARIANT") if keys else parent
     match field.kind:
         case Kind.TEXT:
-            value = raw.try_cast("string")
+            value = as_text(raw)
         case Kind.INTEGER:
             value = as_integer(raw)
         case Kind.NUMBER:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from downrange.functions.dates import date_parts, epoch_seconds
-from downrange.functions.json_text import element_texts, is_well_formed
+from downrange.functions.json_text import element_texts, elements, is_well_formed
 from downrange.functions.labels import labels_in
 from downrange.functions.ratios import percent
 from downrange.operators.documents import Field, Kind, read_fields
@@ -75,6 +75,35 @@ def test_well_formed_json(spark):
     assert evaluate(spark, is_well_formed("doc"), expected) == expected
 
 
+def test_text_cannot_close_the_frame_that_it_is_checked_in(spark):
+    forged = [
+        '["Bee"],"end of text"] junk',
+        '[{"id":"r","name":"n"}],null],"marker":"end of text"} junk',
+        '["a"],null],"other":[["b"]',
+        '["a"],null]},"frame":{"items":[["b"]',
+        '["a"],null]}} junk',
+    ]
+    assert set(evaluate(spark, is_well_formed("doc"), forged).values()) == {False}
+    for reading in (element_texts("doc"), labels_in("doc")):
+        assert evaluate(spark, reading, forged) == dict.fromkeys(forged)
+
+
+def test_a_repeated_key_does_not_hide_the_elements_of_a_list(spark):
+    text = '[{"reason":"x"},{"altitude":1,"altitude":2,"reason":"y"},"S\\"hip",7,"{}"]'
+    reasons = elements("doc", "STRUCT<reason: STRING>")["reason"]
+    found = texts(spark, [text]).select(reasons, labels_in("doc"), element_texts("doc")).first()
+    assert found[:2] == (["x", "y", None, None, None], ['s"hip', "{}"])
+    assert [json.loads(item) for item in found[2]] == json.loads(text)
+
+
+def test_a_number_is_the_same_text_at_any_depth(spark):
+    numbers = ["7", "7.0", "7.50", "-0.25", "1e3", "12345678.5", "123456789012345678901", '"7.00"']
+    docs = [f'{{"x": {number}, "inner": {{"x": {number}}}}}' for number in numbers]
+    rows = read_fields(texts(spark, docs), [Field("x"), Field("nested", path="inner.x")]).collect()
+    assert [row.nested for row in rows] == [row.x for row in rows]
+    assert [row.x for row in rows[:2]] == ["7", "7.0"]
+
+
 def test_array_elements_stay_json(spark):
     body = '[{"b": 3.0, "a": null}, "{}", "", null, 7, [true]]'
     found = evaluate(spark, element_texts("doc"), [body, "[]", body[:-1], "{}"])
