@@ -33,7 +33,7 @@ _LEAST_PROBABILITY = 1e-6
 # Estimates of a logarithm are grouped into bands of this width, of which there are few.
 _BAND_WIDTH = 0.1
 _LAST_BAND = 1_000
-_LEAST_BAND_ROWS = 30
+_TRUSTED_BAND_ROWS = 30
 
 Features = Mapping[str, Column]
 
@@ -80,7 +80,8 @@ def with_median(rows: DataFrame, target: str, features: Features) -> DataFrame:
 
     A linear model of the logarithm sorts rows into narrow bands, and each band answers with
     the median of its train rows. A long tail or a mass of zeros, either of which would drag
-    a mean, then has little effect. Thinly filled bands keep the linear estimate.
+    a mean, then has little effect. The thinner a band, the more of the linear estimate is
+    blended in.
     """
     logarithm = clamped("estimate", 0, _LAST_BAND * _BAND_WIDTH)
     band = F.floor(logarithm / _BAND_WIDTH)
@@ -89,10 +90,11 @@ def with_median(rows: DataFrame, target: str, features: Features) -> DataFrame:
         train_rows(banded)
         .groupBy("band")
         .agg(F.percentile_approx(target, 0.5, 1000).alias("median"), F.count("*").alias("size"))
-        .where(F.col("size") >= _LEAST_BAND_ROWS)
     )
+    trust = F.least(F.zeroifnull("size") / _TRUSTED_BAND_ROWS, F.lit(1.0))
+    blend = trust * F.zeroifnull("median") + (1 - trust) * F.expm1(logarithm)
     return banded.join(F.broadcast(medians), "band", "left").select(
-        *rows.columns, F.coalesce("median", F.expm1(logarithm)).alias("estimate")
+        *rows.columns, blend.alias("estimate")
     )
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,8 +19,12 @@ from downrange.workspace import materialize
 UNUSUAL_SCORE = 4.0
 MIN_PEERS = 20
 
-# An orbit is unusual for a type if it holds no more than this share of the type's payloads.
+# An orbit is unusual for a type of n payloads if it holds no more than this share of them, or
+# than this factor over the square root of n, which a lone payload meets from about 25 on.
 RARE_ORBIT_SHARE = 0.001
+_RARITY_FACTOR = 0.2
+
+_SCOPES = ("type", "orbit")
 
 # The middle 80% of a normal distribution spans this many standard deviations.
 _DECILE_RANGE = 2.563
@@ -48,25 +51,27 @@ class _Measure(NamedTuple):
     decides: str
     least_spread: float
 
-    def deciles(self, scope: str) -> Column:
+    def deciles(self, scope: str, least_values: int = MIN_PEERS) -> Column:
         """Aggregate: the first decile, median and last decile; null for too few values."""
         found = F.percentile_approx(self.value, [0.1, 0.5, 0.9], accuracy=1000)
-        return F.when(F.count(self.value) >= MIN_PEERS, found).alias(f"{scope}_{self.name}")
+        return F.when(F.count(self.value) >= least_values, found).alias(f"{scope}_{self.name}")
 
     def distance(self) -> Column:
         """How many spreads the value lies from the median of its peers."""
         # In a rare pairing of type and orbit, the peers may well share the error.
         peers = F.when(F.col("orbit_share") > 10 * RARE_ORBIT_SHARE, F.col(f"peer_{self.name}"))
-        usual = F.coalesce(peers, f"{self.decides}_{self.name}")
+        wider = dict.fromkeys([self.decides, *_SCOPES, "table"])
+        usual = F.coalesce(peers, *(f"{scope}_{self.name}" for scope in wider))
         width = F.greatest((usual[2] - usual[0]) / _DECILE_RANGE, F.lit(self.least_spread))
-        return F.when(F.isnotnull(self.decides), F.abs(self.value - usual[1]) / width)
+        return F.abs(self.value - usual[1]) / width
 
 
 @job
 def flag_unusual_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Score how badly each payload fits its type, so that people can review likely entry errors.
 
-    A payload's peers share its type and orbit class or, where those are few, one of the two.
+    A payload's peers share its type and orbit class. Where those are few, they share one of the
+    two, and failing that they are all payloads, so every value is held against something.
     Mass, life span, heights and inclination are each measured from the peers' median, in
     robust spreads that the errors themselves cannot inflate. The orbit scores by how seldom
     the type uses it, and values that cannot be right score just enough to be flagged.
@@ -83,7 +88,7 @@ def flag_unusual_payloads(spark: SparkSession, folder: str) -> DataFrame:
         _Measure("periapsis", F.ln("periapsis_km"), decides="orbit", least_spread=0.05),
         _Measure("inclination", F.col("inclination_deg"), decides="orbit", least_spread=1.0),
     ]
-    rarity = UNUSUAL_SCORE * F.ln("orbit_share") / math.log(RARE_ORBIT_SHARE)
+    rarity = UNUSUAL_SCORE * F.ln("orbit_share") / F.ln("rare_share")
     scores = {
         **{measure.name: measure.distance() for measure in measures},
         "rare_orbit_for_type": F.when(F.isnotnull("orbit"), F.abs(rarity)),
@@ -110,16 +115,27 @@ def _faults() -> dict[str, Column]:
 
 
 def _norms(payloads: DataFrame, measures: list[_Measure]) -> DataFrame:
-    """Per peer group: its share of its type, and deciles within it, its type and its orbit."""
+    """Per peer group: its share of its type, and deciles within it and each wider scope."""
     groups = materialize(
         payloads.groupBy("peer_group", "type", "orbit").agg(
             F.count("*").alias("peer_count"), *(measure.deciles("peer") for measure in measures)
         )
     )
-    norms = groups
-    for column in ("type", "orbit"):
-        deciles = (measure.deciles(column) for measure in measures if measure.decides == column)
+    overall = F.struct(
+        F.count("*").alias("table_count"), *(measure.deciles("table", 1) for measure in measures)
+    )
+    norms = groups.withColumn("overall", payloads.agg(overall).scalar())
+    norms = norms.select(*groups.columns, "overall.*")
+    for column in _SCOPES:
+        deciles = (measure.deciles(column) for measure in measures)
         wider = payloads.groupBy(column).agg(F.count("*").alias(f"{column}_count"), *deciles)
         norms = join_parent(norms, wider, column, "left", sized_by=groups)
-    share = F.col("peer_count") / F.col("type_count")
-    return materialize(norms.withColumn("orbit_share", share).drop("type", "orbit"))
+
+    # A small type says little, so it is filled up with payloads that use orbits as all types do.
+    size = F.col("type_count") + MIN_PEERS
+    borrowed = MIN_PEERS * F.zeroifnull("orbit_count") / F.col("table_count")
+    shares = {
+        "orbit_share": (F.col("peer_count") + borrowed) / size,
+        "rare_share": F.greatest(_RARITY_FACTOR / F.sqrt(size), F.lit(RARE_ORBIT_SHARE)),
+    }
+    return materialize(norms.withColumns(shares).drop(*_SCOPES))

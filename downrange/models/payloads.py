@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from downrange.functions import clamped
 from downrange.jobs import job
 from downrange.models.linear import category, magnitude, with_mean
 from downrange.models.roles import split_by_id, train_rows
+from downrange.operators.skew import join_parent
 from downrange.schemas import PAYLOADS
 from downrange.sizing import spread
 from downrange.sources.tables import read_table
@@ -20,11 +21,13 @@ from downrange.workspace import materialize
 ORBIT_NUMBERS = ("apoapsis_km", "periapsis_km", "inclination_deg")
 ORBIT_FAMILIES = 8
 
-# The tree tells this many orbit names apart and pools the rest, which bounds its tallies.
-TREE_CLASSES = 100
+# While the tree grows, this many orbits have a label of their own, and the others are hashed.
+TREE_CLASSES = 32
+_SHARED_LABELS = 48
+_MOST_THRESHOLDS = 4_096
 
-# Orbits are clustered as weighted cells this many standard deviations wide.
-_CELL_WIDTH = 0.02
+# Spark's own limit, which allows a billion leaves.
+_DEEPEST_TREE = 30
 
 # Infinite inputs are taken as these bounds, within which the arithmetic stays finite.
 _LARGEST = 1e100
@@ -70,18 +73,13 @@ def infer_payload_orbit(spark: SparkSession, folder: str) -> DataFrame:
     )
     payloads = split_by_id(measured, F.isnotnull("orbit"))
     train = train_rows(payloads)
-    commonest = train.groupBy("orbit").count().orderBy(F.desc("count"), "orbit")
-    orbits = [row.orbit for row in commonest.take(TREE_CLASSES)]
-    if not orbits:
+    classes = materialize(train.groupBy("orbit").count())
+    if classes.isEmpty():
         unknown = F.lit(None).cast("string")
         return payloads.select("id", "orbit", "role", unknown.alias("predicted_orbit"))
 
-    label = F.array_position(F.lit(orbits), F.col("orbit")).alias(
-        "label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(orbits) + 1}}
-    )
-    tree = DecisionTreeClassifier(maxDepth=8, maxBins=128, seed=_SEED, leafCol="leaf")
-    placed = tree.fit(train.select("features", label)).transform(payloads)
-    # A tree of depth 8 has 256 leaves at most.
+    tree = _grow_tree(train, classes)
+    placed = materialize(tree.transform(payloads).select("id", "orbit", "role", "leaf"))
     answers = (
         train_rows(placed)
         .groupBy("leaf", "orbit")
@@ -89,17 +87,40 @@ def infer_payload_orbit(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("leaf")
         .agg(F.min_by("orbit", F.struct(-F.col("count"), "orbit")).alias("predicted_orbit"))
     )
-    named = placed.join(F.broadcast(answers), "leaf", "left")
+    named = join_parent(placed, answers, "leaf", "left")
     return named.select("id", "orbit", "role", "predicted_orbit")
 
 
+def _grow_tree(train: DataFrame, classes: DataFrame) -> DecisionTreeClassificationModel:
+    """Split for as long as that separates orbits, with more thresholds the more orbits there are.
+
+    The tallies of a node stay bounded, because the rarer orbits share labels by hash. Two of them
+    stay together only if they are neighbours and also draw the same label.
+    """
+    count = classes.count()
+    own = [row.orbit for row in classes.orderBy(F.desc("count"), "orbit").take(TREE_CLASSES)]
+    shared = min(_SHARED_LABELS, (count - len(own)) ** 2 + 1)
+    place = F.array_position(F.lit(own), F.col("orbit"))
+    label = F.when(place > 0, place - 1).otherwise(len(own) + F.pmod(F.xxhash64("orbit"), shared))
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": len(own) + shared}}
+    tree = DecisionTreeClassifier(
+        impurity="entropy",
+        maxDepth=_DEEPEST_TREE,
+        maxBins=min(max(128, 16 * count), _MOST_THRESHOLDS),
+        minInfoGain=min(0.01, 1 / count),
+        seed=_SEED,
+        leafCol="leaf",
+    )
+    return tree.fit(train.select("features", label.alias("label", metadata=nominal)))
+
+
 @job
 def cluster_orbits(spark: SparkSession, folder: str) -> DataFrame:
     """Group payloads into eight families of similar orbits by k-means, ignoring their labels.
 
     An orbit is a point made of the logarithms of its heights and its inclination, each
-    standardised. The fit runs on a fine grid of weighted cells, whose number levels off
-    as the table grows; every payload is then given the centre nearest to its own point.
+    standardised. The fit runs on the distinct points, weighted by their payloads, and every
+    payload is given the centre nearest to its point. Fewer points give fewer families.
     """
     payloads = (
         read_table(spark, folder, PAYLOADS)
@@ -116,14 +137,24 @@ def cluster_orbits(spark: SparkSession, folder: str) -> DataFrame:
         for axis, (mean, deviation) in zip(axes, moments, strict=True)
     ]
 
-    cells = materialize(
-        payloads.groupBy(*(F.floor(axis / _CELL_WIDTH) for axis in point))
-        .agg(F.array(*map(F.avg, point)).alias("point"), F.count("*").alias("weight"))
-        .select("point", "weight")
-    )
+    points = materialize(payloads.groupBy(F.array(*point).alias("point")).count())
+    families = min(ORBIT_FAMILIES, points.count())
+    if families < 2:
+        return payloads.withColumn("family", F.lit(0))
     kmeans = KMeans(
-        k=ORBIT_FAMILIES, seed=_SEED, tol=0.01, weightCol="weight", predictionCol="family"
+        k=families,
+        initSteps=5,
+        maxIter=50,
+        tol=1e-6,
+        seed=_SEED,
+        solver="row",
+        weightCol="count",
+        predictionCol="family",
     )
-    model = kmeans.fit(cells.withColumn("features", array_to_vector("point")))
-    points = payloads.withColumn("features", array_to_vector(F.array(*point)))
-    return model.transform(points).drop("features")
+    vectors = points.withColumn("features", array_to_vector("point"))
+    model = kmeans.fit(vectors)
+    if len(model.clusterCenters()) < families:
+        # A few far points can draw all the samples from which the usual start picks its centres.
+        model = kmeans.setInitMode("random").fit(vectors)
+    located = payloads.withColumn("features", array_to_vector(F.array(*point)))
+    return model.transform(located).drop("features")

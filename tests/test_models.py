@@ -149,6 +149,38 @@ def test_an_orbit_that_the_tree_pools_can_still_be_predicted(spark, planted, mon
     assert infer_payload_orbit(spark, planted).select("predicted_orbit").distinct().count() == 8
 
 
+@pytest.mark.parametrize(("heights", "tilts"), [(16, 12), (1, 192)], ids=["grid", "bands"])
+def test_hundreds_of_separable_orbit_classes_are_learnt(spark, tmp_path, heights, tilts):
+    draw = random.Random(7)
+    payloads = [
+        {
+            "id": f"P{draw.randrange(10**9)}",
+            "orbit": f"{height}/{tilt}",
+            "apoapsis_km": 1000 * (height + draw.uniform(1, 1.3)),
+            "periapsis_km": draw.uniform(200, 900),
+            "inclination_deg": 180 / tilts * (tilt + draw.uniform(0, 0.3)),
+        }
+        for height, tilt, _ in product(range(heights), range(tilts), range(20))
+    ]
+    result = infer_payload_orbit(spark, write_tables(tmp_path, payloads=payloads))
+    _, test = train_and_test(result.toPandas())
+    assert (test.orbit != test.predicted_orbit).mean() < 0.1
+
+
+def test_two_tight_groups_of_orbits_give_eight_families(spark, tmp_path):
+    draw = random.Random(8)
+    payloads = [
+        {
+            "apoapsis_km": high + draw.uniform(-1, 1),
+            "periapsis_km": low + draw.uniform(-1, 1),
+            "inclination_deg": tilt + draw.uniform(0, 0.05),
+        }
+        for high, low, tilt in [(550, 540, 53)] * 1500 + [(35_790, 35_780, 0)] * 500
+    ]
+    families = cluster_orbits(spark, write_tables(tmp_path, payloads=payloads)).select("family")
+    assert {row.family for row in families.collect()} == set(range(8))
+
+
 def test_planted_masses_are_learnt(spark, planted):
     result = impute_payload_mass(spark, planted).toPandas()
     _, test = train_and_test(result)
@@ -203,6 +235,29 @@ def test_planted_entry_errors_are_flagged_with_their_reason(spark, tmp_path):
     assert {row.id: row.reasons for row in result if row.is_unusual} == {r: [r] for r in errors}
 
 
+def test_entry_errors_are_flagged_in_small_and_unknown_types(spark, tmp_path):
+    def payloads(name, kind, count, **errors):
+        usual = {"id": name, "type": kind, "orbit": "LEO", "lifespan_years": 5.0}
+        return [usual | {"mass_kg": 900.0 + number % 200} | errors for number in range(count)]
+
+    # Made-up entry errors.
+    rows = [
+        *payloads("fine", "Satellite", 900),
+        *payloads("fine", "Probe", 18),
+        *payloads("small type", "Probe", 1, mass_kg=1e9, lifespan_years=5000.0),
+        *payloads("no type", None, 1, mass_kg=1e9),
+        *payloads("no type or orbit", None, 1, mass_kg=1e9, orbit=None),
+        *payloads("wrong orbit", "Satellite", 1, orbit="HCO"),
+    ]
+    result = flag_unusual_payloads(spark, write_tables(tmp_path, payloads=rows)).collect()
+    assert {row.id: row.reasons for row in result if row.is_unusual} == {
+        "small type": ["mass", "lifespan"],
+        "no type": ["mass"],
+        "no type or orbit": ["mass"],
+        "wrong orbit": ["rare_orbit_for_type"],
+    }
+
+
 @pytest.mark.parametrize("job", PREDICTORS)
 def test_odd_inputs_still_get_valid_predictions(spark, awkward_tables, job):
     predictions = [row[-1] for row in job(spark, awkward_tables).collect()]
