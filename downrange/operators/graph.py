@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from downrange.operators.skew import find_hot_keys, join_parent
-from downrange.workspace import materialize, step_folder
+from downrange.workspace import materialize
 
 _ENDS = ("source", "target")
 _POOL = -1
@@ -149,25 +149,33 @@ def _joiner(links: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return lambda values: salted.join(hot.replicate(values).hint("shuffle_hash"), keys)
 
 
-def hops_from(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """Each ``node`` reachable along directed edges from ``starts``, with the fewest ``hops``.
+def hops_from(edges: DataFrame, starts: DataFrame, cost: Column | int = 1) -> DataFrame:
+    """Each ``node`` reachable from ``starts``, with the fewest ``hops`` at ``cost`` an edge.
 
-    Each level of the search is written once, as one partition of the result.
+    A pass takes several steps from the nodes that the last one ended on, within one plan that
+    shuffles the edges once, and is then merged into one table of all that has been reached. A
+    pass therefore costs the same at any depth.
     """
-    spark = edges.sparkSession
-    edges = materialize(edges.select(*_ENDS))
-    folder = step_folder(spark)
-    level = starts.select("node")
-    schema = level.withColumn("hops", F.lit(0)).schema
-    for hops in count():
-        level.write.parquet(f"{folder}/hops={hops}")
-        reached = spark.read.schema(schema).parquet(folder)
-        frontier = spark.read.schema(level.schema).parquet(f"{folder}/hops={hops}")
-        if frontier.isEmpty():
-            return reached
-        level = (
-            join_parent(edges, frontier.toDF("source"), "source", "left_semi")
-            .select(F.col("target").alias("node"))
-            .distinct()
-            .join(reached, "node", "left_anti")
-        )
+    edges = materialize(edges.select(*_ENDS, F.lit(cost).alias("cost")))
+    # An edge from each node to itself, without a cost, carries it through the later steps.
+    nodes = edges.select("target").union(starts.select("node")).distinct()
+    stays = nodes.select(F.col("target").alias("source"), "target")
+    join_links = _joiner(materialize(edges.unionByName(stays, allowMissingColumns=True)))
+
+    def best_per_node(offers: DataFrame) -> DataFrame:
+        """A node is ``open`` until its edges have been followed with its best number of hops."""
+        best = F.min(2 * F.col("hops") + F.col("open").cast("int"))
+        chosen = offers.groupBy("node").agg(F.shiftright(best, 1), best % 2 == 1)
+        return chosen.toDF("node", "hops", "open")
+
+    reached = materialize(starts.selectExpr("node", "0 AS hops", "true AS open").distinct())
+    while not (found := reached.where("open")).isEmpty():
+        for _ in range(_STEPS_PER_WRITE):
+            found = best_per_node(
+                join_links(found.withColumnRenamed("node", "source"))
+                .where("open OR cost IS NULL")
+                .select("target", F.col("hops") + F.zeroifnull("cost"), F.isnotnull("cost"))
+                .toDF(*found.columns)
+            )
+        reached = materialize(best_per_node(reached.withColumn("open", F.lit(False)).union(found)))
+    return reached.drop("open")

@@ -91,11 +91,33 @@ def supplier_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def supplier_outage_reach(spark: SparkSession, folder: str) -> DataFrame:
-    """Who is hit if the most-named manufacturer stops delivering, and at what remove."""
+    """Who is hit if the most-named manufacturer stops delivering, and at what remove.
+
+    A payload with several manufacturers and several customers is a node of its own between
+    them, so the edges number the sum of the two lists and not their product.
+    """
     counts = count_labels(read_table(spark, folder, PAYLOADS), "manufacturers_json")
     leader = by_mentions(counts).limit(1).selectExpr("label AS node")
-    supplies = _purchases(spark, folder).selectExpr("manufacturer AS source", "customer AS target")
-    return hops_from(supplies, leader).toDF("organisation", "hops")
+
+    def edge(source: Column, target: Column, hops: int) -> Column:
+        return F.struct(source.alias("source"), target.alias("target"), F.lit(hops).alias("hops"))
+
+    # No label starts with a space, so this cannot be taken for an organisation.
+    deal = F.concat(F.lit(" "), F.sha2(F.to_json("customers"), 256))
+    makers, buyers, middle = F.col("manufacturers"), F.col("customers"), F.col("deal")
+    through_deal = F.concat(
+        F.transform(makers, lambda maker: edge(maker, middle, 1)),
+        F.transform(buyers, lambda buyer: edge(middle, buyer, 0)),
+    )
+    edges = (
+        F.when(F.size(makers) == 1, F.transform(buyers, lambda buyer: edge(makers[0], buyer, 1)))
+        .when(F.size(buyers) == 1, F.transform(makers, lambda maker: edge(maker, buyers[0], 1)))
+        .otherwise(through_deal)
+    )
+    deals = trade_lists(spark, folder).withColumn("deal", computed_once(deal))
+    supplies = deals.select(F.inline(edges)).distinct()
+    reached = hops_from(supplies, materialize(leader), cost=F.col("hops"))
+    return reached.where(~F.col("node").startswith(" ")).toDF("organisation", "hops")
 
 
 def _purchases(spark: SparkSession, folder: str) -> DataFrame:

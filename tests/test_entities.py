@@ -181,3 +181,15 @@ def test_a_short_name_takes_in_only_very_rare_neighbours(spark, tmp_path):
     folder = write_tables(tmp_path, payloads=[{"customers_json": json.dumps(names)}])
     ranking = resolve_organisation_aliases(spark, folder).select("organisation", "mentions")
     assert ranking.collect() == [("Zenith", 201), ("Zenit", 5)]
+
+
+def test_an_outage_reaches_the_end_of_a_long_chain_and_of_long_lists(spark, tmp_path):
+    def supplies(*lists):
+        return dict(zip(("manufacturers_json", "customers_json"), map(json.dumps, lists)))
+
+    chain = [f"link {number:03}" for number in range(201)]
+    makers, buyers = ([f"{role} {number}" for number in range(3_000)] for role in "mb")
+    payloads = [supplies([maker], [buyer]) for maker, buyer in zip(chain, chain[1:])]
+    payloads.append(supplies([chain[-1], *makers], buyers))
+    reached = supplier_outage_reach(spark, write_tables(tmp_path, payloads=payloads))
+    assert dict(reached.collect()) == dict(zip(chain, range(201))) | dict.fromkeys(buyers, 201)
