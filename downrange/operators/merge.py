@@ -8,14 +8,18 @@ a large partition.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from downrange.functions import ColumnOrName
 from downrange.operators import union_all
 from downrange.operators.skew import join_parent
 
+# A Bloom filter has this many 64-bit words at most, enough for some ten million keys.
+_FILTER_WORDS = 1 << 20
+
 
 def survivors(records: DataFrame, keys: Sequence[str], order: ColumnOrName = "seq") -> DataFrame:
     """The records that no later record matches in any one of the keys. Null matches nothing.
@@ -23,12 +27,14 @@ def survivors(records: DataFrame, keys: Sequence[str], order: ColumnOrName = "se
     A record evicts earlier ones even if it is evicted in turn: of (a, X), (b, X) and
     (b, Y) only the last stays. ``order`` gives each record a unique position in time.
     """
-    kept = records
-    for key in keys:
+
+    def last_per_value(key: str) -> DataFrame:
         own_group = F.when(F.col(key).isNull(), F.col("seq"))
         last = records.groupBy(key, own_group).agg(F.max_by("seq", order).alias("seq"))
-        kept = kept.join(last.select("seq"), "seq", "left_semi")
-    return kept
+        return last.select("seq")
+
+    winners = reduce(lambda one, other: one.join(other, "seq"), map(last_per_value, keys))
+    return records.join(winners, "seq", "left_semi")
 
 
 def newest_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
@@ -76,6 +82,28 @@ def upsert(
     return kept.unionByName(survivors(records, keys, order).select(*stored.columns))
 
 
+def split_by_keys(rows: DataFrame, **keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may hold one of the given values in the column of that name, and the rest.
+
+    Each one-column table of values is broadcast as a Bloom filter of bounded size, so that wide
+    rows which no key touches need not be shuffled to find that out.
+    """
+    marked, is_hit = rows, F.lit(False)
+    for column, values in keys.items():
+        word, bits = _filter_bits(column)
+        words = values.toDF(column).groupBy(word).agg(F.bit_or(bits))
+        words = words.toDF(f"_{column}_word", f"_{column}_bits")
+        marked = marked.join(F.broadcast(words), word == F.col(f"_{column}_word"), "left")
+        is_hit |= F.col(f"_{column}_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(is_hit).select(*rows.columns), marked.where(~is_hit).select(*rows.columns)
+
+
+def _filter_bits(column: str) -> tuple[Column, Column]:
+    """The word of a Bloom filter in which a value lies, and its three bits in that word."""
+    bits = (F.expr(f"shiftleft(1L, hash({probe}, `{column}`))") for probe in range(3))
+    return F.pmod(F.xxhash64(column), F.lit(_FILTER_WORDS)), reduce(Column.bitwiseOR, bits)
+
+
 def delete_matching(rows: DataFrame, gone: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` is not among the distinct values of the one-column ``gone``."""
     return join_parent(rows, gone.toDF(column), column, "left_anti").select(*rows.columns)

@@ -9,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from downrange.operators.merge import upsert
+from downrange.operators.graph import hops_from
+from downrange.operators.merge import split_by_keys, upsert
 from downrange.operators.ordered import GroupSum, Previous, RunningSum, scan_in_order
 from downrange.operators.percentiles import exact_percentiles
 from downrange.operators.ranking import top_with_other
@@ -78,6 +79,24 @@ def test_null_can_be_a_hot_key(spark, as_if_huge):
     assert find_hot_keys(rows.where("key IS NOT NULL"), ["key"]) is None
 
 
+def test_rows_that_no_key_touches_are_split_off(spark):
+    rows = spark.range(3_000).selectExpr("nullif(id, 5) AS id", "string(id % 100) AS parent")
+    ids, parents = spark.range(0, 3_000, 50), spark.range(7, 8).selectExpr("string(id)")
+    touched, untouched = split_by_keys(rows, id=ids, parent=parents)
+    assert_same_rows(touched.collect(), rows.where("id % 50 = 0 OR parent = '7'").collect())
+    assert untouched.count() == 3_000 - 90
+
+
+def test_a_cheaper_path_of_more_steps_wins(spark, any_size):
+    detour = [(node, node + 1, 0) for node in range(1, 20)]
+    hub = [(20, node, 1) for node in range(100, 140)]
+    edges = [(0, 1, 1), (0, 20, 5), (20, 0, 1), (99, 0, 1), *detour, *hub]
+    edges = spark.createDataFrame(edges, "source INT, target INT, hops INT")
+    reached = hops_from(edges, spark.range(1).selectExpr("0 AS node"))
+    expected = {0: 0} | dict.fromkeys(range(1, 21), 1) | dict.fromkeys(range(100, 140), 2)
+    assert dict(reached.collect()) == expected
+
+
 def test_percentiles_equal_numpy(spark, readings, any_size):
     rows = [*readings, ("no values", None, 0, 0), ("one value", 3, 0, 0)]
     value = F.col("time").cast("double")
