@@ -189,3 +189,5 @@ FEED_RESPONSES = Table(
         "body": "STRING",
     },
 )
+
+FETCHED_TABLES = (ROCKET_FEED, LAUNCH_FEED, PAYLOAD_FEED, FEED_RESPONSES)

@@ -5,13 +5,14 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from functools import partial
+from posixpath import basename, dirname
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downrange.files import Files
-from downrange.schemas import Table
+from downrange.schemas import FETCHED_TABLES, Table
+from downrange.sources.layers import read_live_table
 from downrange.workspace import run_together
 
 
@@ -19,24 +20,39 @@ class MissingTableError(FileNotFoundError):
     """A job was asked to read a table that is not there."""
 
 
+class WithFeeds(str):
+    """A folder of stored tables whose feeds lie in another. Any job takes it as its folder."""
+
+    feeds: str
+
+    def __new__(cls, tables: str, feeds: str) -> WithFeeds:
+        folder = super().__new__(cls, tables)
+        folder.feeds = str(feeds)
+        return folder
+
+
 def table_path(folder: str, name: str) -> str:
     """Where a folder keeps the named table, as one file or a folder of files."""
-    return f"{str(folder).rstrip('/')}/{name}.parquet"
+    return f"{_folder_of(folder, name)}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """A table with its declared schema. Declared columns that the files lack are null."""
-    path = table_path(folder, table.name)
-    try:
-        rows = spark.read.schema(table.ddl).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    """A table with its declared schema. Declared columns that the files lack are null.
+
+    The folder may hold the table itself or a link to it, or be the output of a stream.
+    """
+    rows = _find_table(spark, folder, table)
+    if rows is None:
         raise MissingTableError(
-            f"There is no table '{table.name}' at {path}. Check the folder, or run a load first."
-        ) from None
-    # Spark puts the columns that a table is partitioned by last.
-    return rows if rows.columns == list(table.columns) else rows.select(*table.columns)
+            f"There is no table '{table.name}' at {table_path(folder, table.name)}. "
+            "Check the folder, or run a load first."
+        )
+    return rows
+
+
+def untraced(stored: DataFrame) -> DataFrame:
+    """Stored rows as a new load meets them: with a null ``seq``, whichever load wrote them."""
+    return stored.withColumn("seq", F.lit(None).cast("bigint"))
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
@@ -47,16 +63,15 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
 
 def read_or_empty(spark: SparkSession, folder: str | None, table: Table) -> DataFrame:
     """A table if the folder has it, otherwise an empty one with the declared schema."""
-    if folder is not None and Files(spark).exists(table_path(folder, table.name)):
-        return read_table(spark, folder, table)
-    return empty_table(spark, table)
+    rows = None if folder is None else _find_table(spark, folder, table)
+    return empty_table(spark, table) if rows is None else rows
 
 
 def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int) -> DataFrame:
     """A table as a stream that delivers each of its files once."""
     reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
     # The file source takes only folders and patterns; a pattern also covers a single file.
-    literal_folder = re.sub(r"([\[\]{}*?\\])", r"\\\1", str(folder))
+    literal_folder = re.sub(r"([\[\]{}*?\\])", r"\\\1", _folder_of(folder, table.name))
     return reader.parquet(table_path(literal_folder, f"{{{table.name}}}"))
 
 
@@ -72,3 +87,31 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     spark = next(iter(tables.values())).sparkSession
     writes = (partial(write_table, rows, folder, name) for name, rows in tables.items())
     return dict(zip(tables, run_together(spark, *writes), strict=True))
+
+
+def link_table(spark: SparkSession, sibling: str, folder: str, name: str) -> None:
+    """Let ``folder`` offer the table of a folder beside it, without copying the rows."""
+    files = Files(spark)
+    owner = _linked_folder(files, sibling, name) or sibling
+    files.create_text(f"{folder}/{name}.link", basename(owner))
+
+
+def _find_table(spark: SparkSession, folder: str, table: Table) -> DataFrame | None:
+    files, folder = Files(spark), _folder_of(folder, table.name)
+    if files.exists(path := table_path(folder, table.name)):
+        rows = spark.read.schema(table.ddl).parquet(path)
+        # Spark puts the columns that a table is partitioned by last.
+        return rows if rows.columns == list(table.columns) else rows.select(*table.columns)
+    if linked := _linked_folder(files, folder, table.name):
+        return _find_table(spark, linked, table)
+    return read_live_table(spark, folder, table)
+
+
+def _linked_folder(files: Files, folder: str, name: str) -> str | None:
+    link = f"{folder}/{name}.link"
+    return f"{dirname(folder)}/{files.read_text(link)}" if files.exists(link) else None
+
+
+def _folder_of(folder: str, name: str) -> str:
+    is_fetched = any(table.name == name for table in FETCHED_TABLES)
+    return str(folder.feeds if is_fetched and isinstance(folder, WithFeeds) else folder).rstrip("/")

@@ -5,6 +5,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 
 from downrange.schemas import FEED_RESPONSES, LAUNCH_FEED, PAYLOAD_FEED, ROCKET_FEED, STORED_TABLES
@@ -39,9 +40,13 @@ def write_tables(folder, **tables):
 
 
 def read_rows(folder, name):
-    """A table as dicts."""
-    path = Path(str(folder).removeprefix("file:")) / f"{name}.parquet"
-    return pq.read_table(path).to_pylist()
+    """A table as dicts, also if it is linked or lies in one folder per year."""
+    folder = Path(str(folder).removeprefix("file:"))
+    if (link := folder / f"{name}.link").exists():
+        folder = folder.with_name(link.read_text())
+    path = folder / f"{name}.parquet"
+    keys = pa.schema({"year": pa.int32()}) if any(path.glob("year=*")) else None
+    return pq.read_table(path, partitioning=ds.partitioning(keys, flavor="hive")).to_pylist()
 
 
 def feed(*batches):
