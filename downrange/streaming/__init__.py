@@ -3,5 +3,6 @@
 Each job keeps its checkpoint and its tables in one ``output`` folder. By default it works
 off what has arrived and returns the current result; run again on the same folder, it
 resumes without losing or repeating a record. No job uses a watermark, because
-corrections may come years late and none may be dropped.
+corrections may come years late and none may be dropped. What a job must remember lies in
+Spark's state store on RocksDB, so a micro-batch costs in proportion to its own records.
 """

@@ -2,44 +2,39 @@
 
 from __future__ import annotations
 
-from operator import gt, lt
-
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downrange.jobs import job
 from downrange.operators import union_all
-from downrange.operators.skew import join_parent
-from downrange.plans.ingest.flatten import launch_rows
+from downrange.plans.ingest.flatten import LAUNCH_FIELDS, launch_rows
 from downrange.plans.ingest.merges import left_out
 from downrange.schemas import LAUNCH_FEED, LAUNCHES, Table
 from downrange.sources.feeds import FEEDS, LAUNCH_RECORDS, PAYLOAD_RECORDS, Feed, names_a_launch
-from downrange.sources.tables import read_or_empty, read_table, stream_table, table_path
+from downrange.sources.layers import claims_of
+from downrange.sources.tables import read_or_empty, read_table, stream_table, table_path, untraced
 from downrange.streaming.live import CATCH_UP, LiveFolder, LiveTable, Pace, Revision, run
-from downrange.workspace import materialize, new_folder, reusable
+from downrange.streaming.state import revisions, stream_session
+from downrange.workspace import materialize, new_folder
+
+_BEFORE_ALL_FEEDS = -(2**62)
 
 LIVE_LAUNCHES = LiveTable(LAUNCHES.traced, key=("id",))
-LAUNCH_CLAIMS = LiveTable(
-    Table("launch_claims", {"field": "STRING", "value": "STRING", "seq": "BIGINT"}),
-    key=("field", "value"),
-)
+NAME_CLAIMS = LiveTable(claims_of(LAUNCHES, "name"), key=("name",))
 LEFT_OUT = LiveTable(
     Table(
         "left_out", {"seq": "BIGINT", "id": "STRING", "name": "STRING", "lacking": "ARRAY<STRING>"}
     ),
     key=("seq",),
 )
-SIGHTINGS = LiveTable(
-    Table("sightings", {"launch_id": "STRING", "seen_at": "TIMESTAMP_NTZ"}), key=("launch_id",)
-)
+STORED_IDS = LiveTable(Table("stored_ids", {"id": "STRING"}), key=("id",))
 MATCHES = LiveTable(
     Table(
         "matches",
         {
             "seq": "BIGINT",
             "launch_id": "STRING",
-            "fetched_at": "TIMESTAMP_NTZ",
             "status": "STRING",
             "launch_seen_at": "TIMESTAMP_NTZ",
         },
@@ -72,88 +67,94 @@ def stream_upsert_launches(
 
     The largest seq to have claimed each id and each name is remembered even after that
     record is replaced, so the table does not depend on the order of arrival. Records
-    that lack a required value are listed in ``left_out``.
+    that lack a required value are listed in ``left_out``. Any job that reads ``launches``
+    takes ``output`` as its folder, also while the stream is running.
     """
 
-    def update(revision: Revision, batch: DataFrame) -> None:
-        batch = materialize(batch)
-        revision.put(LEFT_OUT, left_out(LAUNCH_RECORDS, batch))
-        records = batch.where(LAUNCH_RECORDS.is_complete)
-        won = _put_extremes(revision, LAUNCH_CLAIMS, _claims(records), "seq", greatest=True)
-
-        winners = won.groupBy("seq").count().where(F.col("count") == len(LAUNCHES.unique))
-        added = records.join(winners, "seq", "left_semi")
-        beaten = (
-            _claims(revision.read(LIVE_LAUNCHES))
-            .join(won, ["field", "value"], "left_semi")
-            .select("id")
-            .distinct()
-        )
-        revision.put(LIVE_LAUNCHES, added.join(beaten, "id", "full"), remove_if=F.isnull("seq"))
-
+    def update(revision: Revision, changed: DataFrame) -> None:
+        changed = materialize(changed)
+        by_id, by_name, by_seq = (changed.where(F.col("field") == f) for f in ("id", "name", "seq"))
+        revision.put(LIVE_LAUNCHES, by_id.select("record.*"))
+        revision.put(NAME_CLAIMS, by_name.withColumnRenamed("value", "name"))
+        revision.put(LEFT_OUT, left_out(LAUNCH_RECORDS, by_seq.select("record.*")))
+
+    def claim(field: str, *, with_record: bool) -> Column:
+        value, record = F.col(field).cast("string"), F.when(F.lit(with_record), F.col("record"))
+        return F.struct(F.lit(field).alias("field"), value.alias("value"), record.alias("record"))
+
+    # A record that is left out claims nothing but its own seq.
+    claims = F.when(
+        LAUNCH_RECORDS.is_complete,
+        F.array(claim("id", with_record=True), claim("name", with_record=False)),
+    ).otherwise(F.array(claim("seq", with_record=True)))
+    raw = LAUNCH_RECORDS.stream(stream_session(spark), folder, pace.files_per_batch)
+    holders = (
+        launch_rows(LAUNCH_RECORDS.parse(raw, *LAUNCH_FIELDS), "seq")
+        .withColumn("record", F.struct(*LIVE_LAUNCHES.table.columns))
+        .select("seq", F.inline(claims))
+        .groupBy("field", "value")
+        .agg(F.max("seq").alias("seq"), F.max_by("record", "seq").alias("record"))
+    )
     live = LiveFolder(spark, output or new_folder(spark, "stream"))
-    stored = read_table(spark, folder, LAUNCHES)
-    live.seed(LIVE_LAUNCHES, stored.withColumn("seq", F.lit(None).cast("bigint")))
-    raw = LAUNCH_RECORDS.stream(spark, folder, pace.files_per_batch)
-    live.follow(launch_rows(LAUNCH_RECORDS.parse(raw), "seq"), update, pace)
+    live.seed(LIVE_LAUNCHES, untraced(read_table(spark, folder, LAUNCHES)))
+    live.follow(holders, update, pace)
     return live.read(LIVE_LAUNCHES).select("id", "name", "date_unix", "success", "upcoming", "seq")
 
 
-def _claims(launches: DataFrame) -> DataFrame:
-    """Each launch's ``id`` and ``seq``, once for each unique ``field`` with its ``value``."""
-    return launches.unpivot(["id", "seq"], LAUNCHES.unique, "field", "value")
-
-
 @job
 def stream_match_payloads(
-    spark: SparkSession, folder: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    pace: Pace = CATCH_UP,
+    salts: int = 8,
 ) -> DataFrame:
     """Match payload records to their launches, holding those that arrive first.
 
-    A held payload shows as ``missing_launch``. It is matched again whenever its launch
-    turns up, or turns out to have been fetched earlier than was known.
+    A held payload shows as ``missing_launch``. A join of the two streams matches it again
+    whenever its launch turns up, or turns out to have been fetched earlier than was known.
+    The payloads of one launch are spread over ``salts`` keys, a number that must stay the same
+    across restarts. The stored launches are those of the first start.
     """
 
-    def update(revision: Revision, batch: DataFrame) -> None:
-        batch = materialize(batch)
-        launches = batch.where("is_launch").selectExpr("launch_id", "fetched_at AS seen_at")
-        moved = _put_extremes(revision, SIGHTINGS, launches, "seen_at", greatest=False)
-
-        columns = ("seq", "launch_id", "fetched_at")
-        unsettled = revision.read(MATCHES).where("status NOT IN ('stored', 'null_launch_id')")
-        reopened = join_parent(unsettled.select(*columns), moved, "launch_id", "left_semi")
-        payloads = reusable(batch.where("NOT is_launch").select(*columns).unionByName(reopened))
-        wanted = payloads.select("launch_id").distinct()
-        stored = (
-            read_table(batch.sparkSession, folder, LAUNCHES)
-            .selectExpr("id AS launch_id", "true AS is_stored")
-            .join(wanted, "launch_id", "left_semi")
-        )
-        known = revision.lookup(SIGHTINGS, wanted).join(stored, "launch_id", "full")
-        revision.put(MATCHES, _with_status(join_parent(payloads, known, "launch_id", "left")))
+    def update(revision: Revision, offers: DataFrame) -> None:
+        best = offers.groupBy("seq", "launch_id", "fetched_at").agg(F.min("seen").alias("seen"))
+        revision.put(MATCHES, _with_status(best))
 
+    session, live = stream_session(spark), LiveFolder(spark, output or new_folder(spark, "stream"))
+    stored = live.seed(STORED_IDS, read_table(spark, folder, LAUNCHES))
     keep = ("seq", "fetched_at")
-    raw_launches = LAUNCH_RECORDS.stream(spark, folder, pace.files_per_batch)
-    raw_payloads = PAYLOAD_RECORDS.stream(spark, folder, pace.files_per_batch)
+    launches, payloads = (
+        feed.parse(feed.stream(session, folder, pace.files_per_batch), key, keep=keep)
+        for feed, key in ((LAUNCH_RECORDS, "id"), (PAYLOAD_RECORDS, "launch_id"))
+    )
     sightings = (
-        LAUNCH_RECORDS.parse(raw_launches, "id", keep=keep)
-        .where("id IS NOT NULL")
-        .selectExpr(*keep, "id AS launch_id", "true AS is_launch")
+        session.readStream.schema(STORED_IDS.table.ddl)
+        .parquet(stored)
+        .select("id", F.lit(_BEFORE_ALL_FEEDS).alias("seen"))
+        .union(launches.select("id", F.unix_micros(F.col("fetched_at").cast("timestamp"))))
+        .dropna()
+        .select(F.col("id").alias("launch_id"), "seen", F.bitwise_not("seen").alias("earliness"))
     )
-    requests = PAYLOAD_RECORDS.parse(raw_payloads, "launch_id", keep=keep)
-    live = LiveFolder(spark, output or new_folder(spark, "stream"))
-    live.follow(sightings.unionByName(requests.selectExpr("*", "false AS is_launch")), update, pace)
-    return live.read(MATCHES).drop("fetched_at")
+    first_sightings = (
+        revisions(sightings, "launch_id", "earliness")
+        .where("sign = 1")
+        .select("launch_id", "seen", F.explode(F.lit(list(range(salts)))).alias("salt"))
+    )
+    held = payloads.where(names_a_launch()).withColumn("salt", F.pmod(F.hash("seq"), F.lit(salts)))
+    matched = held.join(first_sightings, ["launch_id", "salt"]).drop("salt")
+    live.follow(payloads.unionByName(matched, allowMissingColumns=True), update, pace, "append")
+    return live.read(MATCHES)
 
 
 def _with_status(payloads: DataFrame) -> DataFrame:
-    """Add ``status`` and ``launch_seen_at``, from what is known of each payload's launch."""
-    seen_at, fetched_at = F.col("seen_at"), F.col("fetched_at")
+    """Add ``status`` and ``launch_seen_at``, from the microsecond when the launch was ``seen``."""
+    seen_at = F.timestamp_micros("seen").cast("timestamp_ntz")
     status = (
         F.when(~names_a_launch(), "null_launch_id")
-        .when(F.col("is_stored"), "stored")
-        .when(seen_at <= fetched_at, "ready")
-        .when(seen_at > fetched_at, "waited")
+        .when(F.col("seen") == _BEFORE_ALL_FEEDS, "stored")
+        .when(seen_at <= F.col("fetched_at"), "ready")
+        .when(seen_at > F.col("fetched_at"), "waited")
         .otherwise("missing_launch")
     )
     return payloads.withColumns(
@@ -161,17 +162,6 @@ def _with_status(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _put_extremes(
-    revision: Revision, live: LiveTable, rows: DataFrame, column: str, *, greatest: bool
-) -> DataFrame:
-    """Keep the greatest or the least value of a column per key; return the rows that changed."""
-    extreme, beats = (F.max, gt) if greatest else (F.min, lt)
-    offers = rows.groupBy(*live.key).agg(extreme(column).alias(column))
-    known = revision.lookup(live, offers).withColumnRenamed(column, "known")
-    is_better = F.isnull("known") | beats(F.col(column), F.col("known"))
-    return revision.put(live, offers.join(known, list(live.key), "left").where(is_better))
-
-
 @job
 def stream_drop_repeats(
     spark: SparkSession, folder: str, output: str | None = None, pace: Pace = CATCH_UP
@@ -187,7 +177,7 @@ def stream_drop_repeats(
 
     output = output or new_folder(spark, "stream")
     distinct = (
-        stream_table(spark, folder, LAUNCH_FEED, pace.files_per_batch)
+        stream_table(stream_session(spark), folder, LAUNCH_FEED, pace.files_per_batch)
         .selectExpr("sha2(doc, 256) AS doc_sha256", "*")
         # Streaming de-duplication has no map-side step, so without this filter every copy
         # of a much-repeated record would travel to the same task.
@@ -209,9 +199,10 @@ def stream_feed_health(
     spark: SparkSession, folder: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Records, unusable records and bytes per feed and hour of fetching, live."""
+    session = stream_session(spark)
 
     def readings(feed: Feed) -> DataFrame:
-        raw = feed.stream(spark, folder, pace.files_per_batch)
+        raw = feed.stream(session, folder, pace.files_per_batch)
         if feed is PAYLOAD_RECORDS:
             needed, usable = ("launch_id",), names_a_launch()
         else:
@@ -230,6 +221,4 @@ def stream_feed_health(
         )
         .withColumn("hour_start", F.col("window.start"))
     )
-    live = LiveFolder(spark, output or new_folder(spark, "stream"))
-    live.follow(hours, lambda revision, changed: revision.put(FEED_HEALTH, changed), pace)
-    return live.read(FEED_HEALTH)
+    return LiveFolder(spark, output or new_folder(spark, "stream")).mirror(hours, FEED_HEALTH, pace)

@@ -1,7 +1,8 @@
-"""Keyed Parquet tables that a stream keeps current, exactly once.
+"""The sink of the streams: keyed Parquet tables that are kept current exactly once.
 
 A micro-batch writes only the rows that it changes and publishes them, for all of its
 tables together, with its own id. Readers lay the changes over the rows before them.
+Streams never look anything up here.
 """
 
 from __future__ import annotations
@@ -9,17 +10,19 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from downrange.operators.merge import newest_per_key
 from downrange.schemas import Table
+from downrange.sources.layers import layer_of, read_live_table
 from downrange.sources.store import Store, number_after
-from downrange.sources.tables import empty_table, table_path, write_table
+from downrange.sources.tables import empty_table, table_path
 from downrange.workspace import temporary_steps
 
-# After this many micro-batches a table is rewritten whole, which keeps reads cheap.
+# This many layers that cover equally many micro-batches are merged into one. Readers then open
+# few layers, and a row is rewritten only once for each such factor of history.
 MAX_LAYERS = 32
 
 
@@ -44,84 +47,44 @@ class LiveTable:
     table: Table
     key: tuple[str, ...]
 
-    @property
-    def layer(self) -> Table:
-        """How changes are stored: with their commit, and marked if they remove the key."""
-        return self.table.with_columns(_commit="BIGINT", _removed="BOOLEAN")
-
 
 class Revision:
-    """The live tables as of the last commit, plus the changes made since through this object."""
+    """The changes that one micro-batch makes to the live tables."""
 
     def __init__(self, spark: SparkSession, store: Store):
         self._spark = spark
         self._store = store
         self._base = store.latest()
-        self._version = store.new_version()
-        self._layers: dict[str, list[str]] = dict(self._base.facts["layers"]) if self._base else {}
+        self._tables: dict[str, dict] = dict(self._base.facts["live"]) if self._base else {}
 
     @property
     def last_micro_batch(self) -> int | None:
         """The id of the last micro-batch published, or None for a new folder."""
         return self._base.facts["micro_batch"] if self._base else None
 
-    def read(self, live: LiveTable) -> DataFrame:
-        """The table's current rows."""
-        versions = self._layers.get(live.table.name)
-        if not versions:
-            return empty_table(self._spark, live.table)
-        oldest, *newer = (table_path(self._store.path(v), live.table.name) for v in versions)
-        reader = self._spark.read.schema(live.layer.ddl)
-        rows = reader.parquet(oldest)
-        if newer:
-            rows = _overlay(rows, reader.parquet(*newer), live.key)
-        return rows.where("NOT _removed").select(*live.table.columns)
-
-    def lookup(self, live: LiveTable, wanted: DataFrame) -> DataFrame:
-        """The current rows whose key is among the distinct keys of ``wanted``.
-
-        Join a micro-batch with these rather than with the whole table: an outer join would
-        shuffle the table every time, whereas this only scans it while the batch is small.
-        """
-        return _match_keys(self.read(live), wanted, live.key, "left_semi")
-
-    def put(self, live: LiveTable, rows: DataFrame, remove_if: Column | bool = False) -> DataFrame:
-        """Write one row per changed key and return them as read back.
-
-        Rows that meet ``remove_if`` take their key out. Call once per table and revision.
-        """
-        versions = self._layers.get(live.table.name, [])
-        if len(versions) >= MAX_LAYERS:
-            versions = [self._store.new_version()]
-            self._write_layer(live, self.read(live), versions[0], removed=False)
-        written = self._write_layer(live, rows, self._version, remove_if)
-        self._layers[live.table.name] = [*versions, self._version]
-        return written.select(*live.table.columns)
+    def put(self, live: LiveTable, rows: DataFrame, micro_batches: int = 1) -> None:
+        """Write one row per changed key. Call once per table and revision."""
+        commit = F.lit(number_after(self._base)).cast("bigint").alias("_commit")
+        newest = self._write(live, rows.select(*live.table.columns, commit), micro_batches)
+        layers = [*self._tables.get(live.table.name, {}).get("layers", []), newest]
+        while len(layers) >= MAX_LAYERS and layers[-MAX_LAYERS]["batches"] == layers[-1]["batches"]:
+            layers[-MAX_LAYERS:] = [self._merge(live, layers[-MAX_LAYERS:])]
+        self._tables[live.table.name] = {"key": live.key, "layers": layers}
 
     def publish(self, micro_batch: int) -> None:
         """Make all changes visible at once."""
-        self._store.publish(self._base, micro_batch=micro_batch, layers=self._layers)
-
-    def _write_layer(
-        self, live: LiveTable, rows: DataFrame, version: str, removed: Column | bool
-    ) -> DataFrame:
-        layer = rows.select(
-            *live.table.columns,
-            F.lit(number_after(self._base)).cast("bigint").alias("_commit"),
-            F.lit(removed).alias("_removed"),
-        )
-        return write_table(layer, self._store.path(version), live.table.name)
+        self._store.publish(self._base, micro_batch=micro_batch, live=self._tables)
 
+    def _merge(self, live: LiveTable, layers: list[dict]) -> dict:
+        reader = self._spark.read.schema(layer_of(live.table).ddl)
+        rows = reader.parquet(*(self._store.path(layer["path"]) for layer in layers))
+        covered = sum(layer["batches"] for layer in layers)
+        return self._write(live, newest_per_key(rows, live.key, "_commit"), covered)
 
-def _overlay(rows: DataFrame, changes: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    newest = newest_per_key(changes, key, "_commit")
-    return _match_keys(rows, changes, key, "left_anti").unionByName(newest)
-
-
-def _match_keys(rows: DataFrame, others: DataFrame, key: tuple[str, ...], how: str) -> DataFrame:
-    """A semi or anti join in which null is a key like any other."""
-    keys = others.select(*(F.col(column).alias(f"other_{column}") for column in key))
-    return rows.join(keys, [F.equal_null(column, f"other_{column}") for column in key], how)
+    def _write(self, live: LiveTable, rows: DataFrame, micro_batches: int) -> dict:
+        path = table_path(self._store.new_version(), live.table.name)
+        rows.write.parquet(self._store.path(path))
+        return {"path": path, "batches": micro_batches}
 
 
 class LiveFolder:
@@ -133,20 +96,24 @@ class LiveFolder:
 
     def read(self, live: LiveTable) -> DataFrame:
         """A table as of the last finished micro-batch. Safe while the job is running."""
-        return Revision(self._spark, self._store).read(live)
+        rows = read_live_table(self._spark, self._store.path(""), live.table)
+        return empty_table(self._spark, live.table) if rows is None else rows
 
-    def seed(self, live: LiveTable, rows: DataFrame) -> None:
-        """Give a table its first rows, unless the folder is in use already."""
+    def seed(self, live: LiveTable, rows: DataFrame) -> str:
+        """Give a table its first rows, unless the folder is in use already; returns their path."""
         revision = Revision(self._spark, self._store)
         if revision.last_micro_batch is None:
-            revision.put(live, rows)
+            revision.put(live, rows, micro_batches=0)
             revision.publish(micro_batch=-1)
+        first_layer = self._store.latest().facts["live"][live.table.name]["layers"][0]
+        return self._store.path(first_layer["path"])
 
     def follow(
         self,
         stream: DataFrame,
         update: Callable[[Revision, DataFrame], object],
         pace: Pace = CATCH_UP,
+        output_mode: str = "update",
     ) -> None:
         """Call ``update`` with each micro-batch and publish what it puts."""
 
@@ -162,9 +129,14 @@ class LiveFolder:
             else:
                 raise RuntimeError(f"The checkpoint is behind the tables in {self._store.path('')}")
 
-        writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
         run(writer, self._store.path("checkpoint"), pace)
 
+    def mirror(self, aggregate: DataFrame, live: LiveTable, pace: Pace = CATCH_UP) -> DataFrame:
+        """Keep a table equal to a streaming aggregate by the table's key, and return it."""
+        self.follow(aggregate, lambda revision, changed: revision.put(live, changed), pace)
+        return self.read(live)
+
 
 def run(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> None:
     """Start a streaming query and wait until it ends."""

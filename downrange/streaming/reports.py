@@ -1,7 +1,7 @@
 """Live reports in which a revised record takes back what its earlier version contributed.
 
-Each job remembers the newest version of every record. A micro-batch finds the versions
-that it supersedes and rewrites only the result rows that those or their successors touch.
+Each job remembers the newest version of every record and adds the signed changes up in a
+streaming aggregate. A micro-batch writes only the sums that it changed.
 """
 
 from __future__ import annotations
@@ -9,27 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downrange.functions.dates import days_between, mean_gap_days, written_date
+from downrange.functions.dates import days_between, written_date
 from downrange.functions.labels import labels_in
 from downrange.functions.ratios import percent
 from downrange.jobs import job
-from downrange.operators.merge import newest_per_key
 from downrange.operators.ordered import Previous, scan_in_order
-from downrange.operators.skew import join_parent
 from downrange.plans.facts import COMPLETED
 from downrange.schemas import Table
 from downrange.sources.feeds import LAUNCH_RECORDS, PAYLOAD_RECORDS, names_a_launch
-from downrange.streaming.live import CATCH_UP, LiveFolder, LiveTable, Pace, Revision
-from downrange.workspace import materialize, new_folder, reusable
-
-
-def _versions(name: str, **columns: str) -> LiveTable:
-    return LiveTable(Table(name, {"id": "STRING", "seq": "BIGINT", **columns}), key=("id",))
-
-
-LAUNCH_OUTCOMES = _versions("launch_outcomes", year="INT", upcoming="INT", success="INT")
-PAYLOAD_CUSTOMERS = _versions("payload_customers", customers="ARRAY<STRING>")
-LAUNCH_FLIGHTS = _versions("launch_flights", date_unix="BIGINT", core_ids="ARRAY<STRING>")
+from downrange.streaming.live import CATCH_UP, LiveFolder, LiveTable, Pace
+from downrange.streaming.state import revisions, stream_session
+from downrange.workspace import new_folder, reusable
 
 YEAR_TOTALS = LiveTable(
     Table("year_totals", {"year": "INT", "failures": "BIGINT", "total": "BIGINT"}), key=("year",)
@@ -37,18 +27,9 @@ YEAR_TOTALS = LiveTable(
 CUSTOMER_TOTALS = LiveTable(
     Table("customer_totals", {"customer": "STRING", "payload_count": "BIGINT"}), key=("customer",)
 )
-CORE_TURNAROUND = LiveTable(
-    Table(
-        "core_turnaround",
-        {
-            "core_id": "STRING",
-            "flights": "BIGINT",
-            "last_unix": "BIGINT",
-            "mean_gap_days": "DOUBLE",
-            "min_gap_days": "DOUBLE",
-        },
-    ),
-    key=("core_id",),
+CORE_FLIGHTS = LiveTable(
+    Table("core_flights", {"core_id": "STRING", "date_unix": "BIGINT", "flights": "BIGINT"}),
+    key=("core_id", "date_unix"),
 )
 
 
@@ -57,21 +38,20 @@ def stream_failure_rate_by_year(
     spark: SparkSession, folder: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """A live failure rate per year that follows corrections to earlier launches."""
-
-    def update(revision: Revision, batch: DataFrame) -> None:
-        changes = _supersede(revision, LAUNCH_OUTCOMES, batch).where(COMPLETED)
-        sign = F.col("sign")
-        failures = F.when(F.col("success") == 0, sign).otherwise(0)
-        amounts = changes.select("year", failures.alias("failures"), sign.alias("total"))
-        _add_to_totals(revision, YEAR_TOTALS, amounts, count="total")
-
-    raw = LAUNCH_RECORDS.stream(spark, folder, pace.files_per_batch)
+    raw = LAUNCH_RECORDS.stream(stream_session(spark), folder, pace.files_per_batch)
     records = LAUNCH_RECORDS.parse(raw, "id", "date_utc", "upcoming", "success").select(
         "id", "seq", F.year(written_date("date_utc")).alias("year"), "upcoming", "success"
     )
+    failures = F.when(F.col("success") == 0, F.col("sign")).otherwise(0)
+    totals = (
+        revisions(records.where("id IS NOT NULL"), "id", "seq")
+        .where(COMPLETED)
+        .groupBy("year")
+        .agg(F.sum(failures).alias("failures"), F.sum("sign").alias("total"))
+    )
     live = LiveFolder(spark, output or new_folder(spark, "stream"))
-    live.follow(records.where("id IS NOT NULL"), update, pace)
-    return live.read(YEAR_TOTALS).select(
+    years = live.mirror(totals, YEAR_TOTALS, pace).where("total > 0")
+    return years.select(
         "year",
         "failures",
         (F.col("total") - F.col("failures")).alias("successes"),
@@ -85,13 +65,7 @@ def stream_customer_counts(
     spark: SparkSession, folder: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """A live customer ranking in which a revised payload withdraws its earlier mentions."""
-
-    def update(revision: Revision, batch: DataFrame) -> None:
-        changes = _supersede(revision, PAYLOAD_CUSTOMERS, batch)
-        amounts = changes.select(F.explode("customers"), "sign").toDF("customer", "payload_count")
-        _add_to_totals(revision, CUSTOMER_TOTALS, amounts, count="payload_count")
-
-    raw = PAYLOAD_RECORDS.stream(spark, folder, pace.files_per_batch)
+    raw = PAYLOAD_RECORDS.stream(stream_session(spark), folder, pace.files_per_batch)
     # Nothing can revise a record without an id, so it is known by its seq.
     key = F.coalesce(F.concat(F.lit("id "), "id"), F.concat(F.lit("seq "), "seq"))
     records = (
@@ -99,64 +73,50 @@ def stream_customer_counts(
         .where(names_a_launch())
         .select(key.alias("id"), "seq", labels_in("customers_json").alias("customers"))
     )
+    totals = (
+        revisions(records, "id", "seq")
+        .select(F.explode("customers").alias("customer"), "sign")
+        .groupBy("customer")
+        .agg(F.sum("sign").alias("payload_count"))
+    )
     live = LiveFolder(spark, output or new_folder(spark, "stream"))
-    live.follow(records, update, pace)
-    return live.read(CUSTOMER_TOTALS)
+    return live.mirror(totals, CUSTOMER_TOTALS, pace).where("payload_count > 0")
 
 
 @job
 def stream_core_turnaround(
     spark: SparkSession, folder: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Each core's flights and turnaround, live, while launches arrive out of order and change."""
+    """Each core's flights and turnaround, live, while launches arrive out of order and change.
 
-    def update(revision: Revision, batch: DataFrame) -> None:
-        touched = _flights(_supersede(revision, LAUNCH_FLIGHTS, batch)).select("core_id").distinct()
-        # A withdrawn flight can lengthen the shortest gap, so touched cores are redone whole.
-        known = _flights(revision.read(LAUNCH_FLIGHTS))
-        flights = reusable(join_parent(known, touched, "core_id", "left_semi"))
-        gaps = scan_in_order(
-            flights, ["core_id"], ["date_unix", "id", "pos"], previous_unix=Previous("date_unix")
-        )
-        cores = gaps.groupBy("core_id").agg(
-            F.count("*").alias("flights"),
-            F.max("date_unix").alias("last_unix"),
-            mean_gap_days("date_unix").alias("mean_gap_days"),
-            F.min(days_between("previous_unix", "date_unix")).alias("min_gap_days"),
-        )
-        revision.put(CORE_TURNAROUND, touched.join(cores, "core_id", "left"), F.isnull("flights"))
-
-    raw = LAUNCH_RECORDS.stream(spark, folder, pace.files_per_batch)
+    The stream keeps the flights per core and second, so a busy core is many small keys and no
+    micro-batch revisits its history. :func:`live_turnaround` takes the gaps from that table.
+    """
+    raw = LAUNCH_RECORDS.stream(stream_session(spark), folder, pace.files_per_batch)
     records = LAUNCH_RECORDS.parse(raw, "id", "date_unix", "cores").select(
         "id", "seq", "date_unix", F.col("cores.core_id").alias("core_ids")
     )
-    live = LiveFolder(spark, output or new_folder(spark, "stream"))
-    live.follow(records.where("id IS NOT NULL"), update, pace)
-    return live.read(CORE_TURNAROUND)
-
-
-def _flights(launches: DataFrame) -> DataFrame:
-    return (
-        launches.where("date_unix IS NOT NULL")
-        .select("id", "date_unix", F.posexplode("core_ids").alias("pos", "core_id"))
-        .where("core_id IS NOT NULL")
+    flights = (
+        revisions(records.where("id IS NOT NULL"), "id", "seq")
+        .select(F.explode("core_ids").alias("core_id"), "date_unix", "sign")
+        .dropna()
+        .groupBy(*CORE_FLIGHTS.key)
+        .agg(F.sum("sign").alias("flights"))
+    )
+    output = output or new_folder(spark, "stream")
+    LiveFolder(spark, output).mirror(flights, CORE_FLIGHTS, pace)
+    return live_turnaround(spark, output)
+
+
+def live_turnaround(spark: SparkSession, output: str) -> DataFrame:
+    """The current result of :func:`stream_core_turnaround`, also while that is running."""
+    times = LiveFolder(spark, output).read(CORE_FLIGHTS).where("flights > 0")
+    gaps = scan_in_order(reusable(times), ["core_id"], ["date_unix"], before=Previous("date_unix"))
+    gap = F.when(F.col("flights") > 1, 0.0).otherwise(days_between("before", "date_unix"))
+    span = days_between(F.min("date_unix"), F.max("date_unix"))
+    return gaps.groupBy("core_id").agg(
+        F.sum("flights").alias("flights"),
+        F.max("date_unix").alias("last_unix"),
+        F.try_divide(span, F.sum("flights") - 1).alias("mean_gap_days"),
+        F.min(gap).alias("min_gap_days"),
     )
-
-
-def _supersede(revision: Revision, versions: LiveTable, batch: DataFrame) -> DataFrame:
-    """Store a batch's newer versions; return them with ``sign`` 1 and the old ones with -1."""
-    latest = materialize(newest_per_key(batch, versions.key, "seq"))
-    before = revision.lookup(versions, latest)
-    compared = latest.join(before.selectExpr("id", "seq AS known_seq"), "id", "left")
-    added = revision.put(versions, compared.where("known_seq IS NULL OR seq > known_seq"))
-    withdrawn = before.join(added.select("id"), "id", "left_semi")
-    return added.withColumn("sign", F.lit(1)).unionByName(withdrawn.withColumn("sign", F.lit(-1)))
-
-
-def _add_to_totals(revision: Revision, totals: LiveTable, amounts: DataFrame, count: str) -> None:
-    """Add signed amounts to their totals, and remove those whose ``count`` falls to zero."""
-    (key,) = totals.key
-    sums = [F.sum(column).alias(column) for column in totals.table.columns if column != key]
-    changes = amounts.groupBy(key).agg(*sums)
-    updated = changes.unionByName(revision.lookup(totals, changes)).groupBy(key).agg(*sums)
-    revision.put(totals, updated, remove_if=F.col(count) == 0)

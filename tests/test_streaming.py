@@ -1,17 +1,21 @@
 """Streams give the same result however the feeds are cut, ordered and interrupted."""
 
 import hashlib
+import json
 import random
 import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from downrange.cli import main
+from downrange.plans.reports.headline import failure_rate_by_year
 from downrange.sources.store import Store
+from downrange.sources.tables import empty_table
 from downrange.streaming import ingest, ingest_sql, live, reports, reports_sql
 from downrange.streaming.live import LiveFolder, Pace, Revision
 from tests.support.compare import assert_matches_sql
-from tests.support.tables import feed, launch_record, read_rows, write_rows
+from tests.support.tables import feed, launch, launch_record, read_rows, write_rows
 
 FEED_TABLES = ("rocket_feed", "launch_feed", "payload_feed")
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -88,6 +92,9 @@ def test_each_distinct_record_is_passed_on_once_across_restarts(spark, awkward_t
     assert len(set(digests.values())) < len(digests)
     assert sorted(row.doc_sha256 for row in result) == sorted(set(digests.values()))
     assert all(digests[row.seq] == row.doc_sha256 for row in result)
+    docs = {row["seq"]: row["doc"] for row in records}
+    named = [row for row in result if row.launch_id is not None]
+    assert named and all(str(json.loads(docs[row.seq])["id"]) == row.launch_id for row in named)
 
 
 def test_corrections_remove_rows_that_they_empty(spark, tmp_path):
@@ -116,3 +123,37 @@ def test_a_replaced_record_still_beats_a_late_older_one(spark, tmp_path):
 
     assert launches.select("id", "name").collect() == [("b", "Y")]
     assert LiveFolder(spark, output).read(ingest.LEFT_OUT).select("seq").collect() == [(4,)]
+
+
+def test_reports_open_the_launches_that_a_stream_keeps(spark, tmp_path, capsys):
+    folder, output = tmp_path / "in", str(tmp_path / "out")
+    write_tables(
+        folder,
+        launches=[launch("a", year=2019, success=0), launch("b", name="X", year=2019, success=0)],
+        launch_feed=feed([launch_record("c", "X", date_utc="2019-05-01", success=True)]),
+    )
+    ingest.stream_upsert_launches(spark, str(folder), output)
+
+    assert failure_rate_by_year(spark, output).collect() == [(2019, 1, 1, 2, 50.0)]
+    assert main(["run", "failure_rate_by_year", output]) == 0
+    assert "|2019|1|1|2|50.0|" in capsys.readouterr().out.replace(" ", "")
+
+
+@pytest.mark.parametrize("job", [job for job, _ in STREAMS])
+def test_a_micro_batch_uses_rocksdb_and_reads_no_earlier_result(spark, tmp_path, monkeypatch, job):
+    folder, output = tmp_path / "in", tmp_path / "out"
+    flight = launch_record("a", success=True, date_unix=1, cores=[{"core": "c"}])
+    record = flight | {"launch": "a", "customers": ["x"]}
+    write_rows(folder / "launches.parquet", "launches", [launch("a")])
+    monkeypatch.setattr(LiveFolder, "read", lambda _, kept: empty_table(spark, kept.table))
+    for row in feed([record, record]):
+        for name in FEED_TABLES:
+            write_rows(folder / f"{name}.parquet/{row['seq']}.parquet", name, [row])
+        job(spark, str(folder), str(output))
+        for file in output.glob("versions/*/*/part-*.parquet"):
+            # Made up for the test, so that opening the file would fail.
+            file.write_text("no Parquet")
+
+    assert Store(spark, output).latest().facts["micro_batch"] == 1
+    assert "RocksDBStateStoreProvider" in (output / "checkpoint/offsets/1").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
