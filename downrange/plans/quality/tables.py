@@ -13,7 +13,7 @@ from downrange.functions.json_text import as_integer, elements, is_well_formed
 from downrange.jobs import job
 from downrange.operators import union_all
 from downrange.operators.ordered import RunningSum
-from downrange.plans.facts import along_cores, core_flights, with_dates
+from downrange.plans.facts import KG_PER_POUND, along_cores, core_flights, with_dates
 from downrange.schemas import (
     LAUNCH_CORES,
     LAUNCH_DATES,
@@ -199,3 +199,28 @@ def shared_catalogue_numbers(spark: SparkSession, folder: str) -> DataFrame:
         )
         .where("payload_count > 1")
     )
+
+
+@job
+def check_payload_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """List each payload row with each of its measures that is impossible or contradicts another.
+
+    Kilograms and pounds may differ by 1 kg or by 1%, for rounding. A null is never a problem.
+    """
+    kg, pounds = F.col("mass_kg"), F.col("mass_lbs")
+    high, low = F.col("apoapsis_km"), F.col("periapsis_km")
+    difference = F.nanvl(F.abs(pounds * KG_PER_POUND - kg), F.lit(0.0))
+    problems = {
+        "negative_mass": F.least(kg, pounds) < 0,
+        "masses_differ": (difference > 1) & (difference > 0.01 * kg),
+        "height_not_positive": F.least(high, low) <= 0,
+        "heights_swapped": low > high,
+        "bad_inclination": ~F.col("inclination_deg").between(0, 180),
+        "negative_lifespan": F.col("lifespan_years") < 0,
+    }
+    found = F.array(*(F.when(applies, name) for name, applies in problems.items()))
+    return (
+        read_table(spark, folder, PAYLOADS)
+        .select("id", "name", "launch_id", F.explode(found).alias("problem"))
+        .where("problem IS NOT NULL")
+    )

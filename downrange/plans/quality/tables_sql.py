@@ -74,3 +74,17 @@ FROM (SELECT id, launch_id, unnest({items("norad_ids_json")}) AS element FROM pa
 WHERE id IS NOT NULL AND json_type(element) IN ('BIGINT', 'UBIGINT') AND norad_id IS NOT NULL
 GROUP BY norad_id HAVING payload_count > 1
 """
+
+CHECK_PAYLOAD_MEASURES = """
+SELECT * FROM (
+    SELECT id, name, launch_id, unnest([
+        IF(mass_kg < 0 OR mass_lbs < 0, 'negative_mass', NULL),
+        IF(NOT isnan(gap) AND gap > 1 AND gap > 0.01 * mass_kg, 'masses_differ', NULL),
+        IF(apoapsis_km <= 0 OR periapsis_km <= 0, 'height_not_positive', NULL),
+        IF(periapsis_km > apoapsis_km, 'heights_swapped', NULL),
+        IF(inclination_deg < 0 OR inclination_deg > 180, 'bad_inclination', NULL),
+        IF(lifespan_years < 0, 'negative_lifespan', NULL)
+    ]) AS problem
+    FROM (SELECT *, abs(mass_lbs * 0.45359237 - mass_kg) AS gap FROM payloads)
+) WHERE problem IS NOT NULL
+"""
