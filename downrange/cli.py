@@ -13,20 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downrange.jobs import all_jobs
-from downrange.plans.ingest.loader import Loader
+from downrange.plans.ingest.loader import FETCHED_COUNTS, Loader
 from downrange.plans.ingest.loads import RefusedBatchError, load_from_endpoints
+from downrange.plans.ingest.skips import SKIP_COUNTS
 from downrange.plans.quality.gate import IntegrityError
 from downrange.plans.reports.adhoc import run_sql
 from downrange.plans.reports.headline import RANKING_LENGTH, write_reports
 from downrange.session import build_session
 from downrange.sources.feeds import FEEDS
 from downrange.sources.store import Store
-from downrange.sources.tables import MissingTableError, write_table
+from downrange.sources.tables import MissingTableError, WithFeeds, write_table
 from downrange.streaming.live import Pace
 from downrange.workspace import new_folder, temporary_steps
 
-_FETCHED = [f"{feed.name}_fetched" for feed in FEEDS]
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
@@ -45,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="downrange", description="Launch data on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    source_help = "a folder of tables, or a store that a load has written"
+    source_help = "a folder of tables, a store that a load has written, or a stream's output"
 
     def add(name: str, command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
@@ -61,6 +60,10 @@ def _parser() -> argparse.ArgumentParser:
     history = add("history", _history)
     history.add_argument("store")
 
+    skips = add("skips", _skips)
+    skips.add_argument("store")
+    skips.add_argument("--retry", action="store_true", help="first load those that now can be")
+
     report = add("report", _report)
     report.add_argument("source", help=source_help)
     report.add_argument("--output", help="a new folder for the reports")
@@ -73,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run)
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("source", help=source_help)
+    run.add_argument("--feeds", help="the folder of the feeds, if they are not in the source")
     run.add_argument("--output", help="the folder for what the job writes, or for its result")
     run.add_argument("--every", metavar="INTERVAL", help="keep a stream running, e.g. '1 minute'")
 
@@ -91,7 +95,7 @@ def _refresh(arguments: argparse.Namespace) -> None:
     tables = load_from_endpoints(addresses, arguments.store)
     ledger = Loader(spark, arguments.store).ledger()
     newest = ledger.orderBy(F.desc("batch_id")).limit(1)
-    _show(newest.select("batch_id", *_FETCHED))
+    _show(newest.select("batch_id", *FETCHED_COUNTS, *SKIP_COUNTS))
     _print_reports(spark, tables, arguments.output)
 
 
@@ -99,7 +103,18 @@ def _history(arguments: argparse.Namespace) -> None:
     """List the newest batches of a store, each with the folder of the tables after its commit."""
     batches = Loader(build_session(), arguments.store).history()
     newest = batches.orderBy(F.desc("commit"), F.desc("batch_id"))
-    newest.select("batch_id", *_FETCHED, "accepted", "reasons", "folder").show(truncate=False)
+    columns = ("batch_id", *FETCHED_COUNTS, "accepted", "reasons", "folder", *SKIP_COUNTS)
+    newest.select(*columns).show(truncate=False)
+
+
+def _skips(arguments: argparse.Namespace) -> None:
+    """Count the payloads that all loads of a store have skipped, and list the newest."""
+    loader = Loader(build_session(), arguments.store)
+    if arguments.retry:
+        loader.retry_skipped()
+    _show(loader.skips().groupBy("reason", "outcome").count().orderBy("reason", "outcome"))
+    newest = loader.skips().orderBy(F.desc("position"))
+    _show(newest.select("batch_id", "payload_id", "launch_id", "reason", "outcome"))
 
 
 def _report(arguments: argparse.Namespace) -> None:
@@ -125,8 +140,9 @@ def _run(arguments: argparse.Namespace) -> None:
             raise argparse.ArgumentTypeError("--every needs a streaming job and --output")
         options["pace"] = Pace(interval=arguments.every)
     spark = build_session()
+    folder = _tables_folder(spark, arguments.source)
     with temporary_steps(spark):
-        result = job(spark, _tables_folder(spark, arguments.source), **options)
+        result = job(spark, WithFeeds(folder, arguments.feeds or folder), **options)
         if arguments.output and "output" not in parameters:
             result = write_table(result, arguments.output, arguments.job)
         _show(result)
@@ -141,7 +157,8 @@ def _jobs(_: argparse.Namespace) -> None:
 
 
 def _tables_folder(spark: SparkSession, source: str) -> str:
-    return Loader(spark, source).tables_folder() if Store(spark, source).latest() else source
+    commit = Store(spark, source).latest()
+    return Loader(spark, source).tables_folder() if commit and "tables" in commit.facts else source
 
 
 def _print_reports(spark: SparkSession, tables: str, output: str | None) -> None:

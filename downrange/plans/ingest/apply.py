@@ -9,8 +9,7 @@ steps during which it stood.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import cached_property
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from downrange.operators import union_all
 from downrange.operators.merge import (
     delete_matching,
     first_claims,
+    split_by_keys,
     survivors,
     unlink_matching,
     upsert,
@@ -27,16 +27,25 @@ from downrange.operators.skew import join_parent
 from downrange.plans.ingest.core_ids import count_cores, numbered_cores
 from downrange.plans.ingest.flatten import date_rows, launch_rows
 from downrange.schemas import LAUNCH_DATES, LAUNCHES, ROCKETS
+from downrange.sizing import is_small
 from downrange.sources.feeds import FeedSet, names_a_launch
 from downrange.workspace import materialize, run_together
 
-SKIPPED_PAYLOADS = "skipped_payloads"
+# The tables that a record of each feed can change.
+TABLES_OF_FEED = {
+    "rockets": ("rockets",),
+    "launches": ("launches", "launch_dates", "launch_cores", "payloads"),
+    "payloads": ("payloads",),
+}
 
 _ORDER = ("step", "seq")
 
 
 class Merge:
-    """Parsed ``records`` applied to the ``stored`` tables, whose core ids end at ``core_id``."""
+    """Parsed ``records`` applied to the ``stored`` tables, whose core ids end at ``core_id``.
+
+    ``placements`` tells for each payload record whether it is ``accepted`` or skipped.
+    """
 
     def __init__(self, stored: Mapping[str, DataFrame], records: FeedSet, core_id: int):
         self._stored = stored
@@ -47,9 +56,12 @@ class Merge:
         self._untouched = stored["launches"].join(self._replaced, "id", "left_anti")
         standing = self._tenures.where("ended IS NULL")
         self._staying = records.launches.join(standing, "seq", "left_semi")
+        self.placements = materialize(
+            _place_payloads(records.payloads, self._tenures, self._untouched)
+        )
 
-    def tables(self) -> dict[str, DataFrame]:
-        """The five tables after the records, and the list of skipped payloads, by name."""
+    def tables(self, names: Collection[str]) -> dict[str, DataFrame]:
+        """The named ones of the five tables, after the records."""
         builders = {
             "rockets": self._rockets,
             "launches": self._launches,
@@ -58,9 +70,8 @@ class Merge:
             "payloads": self._payloads,
         }
         # Planning a large table looks for its hot keys, which is a Spark job in itself.
-        built = run_together(self._tenures.sparkSession, *builders.values())
-        skipped = skip_reasons(self._placements.where("NOT accepted"))
-        return dict(zip(builders, built, strict=True)) | {SKIPPED_PAYLOADS: skipped}
+        built = run_together(self._tenures.sparkSession, *(builders[name] for name in names))
+        return dict(zip(names, built, strict=True))
 
     def last_core_id(self) -> int:
         """The highest core row id issued once all records are applied."""
@@ -82,6 +93,7 @@ class Merge:
             so_far("launches").alias("launch_rows"),
             so_far("cores").alias("core_rows"),
             so_far("payloads").alias("payload_rows"),
+            so_far("unlinked").alias("unlinked_payloads"),
             (so_far("core_ids") + self._core_id).alias("last_core_id"),
         )
         return steps.join(sizes, "step")
@@ -102,19 +114,18 @@ class Merge:
         new = numbered_cores(self._records.launches, self._staying, self._core_id, _ORDER)
         return old.unionByName(new)
 
-    @cached_property
-    def _placements(self) -> DataFrame:
-        return materialize(_place_payloads(self._records.payloads, self._tenures, self._untouched))
-
     def _payloads(self) -> DataFrame:
-        stored, accepted = self._stored["payloads"], self._placements.where("accepted")
+        stored, accepted = self._stored["payloads"], self.placements.where("accepted")
         links = survivors(accepted, ["id"], F.struct(*_ORDER)).select(
-            "seq", F.when(F.col("still_linked"), F.col("launch_id")).alias("launch_id")
+            "seq", F.when(F.isnull("unlinked_in"), F.col("launch_id")).alias("launch_id")
         )
         new = self._records.payloads.drop("launch_id").join(links, "seq")
-        kept = delete_matching(stored, accepted.select("id").distinct(), "id")
+        resent, untouched = accepted.select("id").distinct(), stored.limit(0)
+        if not (is_small(resent) and is_small(self._replaced)):
+            stored, untouched = split_by_keys(stored, id=resent, launch_id=self._replaced)
+        kept = delete_matching(stored, resent, "id")
         unlinked = unlink_matching(kept, self._replaced, "launch_id", sized_by=stored)
-        return unlinked.unionByName(new.select(*stored.columns))
+        return union_all([untouched, unlinked, new.select(*stored.columns)])
 
     def _size_changes(self) -> list[DataFrame]:
         """The stored rows, and all that steps add to them or take away, as :func:`_change`."""
@@ -125,13 +136,9 @@ class Merge:
         old = self._tenures.where("seq IS NULL").join(old_counts, "id", "left")
 
         # Only the first accepted record of a payload id changes the number of rows.
-        accepted = self._placements.where("accepted")
-        first_sent = (
-            accepted.where("id IS NOT NULL")
-            .groupBy("id")
-            .agg(F.min("step").alias("step"))
-            .join(stored["payloads"].groupBy("id").count(), "id", "left")
-        )
+        accepted = self.placements.where("accepted")
+        first_steps = accepted.dropna(subset="id").groupBy("id").agg(F.min("step").alias("step"))
+        first_sent = first_steps.join(stored["payloads"].groupBy("id").count(), "id", "left")
         return [
             _change(stored["launches"], None, launches=1),
             _change(stored["launch_cores"], None, cores=1),
@@ -142,15 +149,31 @@ class Merge:
             _change(old, "ended", launches=-1, cores=-F.zeroifnull(cores)),
             _change(accepted.where("id IS NULL"), "step", payloads=1),
             _change(first_sent, "step", payloads=1 - F.zeroifnull("count")),
+            *self._link_changes(accepted, first_steps),
         ]
 
-
-def skip_reasons(skipped: DataFrame) -> DataFrame:
-    """Payload records that found no launch, as rows of the list of skipped payloads."""
-    reason = F.when(names_a_launch(), "missing_launch").otherwise("null_launch_id")
-    return skipped.select(
-        "seq", F.col("id").alias("payload_id"), "launch_id", reason.alias("reason")
-    )
+    def _link_changes(self, accepted: DataFrame, first_steps: DataFrame) -> list[DataFrame]:
+        """A payload row counts as unlinked from when it loses its launch until it is replaced."""
+        losses = self._tenures.where("seq IS NULL").select("id", "ended")
+        stored = self._stored["payloads"].select("id", "launch_id")
+        old = join_parent(stored, losses.toDF("launch_id", "unlinked_in"), "launch_id", "left")
+        old = join_parent(
+            old.where("launch_id IS NULL OR unlinked_in IS NOT NULL"),
+            first_steps.toDF("id", "next_id_step"),
+            "id",
+            "left",
+            sized_by=stored,
+        )
+        losing = accepted.where("unlinked_in IS NOT NULL")
+        named = losing.join(_claims(accepted.dropna(subset="id"), "id"), "seq")
+        nameless = losing.where("id IS NULL").withColumn("next_id_step", F.lit(None))
+        spans = materialize(
+            union_all(rows.select("unlinked_in", "next_id_step") for rows in (old, named, nameless))
+        ).where("(next_id_step <= unlinked_in) IS NOT TRUE")
+        return [
+            _change(spans, "unlinked_in", unlinked=1),
+            _change(spans.dropna(subset="next_id_step"), "next_id_step", unlinked=-1),
+        ]
 
 
 def _tenures(stored: DataFrame, records: DataFrame) -> DataFrame:
@@ -180,7 +203,7 @@ def _claims(records: DataFrame, key: str) -> DataFrame:
 
 
 def _place_payloads(payloads: DataFrame, tenures: DataFrame, untouched: DataFrame) -> DataFrame:
-    """Per payload record: whether its launch stood in its step, and whether it still stands."""
+    """Per payload record: whether its launch stood in its step, and in which step it went."""
 
     def covers_step(span: Column) -> Column:
         began, ended, step = span["began"], span["ended"], F.col("step")
@@ -190,20 +213,20 @@ def _place_payloads(payloads: DataFrame, tenures: DataFrame, untouched: DataFram
     changing = tenures.groupBy("id").agg(F.collect_list(F.struct("began", "ended")))
     always = F.array(F.struct(F.lit(None).alias("began"), F.lit(None).alias("ended")))
     launches = changing.union(untouched.select("id", always)).toDF("launch_id", "spans")
-    keys = payloads.select(*_ORDER, "id", "launch_id")
+    keys = payloads.select(*_ORDER, "batch_id", "id", "launch_id")
     return (
         join_parent(keys, launches, "launch_id", "left")
         .withColumn("span", F.get(F.filter("spans", covers_step), 0))
         .select(
             *keys.columns,
             (names_a_launch() & F.isnotnull("span")).alias("accepted"),
-            F.isnull("span.ended").alias("still_linked"),
+            F.col("span.ended").alias("unlinked_in"),
         )
     )
 
 
 def _change(rows: DataFrame, step: str | None, **amounts: Column | int) -> DataFrame:
-    """What each row adds to the four counters, in the step that a column names or before all."""
-    counters = ("launches", "cores", "payloads", "core_ids")
+    """What each row adds to the counters, in the step that a column names or before all."""
+    counters = ("launches", "cores", "payloads", "unlinked", "core_ids")
     columns = (F.lit(amounts.get(counter, 0)) for counter in counters)
     return rows.select(step or F.lit(None), *columns).toDF("step", *counters)

@@ -1,7 +1,8 @@
-"""Laying the large tables out so that lookups read few files."""
+"""Laying the tables out so that lookups read few files."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,32 +10,49 @@ from pyspark.sql import functions as F
 
 from downrange.jobs import job
 from downrange.operators.skew import row_salt
-from downrange.schemas import LAUNCH_CORES, LAUNCHES, PAYLOADS, Table
-from downrange.sources.tables import read_table, table_path
+from downrange.schemas import LAUNCH_CORES, LAUNCH_DATES, LAUNCHES, PAYLOADS, ROCKETS
+from downrange.sources.tables import read_or_empty, read_table, table_path
 from downrange.workspace import new_folder, run_together
 
 _CHILD_TABLES = (LAUNCH_CORES, PAYLOADS)
+_BY_LAUNCH = {table.name for table in (LAUNCH_DATES, *_CHILD_TABLES)}
 _CORE_LOOKUP = {
     "parquet.bloom.filter.enabled#core_id": "true",
     "parquet.bloom.filter.adaptive.enabled": "true",
 }
 
 
+def write_for_lookups(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write new tables side by side, each in its layout, and return them as read back.
+
+    ``launches`` gets a folder per year with files ordered by time, and the files of its child
+    tables are ordered by launch. Only ``launches`` is shuffled for this.
+    """
+    if LAUNCHES.name in tables:
+        tables = {**tables, LAUNCHES.name: tables[LAUNCHES.name].hint("rebalance", "year")}
+    return _write_sorted(tables, folder)
+
+
 @job
 def write_clustered(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Rewrite launches by year and time, and their child tables by launch; describe the result.
 
     A lookup of one year reads only that year's folder. Files cover narrow ranges of time
     or of launch ids, so Parquet statistics rule most of them out for other lookups. Core ids
-    get a Bloom filter wherever they are too many for a dictionary.
+    get a Bloom filter wherever they are too many for a dictionary. The output has all five
+    tables, so every job can open it.
     """
     output = output or new_folder(spark, "clustered")
-    by_date = partial(_write_by_date, read_table(spark, folder, LAUNCHES), output)
-    by_launch = (
-        partial(_write_by_launch, read_table(spark, folder, table), table, output)
-        for table in _CHILD_TABLES
-    )
-    run_together(spark, by_date, *by_launch)
+    launches = read_table(spark, folder, LAUNCHES)
+    rockets, dates = (read_or_empty(spark, folder, table) for table in (ROCKETS, LAUNCH_DATES))
+    tables = {
+        ROCKETS.name: rockets,
+        LAUNCHES.name: launches.repartitionByRange("year", "date_unix", "id"),
+        LAUNCH_DATES.name: dates.repartitionByRange("launch_id"),
+    }
+    for table in _CHILD_TABLES:
+        tables[table.name] = _in_launch_ranges(read_table(spark, folder, table))
+    _write_sorted(tables, output)
     return _describe(spark, output)
 
 
@@ -58,22 +76,27 @@ def _describe(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _write_by_date(launches: DataFrame, output: str) -> None:
-    (
-        launches.repartitionByRange("year", "date_unix", "id")
-        .sortWithinPartitions("year", "date_unix")
-        .write.partitionBy("year")
-        .parquet(table_path(output, LAUNCHES.name))
-    )
+def _in_launch_ranges(children: DataFrame) -> DataFrame:
+    # The salt lets the rows of one huge launch span several neighbouring files.
+    salted = children.withColumn("_salt", row_salt("id"))
+    return salted.repartitionByRange("launch_id", "_salt").drop("_salt")
 
 
-def _write_by_launch(children: DataFrame, table: Table, output: str) -> None:
-    # The salt lets the rows of one huge launch span several neighbouring files.
-    (
-        children.withColumn("_salt", row_salt("id"))
-        .repartitionByRange("launch_id", "_salt")
-        .drop("_salt")
-        .sortWithinPartitions("launch_id")
-        .write.options(**_CORE_LOOKUP)
-        .parquet(table_path(output, table.name))
-    )
+def _write_sorted(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    spark = next(iter(tables.values())).sparkSession
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        path, reader = table_path(folder, name), spark.read.schema(rows.schema)
+        if name == LAUNCHES.name:
+            rows.sortWithinPartitions("year", "date_unix").write.partitionBy("year").parquet(path)
+            if reader.parquet(path).isEmpty():
+                # Without rows there is no year, and so no file yet that holds the schema.
+                rows.limit(0).write.mode("append").parquet(path)
+        elif name in _BY_LAUNCH:
+            rows.sortWithinPartitions("launch_id").write.options(**_CORE_LOOKUP).parquet(path)
+        else:
+            rows.write.parquet(path)
+        return reader.parquet(path).select(*rows.columns)
+
+    writes = (partial(write, name, rows) for name, rows in tables.items())
+    return dict(zip(tables, run_together(spark, *writes), strict=True))

@@ -3,27 +3,48 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downrange.operators import union_all
+from downrange.operators.merge import delete_matching
 from downrange.operators.skew import join_parent
-from downrange.plans.ingest.apply import Merge
+from downrange.plans.ingest.apply import TABLES_OF_FEED, Merge
 from downrange.plans.ingest.core_ids import read_last_core_id, write_last_core_id
+from downrange.plans.ingest.layout import write_for_lookups
+from downrange.plans.ingest.skips import (
+    RECOVERED,
+    SKIP_COUNTS,
+    SKIPPED_PAYLOADS,
+    add_skips,
+    count_skips,
+    retry,
+)
 from downrange.plans.quality.gate import audit, judge_batches
-from downrange.schemas import STORED_TABLES, Table
+from downrange.schemas import LAUNCHES, PAYLOADS, STORED_TABLES, Table
 from downrange.sizing import spread
-from downrange.sources.feeds import FEEDS, FeedSet
+from downrange.sources.feeds import FEEDS, PAYLOAD_RECORDS, FeedSet
 from downrange.sources.store import Commit, Store, number_after
-from downrange.sources.tables import MissingTableError, read_or_empty, read_table, write_tables
+from downrange.sources.tables import (
+    MissingTableError,
+    empty_table,
+    link_table,
+    read_or_empty,
+    read_table,
+    untraced,
+)
 from downrange.workspace import materialize, run_together, temporary_steps
 
 log = logging.getLogger(__name__)
 
 BATCHES_PER_COMMIT = 1_000
+FETCHED_COUNTS = tuple(f"{feed.name}_fetched" for feed in FEEDS)
+GROWN = "records were added after the batch was finished"
 
 BATCHES = Table(
     "batches",
@@ -37,10 +58,12 @@ BATCHES = Table(
         "accepted": "BOOLEAN",
         "reasons": "ARRAY<STRING>",
         "commit": "BIGINT",
+        **dict.fromkeys(SKIP_COUNTS, "BIGINT"),
         # The state after the batch; null unless the loader tracks sizes.
         "launch_rows": "BIGINT",
         "core_rows": "BIGINT",
         "payload_rows": "BIGINT",
+        "unlinked_payloads": "BIGINT",
         "last_core_id": "BIGINT",
     },
 )
@@ -72,15 +95,16 @@ class Draft:
 
     @property
     def changes_tables(self) -> bool:
-        """False if all batches were refused, so that only the ledger grows."""
+        """False if all batches were refused or empty, so that only the ledger grows."""
         return self.state.tables == self.state.version
 
 
 class Loader:
     """Loads feeds into the store at ``root``.
 
-    Each commit holds the five tables, the payloads it skipped and the ledger of all
-    batches so far. A new store starts from whichever of the five tables the folder
+    Each commit holds the five tables, laid out for lookups, and all batches and skipped
+    payloads so far. A table that none of its records can touch is linked instead of written
+    again. A new store starts from whichever of the five tables the folder
     ``seed`` has, and otherwise from empty ones. With ``track_sizes`` the ledger also gets
     the table sizes after each batch, for one more pass over the stored keys. The loader
     keeps nothing in memory, so a new one carries on where an interrupted one stopped.
@@ -94,19 +118,37 @@ class Loader:
         self._seed = seed
         self._track_sizes = track_sizes
 
-    def load_batches(self, feeds: FeedSet, per_commit: int = BATCHES_PER_COMMIT) -> None:
-        """Apply the batches after the last finished one, in ascending order.
-
-        A commit rewrites the tables once however many batches it covers, so a lower
-        ``per_commit`` buys finer restart points with more writing.
+    def load_batches(
+        self,
+        feeds: FeedSet,
+        per_commit: int = BATCHES_PER_COMMIT,
+        faults: DataFrame | None = None,
+        *,
+        resume: bool = False,
+    ) -> set[str]:
+        """Apply every batch that the ledger lacks, in ascending order; a late one comes last.
+
+        A finished batch that is offered with more records than before is not applied again,
+        but entered in the ledger once more as refused. A commit rewrites a table once however
+        many batches it covers, so a lower ``per_commit`` buys finer restart points with more
+        writing. Returns the names of the rewritten tables: in those, and only those, ``seq``
+        refers to the records of this load. With ``resume`` the last load counts as part of this
+        one. ``faults`` is as for :meth:`load_at_once`.
         """
+        is_resumed = resume and self._store.latest() is not None
+        rewritten = {table.name for table in STORED_TABLES if is_resumed}
         while True:
-            waiting = self.unfinished(feeds, per_commit + 1)
-            if waiting or self._store.latest() is None:
+            waiting = self._waiting(feeds, faults).take(per_commit + 1)
+            ids = [row.batch_id for row in waiting[:per_commit]]
+            grown = [row.batch_id for row in waiting[:per_commit] if row.finished is not None]
+            if ids or self._store.latest() is None:
                 with temporary_steps(self._spark):
-                    self.publish(self.draft(feeds.in_batches(waiting[:per_commit])))
+                    reasons = self._faults_of(ids, faults, grown)
+                    draft = self.draft(feeds.in_batches(ids), reasons, traced=rewritten)
+                    self.publish(draft)
+                rewritten |= draft.outputs.keys()
             if len(waiting) <= per_commit:
-                return
+                return rewritten
 
     def load_at_once(self, feeds: FeedSet, faults: DataFrame | None = None) -> Commit:
         """Apply all acceptable batches as one load, whether or not they were loaded before.
@@ -117,18 +159,42 @@ class Loader:
         with temporary_steps(self._spark):
             return self.publish(self.draft(feeds, faults, at_once=True))
 
+    def retry_skipped(self) -> None:
+        """Load the skipped payloads whose launch has arrived since, from the kept records."""
+        spark, store, source = self._spark, self._store, self.tables_folder()
+        base, version = store.latest(), store.new_version()
+        with temporary_steps(spark):
+            skips = materialize(retry(self.skips(), read_table(spark, source, LAUNCHES)))
+            if skips.where("settled").isEmpty():
+                return
+            recovered = skips.where(F.col("settled") & (F.col("outcome") == RECOVERED))
+            stored = untraced(read_table(spark, source, PAYLOADS))
+            kept = delete_matching(stored, recovered.select("payload_id").dropna(), "id")
+            outputs = {
+                PAYLOADS.name: kept.unionByName(PAYLOAD_RECORDS.parse(recovered)),
+                SKIPPED_PAYLOADS.name: skips.drop("settled"),
+                BATCHES.name: self.ledger(),
+            }
+            state = State(version, version, State.of(base).last_batch)
+            last_core_id = read_last_core_id(spark, source)
+            self.publish(Draft(base, state, store.path(version), outputs, last_core_id))
+
     def unfinished(self, feeds: FeedSet, limit: int = BATCHES_PER_COMMIT) -> list[int]:
-        """The ids of the next ``limit`` batches after the last finished one."""
-        batches = union_all(raw.select("batch_id") for raw in feeds)
-        last_batch = State.of(self._store.latest()).last_batch
-        if last_batch is not None:
-            batches = batches.where(F.col("batch_id") > last_batch)
-        return [row.batch_id for row in batches.distinct().orderBy("batch_id").take(limit)]
+        """The ids of the first ``limit`` batches that :meth:`load_batches` would take up."""
+        return [row.batch_id for row in self._waiting(feeds).take(limit)]
 
     def draft(
-        self, feeds: FeedSet, faults: DataFrame | None = None, *, at_once: bool = False
+        self,
+        feeds: FeedSet,
+        faults: DataFrame | None = None,
+        *,
+        at_once: bool = False,
+        traced: Collection[str] = (),
     ) -> Draft:
-        """Validate raw records and plan the next commit, without touching the store."""
+        """Validate raw records and plan the next commit, without touching the store.
+
+        Stored rows lose their ``seq``, except in the ``traced`` tables of a load that goes on.
+        """
         spark, store = self._spark, self._store
         base, version = store.latest(), store.new_version()
         before = State.of(base)
@@ -136,36 +202,52 @@ class Loader:
 
         records = self._parse(feeds)
         verdicts = materialize(judge_batches(records, faults))
-        summary = verdicts.agg(
-            F.greatest(F.max("batch_id"), F.lit(before.last_batch)).alias("last_batch"),
-            F.bool_or("accepted").alias("any_accepted"),
+        last_batch, *is_fed = verdicts.agg(
+            F.greatest(F.max("batch_id"), F.lit(before.last_batch)),
+            *(F.expr(f"bool_or(accepted AND {feed.name}_fetched > 0)") for feed in FEEDS),
         ).first()
+        fed = compress(FEEDS, is_fed) if base else FEEDS
+        touched = sorted({name for feed in fed for name in TABLES_OF_FEED[feed.name]})
 
         source = store.path(before.tables) if base else self._seed
         merge = Merge(
-            {table.name: read_or_empty(spark, source, table.traced) for table in STORED_TABLES},
+            stored_tables(spark, source, traced),
             FeedSet(*(rows.withColumn("step", step) for rows in _accepted(records, verdicts))),
             read_last_core_id(spark, source),
         )
-        entries = verdicts.withColumn("commit", F.lit(number_after(base)))
+        entries = (
+            verdicts.withColumn("commit", F.lit(number_after(base)))
+            .join(count_skips(merge.placements), "batch_id", "left")
+            .fillna(0, list(SKIP_COUNTS))
+        )
         if self._track_sizes:
             entries = merge.with_sizes(entries.withColumn("step", step)).drop("step")
-        earlier = read_or_empty(spark, store.path(before.version) if base else None, BATCHES)
-        ledger = {BATCHES.name: earlier.unionByName(entries, allowMissingColumns=True)}
-
-        if base and not summary.any_accepted:
-            state = State(version, before.tables, summary.last_batch)
-            return Draft(base, state, store.path(version), ledger, last_core_id=None)
-        tables, last_core_id = run_together(spark, merge.tables, merge.last_core_id)
-        state = State(version, version, summary.last_batch)
-        return Draft(base, state, store.path(version), ledger | tables, last_core_id)
+        earlier = self.ledger() if base else empty_table(spark, BATCHES)
+        outputs = {BATCHES.name: earlier.unionByName(entries, allowMissingColumns=True)}
+        if not touched:
+            state = State(version, before.tables, last_batch)
+            return Draft(base, state, store.path(version), outputs, last_core_id=None)
+
+        skips = self.skips() if base else empty_table(spark, SKIPPED_PAYLOADS)
+        tables, outputs[SKIPPED_PAYLOADS.name], last_core_id = run_together(
+            spark,
+            partial(merge.tables, touched),
+            partial(add_skips, skips, merge.placements, feeds.payloads, number_after(base)),
+            merge.last_core_id,
+        )
+        state = State(version, version, last_batch)
+        return Draft(base, state, store.path(version), outputs | tables, last_core_id)
 
     def publish(self, draft: Draft) -> Commit:
         """Write a draft, check it and make it current; raises IntegrityError if it is unsound."""
-        written = write_tables(draft.outputs, draft.folder)
+        write_for_lookups(draft.outputs, draft.folder)
         if draft.changes_tables:
+            for table in STORED_TABLES:
+                if table.name not in draft.outputs:
+                    earlier = self._store.path(State.of(draft.base).tables)
+                    link_table(self._spark, earlier, draft.folder, table.name)
             write_last_core_id(self._spark, draft.folder, draft.last_core_id)
-            audit(written)
+            audit(stored_tables(self._spark, draft.folder, traced=draft.outputs))
         commit = self._store.publish(draft.base, **asdict(draft.state))
         log.info("Published commit %d, through batch %s", commit.number, draft.state.last_batch)
         return commit
@@ -175,7 +257,7 @@ class Loader:
         return self._store.path(self._current().tables)
 
     def audit_folder(self) -> str:
-        """The folder with the newest commit's ledger of batches and skipped payloads."""
+        """The folder with the newest commit's ledger of batches."""
         return self._store.path(self._current().version)
 
     def next_batch_id(self) -> int:
@@ -186,6 +268,10 @@ class Loader:
         """Every finished batch: its records per feed, its fate and the commit that holds it."""
         return read_table(self._spark, self.audit_folder(), BATCHES)
 
+    def skips(self) -> DataFrame:
+        """Every payload record that any commit has skipped, whole, with its reason and outcome."""
+        return read_table(self._spark, self.tables_folder(), SKIPPED_PAYLOADS)
+
     def history(self) -> DataFrame:
         """The ledger with the ``folder`` of each commit's tables, for reports as of that time."""
         folder = F.concat(F.lit(self._store.path("")), "tables")
@@ -198,6 +284,31 @@ class Loader:
             raise MissingTableError(f"Nothing has been loaded into {self._store.path('')} yet.")
         return State.of(commit)
 
+    def _waiting(self, feeds: FeedSet, faults: DataFrame | None = None) -> DataFrame:
+        """In order, the batches that are new or have more records than when they ``finished``."""
+        offers = [raw.select("batch_id", F.lit(1).alias("records")) for raw in feeds]
+        if faults is not None:
+            offers.append(faults.select("batch_id", F.lit(0).alias("records")))
+        ledger = self.ledger() if self._store.latest() else empty_table(self._spark, BATCHES)
+        finished = F.max(sum(map(F.col, FETCHED_COUNTS))).alias("finished")
+        return (
+            union_all(offers)
+            .groupBy("batch_id")
+            .agg(F.sum("records").alias("offered"))
+            .join(ledger.groupBy("batch_id").agg(finished), "batch_id", "left")
+            .where("finished IS NULL OR offered > finished")
+            .orderBy("batch_id")
+        )
+
+    def _faults_of(self, ids: list[int], faults: DataFrame | None, grown: list[int]):
+        """The given faults of these batches and one for each that has grown, or None."""
+        parts = [] if faults is None else [faults.where(F.col("batch_id").isin(ids))]
+        if grown:
+            log.warning("Refusing batches %s: %s", grown, GROWN)
+            rows = [(batch_id, GROWN) for batch_id in grown]
+            parts.append(self._spark.createDataFrame(rows, "batch_id BIGINT, reason STRING"))
+        return union_all(parts) if parts else None
+
     def _parse(self, feeds: FeedSet) -> FeedSet:
         """Decode every record once; all later steps read typed columns."""
         writes = (
@@ -207,6 +318,14 @@ class Loader:
         return FeedSet(*run_together(self._spark, *writes))
 
 
+def stored_tables(
+    spark: SparkSession, folder: str | None, traced: Collection[str]
+) -> dict[str, DataFrame]:
+    """The five tables by name, missing ones empty, with a null ``seq`` unless ``traced``."""
+    tables = {table.name: read_or_empty(spark, folder, table.traced) for table in STORED_TABLES}
+    return {name: rows if name in traced else untraced(rows) for name, rows in tables.items()}
+
+
 def _accepted(records: FeedSet, verdicts: DataFrame) -> list[DataFrame]:
     """The records outside refused batches. A short list of those becomes a filter on the scan."""
     refused = verdicts.where("NOT accepted").select("batch_id")

@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downrange.jobs import job
 from downrange.operators import union_all
-from downrange.plans.ingest.apply import SKIPPED_PAYLOADS
-from downrange.plans.ingest.loader import BATCHES, Loader
+from downrange.operators.skew import join_parent
+from downrange.plans.facts import with_dates
+from downrange.plans.ingest.loader import BATCHES, FETCHED_COUNTS, Loader, stored_tables
 from downrange.plans.ingest.responses import arrays_to_feeds, fetch_answers, land_and_split
+from downrange.plans.ingest.skips import SKIP_COUNTS, SKIPPED_PAYLOADS
 from downrange.plans.reports.headline import report_run
-from downrange.schemas import FEED_RESPONSES, LAUNCH_CORES, LAUNCHES, STORED_TABLES
+from downrange.schemas import (
+    FEED_RESPONSES,
+    LAUNCH_CORES,
+    LAUNCH_DATES,
+    LAUNCHES,
+    PAYLOADS,
+    ROCKETS,
+    STORED_TABLES,
+)
+from downrange.sizing import spread
+from downrange.sources.endpoints import delivered_body, outcome
 from downrange.sources.feeds import FEEDS, read_feeds
 from downrange.sources.landing import split_arrays
 from downrange.sources.store import Store
@@ -32,10 +44,10 @@ def load_feeds(spark: SparkSession, folder: str, output: str | None = None) -> D
     it came from, which is null for rows that were stored before.
     """
     loader = Loader(spark, output or new_folder(spark, "store"), seed=folder)
-    loader.load_batches(read_feeds(spark, folder))
-    tables = loader.tables_folder()
+    rewritten = loader.load_batches(read_feeds(spark, folder))
+    tables = stored_tables(spark, loader.tables_folder(), traced=rewritten)
     return union_all(
-        read_table(spark, tables, table.traced).select(
+        tables[table.name].select(
             F.lit(table.name).alias("table_name"),
             F.col(next(iter(table.columns))).cast("string").alias("row_id"),
             (F.col("launch_id") if table.references else F.lit(None)).alias("launch_id"),
@@ -45,6 +57,84 @@ def load_feeds(spark: SparkSession, folder: str, output: str | None = None) -> D
     )
 
 
+@job
+def load_for_lookups(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load the feeds, then tell from the written tables what a lookup of each year finds.
+
+    Every load leaves ``launches`` in one folder per year and its child tables ordered by launch,
+    so :func:`year_lookup` of one year reads only that year's launches.
+    """
+    loader = Loader(spark, output or new_folder(spark, "store"), seed=folder)
+    loader.load_batches(read_feeds(spark, folder))
+    return year_lookup(spark, loader.tables_folder())
+
+
+def year_lookup(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
+    """For one year or each: launches, their span, known rockets, engine tests and child rows."""
+    launches, dates = (read_table(spark, folder, table) for table in (LAUNCHES, LAUNCH_DATES))
+    launches = launches.select("id", "year", "date_unix", "date_key", "rocket")
+    if year is not None:
+        launches = materialize(launches.where(F.col("year") == year))
+    known = read_table(spark, folder, ROCKETS).selectExpr("id AS rocket", "id AS known").distinct()
+    rows = with_dates(launches, dates, "static_fire_date_unix")
+    rows = join_parent(rows, known, "rocket", "left", sized_by=launches)
+    for table in (LAUNCH_CORES, PAYLOADS):
+        counts = read_table(spark, folder, table).groupBy("launch_id").count()
+        rows = rows.join(counts.toDF("id", table.name), "id", "left")
+    return rows.groupBy("year").agg(
+        F.count("*").alias("launch_count"),
+        F.min("date_unix").alias("first_unix"),
+        F.max("date_unix").alias("last_unix"),
+        F.count_distinct("known").alias("rocket_count"),
+        F.count("static_fire_date_unix").alias("tested_count"),
+        F.sum(F.zeroifnull(LAUNCH_CORES.name)).alias("core_rows"),
+        F.sum(F.zeroifnull(PAYLOADS.name)).alias("payload_rows"),
+    )
+
+
+@job
+def refresh_store(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Bring a store up to date from the endpoints' answers, and tell what each run did.
+
+    Each fetch run that the store at ``output`` has not seen is one batch, refused whole if an
+    answer failed or a record lacks a required value. A new store starts from the folder's
+    tables. Returns per run what was fetched and skipped, and the table sizes after it.
+    """
+    loader = Loader(spark, output or new_folder(spark, "store"), seed=folder, track_sizes=True)
+    answers = read_table(spark, folder, FEED_RESPONSES)
+    with temporary_steps(spark):
+        arrays = materialize(split_arrays(spread(answers).withColumn("body", delivered_body())))
+        good = arrays.selectExpr("response_id", "true AS is_array")
+        reason = F.nullif(outcome(F.col("is_array")), F.lit("ok")).alias("reason")
+        faults = answers.join(good, "response_id", "left").select("run_id", reason)
+        faults = materialize(faults.distinct().withColumnRenamed("run_id", "batch_id"))
+        loader.load_batches(arrays_to_feeds(arrays), faults=faults)
+    counts = (*FETCHED_COUNTS, *SKIP_COUNTS)
+    return loader.ledger().select(
+        F.col("batch_id").alias("run_id"),
+        _status(),
+        *(F.when(F.col("accepted"), F.col(name)).alias(name) for name in counts),
+        "launch_rows",
+        "payload_rows",
+        "unlinked_payloads",
+    )
+
+
+@job
+def retry_skipped_payloads(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Load the feeds, recover the skipped payloads whose launch has come since, and list all.
+
+    A record whose launch is there now is ``outdated`` if a later one with its id got in, and
+    otherwise ``recovered``. The others are ``still_skipped`` and stay for a later retry.
+    """
+    loader = Loader(spark, output or new_folder(spark, "store"), seed=folder)
+    loader.load_batches(read_feeds(spark, folder))
+    loader.retry_skipped()
+    return loader.skips().select("seq", "batch_id", "payload_id", "launch_id", "reason", "outcome")
+
+
 @job
 def dry_run_load(spark: SparkSession, folder: str) -> DataFrame:
     """Account for every fetched record, per batch and feed, without writing the tables.
@@ -59,7 +149,8 @@ def dry_run_load(spark: SparkSession, folder: str) -> DataFrame:
         for feed, raw in zip(FEEDS, feeds, strict=True)
     )
     # Each feed's records are kept in the table of its name.
-    destinations = [(feed.name, feed.name) for feed in FEEDS] + [("payloads", SKIPPED_PAYLOADS)]
+    destinations = [(feed.name, feed.name) for feed in FEEDS]
+    destinations.append((PAYLOADS.name, SKIPPED_PAYLOADS.name))
     fates = union_all(
         planned[table].select(F.lit(feed).alias("feed"), "seq", F.lit(table == feed).alias("stays"))
         for feed, table in destinations
@@ -149,18 +240,13 @@ def resume_load(spark: SparkSession, folder: str, output: str | None = None) ->
     interrupted.load_batches(feeds.in_batches(waiting[:middle]))
     with temporary_steps(spark):
         abandoned = interrupted.draft(feeds.in_batches(waiting[middle : middle + 1]))
-        name = LAUNCHES.name if abandoned.changes_tables else BATCHES.name
+        name = LAUNCHES.name if LAUNCHES.name in abandoned.outputs else BATCHES.name
         write_table(abandoned.outputs[name], abandoned.folder, name)
 
     restarted = Loader(spark, output, seed=folder, track_sizes=True)
-    restarted.load_batches(feeds)
+    restarted.load_batches(feeds, resume=True)
     return restarted.ledger().select(
-        "batch_id",
-        F.when(F.col("accepted"), "loaded").otherwise("refused").alias("status"),
-        "launch_rows",
-        "core_rows",
-        "payload_rows",
-        "last_core_id",
+        "batch_id", _status(), "launch_rows", "core_rows", "payload_rows", "last_core_id"
     )
 
 
@@ -193,6 +279,10 @@ def load_from_endpoints(addresses: DataFrame, root: str) -> str:
     return loader.tables_folder()
 
 
+def _status() -> Column:
+    return F.when(F.col("accepted"), "loaded").otherwise("refused").alias("status")
+
+
 def _table_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(
         read_table(spark, folder, table).select(

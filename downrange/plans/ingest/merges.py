@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from downrange.jobs import job
 from downrange.operators.merge import delete_matching, displaced, survivors, upsert
 from downrange.operators.skew import join_parent
-from downrange.plans.ingest.apply import SKIPPED_PAYLOADS, skip_reasons
 from downrange.plans.ingest.core_ids import (
     count_cores,
     numbered_cores,
@@ -19,6 +18,7 @@ from downrange.plans.ingest.core_ids import (
     write_last_core_id,
 )
 from downrange.plans.ingest.flatten import LAUNCH_FIELDS, launch_rows, project_launch_dates
+from downrange.plans.ingest.skips import SKIPPED_PAYLOADS, skip_reasons
 from downrange.schemas import LAUNCH_CORES, LAUNCH_DATES, LAUNCHES, PAYLOADS, ROCKETS, Table
 from downrange.sources.feeds import (
     LAUNCH_RECORDS,
@@ -27,7 +27,7 @@ from downrange.sources.feeds import (
     Feed,
     names_a_launch,
 )
-from downrange.sources.tables import read_table, write_table, write_tables
+from downrange.sources.tables import read_table, untraced, write_table, write_tables
 from downrange.workspace import materialize, new_folder, reusable, temporary_steps
 
 LEFT_OUT = "left_out"
@@ -67,7 +67,7 @@ def upsert_rockets(spark: SparkSession, folder: str, output: str | None = None)
 def upsert_launch_dates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the date fields of all launch records with an id into ``launch_dates``."""
     records = project_launch_dates(spark, folder).where("launch_id IS NOT NULL")
-    stored = read_table(spark, folder, LAUNCH_DATES.traced)
+    stored = untraced(read_table(spark, folder, LAUNCH_DATES))
     with temporary_steps(spark):
         merged = upsert(stored, materialize(records), LAUNCH_DATES.unique)
         return write_table(merged, output or new_folder(spark, "merge"), LAUNCH_DATES.name)
@@ -81,10 +81,10 @@ def upsert_payloads(spark: SparkSession, folder: str, output: str | None = None)
     """
     output = output or new_folder(spark, "merge")
     launches = read_table(spark, folder, LAUNCHES)
-    stored = read_table(spark, folder, PAYLOADS.traced)
+    stored = untraced(read_table(spark, folder, PAYLOADS))
     with temporary_steps(spark):
         records = materialize(PAYLOAD_RECORDS.read(spark, folder))
-        skipped = write_table(_without_launch(records, launches), output, SKIPPED_PAYLOADS)
+        skipped = write_table(_without_launch(records, launches), output, SKIPPED_PAYLOADS.name)
         accepted = records.join(skipped.select("seq"), "seq", "left_anti")
         merged = write_table(upsert(stored, accepted, PAYLOADS.unique), output, PAYLOADS.name)
     return merged.select("id", "name", "type", "launch_id", "mass_kg", "orbit", "seq")
@@ -98,7 +98,7 @@ def payload_rejects(spark: SparkSession, folder: str, output: str | None = None)
     with temporary_steps(spark):
         present = upsert(stored, materialize(complete_launches(spark, folder)), LAUNCHES.unique)
         records = reusable(PAYLOAD_RECORDS.read(spark, folder, "id", "launch_id"))
-        return write_table(_without_launch(records, present), output, SKIPPED_PAYLOADS)
+        return write_table(_without_launch(records, present), output, SKIPPED_PAYLOADS.name)
 
 
 @job
@@ -109,7 +109,7 @@ def replace_launch_cores(spark: SparkSession, folder: str, output: str | None =
     with temporary_steps(spark):
         records = materialize(complete_launches(spark, folder, "cores"))
         gone = displaced(read_table(spark, folder, LAUNCHES), records, LAUNCHES.unique)
-        old = delete_matching(read_table(spark, folder, LAUNCH_CORES.traced), gone, "launch_id")
+        old = delete_matching(untraced(read_table(spark, folder, LAUNCH_CORES)), gone, "launch_id")
         new = numbered_cores(records, survivors(records, LAUNCHES.unique), last_id, ["seq"])
         cores = write_table(old.unionByName(new), output, LAUNCH_CORES.name)
         write_last_core_id(spark, output, last_id + count_cores(records))
@@ -121,7 +121,7 @@ def _merge_complete(
 ) -> DataFrame:
     """Write a table with the complete records merged in, and the list of the other records."""
     spark = records.sparkSession
-    stored = read_table(spark, folder, table.traced)
+    stored = untraced(read_table(spark, folder, table))
     with temporary_steps(spark):
         records = materialize(records)
         tables = {

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from downrange.operators import union_all
 from downrange.schemas import STORED_TABLES, Table
 from downrange.sources.feeds import FEEDS, Feed, FeedSet
+from downrange.workspace import materialize
 
 
 class IntegrityError(ValueError):
@@ -22,13 +23,13 @@ def judge_batches(records: FeedSet, faults: DataFrame | None = None) -> DataFram
     """Per batch of parsed records: counts, the ``reasons`` to refuse it, and ``accepted``.
 
     One record that lacks a required value refuses its batch, even if a good version
-    follows. ``faults`` adds further pairs of ``batch_id`` and ``reason``.
+    follows. ``faults`` adds further pairs of ``batch_id`` and ``reason``; a null reason
+    only makes the batch known, which matters if it has no records.
     """
     findings = [_record_findings(feed, rows) for feed, rows in zip(FEEDS, records, strict=True)]
     if faults is not None:
-        findings.append(
-            faults.select("batch_id", F.lit("").alias("feed"), F.array("reason").alias("reasons"))
-        )
+        reasons = F.array_compact(F.array("reason")).alias("reasons")
+        findings.append(faults.select("batch_id", F.lit("").alias("feed"), reasons))
 
     def total(feed: Feed, condition: Column | bool = True) -> Column:
         counted = (F.col("feed") == feed.name) & condition
@@ -83,28 +84,32 @@ def _row_findings(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _key_findings(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every key value in use must have exactly one owning row; one aggregation checks all."""
-    fault = F.when(F.col("owners") == 0, " is missing").otherwise(" repeats")
+    """Every key value that a loaded row owns or refers to must have exactly one owning row.
+
+    Those values are written first. While they are few, the stored keys are only scanned for
+    them and not shuffled.
+    """
+    owned, used = [], []
+    for table in STORED_TABLES:
+        rows, keys = tables[table.name], {key: f"{table.name}.{key}" for key in table.unique}
+        owned.append(_key_values(rows, keys))
+        used.append(_key_values(rows.where("seq IS NOT NULL"), keys | table.references))
+    owners, touched = union_all(owned), materialize(union_all(used).distinct())
+    # Each touched value is counted once itself, and once for each row that owns it.
+    fault = F.when(F.col("count") == 1, " is missing").otherwise(" repeats")
     return (
-        union_all(_key_uses(table, tables[table.name]) for table in STORED_TABLES)
-        .where("value IS NOT NULL")
+        touched.union(owners.join(touched, ["key", "value"], "left_semi"))
         .groupBy("key", "value")
-        .agg(F.count_if("owns").alias("owners"), F.count("seq").alias("loaded"))
-        .where("owners <> 1 AND loaded > 0")
+        .count()
+        .where("count <> 2")
         .select(F.concat("key", fault).alias("finding"))
     )
 
 
-def _key_uses(table: Table, rows: DataFrame) -> DataFrame:
-    """Each ``key`` and ``value`` that a row ``owns`` or refers to."""
-    keys = [(f"{table.name}.{column}", column, True) for column in table.unique]
-    keys += [(target, column, False) for column, target in table.references.items()]
-    uses = (
-        F.struct(
-            F.lit(key).alias("key"),
-            F.col(column).cast("string").alias("value"),
-            F.lit(owns).alias("owns"),
-        )
-        for key, column, owns in keys
+def _key_values(rows: DataFrame, keys: Mapping[str, str]) -> DataFrame:
+    """Each non-null ``value`` in the given columns, under the ``key`` that its column maps to."""
+    pairs = (
+        F.struct(F.lit(key).alias("key"), F.col(column).cast("string").alias("value"))
+        for column, key in keys.items()
     )
-    return rows.select("seq", F.inline(F.array(*uses)))
+    return rows.select(F.inline(F.array(*pairs))).dropna()

@@ -24,6 +24,8 @@ class StoreModel:
         self.last_core_id = max((row["id"] for row in self.tables["launch_cores"]), default=0)
         self.skipped = []
         self.ledger = []
+        self.skips_per_batch = {}
+        self.unlinked_after = {}
 
         feeds = [read_rows(folder, f"{name}_feed") for name in ("rocket", "launch", "payload")]
         self._rockets, self._launches, self._payloads = (
@@ -33,7 +35,11 @@ class StoreModel:
         self._cores = _dicts(f"{EXPLODE_LAUNCH_CORES} ORDER BY seq, pos", folder)
         for batch_id in sorted({row["batch_id"] for rows in feeds for row in rows}):
             seqs = (sorted(r["seq"] for r in rows if r["batch_id"] == batch_id) for rows in feeds)
+            skipped_before = len(self.skipped)
             status = self._apply_batch(*seqs)
+            self.skips_per_batch[batch_id] = len(self.skipped) - skipped_before
+            links = [row["launch_id"] for row in self.tables["payloads"]]
+            self.unlinked_after[batch_id] = links.count(None)
             sizes = (len(self.tables[name]) for name in ("launches", "launch_cores", "payloads"))
             self.ledger.append((batch_id, status, *sizes, self.last_core_id))
 

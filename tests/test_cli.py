@@ -55,6 +55,21 @@ def test_refresh_reports_and_a_bad_feed_changes_nothing(spark, feed_files, tmp_p
     assert f"|1|1|3|1|true|[]|{store}/versions/" in printed(capsys)
 
 
+def test_refresh_shows_its_skips_and_a_retry_recovers_them(spark, feed_files, tmp_path, capsys):
+    store = str(tmp_path / "store")
+    payloads = [{"id": "p"}, {"id": "q", "launch": "d"}, {"id": "r", "launch": "e"}]
+    (tmp_path / "payloads.json").write_text(json.dumps(payloads))
+    assert main(["refresh", store, *feed_files]) == 0
+    output = printed(capsys)
+    assert "|skipped_null|skipped_missing|" in output and "|1|1|3|3|1|2|" in output
+
+    (tmp_path / "launches.json").write_text(json.dumps([launch_record("d")]))
+    (tmp_path / "payloads.json").write_text("[]")
+    assert main(["refresh", store, *feed_files]) == 0
+    assert main(["skips", store, "--retry"]) == 0
+    assert "|1|q|d|missing_launch|recovered|" in printed(capsys)
+
+
 def test_later_pages_of_a_feed_replace_earlier_ones(spark, feed_files, tmp_path, capsys):
     pages = [tmp_path / "second.json", tmp_path / "first.json"]
     for page, name in zip(pages, ["Old name", "New name"]):
