@@ -4,8 +4,8 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
-# The few helpers that run inside tasks travel with the task, so executors
+# The code that runs inside tasks travels with the task, so executors
 # do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

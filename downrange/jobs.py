@@ -26,5 +26,6 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     for name in _JOB_PACKAGES:
         package = importlib.import_module(name)
         for module in pkgutil.walk_packages(package.__path__, f"{name}."):
-            importlib.import_module(module.name)
+            if not module.name.endswith("_sql"):
+                importlib.import_module(module.name)
     return dict(sorted(_jobs.items(), key=lambda item: (item[1].__module__, item[0])))
