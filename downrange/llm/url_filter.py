@@ -16,9 +16,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from downrange.llm.frames import attach
 from downrange.operators.skew import join_parent
-from downrange.workspace import materialize
+from downrange.workspace import materialize, materialize_only
 
 ALLOW = "allow"
 BLOCK = "block"
@@ -88,12 +87,15 @@ def judge_urls(
     all_seeds = _seeds_by_rule(hosts)
     if seeds is not None:
         all_seeds = all_seeds.union(seeds.select(_lower(F.col("host")), "verdict"))
-    scores = host_scores(host_links(hosts), all_seeds, propagation)
+    scores = materialize_only(
+        pages.sparkSession, lambda: host_scores(host_links(hosts), all_seeds, propagation)
+    )
+    scored = join_parent(ruled.drop("trust", "distrust"), scores, "host", "left", salted_by=["url"])
 
     trust, distrust = F.zeroifnull("trust"), F.zeroifnull("distrust")
     is_shunned = (distrust >= propagation.least_distrust) & (distrust > trust)
     by_host = F.when(is_shunned, BLOCK).otherwise(ALLOW)
-    return attach(ruled, scores, {"host": F.col("host")}, 64 + F.octet_length("host")).withColumns(
+    return scored.withColumns(
         {"trust": trust, "distrust": distrust, "verdict": F.coalesce("verdict", by_host)}
     )
 
@@ -135,7 +137,7 @@ def host_links(pages: DataFrame) -> DataFrame:
 def host_scores(
     links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()
 ) -> DataFrame:
-    """The ``trust`` and ``distrust`` of each ``host`` that a seed reaches, as a written table.
+    """The ``trust`` and ``distrust`` of each ``host`` that a seed reaches.
 
     Scores are in units of one seed rather than shares of the whole graph, so a threshold means
     the same for a thousand hosts as for a billion. Both kinds travel in the same joins, in which
@@ -156,7 +158,7 @@ def host_scores(
     def total(verdict):
         return F.sum(F.when(F.col("node.verdict") == verdict, F.col("amount")).otherwise(0.0))
 
-    return materialize(
+    return (
         reduce(DataFrame.unionByName, steps)
         .groupBy(F.col("node.host").alias("host"))
         .agg(total(ALLOW).alias("trust"), total(BLOCK).alias("distrust"))
