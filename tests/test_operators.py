@@ -92,7 +92,7 @@ def test_a_cheaper_path_of_more_steps_wins(spark, any_size):
     hub = [(20, node, 1) for node in range(100, 140)]
     edges = [(0, 1, 1), (0, 20, 5), (20, 0, 1), (99, 0, 1), *detour, *hub]
     edges = spark.createDataFrame(edges, "source INT, target INT, hops INT")
-    reached = hops_from(edges, spark.range(1).selectExpr("0 AS node"))
+    reached = hops_from(edges, spark.range(1).selectExpr("0 AS node"), cost=F.col("hops"))
     expected = {0: 0} | dict.fromkeys(range(1, 21), 1) | dict.fromkeys(range(100, 140), 2)
     assert dict(reached.collect()) == expected
 
