@@ -66,9 +66,9 @@ def train_language_filters(
     """Learn filters from the ``text`` and ``lang`` of the rows that have both.
 
     About ``documents_per_language`` rows of each language are used, drawn by a hash of
-    ``doc_id`` and text. A language contains an n-gram if it uses it at least once in 200,000
-    and at least 0.3 times as often as any other language does, so a quotation or a foreign
-    boilerplate line does not put one language's n-grams into another's filter. Without
+    ``doc_id`` and text; copies count once. A language contains an n-gram if it uses it at least
+    once in 200,000 and at least 0.3 times as often as any other language does, so a quotation or
+    a foreign boilerplate line does not put one language's n-grams into another's filter. Without
     labelled rows no language is learned.
     """
     rows = labelled.select("doc_id", "text", F.col("lang").cast("string")).dropna(subset="lang")
@@ -82,7 +82,7 @@ def train_language_filters(
         numbers = _lookup({name: number for number, name in enumerate(sizes)}, "lang")
         sample = rows.where(draw < documents_per_language).select("text", numbers.alias("language"))
         with temporary_steps(labelled.sparkSession):
-            filled = _filled_slots(_typical_ngrams(sample)).toArrow()
+            filled = _filled_slots(_typical_ngrams(sample.distinct())).toArrow()
         planes[filled["plane"].to_numpy(), filled["slot"].to_numpy()] = filled["mask"].to_numpy()
     fill = [np.mean(planes[number // 8] >> number % 8 & 1) for number in range(len(sizes))]
     return LanguageFilters(list(sizes), planes, np.array(fill) ** _PROBES)
