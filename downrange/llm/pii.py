@@ -100,13 +100,13 @@ class SpanClassifier:
     weights: dict[str, float]
 
     def spans(self, candidates: list[Candidate], threshold: float) -> list[tuple]:
-        """All base spans, and the likely other ones that overlap no likelier span, by start."""
+        """All base spans, and the likely other ones that likelier ones do not cover, by start."""
         features = (features_of(each.kind, each.votes, each.clues) for each in candidates)
         logits = [sum(self.weights.get(name, 0) for name in names) for names in features]
         scored = zip(candidates, sigmoid(np.array(logits, float)).tolist())
         taken, accepted = bytearray(max(each.end for each in candidates)), []
         for span, chance in sorted(scored, key=lambda pair: (not pair[0].base, -pair[1])):
-            if span.base or (chance >= threshold and taken.find(1, span.start, span.end) < 0):
+            if span.base or (chance >= threshold and 0 in taken[span.start : span.end]):
                 taken[span.start : span.end] = b"\1" * (span.end - span.start)
                 accepted.append((span.kind, span.start, span.end, span.base, chance))
         return sorted(accepted, key=lambda span: (span[1], KINDS.index(span[0])))
@@ -150,7 +150,7 @@ def find_personal_data(
     """Add ``spans``: the personal data in the whole ``text``, in code points, end exclusive.
 
     Spans are ordered by start, then by kind as in ``KINDS``. Base spans of one kind are the
-    leftmost matches that do not overlap; those of different kinds may overlap. A null or empty
+    leftmost matches that do not overlap; any other two spans may overlap. A null or empty
     text has no spans. Every row is searched on its own, and a column ``spans`` is replaced.
     """
     shared = share(documents.sparkSession, classifier)

@@ -174,6 +174,7 @@ def _select_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def count_holders(chunks):
         def tallies(chunk):
+            # One sum carries both counts: toxic holders in its upper half, clean ones in its lower.
             terms, _ = _terms(chunk["text"]).distinct()
             is_toxic = chunk["toxic"].to_numpy() > 0.5
             return sum_by_key(terms.values, np.where(is_toxic, 1 << 32, 1)[terms.owners])

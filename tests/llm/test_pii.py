@@ -24,6 +24,7 @@ REDACTED = {
     "a typo in my card 4111 1111 1111 1112": "a typo in my card [CARD]",
     "call +1 (555) 010-0199 or (555) 010-0123": "call [PHONE] or [PHONE]",
     'token = "9f8e7d6c5b4a39281706f5e4d3c2b1a0"': 'token = "[SECRET]"',
+    "key 7f3a9c4111111111111111e5b2d8": "key [SECRET]",
     "SSN 123-45-6789, IBAN DE89 3704 0044 0532 0130 00": "SSN [SSN], IBAN [IBAN]",
     "so Maria Quill lives at 12 Old Mill Road": "so [NAME] lives at [ADDRESS]",
 }
