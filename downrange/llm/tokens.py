@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import string
+from collections.abc import Sequence
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -11,13 +14,13 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from downrange.llm.arrays import Ragged, offsets_of
+from downrange.llm.words import as_strings, utf8
 
 ID_TYPE = np.dtype("<u4")
 
-_MOST_CACHED_WORDS = 400_000
-_WORDS_PER_CALL = 500
-_DIVIDER = "~"
-_PROBE = " It's  two\tlines,\r\nfor 12.50 € only.\n"
+_MOST_KNOWN_WORDS = 600_000
+_WORDS_PER_CALL = 200
+_PROBE = " It's  two\tlines,\r\nfor 12.50 € only... " + "a".join(string.punctuation)
 
 
 def default_tokenizer_file() -> Path:
@@ -28,57 +31,75 @@ def default_tokenizer_file() -> Path:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode`` without added special tokens, only faster.
 
-    A tokenizer that drops white space encodes a text as its words one after another. Then each
-    distinct word is encoded once and its ids are reused. Any other tokenizer gets whole texts.
+    A tokenizer that marks the ends of words, drops white space and sets punctuation apart encodes
+    a text as its words one after another. Then each distinct word is encoded once and its ids are
+    reused. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache: dict[str, bytes] = {}
-        self._divider = np.frombuffer(self._encode(_DIVIDER), ID_TYPE)
-        word_by_word = b"".join(map(self._encode, _PROBE.split()))
-        self._drops_spaces = len(self._divider) == 1 and word_by_word == self._encode(_PROBE)
+        self._goes_by_words = False
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            vocabulary = self._tokenizer.get_vocab()
+            self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+            special = self._tokenizer.get_added_tokens_decoder().values()
+            marks = set(string.punctuation).difference(*(token.content for token in special))
+            self._is_mark = np.isin(np.arange(256), list(map(ord, marks)))
+            self._forget_words()
+            by_words, whole = self._encode_by_words(pa.array([_PROBE])), self._encode_each([_PROBE])
+            self._goes_by_words = np.array_equal(by_words.values, whole.values)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. A null text has none."""
-        texts = texts.fill_null("")
-        if not self._drops_spaces:
-            return _as_lists([self._encode(text) for text in texts.to_pylist()])
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = _as_lists(self._ids_of_words(distinct)).take(words.indices.to_numpy())
+        if self._goes_by_words:
+            return self._encode_by_words(texts)
+        return self._encode_each(texts.fill_null("").to_pylist())
+
+    def _forget_words(self) -> None:
+        self._words, self._ids_of_words = pa.array([], pa.string()), self._encode_each([])
+
+    def _encode_by_words(self, texts: pa.Array) -> Ragged:
+        if len(self._words) > _MOST_KNOWN_WORDS:
+            self._forget_words()
+        split, known = pc.ascii_split_whitespace(self._set_marks_apart(texts)), len(self._words)
+        numbered = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
+        self._words = numbered.dictionary
+        self._ids_of_words = _chained([self._ids_of_words, self._encode_words(self._words[known:])])
+        ids = self._ids_of_words.take(numbered.indices.to_numpy()[known:])
         return Ragged(ids.values, ids.offsets[split.offsets.to_numpy()])
 
-    def _ids_of_words(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._cache.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            new_words = [words[place] for place in places]
-            new_ids = self._encode_together(new_words)
-            for place, ids in zip(places, new_ids):
-                found[place] = ids
-            if len(self._cache) < _MOST_CACHED_WORDS:
-                self._cache.update(zip(new_words, new_ids))
-        return found
-
-    def _encode_together(self, words: list[str]) -> list[bytes]:
-        """Encode words in one call with a divider between them, unless one holds its token."""
-        joined = self._encode(f" {_DIVIDER} ".join(words))
-        size = ID_TYPE.itemsize
-        cuts = (size * np.flatnonzero(np.frombuffer(joined, ID_TYPE) == self._divider)).tolist()
-        if len(cuts) != len(words) - 1:
-            return list(map(self._encode, words))
-        return [joined[start + size : end] for start, end in zip([-size, *cuts], [*cuts, None])]
-
-    def _encode(self, text: str) -> bytes:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE).tobytes()
-
-
-def _as_lists(encoded: list[bytes]) -> Ragged:
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-    return Ragged(np.frombuffer(b"".join(encoded), ID_TYPE), offsets_of(sizes))
+    def _set_marks_apart(self, texts: pa.Array) -> pa.Array:
+        """Put a space between an ASCII letter and punctuation, for far fewer distinct words."""
+        data = utf8(texts)
+        marks = np.flatnonzero(self._is_mark[data.values])
+        marks = marks[(data.values[marks - 1] | 0x20) - np.uint8(ord("a")) < 26]
+        offsets = data.offsets + np.searchsorted(marks, data.offsets)
+        return as_strings(Ragged(np.insert(data.values, marks, ord(" ")), offsets))
+
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        spelt = words.to_numpy(zero_copy_only=False)
+        groups = np.array_split(spelt[is_plain], len(words) // _WORDS_PER_CALL + 1)
+        ids = [*map(self._encode_together, groups), self._encode_each(spelt[~is_plain])]
+        return _chained(ids).take(np.argsort(np.argsort(~is_plain, kind="stable")))
+
+    def _encode_together(self, words: Sequence[str]) -> Ragged:
+        """Each of these words has an end, so if the ends are as many, they tell the words apart."""
+        ids = self._encode_each([" ".join(words)]).values
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return Ragged(ids, np.append(0, ends))
+
+    def _encode_each(self, texts: Sequence[str]) -> Ragged:
+        encodings = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
+        return Ragged(ids, offsets_of(np.fromiter(map(len, encodings), np.int64)))
+
+
+def _chained(parts: list[Ragged]) -> Ragged:
+    sizes = np.concatenate([part.sizes for part in parts])
+    return Ragged(np.concatenate([part.values for part in parts]), offsets_of(sizes))

@@ -29,6 +29,12 @@ def utf8(texts: pa.Array, before: str = "", after: str = "\n") -> Ragged:
     return Ragged(np.frombuffer(data, np.uint8, offsets[-1]), offsets)
 
 
+def as_strings(texts: Ragged) -> pa.Array:
+    """Lists of UTF-8 bytes as an array of strings."""
+    buffers = map(pa.py_buffer, (texts.offsets.astype(np.int32), texts.values))
+    return pa.StringArray.from_buffers(len(texts), *buffers)
+
+
 def letters_only(texts: pa.Array) -> Ragged:
     """Each text in lower case between two spaces, with spaces for all ASCII but letters."""
     framed = utf8(pc.utf8_lower(texts), " ", " ")

@@ -16,7 +16,7 @@ from downrange.llm.tokens import Encoder, default_tokenizer_file
 from tests.llm.corpora import documents, odd_rows
 from tests.support.compare import assert_same_rows
 
-FRAGMENTS = [*" \n\t\x0b\x1c\x85\u00a0\u0301~'sΣİ9.é🚀", "Word", "'ll", " ~ ", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\x0b\x1c\x85\u00a0\u0301~'sΣİ9.#|é🚀", "Word", "'ll", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
