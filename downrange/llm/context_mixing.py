@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from downrange.llm.arrays import sum_by_key, sums_between
+from downrange.llm.arrays import Memo, sum_by_key, sums_between
 from downrange.llm.blocks import (
     BLOCKS,
     COUNT_TYPES,
@@ -26,7 +26,7 @@ from downrange.llm.blocks import (
     reduce_buckets,
     to_blocks,
 )
-from downrange.llm.frames import add_columns, map_batches, map_groups, share, text_bytes
+from downrange.llm.frames import Measure, add_columns, map_batches, map_groups, share, text_bytes
 from downrange.llm.mixer import (
     COUNT_TYPE,
     SLOTS_PER_GRAM,
@@ -40,7 +40,7 @@ from downrange.workspace import materialize, temporary_steps
 _BYTES_PER_SENT_GRAM = 8
 _COUNTING_GRAMS = 1 << 15
 _SHARD_GRAMS = 200_000
-_SCORING_CHUNK_BYTES = 1 << 21
+_REMEMBERED_GRAMS = 1_500_000
 
 
 def train_context_mixer(documents: DataFrame, table_bits: int = 23) -> ContextMixer:
@@ -66,18 +66,23 @@ def score_texts(documents: DataFrame, model: ContextMixer) -> DataFrame:
     or empty text is that one byte. Every row is scored on its own, repeated or not, and columns
     of the same names are replaced. Nothing is shuffled.
     """
-    shared = share(documents.sparkSession, model)
+    return add_columns(documents, *code_lengths(documents.sparkSession, model))
+
+
+def code_lengths(spark: SparkSession, model: ContextMixer) -> Measure:
+    """The columns of :func:`score_texts`, for computing them in one pass with others."""
+    shared = share(spark, model)
+    bits_of = Memo(lambda grams: shared().bits(grams), _REMEMBERED_GRAMS)
 
     def encode(texts):
         grams = byte_grams(texts)
         distinct = pa.array(grams.values).dictionary_encode()
-        costs = shared().bits(distinct.dictionary.to_numpy())
-        return grams.sizes, sums_between(costs[distinct.indices.to_numpy()], grams.offsets)
+        costs = bits_of(distinct.dictionary.to_numpy())
+        bits = sums_between(costs[distinct.indices.to_numpy()], grams.offsets)
+        return grams.sizes, bits, bits / grams.sizes, -bits * math.log10(2)
 
-    schema, bits = "n_bytes long, bits double", F.col("bits")
-    return add_columns(documents, schema, encode, chunk_bytes=_SCORING_CHUNK_BYTES).withColumns(
-        {"bits_per_byte": bits / F.col("n_bytes"), "log10_probability": -bits * math.log10(2)}
-    )
+    schema = "n_bytes long, bits double, bits_per_byte double, log10_probability double"
+    return Measure(schema, encode)
 
 
 def _count_table(grams: DataFrame, distinct: int, slots: int) -> np.ndarray:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import is_dataclass
 from itertools import count
-from typing import Any, TypeVar
+from typing import Any, NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +18,30 @@ from pyspark.sql.types import StructType
 from downrange.llm.arrays import changes, offsets_of
 
 BROADCAST_BYTES_SETTING = "spark.downrange.broadcastBytes"
-CHUNK_BYTES = 1 << 19
+CHUNK_BYTES = 1 << 20
 _DEFAULT_BROADCAST_BYTES = 32 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8_000_000
 
 Columns = Sequence[Any]
 Model = TypeVar("Model")
 
 
+class Measure(NamedTuple):
+    """Columns and the function that computes them from texts, as :func:`add_columns` takes them."""
+
+    schema: str
+    compute: Callable[[pa.Array], Columns]
+
+
+def together(*measures: Measure) -> Measure:
+    """Several measures as one, so that each task needs one Python worker and one copy of a text."""
+    return Measure(
+        ", ".join(measure.schema for measure in measures),
+        lambda texts: [column for measure in measures for column in measure.compute(texts)],
+    )
+
+
 def add_columns(
     documents: DataFrame,
     schema: str,
@@ -36,6 +53,7 @@ def add_columns(
 
     A column of the same name is replaced. The other columns never leave the JVM.
     """
+    _prefer_small_batches(documents.sparkSession)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
@@ -64,6 +82,7 @@ def map_chunks(
     def chunks(batches):
         return (each[part] for each in batches for part in _chunk_rows(each["text"], chunk_bytes))
 
+    _prefer_small_batches(rows.sparkSession)
     typed = rows.withColumn("text", F.col("text").cast("string"))
     return map_batches(typed, schema, lambda batches: compute(chunks(batches)))
 
@@ -135,6 +154,12 @@ def text_bytes() -> Column:
     return F.coalesce(F.sum(F.octet_length("text")), F.lit(0))
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """A batch is held several times outside the heap, so Spark's default is too much for text."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def _chunk_rows(texts: pa.Array, chunk_bytes: int) -> list[slice]:
     """Runs of whole texts that start within the same ``chunk_bytes`` of a batch."""
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from downrange.llm.arrays import Ragged, look_up, sums_between
 from downrange.llm.blocks import bucket_count, count_keys
-from downrange.llm.frames import add_columns, text_bytes, unused_name
+from downrange.llm.frames import Measure, add_columns, text_bytes, together, unused_name
 from downrange.llm.words import Words, utf8
 from downrange.workspace import materialize
 
@@ -24,14 +24,15 @@ _BYTES_PER_SENT_WORD = 16
 
 
 def unigram_scores(
-    documents: DataFrame, training: DataFrame, broadcast_words: int = 500_000
+    documents: DataFrame, training: DataFrame, *also: Measure, broadcast_words: int = 500_000
 ) -> DataFrame:
     """Replace ``text`` by ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
 
     The tokens of a text are its words with A-Z lowered, then an end. The score is the sum of
     log10((c + 1) / (N + V + 1)), where the training texts have the token c times, N tokens in
     all and V distinct ones. A token is known if c > 0. A null text is empty, each row is scored
-    on its own, and columns of the same names are replaced.
+    on its own, and columns of the same names are replaced. Further measures of the texts are
+    ``also`` taken in the same pass.
     """
     size, ends = training.agg(text_bytes(), F.count("*")).first()
     buckets = bucket_count(size / _BYTES_PER_SENT_WORD)
@@ -39,8 +40,7 @@ def unigram_scores(
     words, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     tokens, kinds = words + ends, distinct + (ends > 0)
 
-    # No more than broadcast_words words can have this share of all uses.
-    frequent = counts.where(F.col("count") * broadcast_words >= words).toArrow().sort_by("key")
+    frequent = _most_frequent(counts, broadcast_words).toArrow().sort_by("key")
     shared = documents.sparkSession.sparkContext.broadcast(
         (frequent["key"].to_numpy(), np.append(np.log10(frequent["count"].to_numpy() + 1), 0))
     )
@@ -61,7 +61,7 @@ def unigram_scores(
     row, rare = unused_name(documents, "_row"), unused_name(documents, "_rare")
     schema = f"n_tokens long, n_known long, base_score double, {rare} array<long>"
     partly = materialize(
-        add_columns(documents, schema, score_frequent)
+        add_columns(documents, *together(Measure(schema, score_frequent), *also))
         .drop("text")
         .withColumn(row, F.monotonically_increasing_id())
     )
@@ -87,6 +87,14 @@ def unigram_scores(
     )
 
 
+def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """At most so many words: those whose count reaches the least power of two that allows it."""
+    magnitude = F.floor(F.log2("count")).alias("magnitude")
+    sizes = dict(counts.groupBy(magnitude).count().collect())
+    from_here_up = np.cumsum([sizes.get(power, 0) for power in range(64)][::-1])[::-1]
+    return counts.where(magnitude >= int(np.sum(from_here_up > most)))
+
+
 def _words(texts: pa.Array) -> Ragged:
     words = Words.of(utf8(pc.ascii_lower(texts)))
     return Ragged(words.hashes(), words.offsets)

@@ -79,7 +79,7 @@ def test_without_training_texts_a_byte_costs_eight_bits(spark):
 )
 def test_unigram_scores_equal_counting_in_python(spark, training, broadcast_words):
     tables = (documents(spark, rows) for rows in (odd_rows(), training))
-    result = unigram_scores(*tables, broadcast_words)
+    result = unigram_scores(*tables, broadcast_words=broadcast_words)
     columns = ("doc_id", "n_tokens", "n_known", "train_tokens", "base_score")
     assert_same_rows(result.select(*columns).collect(), plain.unigram(odd_rows(), training))
 
