@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from downrange.llm.blocks import (
     to_blocks,
 )
 from downrange.llm.frames import Columns, add_columns, attach, map_chunks, text_bytes
-from downrange.llm.words import RollingHash, Words, utf8
+from downrange.llm.words import RollingHash, Words, as_strings, utf8
 from downrange.workspace import materialize
 
 _BYTES_PER_WORD = 6
@@ -101,7 +102,9 @@ def _repeated_intervals(
         return report_repeats(*(column[repeat] for column in places), window)
 
     texts = documents.select("text", *(value.alias(name) for name, value in place.items()))
-    hashed = map_chunks(texts, BLOCKS, hash_windows, SHUFFLE_CHUNK_BYTES)
+    # Where a window is sent depends on its chunk, so a retried task must form the same chunks.
+    in_order = texts.sortWithinPartitions(*place)
+    hashed = map_chunks(in_order, BLOCKS, hash_windows, SHUFFLE_CHUNK_BYTES)
     repeats = reduce_buckets(hashed, _RECORD, BLOCKS, find_repeats_in_bucket)
     return reduce_buckets(repeats, _RECORD, _INTERVALS, _list_intervals)
 
@@ -150,11 +153,5 @@ def _cut(texts: pa.Array, removed: pa.ListArray) -> Columns:
     stays = np.ones(len(words.texts.values), bool)
     stays[ranges(first_byte, np.minimum(next_word, text_ends[owners]) - first_byte)] = False
     stays[text_ends] = False
-    kept = words.texts.where(stays)
-    left = pa.StringArray.from_buffers(
-        len(texts),
-        pa.py_buffer(kept.offsets.astype(np.int32)),
-        pa.py_buffer(kept.values),
-        texts.is_valid().buffers()[1],
-    )
+    left = pc.if_else(texts.is_valid(), as_strings(words.texts.where(stays)), None)
     return left, words.counts, sums_between(ends - starts, offsets)
