@@ -15,7 +15,7 @@ from downrange.sources.tables import empty_table
 from downrange.streaming import ingest, ingest_sql, live, reports, reports_sql
 from downrange.streaming.live import LiveFolder, Pace, Revision
 from tests.support.compare import assert_matches_sql
-from tests.support.tables import feed, launch, launch_record, read_rows, write_rows
+from tests.support.tables import feed, launch, launch_record, read_rows, write_rows, write_tables
 
 FEED_TABLES = ("rocket_feed", "launch_feed", "payload_feed")
 FILE_BY_FILE = Pace(files_per_batch=1)
