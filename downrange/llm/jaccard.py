@@ -48,6 +48,9 @@ _LEAST_SCREENED_PERCENT = 10
 BLOCK_SHINGLES = 400_000
 _LEAST_NODE_SHINGLES = 1_000
 
+# Against a single home text, small blocks cost nothing and spread a crowd over more tasks.
+_VISITS_PER_BLOCK = 5
+
 
 def near_duplicate_groups(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """The result of :meth:`JaccardJoin.groups`, leaving no other table in the shared folder."""
@@ -175,7 +178,9 @@ class JaccardJoin:
         hosts = self._seats.join(homes, "node").withColumn("cell", _cell("node", True))
         guests = self._seats.where("node <> home").withColumn("cell", _cell("home", False))
         visits = homes.select(_cell("node", False), _cell("node", True))
-        to_home = materialize(self._compare(guests.unionByName(hosts), visits, edges, _all_edges))
+        to_home = materialize(
+            self._compare(guests.unionByName(hosts), visits, edges, _all_edges, _VISITS_PER_BLOCK)
+        )
 
         is_settled = F.col("target").isNotNull() | (F.col("node") == F.col("home"))
         seats = (
@@ -212,10 +217,11 @@ class JaccardJoin:
         meetings: DataFrame,
         schema: str,
         report: Callable[[pa.Table, TileLinks], Columns],
+        fineness: int = 1,
     ) -> DataFrame:
         """Cut each pair of cells into tiles of two blocks, and report the links of each tile."""
         weight = F.sum(F.greatest("size", F.lit(_LEAST_NODE_SHINGLES)))
-        count = F.least(F.ceil(weight / self._block_shingles), F.count("*"))
+        count = F.least(F.ceil(fineness * weight / self._block_shingles), F.count("*"))
         blocks = materialize(seats.groupBy("cell").agg(count.alias("blocks")))
 
         tiles = meetings.toDF("left", "right")
