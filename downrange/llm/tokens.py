@@ -40,15 +40,11 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._forget_words()
         self._goes_by_words = False
         if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
-            vocabulary = self._tokenizer.get_vocab()
-            self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
-            special = self._tokenizer.get_added_tokens_decoder().values()
-            marks = set(string.punctuation).difference(*(token.content for token in special))
-            self._is_mark = np.isin(np.arange(256), list(map(ord, marks)))
-            self._forget_words()
+            self._ends_word = _word_ends(self._tokenizer, suffix)
+            self._is_mark = _separable_marks(self._tokenizer)
             by_words, whole = self._encode_by_words(pa.array([_PROBE])), self._encode_each([_PROBE])
             self._goes_by_words = np.array_equal(by_words.values, whole.values)
 
@@ -100,6 +96,20 @@ class Encoder:
         return Ragged(ids, offsets_of(np.fromiter(map(len, encodings), np.int64)))
 
 
+def _word_ends(tokenizer: Tokenizer, suffix: str) -> np.ndarray:
+    """For each id, whether its token ends a word."""
+    vocabulary = tokenizer.get_vocab()
+    ends = [number for token, number in vocabulary.items() if token.endswith(suffix)]
+    return np.isin(np.arange(max(vocabulary.values()) + 1), ends)
+
+
+def _separable_marks(tokenizer: Tokenizer) -> np.ndarray:
+    """For each byte, whether it is punctuation that is no part of a special token."""
+    special = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    marks = set(string.punctuation).difference(*special)
+    return np.isin(np.arange(256), list(map(ord, marks)))
+
+
 def _chained(parts: list[Ragged]) -> Ragged:
     sizes = np.concatenate([part.sizes for part in parts])
     return Ragged(np.concatenate([part.values for part in parts]), offsets_of(sizes))

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from downrange.llm import blocks
-from downrange.llm.arrays import Ragged, find_repeats
+from downrange.llm.arrays import Memo, Ragged, find_repeats
 from downrange.llm.words import RollingHash, Words, utf8
 from tests.llm import plain
 from tests.llm.corpora import documents, odd_rows
@@ -47,6 +47,19 @@ def test_equal_values_in_neighbouring_lists_both_stay():
     assert counts.tolist() == [1, 2, 1, 1]
 
 
+def test_a_memo_computes_a_key_again_only_after_it_overflowed():
+    asked = []
+
+    def halve(keys):
+        asked.append(keys.tolist())
+        return keys / 2
+
+    memo = Memo(halve, size=3)
+    for keys in ([5, 1], [1, 9, 5, 2], [9]):
+        assert memo(np.array(keys, np.uint64)).tolist() == [key / 2 for key in keys]
+    assert asked == [[1, 5], [2, 9], [9]]
+
+
 def test_keys_are_counted_exactly_when_tasks_run_out_of_room(spark, monkeypatch):
     def word_lengths(texts):
         words = Words.of(utf8(texts))

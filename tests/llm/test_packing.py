@@ -20,7 +20,8 @@ FRAGMENTS = [*" \n\t\x0b\x1c\x85\u00a0\u0301~'sΣİ9.#|é🚀", "Word", "'ll", "
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_the_encoder_gives_the_tokenizers_own_ids(name):
+def test_the_encoder_gives_the_tokenizers_own_ids(name, monkeypatch):
+    monkeypatch.setattr("downrange.llm.tokens._MOST_KNOWN_WORDS", 200)
     definition = default_tokenizer_file().with_name(name).read_text(encoding="utf-8")
     encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
 
