@@ -103,7 +103,7 @@ class JaccardJoin:
         only if all those ids are.
         """
         component = F.coalesce("first.doc_id", "doc_id").alias("component_id")
-        return self._with_firsts("left").select("doc_id", "n_shingles", component)
+        return self._with_firsts(self._rows, "left").select("doc_id", "n_shingles", component)
 
     def surplus(self) -> DataFrame:
         """Each ``doc_id`` and text ``digest`` with rows to drop: all, or all but one."""
@@ -111,11 +111,9 @@ class JaccardJoin:
             F.col("digest") == F.col("first.digest")
         )
         return (
-            self._with_firsts("inner")
-            .groupBy("doc_id", "digest", is_first.alias("stays_once"))
-            .count()
-            .where(~F.col("stays_once") | (F.col("count") > 1))
-            .drop("count")
+            self._with_firsts(self._rows.groupBy("doc_id", "digest").count(), "inner")
+            .where(~is_first | (F.col("count") > 1))
+            .select("doc_id", "digest", is_first.alias("stays_once"))
         )
 
     def link_counts(self) -> DataFrame:
@@ -158,7 +156,7 @@ class JaccardJoin:
             ids[0].alias("left_id"), ids[1].alias("right_id"), "jaccard"
         )
 
-    def _with_firsts(self, how: str) -> DataFrame:
+    def _with_firsts(self, rows: DataFrame, how: str) -> DataFrame:
         """The rows with the ``first`` id and digest of their component."""
         components = connected_components(self._spanning_links())
         rank = F.struct(F.col("first_id").isNull(), F.col("first_id").alias("doc_id"), "digest")
@@ -169,7 +167,7 @@ class JaccardJoin:
         )
         firsts = members.groupBy("component").agg(F.min(rank).alias("first"))
         by_text = join_parent(members, firsts, "component").select("digest", "first")
-        return join_parent(self._rows, by_text, "digest", how)
+        return join_parent(rows, by_text, "digest", how, sized_by=self._rows)
 
     def _spanning_links(self) -> DataFrame:
         """Enough links, as ``source`` and ``target`` nodes, to connect all that links connect."""
