@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,27 +61,6 @@ class Ragged:
         return ordered.where(first), np.diff(np.flatnonzero(first), append=len(first))
 
 
-class Memo:
-    """A costly function of 64-bit keys, computed once per key while no more than ``size`` came."""
-
-    def __init__(self, function: Callable[[np.ndarray], np.ndarray], size: int):
-        self._function, self._size = function, size
-        self._keys, self._values = np.zeros(0, np.uint64), np.zeros(0)
-
-    def __call__(self, distinct: np.ndarray) -> np.ndarray:
-        if len(self._keys) > self._size:
-            self._keys, self._values = self._keys[:0], self._values[:0]
-        order = np.argsort(distinct)
-        wanted = distinct[order]
-        new = wanted[look_up(self._keys, wanted) < 0]
-        places = np.searchsorted(self._keys, new)
-        self._keys = np.insert(self._keys, places, new)
-        self._values = np.insert(self._values, places, self._function(new))
-        values = np.empty(len(distinct))
-        values[order] = self._values[np.searchsorted(self._keys, wanted)]
-        return values
-
-
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where lists of these sizes start when laid end to end, and where the last one ends."""
     offsets = np.zeros(len(sizes) + 1, np.int64)

@@ -27,7 +27,9 @@ SHUFFLE_CHUNK_BYTES = 1 << 21
 _BUCKET_RECORDS = 1_000_000
 _LEAST_BUCKETS = 64
 _MOST_PENDING_KEYS = 1_000_000
+_MOST_PENDING_RECORDS = 2_000_000
 _LEAST_PACKED_RECORDS = 100
+_FULL_BLOCK_RECORDS = 1_000
 
 
 def bucket_count(records: float) -> int:
@@ -55,6 +57,18 @@ def to_blocks(buckets: np.ndarray, *columns: np.ndarray) -> Columns:
     return buckets[starts], np.zeros_like(starts), plain
 
 
+def full_blocks(parts: Iterable[Sequence[np.ndarray]], buckets: int) -> Iterator[Columns]:
+    """As :func:`to_blocks` for a stream, held back until blocks are full or memory is."""
+    enough, pending = min(_FULL_BLOCK_RECORDS * buckets, _MOST_PENDING_RECORDS), []
+    for part in parts:
+        pending.append(part)
+        if sum(len(columns[0]) for columns in pending) >= enough:
+            yield to_blocks(*map(np.concatenate, zip(*pending)))
+            pending = []
+    if pending:
+        yield to_blocks(*map(np.concatenate, zip(*pending)))
+
+
 def reduce_buckets(
     blocks: DataFrame,
     types: Sequence[type],

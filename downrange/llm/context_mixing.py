@@ -1,139 +1,204 @@
 """Scoring texts by the bits that a context-mixing model of the corpus needs to encode them.
 
-Training uses every byte of every training text. The grams are counted across the corpus, their
-bits are summed into the hashed count table, and the mixer and its probability map learn online
-over shards of the grams, after which the shards' parameters are averaged. The model is frozen
-for scoring, so a score never depends on which other texts shared a task. ``mixer.py`` describes
-the model.
+The model is a table with the count of every gram of every training text, so it grows with the
+corpus and no machine holds it whole. Sorted by their bytes read backwards, the grams of any one
+context lie side by side. So the table is cut into ranges of equal size, the shards, and only the
+few contexts that a cut divides are summed across shards.
+
+The mixer and its probability map learn online in each shard, and the shards' parameters are
+averaged. They are frozen for scoring, so a score never depends on which other texts shared a
+task. ``mixer.py`` describes the arithmetic.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import replace
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from downrange.llm.arrays import Memo, sum_by_key, sums_between
+from downrange.llm.arrays import look_up, sum_by_key
 from downrange.llm.blocks import (
     BLOCKS,
-    COUNT_TYPES,
     bucket_count,
+    combine_counts,
     count_keys,
+    full_blocks,
     reduce_buckets,
-    to_blocks,
 )
-from downrange.llm.frames import Measure, add_columns, map_batches, map_groups, share, text_bytes
-from downrange.llm.mixer import (
-    COUNT_TYPE,
-    SLOTS_PER_GRAM,
-    ContextMixer,
-    byte_grams,
-    context_hashes,
-    count_cells,
-)
-from downrange.workspace import materialize, temporary_steps
+from downrange.llm.frames import Columns, map_batches, text_bytes, unused_name
+from downrange.llm.lookups import Lookup, add_totals
+from downrange.llm.mixer import ContextMixer, Evidence, backwards, byte_grams, context_of, outcomes
+from downrange.workspace import materialize, materialize_only
+
+SHARD_GRAMS = 200_000
 
 _BYTES_PER_SENT_GRAM = 8
-_COUNTING_GRAMS = 1 << 15
-_SHARD_GRAMS = 200_000
-_REMEMBERED_GRAMS = 1_500_000
+_SAMPLED_PER_SHARD = 16
+_MOST_SHARDS = 200_000
+
+# A shard gets records of a key, a count and a role. The key is a gram of the training texts, a
+# gram of other texts, or an outcome whose context reaches across shards.
+_RECORD = (np.uint64, np.int64, np.int8)
+_TRAINED, _NEW, _ACROSS = range(3)
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """The ``key`` and ``count`` of all training ``grams``, and the ``mixer`` learned from them."""
 
+    grams: DataFrame
+    mixer: ContextMixer
+    shard_grams: int = SHARD_GRAMS
 
-def train_context_mixer(documents: DataFrame, table_bits: int = 23) -> ContextMixer:
+
+def train_context_mixer(documents: DataFrame, shard_grams: int = SHARD_GRAMS) -> LanguageModel:
     """Learn from the whole ``text`` of all rows, null ones being empty and repeats counting again.
 
-    The count table has at most ``2 ** table_bits`` slots of four bytes, whatever the corpus.
-    Contexts that collide share a slot. Without rows, the model gives every byte eight bits.
+    Counts are exact and none is pruned. They stay in the shared folder, and a task holds about
+    ``shard_grams`` of them. Shards follow from the grams alone, so training is repeatable.
+    Without rows, the model gives every byte eight bits.
     """
-    size = documents.agg(text_bytes()).first()[0]
-    buckets = bucket_count(size / _BYTES_PER_SENT_GRAM)
-    with temporary_steps(documents.sparkSession):
-        grams = materialize(count_keys(documents, lambda texts: byte_grams(texts).values, buckets))
-        distinct = grams.count()
-        slots = 1 << min(table_bits, (distinct * SLOTS_PER_GRAM).bit_length())
-        model = ContextMixer.untrained(_count_table(grams, distinct, slots))
-        return _learn_online(grams, model, shards=distinct // _SHARD_GRAMS + 1)
 
+    def learn(evidence, uses):
+        learner = ContextMixer.untrained()
+        experience = learner.learn(evidence, uses)
+        used = np.flatnonzero(experience)
+        return used, learner.parameters[used], experience[used]
 
-def score_texts(documents: DataFrame, model: ContextMixer) -> DataFrame:
+    grams = _count_grams(documents)
+    schema = "parameter long, value double, experience double"
+    mean = F.sum(F.col("value") * F.col("experience")) / F.sum("experience")
+    learned = (
+        _map_shards(grams, grams.limit(0), shard_grams, schema, learn)
+        .groupBy("parameter")
+        .agg(mean.alias("value"))
+        .toArrow()
+    )
+    mixer = ContextMixer.untrained()
+    mixer.parameters[learned["parameter"].to_numpy()] = learned["value"].to_numpy()
+    return LanguageModel(grams, mixer, shard_grams)
+
+
+def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the ``n_bytes``, ``bits``, ``bits_per_byte`` and ``log10_probability`` of each ``text``.
 
     A text is read as its words with A-Z lowered, a space after each, and an end mark, so a null
     or empty text is that one byte. Every row is scored on its own, repeated or not, and columns
-    of the same names are replaced. Nothing is shuffled.
+    of the same names are replaced.
     """
-    return add_columns(documents, *code_lengths(documents.sparkSession, model))
+    name = unused_name(documents, "_costs")
+    totals = add_totals(documents, {name: byte_costs(model, documents)})
+    return totals.withColumns(code_lengths(F.col(name))).drop(name)
 
 
-def code_lengths(spark: SparkSession, model: ContextMixer) -> Measure:
-    """The columns of :func:`score_texts`, for computing them in one pass with others."""
-    shared = share(spark, model)
-    bits_of = Memo(lambda grams: shared().bits(grams), _REMEMBERED_GRAMS)
+def byte_costs(model: LanguageModel, unseen: DataFrame) -> Lookup:
+    """The bits of every gram of the training texts and of the ``unseen`` documents."""
+    mixer = model.mixer
 
-    def encode(texts):
-        grams = byte_grams(texts)
-        distinct = pa.array(grams.values).dictionary_encode()
-        costs = bits_of(distinct.dictionary.to_numpy())
-        bits = sums_between(costs[distinct.indices.to_numpy()], grams.offsets)
-        return grams.sizes, bits, bits / grams.sizes, -bits * math.log10(2)
+    def price(evidence, uses):
+        return evidence.grams.view(np.int64), uses, mixer.bits(evidence)
 
-    schema = "n_bytes long, bits double, bits_per_byte double, log10_probability double"
-    return Measure(schema, encode)
+    def build():
+        schema = "key long, count long, weight float"
+        return _map_shards(model.grams, _count_grams(unseen), model.shard_grams, schema, price)
 
+    return Lookup(byte_grams, materialize_only(unseen.sparkSession, build))
 
-def _count_table(grams: DataFrame, distinct: int, slots: int) -> np.ndarray:
-    """The zeros and ones of each slot, scaled down together where they exceed the count type."""
-    stripes = min(slots, 1 << (bucket_count(distinct * SLOTS_PER_GRAM / 2) - 1).bit_length())
 
-    def count_bits(batches):
-        for batch in batches:
-            for first in range(0, len(batch), _COUNTING_GRAMS):
-                keys, uses = (part.to_numpy() for part in batch.slice(first, _COUNTING_GRAMS))
-                cells = count_cells(keys.view(np.uint64), slots).ravel()
-                cells, uses = sum_by_key(cells, np.tile(uses, SLOTS_PER_GRAM))
-                yield to_blocks(cells // 2 % stripes, cells // (2 * stripes) * 2 + cells % 2, uses)
+def code_lengths(totals: Column) -> dict[str, Column]:
+    """The columns of :func:`score_texts`, from a text's totals of :func:`byte_costs`."""
+    n_bytes, bits = totals["keys"], totals["total"]
+    return {
+        "n_bytes": n_bytes,
+        "bits": bits,
+        "bits_per_byte": bits / n_bytes,
+        "log10_probability": -bits * math.log10(2),
+    }
 
-    def fill_stripe(stripe, cells, uses):
-        counts = np.bincount(cells.view(np.int64), uses, 2 * slots // stripes).reshape(-1, 2)
-        excess = (counts.max(axis=1, keepdims=True) / np.iinfo(COUNT_TYPE).max).clip(1)
-        return [stripe], [np.rint(counts / excess).astype(COUNT_TYPE).tobytes()]
 
-    blocks = map_batches(grams, BLOCKS, count_bits)
-    filled = reduce_buckets(blocks, COUNT_TYPES, "stripe long, counts binary", fill_stripe)
-    table = np.zeros((slots, 2), COUNT_TYPE)
-    for stripe, counts in filled.collect():
-        table[stripe::stripes] = np.frombuffer(counts, COUNT_TYPE).reshape(-1, 2)
-    return table
+def _count_grams(documents: DataFrame) -> DataFrame:
+    buckets = bucket_count(documents.agg(text_bytes()).first()[0] / _BYTES_PER_SENT_GRAM)
+    return materialize(count_keys(documents, lambda texts: byte_grams(texts).values, buckets))
 
 
-def _learn_online(grams: DataFrame, model: ContextMixer, shards: int) -> ContextMixer:
-    """Train on each shard, and average each parameter by how much the shards used it.
+def _map_shards(
+    trained: DataFrame,
+    new: DataFrame,
+    shard_grams: int,
+    schema: str,
+    compute: Callable[[Evidence, np.ndarray], Columns],
+) -> DataFrame:
+    """Call ``compute`` with the evidence for each shard's grams and their counts in both tables."""
+    grams = trained.withColumn("role", F.lit(_TRAINED)).union(new.withColumn("role", F.lit(_NEW)))
+    cuts = trained.sparkSession.sparkContext.broadcast(_cuts(grams, shard_grams))
 
-    All bytes seen after one context stay together, or a shard would learn from a part of the
-    outcomes. Shards and their order follow from the grams alone, so training is repeatable.
-    """
-    shared = share(grams.sparkSession, model)
+    def send(batches):
+        def records(batch):
+            keys, counts, roles = (batch[name].to_numpy() for name in ("key", "count", "role"))
+            keys, shards = keys.view(np.uint64), batch["shard"].fill_null(0).to_numpy()
+            by_range = np.searchsorted(bounds, backwards(keys), "right")
+            return np.where(roles == _ACROSS, shards, by_range), keys, counts, roles.astype(np.int8)
 
-    def learn(shard):
-        keys, uses = shard["key"].to_numpy().view(np.uint64), shard["count"].to_numpy()
-        order = np.lexsort((keys, context_hashes(keys)))
-        learner = ContextMixer.untrained(shared().counts)
-        experience = learner.learn(keys[order], uses[order])
-        used = np.flatnonzero(experience)
-        return used, learner.parameters[used], experience[used]
+        bounds = backwards(cuts.value)
+        return full_blocks(map(records, batches), len(bounds) + 1)
 
-    sharded = grams.withColumn("shard", F.pmod(F.xxhash64(F.shiftleft("key", 8)), F.lit(shards)))
-    mean = F.sum(F.col("value") * F.col("experience")) / F.sum("experience")
-    learned = (
-        map_groups(sharded, ["shard"], "parameter long, value double, experience double", learn)
-        .groupBy("parameter")
-        .agg(mean.alias("value"))
-        .toArrow()
+    def weigh(_, keys, counts, roles):
+        is_trained, is_across = roles == _TRAINED, roles == _ACROSS
+        seen, uses = _count_outcomes(keys[is_trained], counts[is_trained])
+        is_whole = ~np.isin(seen, keys[is_across])
+        seen = np.append(seen[is_whole], keys[is_across])
+        uses = np.append(uses[is_whole], counts[is_across])
+        distinct, totals = sum_by_key(keys[~is_across], counts[~is_across])
+        return compute(Evidence.of(distinct, seen, uses), totals)
+
+    records = grams.unionByName(_across_shards(trained, cuts), allowMissingColumns=True)
+    return reduce_buckets(map_batches(records, BLOCKS, send), _RECORD, schema, weigh)
+
+
+def _cuts(grams: DataFrame, shard_grams: int) -> np.ndarray:
+    """The first gram of every shard but the first, from a sample drawn by hash."""
+    total = grams.count()
+    shards = min(total // shard_grams + 1, _MOST_SHARDS)
+    is_drawn = F.pmod(F.xxhash64("key"), F.lit(total or 1)) < _SAMPLED_PER_SHARD * shards
+    sample = np.unique(grams.where(is_drawn).select("key").toArrow()["key"]).view(np.uint64)
+    ordered = sample[np.argsort(backwards(sample), kind="stable")]
+    return ordered[np.arange(1, shards) * len(ordered) // shards] if len(ordered) else ordered
+
+
+def _across_shards(trained: DataFrame, cuts: Broadcast) -> DataFrame:
+    """The whole count of each outcome whose context a cut divides, for each ``shard`` it spans.
+
+    Those are the contexts of the cuts themselves, so a shard gets 2,560 such rows at most.
+    """
+
+    def count_divided(batches):
+        def divided(batch):
+            keys, counts = (column.to_numpy() for column in batch.columns)
+            seen = outcomes(keys.view(np.uint64))
+            is_divided = look_up(contexts, context_of(seen).ravel()).reshape(seen.shape) >= 0
+            return seen[is_divided], np.broadcast_to(counts, seen.shape)[is_divided]
+
+        at_cuts = context_of(outcomes(cuts.value))
+        contexts, places, spans = np.unique(at_cuts, return_index=True, return_counts=True)
+        for seen, uses in combine_counts(map(divided, batches)):
+            numbers = look_up(contexts, context_of(seen))
+            first = places[numbers] % len(cuts.value)
+            yield seen.view(np.int64), uses, first, first + spans[numbers]
+
+    shard = F.explode(F.sequence("first", "last")).alias("shard")
+    return (
+        map_batches(trained, "key long, count long, first long, last long", count_divided)
+        .groupBy("key", "first", "last")
+        .agg(F.sum("count").alias("count"))
+        .select("key", "count", F.lit(_ACROSS).alias("role"), shard)
     )
-    parameters = model.parameters.copy()
-    parameters[learned["parameter"].to_numpy()] = learned["value"].to_numpy()
-    return replace(model, parameters=parameters)
+
+
+def _count_outcomes(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    seen = outcomes(grams)
+    return sum_by_key(seen.ravel(), np.tile(counts, len(seen)))

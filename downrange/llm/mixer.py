@@ -18,13 +18,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from downrange.llm.arrays import Ragged, mix, ranges, sigmoid
+from downrange.llm.arrays import Ragged, changes, mix, ranges, sigmoid
 from downrange.llm.words import LINE_FEED, LOW_BYTES, SPACE, eight_bytes, is_space, utf8
 
-COUNT_TYPE = np.uint16
 ORDERS = (1, 2, 3, 4)
 PREDICTORS = len(ORDERS) + 1
-SLOTS_PER_GRAM = 8 * PREDICTORS
 
 _LONGEST_CONTEXT = 7
 _COUNT_PRIOR = np.float32(0.25)
@@ -33,7 +31,7 @@ _LEVELS = len(_CONFIDENCE_STEPS) + 1
 _GATES = 8 * _LEVELS * _LEVELS
 _LOGIT_LIMIT = 12
 _MAP_STEPS = 2 * _LOGIT_LIMIT + 1
-_BIT_NUMBERS = np.arange(8, dtype=np.int32)[:, None]
+_BIT_NUMBERS = np.arange(8, dtype=np.int32)
 _LEARNING_RATE = 0.05
 _LEARNING_GRAMS = 256
 _SCORING_GRAMS = 4096
@@ -61,95 +59,115 @@ def byte_grams(texts: pa.Array) -> Ragged:
     return Ragged(eight_bytes(padded)[:size] & masks[depth], stream.offsets)
 
 
-def context_hashes(grams: np.ndarray) -> np.ndarray:
-    """A hash that is equal for grams that differ only in the predicted byte."""
-    return mix(grams << np.uint64(8))
+def backwards(grams: np.ndarray) -> np.ndarray:
+    """Each gram's context as a number by which the grams of any shorter context sort together."""
+    return grams << np.uint64(8)
 
 
-def count_cells(grams: np.ndarray, slots: int) -> np.ndarray:
-    """For each predictor, bit and gram, the count that it adds to: 2 * slot + value of the bit."""
-    nodes, bits = _bit_paths(grams)
-    return 2 * _slots(grams, nodes, slots) + bits
+def outcomes(grams: np.ndarray) -> np.ndarray:
+    """For each predictor and gram, a 56-bit hash of the context followed by the byte.
+
+    The last predictor's context is the word so far, with the space before it.
+    """
+    before = backwards(grams)
+    latest_first = before.view(np.uint8).reshape(-1, 8)[:, ::-1]
+    word_bytes = ((latest_first == SPACE) | (latest_first == 0)).argmax(axis=1) + 1
+    contexts = [before & ~LOW_BYTES[8 - length] for length in (*ORDERS, word_bytes)]
+    hashes = np.array([mix(context, seed) for seed, context in enumerate(contexts)])
+    return hashes << np.uint64(8) | grams >> np.uint64(56)
+
+
+def context_of(seen: np.ndarray) -> np.ndarray:
+    """The hashed context of each outcome."""
+    return seen >> np.uint64(8)
 
 
 @dataclass(frozen=True)
-class ContextMixer:
-    """The ``counts`` of zeros and ones per slot, and the learned ``parameters``.
+class Evidence:
+    """What the training texts say about each bit of some ``grams``.
 
-    The parameters are the weights of each predictor and gate, then the probability map: a
-    correction of the log odds for each partial byte and each step of the mixed log odds.
+    ``counts[rows[predictor, gram], bit]`` holds how often that context and the byte's earlier
+    bits were followed by the gram's own bit, and how often by the other one.
     """
 
+    grams: np.ndarray
+    rows: np.ndarray
     counts: np.ndarray
+
+    @classmethod
+    def of(cls, grams: np.ndarray, seen: np.ndarray, uses: np.ndarray) -> Evidence:
+        """Gather it from the outcomes ``seen`` in the grams' contexts, and their ``uses``."""
+        distinct, rows = np.unique(np.append(seen, outcomes(grams)), return_inverse=True)
+        totals = np.bincount(rows[: len(seen)], uses, len(distinct))
+
+        def sharing(leading_bits):
+            opens = changes(distinct >> np.uint64(8 - leading_bits))
+            return np.add.reduceat(totals, np.flatnonzero(opens))[np.cumsum(opens) - 1]
+
+        reach = np.column_stack([sharing(leading_bits) for leading_bits in range(9)])
+        counts = np.stack([reach[:, 1:], -np.diff(reach)], axis=2, dtype=np.float32)
+        return cls(grams, rows[len(seen) :].reshape(PREDICTORS, -1), counts)
+
+
+@dataclass(frozen=True)
+class ContextMixer:
+    """The learned ``parameters``: the weights of each predictor and gate, then the probability map.
+
+    The map corrects the log odds for each partial byte and each step of the mixed log odds.
+    """
+
     parameters: np.ndarray
 
     @classmethod
-    def untrained(cls, counts: np.ndarray) -> ContextMixer:
-        """A model that averages its predictors and corrects nothing."""
+    def untrained(cls) -> ContextMixer:
+        """A mixer that averages its predictors and corrects nothing."""
         weights = np.full(PREDICTORS * _GATES, 1 / PREDICTORS, np.float32)
-        return cls(counts, np.concatenate([weights, np.zeros(256 * _MAP_STEPS, np.float32)]))
+        return cls(np.concatenate([weights, np.zeros(256 * _MAP_STEPS, np.float32)]))
 
-    def bits(self, grams: np.ndarray) -> np.ndarray:
+    def bits(self, evidence: Evidence) -> np.ndarray:
         """The information content of each gram's byte: -log2 of its probability."""
-        costs = np.empty(len(grams))
-        for first in range(0, len(grams), _SCORING_GRAMS):
+        costs = np.empty(len(evidence.grams), np.float32)
+        for first in range(0, len(costs), _SCORING_GRAMS):
             part = slice(first, first + _SCORING_GRAMS)
-            nodes, bits = _bit_paths(grams[part])
-            logits, _, _ = self._predict(grams[part], nodes)
-            losses = np.log1p(np.exp(np.where(bits, -logits, logits)))
-            costs[part] = losses.sum(axis=0, dtype=np.float64) / np.log(2)
+            logits, _, _ = self._predict(evidence, part)
+            costs[part] = np.log1p(np.exp(-logits)).sum(axis=1, dtype=np.float64) / np.log(2)
         return costs
 
-    def learn(self, grams: np.ndarray, uses: np.ndarray) -> np.ndarray:
-        """One online pass in the given order: predict a few grams, then update by AdaGrad.
+    def learn(self, evidence: Evidence, uses: np.ndarray) -> np.ndarray:
+        """One online pass over the contexts, shuffled: predict a few grams, update by AdaGrad.
 
         Each gram stands for ``uses`` occurrences, and is predicted without its own count, as
         unseen text would be. Returns how many bits each parameter took part in.
         """
         size = len(self.parameters)
         squares, experience = np.ones(size), np.zeros(size)
-        for first in range(0, len(grams), _LEARNING_GRAMS):
-            part = slice(first, first + _LEARNING_GRAMS)
-            nodes, bits = _bit_paths(grams[part])
-            logits, used, inputs = self._predict(grams[part], nodes, own_bits=bits)
-            errors = (bits - sigmoid(logits)) * uses[part]
+        order = np.lexsort((evidence.grams, mix(backwards(evidence.grams))))
+        for first in range(0, len(order), _LEARNING_GRAMS):
+            part = order[first : first + _LEARNING_GRAMS]
+            logits, used, inputs = self._predict(evidence, part, without=1)
+            errors = sigmoid(-logits) * uses[part, None]
             gradient = np.bincount(used.ravel(), (inputs * errors).ravel(), size)
             squares += gradient**2
             self.parameters[:] += _LEARNING_RATE * gradient / np.sqrt(squares)
             experience += np.bincount(used.ravel(), minlength=size)
         return experience
 
-    def _predict(self, grams: np.ndarray, nodes: np.ndarray, own_bits: np.ndarray | None = None):
-        """The log odds of a one at each bit, and the parameters and inputs that they sum."""
-        seen = self.counts.take(_slots(grams, nodes, len(self.counts)), axis=0)
-        zeros, ones = (seen[..., value].astype(np.float32) for value in (0, 1))
-        if own_bits is not None:
-            zeros, ones = (zeros - (own_bits == 0)).clip(0), (ones - (own_bits == 1)).clip(0)
-        totals = zeros[-2:] + ones[-2:]
+    def _predict(self, evidence: Evidence, part: slice | np.ndarray, without: int = 0):
+        """The log odds of each bit of some grams, and the parameters and inputs that they sum."""
+        marked = (evidence.grams[part, None] >> np.uint64(56)).astype(np.int32) | 256
+        nodes, signs = marked >> 8 - _BIT_NUMBERS, 2 * (marked >> 7 - _BIT_NUMBERS & 1) - 1
+        seen = evidence.counts.take(evidence.rows[:, part], axis=0)
+        same, other = seen[..., 0] - without, seen[..., 1]
+        totals = same[-2:] + other[-2:]
         by_order, by_word = sum((totals >= step).view(np.uint8) for step in _CONFIDENCE_STEPS)
         gates = (_BIT_NUMBERS * _LEVELS + by_order) * _LEVELS + by_word
 
-        inputs = np.ones((PREDICTORS + 1, *nodes.shape), np.float32)
-        np.log((ones + _COUNT_PRIOR) / (zeros + _COUNT_PRIOR), out=inputs[:-1])
+        inputs = np.empty((PREDICTORS + 1, *nodes.shape), np.float32)
+        np.log((same + _COUNT_PRIOR) / (other + _COUNT_PRIOR), out=inputs[:-1])
         used = np.add.outer(np.arange(PREDICTORS + 1) * _GATES, gates)
         mixed = (self.parameters.take(used[:-1]) * inputs[:-1]).sum(axis=0)
         mixed = mixed.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT)
-        steps = np.rint(mixed).astype(np.int32) + _LOGIT_LIMIT
-        used[-1] = PREDICTORS * _GATES + nodes * _MAP_STEPS + steps
-        return mixed + self.parameters.take(used[-1]), used, inputs
-
-
-def _bit_paths(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each bit of each gram's byte, the bits before it behind a leading one, and its value."""
-    marked = (grams >> np.uint64(56)).astype(np.int32) | 256
-    return marked >> 8 - _BIT_NUMBERS, marked >> 7 - _BIT_NUMBERS & 1
-
-
-def _slots(grams: np.ndarray, nodes: np.ndarray, slots: int) -> np.ndarray:
-    """For each predictor, bit and gram, the slot of its context. ``slots`` is a power of two."""
-    before = grams << np.uint64(8)
-    latest_first = before.view(np.uint8).reshape(-1, 8)[:, ::-1]
-    word_bytes = ((latest_first == SPACE) | (latest_first == 0)).argmax(axis=1)
-    contexts = [before & ~LOW_BYTES[8 - length] for length in (*ORDERS, word_bytes)]
-    origins = np.array([mix(context, seed) for seed, context in enumerate(contexts)])
-    return origins.view(np.int64)[:, None] + nodes & slots - 1
+        # The map works on the log odds of a one, so that it cannot see which bit came.
+        steps = signs * np.rint(mixed).astype(np.int32) + _LOGIT_LIMIT
+        used[-1], inputs[-1] = PREDICTORS * _GATES + nodes * _MAP_STEPS + steps, signs
+        return mixed + inputs[-1] * self.parameters.take(used[-1]), used, inputs

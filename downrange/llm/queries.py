@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downrange.llm.context_mixing import code_lengths, train_context_mixer
+from downrange.llm.context_mixing import byte_costs, code_lengths, train_context_mixer
 from downrange.llm.decontamination import find_contamination
 from downrange.llm.jaccard import near_duplicate_groups
 from downrange.llm.language import identify_language, train_language_filters
@@ -94,8 +94,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The unigram and context-mixing log10 probability of every document, learned from 6 in 7."""
     documents, held_out = _documents(spark, folder), _in_fold(2, of=7)
     training = documents.where(~held_out)
-    mixed = code_lengths(spark, train_context_mixer(training))
-    return unigram_scores(documents, training, mixed).select(
+    costs = byte_costs(train_context_mixer(training), documents.where(held_out))
+    scored = unigram_scores(documents, training, costs=costs)
+    return scored.withColumns(code_lengths(F.col("costs"))).select(
         "doc_id",
         held_out,
         "n_tokens",

@@ -1,22 +1,18 @@
-"""An add-one unigram score, the yardstick for the context-mixing model.
-
-Counts are exact for every word. The most frequent words, of which there are boundedly many, are
-broadcast and scored in place. Only the others, among which no key is hot, go through a join.
-"""
+"""An add-one unigram score with exact counts, the yardstick for the context-mixing model."""
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from downrange.llm.arrays import Ragged, look_up, sums_between
+from downrange.llm.arrays import Ragged
 from downrange.llm.blocks import bucket_count, count_keys
-from downrange.llm.frames import Measure, add_columns, text_bytes, together, unused_name
+from downrange.llm.frames import text_bytes, unused_name
+from downrange.llm.lookups import Lookup, add_totals
 from downrange.llm.words import Words, utf8
 from downrange.workspace import materialize
 
@@ -24,14 +20,14 @@ _BYTES_PER_SENT_WORD = 16
 
 
 def unigram_scores(
-    documents: DataFrame, training: DataFrame, *also: Measure, broadcast_words: int = 500_000
+    documents: DataFrame, training: DataFrame, broadcast_words: int = 500_000, **also: Lookup
 ) -> DataFrame:
     """Replace ``text`` by ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
 
     The tokens of a text are its words with A-Z lowered, then an end. The score is the sum of
     log10((c + 1) / (N + V + 1)), where the training texts have the token c times, N tokens in
     all and V distinct ones. A token is known if c > 0. A null text is empty, each row is scored
-    on its own, and columns of the same names are replaced. Further measures of the texts are
+    on its own, and columns of the same names are replaced. The totals of further lookups are
     ``also`` taken in the same pass.
     """
     size, ends = training.agg(text_bytes(), F.count("*")).first()
@@ -40,61 +36,23 @@ def unigram_scores(
     words, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     tokens, kinds = words + ends, distinct + (ends > 0)
 
-    frequent = _most_frequent(counts, broadcast_words).toArrow().sort_by("key")
-    shared = documents.sparkSession.sparkContext.broadcast(
-        (frequent["key"].to_numpy(), np.append(np.log10(frequent["count"].to_numpy() + 1), 0))
-    )
-
-    def score_frequent(texts):
-        keys, logs = shared.value
-        hashes = _words(texts)
-        distinct = pa.array(hashes.values.view(np.int64)).dictionary_encode()
-        places = look_up(keys, distinct.dictionary.to_numpy())[distinct.indices.to_numpy()]
-        others = hashes.where(places < 0)
-        return (
-            hashes.sizes + 1,
-            hashes.sizes - others.sizes + (ends > 0),
-            sums_between(logs[places], hashes.offsets) + math.log10(ends + 1),
-            pa.ListArray.from_arrays(others.offsets, others.values.view(np.int64)),
-        )
-
-    row, rare = unused_name(documents, "_row"), unused_name(documents, "_rare")
-    schema = f"n_tokens long, n_known long, base_score double, {rare} array<long>"
-    partly = materialize(
-        add_columns(documents, *together(Measure(schema, score_frequent), *also))
-        .drop("text")
-        .withColumn(row, F.monotonically_increasing_id())
-    )
-    gains = F.struct(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("score"))
-    rest = (
-        partly.select(row, F.explode(rare).alias("key"))
-        .join(counts, "key")
-        .groupBy(row)
-        .agg(gains.alias(rare))
-    )
-    numerators = F.col("base_score") + F.zeroifnull(f"{rare}.score")
+    name = unused_name(documents, "_words")
+    logs = Lookup(_words, counts.withColumn("weight", F.log10(F.col("count") + 1)), broadcast_words)
+    n_tokens, numerators = F.col(name)["keys"] + 1, F.col(name)["total"] + math.log10(ends + 1)
     return (
-        partly.drop(rare)
-        .join(rest, row, "left")
+        add_totals(documents, {name: logs, **also}, keep_text=False)
         .withColumns(
             {
-                "n_known": F.col("n_known") + F.zeroifnull(f"{rare}.known"),
+                "n_tokens": n_tokens,
+                "n_known": F.col(name)["found"] + int(ends > 0),
                 "train_tokens": F.lit(tokens).cast("long"),
-                "base_score": numerators - F.col("n_tokens") * math.log10(tokens + kinds + 1),
+                "base_score": numerators - n_tokens * math.log10(tokens + kinds + 1),
             }
         )
-        .drop(row, rare)
+        .drop(name)
     )
 
 
-def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
-    """At most so many words: those whose count reaches the least power of two that allows it."""
-    magnitude = F.floor(F.log2("count")).alias("magnitude")
-    sizes = dict(counts.groupBy(magnitude).count().collect())
-    from_here_up = np.cumsum([sizes.get(power, 0) for power in range(64)][::-1])[::-1]
-    return counts.where(magnitude >= int(np.sum(from_here_up > most)))
-
-
 def _words(texts: pa.Array) -> Ragged:
     words = Words.of(utf8(pc.ascii_lower(texts)))
     return Ragged(words.hashes(), words.offsets)

@@ -1,13 +1,16 @@
 """The context-mixing model is a proper, useful and repeatable one; the unigram score is exact."""
 
 import random
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from downrange.llm.context_mixing import score_texts, train_context_mixer
-from downrange.llm.mixer import ContextMixer, byte_grams, count_cells
+from downrange.llm.frames import BROADCAST_BYTES_SETTING
+from downrange.llm.mixer import ContextMixer, Evidence, byte_grams, outcomes
 from downrange.llm.queries import language_model_scores
 from downrange.llm.unigram import unigram_scores
 from tests.llm import plain
@@ -22,8 +25,19 @@ def model(spark):
     return train_context_mixer(documents(spark, TRAINING))
 
 
-def bits_per_byte(model, text):
-    return model.bits(byte_grams(pa.array([text])).values).mean()
+def grams_of(*texts):
+    return byte_grams(pa.array(texts, pa.string())).values
+
+
+def evidence(grams):
+    """What all training texts say about the grams, gathered in one piece."""
+    seen = outcomes(grams_of(*(text for _, text in TRAINING))).ravel()
+    return Evidence.of(grams, *np.unique(seen, return_counts=True))
+
+
+def bits_per_byte(mixer, text):
+    grams, uses = np.unique(grams_of(text), return_counts=True)
+    return np.average(mixer.bits(evidence(grams)), weights=uses)
 
 
 def test_a_gram_holds_four_bytes_of_context_or_the_word_so_far():
@@ -34,42 +48,70 @@ def test_a_gram_holds_four_bytes_of_context_or_the_word_so_far():
     assert second.tolist() == [ord("\n") << 56]
 
 
-def test_the_table_holds_every_bit_of_every_training_text(model):
-    grams = byte_grams(pa.array([text for _, text in TRAINING])).values
-    cells = count_cells(grams, len(model.counts)).ravel()
-    assert (model.counts.ravel() == np.bincount(cells, minlength=model.counts.size)).all()
+def test_the_model_holds_every_byte_of_every_training_text(model):
+    grams = grams_of(*(text for _, text in TRAINING))
+    assert dict(model.grams.collect()) == Counter(grams.view(np.int64).tolist())
+
+
+def test_the_evidence_equals_counting_bits_in_python():
+    def events(text):
+        data = bytes(7) + "".join(f"{word} " for word in plain.words(text)).encode() + b"\n"
+        for place in range(7, len(data)):
+            before, bits = data[place - 7 : place], f"{data[place]:08b}"
+            word = before[max(before.rfind(b" "), before.rfind(0), 0) :]
+            for context in enumerate([*(before[-order:] for order in (1, 2, 3, 4)), word]):
+                yield from ((context, bits[:number], bit == "1") for number, bit in enumerate(bits))
+
+    text = " ".join(prose("new", 40)) + " qqq"
+    seen = Counter(event for _, trained in TRAINING for event in events(trained))
+    expected = [[seen[*node, bit], seen[*node, not bit]] for *node, bit in events(text)]
+    found = evidence(grams_of(text))
+    assert found.counts[found.rows.T].reshape(-1, 2).tolist() == expected
 
 
 def test_the_probabilities_of_the_next_byte_add_up_to_one(model):
-    for gram in byte_grams(pa.array(["kalomi qqq"])).values:
-        continuations = gram % 2**56 + np.arange(256, dtype=np.uint64) * 2**56
-        assert np.exp2(-model.bits(continuations)).sum() == pytest.approx(1, abs=1e-4)
+    for gram in grams_of("kalomi qqq"):
+        continuations = evidence(gram % 2**56 + np.arange(256, dtype=np.uint64) * 2**56)
+        assert np.exp2(-model.mixer.bits(continuations)).sum() == pytest.approx(1, abs=1e-4)
 
 
-def test_learning_helps_on_new_text_and_gibberish_costs_more(model):
+def test_learning_helps_on_new_text_and_gibberish_costs_more(spark, model):
     text = " ".join(prose("new", 2_000))
     scrambled = "".join(random.Random(1).sample(text, len(text)))
-    assert bits_per_byte(model, text) < bits_per_byte(ContextMixer.untrained(model.counts), text)
-    assert bits_per_byte(model, text) < 2 and bits_per_byte(model, scrambled) > 6
+    in_shards = train_context_mixer(documents(spark, TRAINING), shard_grams=3_000)
+    for mixer in (model.mixer, in_shards.mixer):
+        assert bits_per_byte(mixer, text) < bits_per_byte(ContextMixer.untrained(), text)
+        assert bits_per_byte(mixer, text) < 2 and bits_per_byte(mixer, scrambled) > 6
 
 
 def test_training_does_not_depend_on_partitions(spark, model, settings):
     settings({"spark.sql.shuffle.partitions": 3})
     again = train_context_mixer(documents(spark, TRAINING[::-1]).repartition(7))
-    assert again.parameters == pytest.approx(model.parameters)
+    assert again.mixer.parameters == pytest.approx(model.mixer.parameters)
 
 
-def test_each_odd_row_is_scored_whole_and_on_its_own(spark, model):
-    result = score_texts(documents(spark, odd_rows()), model).collect()
+@pytest.mark.parametrize(
+    ("shard_grams", "broadcast_bytes"),
+    [(200_000, 1 << 25), (150, 20_000)],
+    ids=["one shard, all broadcast", "many shards, most joined"],
+)
+def test_each_odd_row_is_scored_whole_and_on_its_own(
+    spark, model, settings, shard_grams, broadcast_bytes
+):
+    settings({BROADCAST_BYTES_SETTING: broadcast_bytes})
+    table = documents(spark, odd_rows())
+    result = score_texts(table, replace(model, shard_grams=shard_grams)).collect()
     assert len(result) == len(odd_rows())
     for row in result:
         assert row.n_bytes == 1 + sum(len(word.encode()) + 1 for word in plain.words(row.text))
-        assert row.bits_per_byte == pytest.approx(bits_per_byte(model, row.text or ""))
+        assert row.bits_per_byte == pytest.approx(bits_per_byte(model.mixer, row.text))
         assert row.log10_probability == pytest.approx(-row.bits * np.log10(2))
 
 
 def test_without_training_texts_a_byte_costs_eight_bits(spark):
-    assert bits_per_byte(train_context_mixer(documents(spark, [])), "any") == pytest.approx(8)
+    untrained = train_context_mixer(documents(spark, []))
+    scored = score_texts(documents(spark, [(1, "any")]), untrained)
+    assert scored.first().bits_per_byte == pytest.approx(8)
 
 
 @pytest.mark.parametrize(
