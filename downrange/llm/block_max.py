@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from downrange.llm.arrays import ranges, sum_by_key
+from downrange.llm.arrays import changes, ranges, sum_by_key
 
 BLOCK_VECTORS = 128
 
@@ -22,12 +22,17 @@ _DECIMALS = 10
 
 @dataclass(frozen=True)
 class BlockMaxIndex:
-    """Postings sorted by term and vector, with the start and the maximum of each block."""
+    """Postings sorted by term and vector, in cells: the postings of one term in one block.
+
+    Only cells that hold a posting are kept, so the index grows with the postings alone.
+    """
 
     vectors: np.ndarray
     weights: np.ndarray
-    block_starts: np.ndarray
-    block_maxima: np.ndarray
+    first_cells: np.ndarray
+    cell_starts: np.ndarray
+    cell_blocks: np.ndarray
+    cell_maxima: np.ndarray
 
     @classmethod
     def build(
@@ -40,13 +45,17 @@ class BlockMaxIndex:
     ) -> BlockMaxIndex:
         """Index positive weights. Bounds are tightest if similar vectors have close numbers."""
         order = np.lexsort((vectors, terms))
-        vectors, weights = vectors[order], weights[order]
-        blocks = vectors.max(initial=0) // block_vectors + 1
-        cells = terms[order] * blocks + vectors // block_vectors
-        maxima = np.zeros(term_count * blocks)
-        np.maximum.at(maxima, cells, weights)
-        starts = np.searchsorted(cells, np.arange(len(maxima) + 1))
-        return cls(vectors, weights, starts, maxima.reshape(term_count, blocks))
+        vectors, terms, weights = vectors[order], terms[order], weights[order]
+        blocks = vectors // block_vectors
+        starts = np.flatnonzero(changes(terms, blocks))
+        return cls(
+            vectors,
+            weights,
+            first_cells=np.searchsorted(terms[starts], np.arange(term_count + 1)),
+            cell_starts=np.append(starts, len(vectors)),
+            cell_blocks=blocks[starts],
+            cell_maxima=np.maximum.reduceat(weights, starts),
+        )
 
     def nearest(
         self, terms: np.ndarray, weights: np.ndarray, count: int, without: int = -1
@@ -55,12 +64,14 @@ class BlockMaxIndex:
 
         Ties go to the smaller number. The vector ``without`` is passed over.
         """
-        bounds = weights @ self.block_maxima[terms]
+        sizes = self.first_cells[terms + 1] - self.first_cells[terms]
+        cells, weights = ranges(self.first_cells[terms], sizes), np.repeat(weights, sizes)
+        bounds = np.bincount(self.cell_blocks[cells], weights * self.cell_maxima[cells])
         waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
         found, scores = np.zeros(0, np.int64), np.zeros(0)
         wave = 2
         while len(waiting):
-            vectors, products = self._score_blocks(terms, weights, waiting[:wave])
+            vectors, products = self._score_blocks(cells, weights, waiting[:wave])
             others = vectors != without
             found = np.concatenate([found, vectors[others]])
             scores = np.concatenate([scores, products[others].round(_DECIMALS)])
@@ -70,10 +81,10 @@ class BlockMaxIndex:
                 waiting = waiting[bounds[waiting] + 10.0**-_DECIMALS >= scores[-1]]
         return found, scores
 
-    def _score_blocks(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray):
-        cells = np.add.outer(terms * self.block_maxima.shape[1], blocks)
-        starts = self.block_starts[cells]
-        sizes = self.block_starts[cells + 1] - starts
-        postings = ranges(starts.ravel(), sizes.ravel())
-        products = self.weights[postings] * np.repeat(weights, sizes.sum(axis=1))
+    def _score_blocks(self, cells: np.ndarray, weights: np.ndarray, blocks: np.ndarray):
+        visited = np.isin(self.cell_blocks[cells], blocks)
+        starts = self.cell_starts[cells[visited]]
+        sizes = self.cell_starts[cells[visited] + 1] - starts
+        postings = ranges(starts, sizes)
+        products = self.weights[postings] * np.repeat(weights[visited], sizes)
         return sum_by_key(self.vectors[postings], products)

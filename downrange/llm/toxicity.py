@@ -1,9 +1,11 @@
 """Toxicity scores from the nearest labelled examples, which also serve as the evidence.
 
 A few words make a text toxic, and among all its words they would hardly move a cosine. So the
-vocabulary is the terms that the labels show to lean toxic. Texts are TF-IDF vectors over it, a
-block-max index finds their exact nearest examples, and these vote with weights that fall with
-distance. A logistic curve, fitted to leave-one-out votes, turns the vote into a probability.
+vocabulary is the terms that the labels show to lean toxic, and texts are TF-IDF vectors over it.
+A text's other terms only lengthen its vector a little, so that one stray term is not as close to
+a toxic example as several are. A block-max index finds the exact nearest examples, and these vote
+with weights that fall with distance. A logistic curve, fitted to leave-one-out votes, turns the
+vote into a probability.
 """
 
 from __future__ import annotations
@@ -30,13 +32,11 @@ from downrange.llm.frames import Columns, add_columns, map_chunks, share
 from downrange.llm.words import LOW_BYTES, Words, eight_bytes, letters_only
 from downrange.workspace import materialize, temporary_steps
 
-MAX_TERMS = 4_096
-MAX_POSTINGS = 2_000_000
-
 _STEM_BYTES = (5, 6, 7)
 _LEAST_G_STATISTIC = 15.0
 _LEAST_ODDS_RATIO = 20.0
 _CLEAN_PRIOR_WEIGHT = 0.5
+_OTHER_TERMS_WEIGHT = 20.0
 _VOTE_DECIMALS = 3
 _SCORES = "score double, evidence array<struct<doc_id: long, toxic: double, cosine: double>>"
 
@@ -48,19 +48,26 @@ class Vocabulary:
     hashes: np.ndarray
     idf: np.ndarray
 
-    def counts(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-        """The numbers of each text's terms, and how often it has each."""
-        terms = _terms(texts)
+    def counts(self, terms: Ragged) -> tuple[Ragged, np.ndarray]:
+        """The numbers of the known ones among each text's terms, and how often it has each."""
         plausible = np.zeros(1 << 16, bool)
         plausible[self.hashes.astype(np.uint16)] = True
         terms = terms.where(plausible[terms.values.astype(np.uint16)])
         numbers = look_up(self.hashes, terms.values)
         return Ragged(numbers, terms.offsets).where(numbers >= 0).distinct()
 
+    def weights(self, texts: pa.Array) -> tuple[Ragged, Ragged, np.ndarray]:
+        """Each text's known terms, their weights, and the squared weight of all its others."""
+        every_term = _terms(texts)
+        terms, counts = self.counts(every_term)
+        others = every_term.sizes - sums_between(counts, terms.offsets)
+        weights = Ragged((1 + np.log(counts)) * self.idf[terms.values], terms.offsets)
+        return terms, weights, _OTHER_TERMS_WEIGHT * np.log1p(others)
+
     def vectors(self, texts: pa.Array) -> tuple[Ragged, Ragged]:
-        """The terms and the weights of each text's unit vector."""
-        terms, counts = self.counts(texts)
-        return terms, _unit(Ragged((1 + np.log(counts)) * self.idf[terms.values], terms.offsets))
+        """The known terms of each text's unit vector, and their weights."""
+        terms, weights, others = self.weights(texts)
+        return terms, _unit(weights, others)
 
 
 @dataclass(frozen=True)
@@ -95,19 +102,31 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 50_000, neighbours: int = 15
+    documents: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 50_000,
+    neighbours: int = 15,
+    max_postings: int = 2_000_000,
 ) -> ToxicityModel:
     """Learn from the documents for which ``labels`` has ``toxic`` 0 or 1.
 
-    At most ``max_examples`` labelled ids are used, drawn by hash; document frequencies cover all
-    documents. Labels without an id or a value are ignored. Copies of a text are one example, and
-    labels that disagree are averaged. The strongest terms are kept, up to ``MAX_TERMS`` and
-    ``MAX_POSTINGS``, which bounds the index. Without any example every score is 0.5.
+    At most ``max_examples`` labelled ids are used, drawn by hash. That sample is halved until its
+    index has ``max_postings`` entries at most; no term that leans toxic is ever left out. Document
+    frequencies cover all documents. Labels without an id or a value are ignored. Copies of a text
+    are one example, and labels that disagree are averaged. Without examples every score is 0.5.
     """
+    if max_postings < 0:
+        raise ValueError("max_postings must not be negative")
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     with temporary_steps(documents.sparkSession):
-        examples = materialize(_examples(documents, labels, max_examples))
-        hashes, is_robust = _select_terms(examples)
+        while True:
+            examples = materialize(_examples(documents, labels, max_examples))
+            terms = materialize(_toxic_terms(examples))
+            if terms.agg(F.zeroifnull(F.sum("postings"))).first()[0] <= max_postings:
+                break
+            max_examples = min(max_examples, examples.count()) // 2
+        chosen = terms.toArrow().sort_by("term")
+        hashes, is_robust = chosen["term"].to_numpy(), chosen["robust"].to_numpy()
         vocabulary = _with_frequencies(documents, hashes)
         model = _index_examples(examples, vocabulary, neighbours)
         intercept, slope = _fit_curve(_leave_one_out_votes(examples, model, is_robust))
@@ -147,8 +166,8 @@ def _terms(texts: pa.Array) -> Ragged:
     return Ragged(table.ravel(), words.offsets * table.shape[1]).where(fits.ravel())
 
 
-def _unit(weights: Ragged) -> Ragged:
-    norms = np.sqrt(sums_between(weights.values**2, weights.offsets))
+def _unit(weights: Ragged, others: np.ndarray) -> Ragged:
+    norms = np.sqrt(sums_between(weights.values**2, weights.offsets) + others)
     return Ragged(weights.values / norms[weights.owners], weights.offsets)
 
 
@@ -168,8 +187,8 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     )
 
 
-def _select_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted terms that lean toxic, and whether each would without one toxic example."""
+def _toxic_terms(examples: DataFrame) -> DataFrame:
+    """Each ``term`` that leans toxic. A ``robust`` one would do so with one toxic example less."""
     toxic, total = examples.agg(F.count_if(F.col("toxic") > 0.5), F.count("*")).first()
 
     def count_holders(chunks):
@@ -185,7 +204,7 @@ def _select_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def strength(toxic_holders):
         return _association(toxic_holders, F.col("clean"), toxic, total - toxic)
 
-    strongest = (
+    return (
         map_chunks(examples, "term long, toxic long, clean long", count_holders)
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
@@ -196,13 +215,7 @@ def _select_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             (strength(F.col("toxic") - 1) >= _LEAST_G_STATISTIC).alias("robust"),
         )
         .where(F.col("strength") >= _LEAST_G_STATISTIC)
-        .orderBy(F.desc("strength"), "term")
-        .limit(MAX_TERMS)
-        .toArrow()
     )
-    fitting = np.searchsorted(strongest["postings"].to_numpy().cumsum(), MAX_POSTINGS, "right")
-    chosen = strongest[:fitting].sort_by("term")
-    return chosen["term"].to_numpy(), chosen["robust"].to_numpy()
 
 
 def _association(toxic_with: Column, clean_with: Column, toxic: int, clean: int) -> Column:
@@ -229,7 +242,8 @@ def _with_frequencies(documents: DataFrame, hashes: np.ndarray) -> Vocabulary:
     def count_documents(chunks):
         counts = np.zeros(len(hashes) + 1, np.int64)
         for chunk in chunks:
-            counts += np.bincount(unweighted.counts(chunk["text"])[0].values, minlength=len(counts))
+            held, _ = unweighted.counts(_terms(chunk["text"]))
+            counts += np.bincount(held.values, minlength=len(counts))
             counts[-1] += len(chunk)
         yield np.arange(len(counts)), counts
 
@@ -277,11 +291,12 @@ def _leave_one_out_votes(examples: DataFrame, model: ToxicityModel, is_robust: n
 
     def vote(texts, ids, labels):
         model = shared()
-        terms, weights = model.vocabulary.vectors(texts)
+        terms, weights, others = model.vocabulary.weights(texts)
         usable = is_robust[terms.values] | (labels.to_numpy() <= 0.5)[terms.owners]
         by_id = np.argsort(model.example_ids)
         own = np.append(by_id, -1)[look_up(model.example_ids[by_id], ids.to_numpy())]
-        return [model.votes(*model.search(terms.where(usable), _unit(weights.where(usable)), own))]
+        vectors = terms.where(usable), _unit(weights.where(usable), others)
+        return [model.votes(*model.search(*vectors, own))]
 
     return (
         add_columns(examples, "vote double", vote, F.col("doc_id"), F.col("toxic"))

@@ -56,8 +56,8 @@ def test_held_out_scores_are_accurate_and_calibrated(spark, sample_data):
     held_out = result[result.held_out].assign(toxic=result.doc_id.map(truth)).dropna()
 
     assert (result.predicted == (result.score >= 0.7)).all()
-    assert held_out[held_out.toxic == 1].predicted.mean() > 0.75
-    assert held_out[held_out.toxic == 0].predicted.mean() < 0.015
+    assert held_out[held_out.toxic == 1].predicted.mean() > 0.85
+    assert held_out[held_out.toxic == 0].predicted.mean() < 0.008
     assert held_out.score.mean() == pytest.approx(held_out.toxic.mean(), abs=0.02)
 
 
@@ -75,6 +75,25 @@ def test_no_more_examples_are_used_than_allowed(labelled):
     assert 0 < len(train_toxicity(*labelled, max_examples=120).example_ids) < 35
 
 
+def test_a_smaller_index_has_fewer_examples_and_still_knows_every_insult(spark):
+    texts = [(n, " ".join(prose(n, 60) + [INSULTS[n % 3]] * (n % 2))) for n in range(400)]
+    labels = spark.createDataFrame([(n, n % 2) for n in range(400)], LABELS)
+    labelled = documents(spark, texts), labels
+    whole = len(train_toxicity(*labelled).index.vectors)
+    model = train_toxicity(*labelled, max_postings=whole - 1)
+    rows = [(n, " ".join([*prose("new", 60), insult])) for n, insult in enumerate(INSULTS)]
+    assert len(model.index.vectors) < whole
+    assert all(row.score > 0.7 for row in score_toxicity(documents(spark, rows), model).collect())
+
+
+def test_thousands_of_toxic_terms_are_all_learned(spark):
+    slurs = sorted(set(prose("slurs", 40_000)))
+    rows = [(n, f"{n} {' '.join(slurs) * (n % 2)}") for n in range(30)]
+    labels = spark.createDataFrame([(n, n % 2) for n in range(30)], LABELS)
+    model = train_toxicity(documents(spark, rows), labels)
+    assert len(model.vocabulary.hashes) > len(slurs) > 5_000
+
+
 @pytest.mark.parametrize(
     ("labels", "low", "high"), [([], 0.5, 0.5), ([0] * 9, 0, 0.1), ([1] * 9, 0.9, 1)]
 )
