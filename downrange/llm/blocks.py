@@ -5,8 +5,9 @@ records by bucket and emits one compressed block per bucket; Spark shuffles the
 bucket is reduced on its own. The number of buckets grows with the input, and tasks combine equal
 keys before they emit them, so a bucket stays small however frequent a key is.
 
-With thousands of buckets a block has too few records to be worth compressing. Then the records
-travel plain, and no step takes Python time per block.
+The more buckets there are, the longer a task holds records back to fill its blocks. Beyond about
+20,000 buckets a block still has too few records to be worth compressing. Then the records travel
+plain, and no step takes Python time per block.
 """
 
 from __future__ import annotations

@@ -31,8 +31,8 @@ from downrange.llm.blocks import (
     SHUFFLE_CHUNK_BYTES,
     bucket_count,
     bucket_of,
+    full_blocks,
     reduce_buckets,
-    to_blocks,
 )
 from downrange.llm.frames import Columns, add_columns, attach, map_chunks, map_groups, unused_name
 from downrange.llm.shingles import Similarity, TileLinks, link_tile
@@ -272,7 +272,7 @@ def _own_shingles(documents: DataFrame, rule: Similarity, total: int) -> DataFra
     last_hash = (2**64 - 1) * int(percent) // 100
     buckets = bucket_count(total * percent / 100)
 
-    def send_once(chunks):
+    def list_once(chunks):
         for chunk in chunks:
             sets = rule.sets(chunk["text"])
             band = sets.where(sets.values <= last_hash)
@@ -281,13 +281,16 @@ def _own_shingles(documents: DataFrame, rule: Similarity, total: int) -> DataFra
             owners[repeated] = _NO_OWNER
             sent = np.append(np.flatnonzero(~repeated), np.flatnonzero(repeated & ~seen_before))
             keys = band.values[sent]
-            yield to_blocks(bucket_of(keys, buckets), keys.astype(np.uint32), owners[sent])
+            yield bucket_of(keys, buckets), keys.astype(np.uint32), owners[sent]
+
+    def send(chunks):
+        return full_blocks(list_once(chunks), buckets)
 
     def count_own(_, keys, owners):
         repeated, _ = find_repeats(keys)
         return np.unique(owners[~repeated & (owners != _NO_OWNER)], return_counts=True)
 
-    blocks = map_chunks(documents, BLOCKS, send_once, SHUFFLE_CHUNK_BYTES)
+    blocks = map_chunks(documents, BLOCKS, send, SHUFFLE_CHUNK_BYTES)
     counts = reduce_buckets(blocks, (np.uint32, np.int64), "doc_id long, own long", count_own)
     return counts.groupBy("doc_id").agg(F.sum("own").alias("own"))
 

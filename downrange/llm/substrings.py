@@ -23,6 +23,7 @@ from downrange.llm.blocks import (
     SHUFFLE_CHUNK_BYTES,
     bucket_count,
     bucket_of,
+    full_blocks,
     reduce_buckets,
     to_blocks,
 )
@@ -75,7 +76,7 @@ def _repeated_intervals(
     def report_repeats(ids, variants, starts, lengths):
         ids, variants, starts, ends = _merge(ids, variants, starts, starts + lengths)
         by_document = buckets + bucket_of(mix(ids) + variants.astype(np.uint64), buckets)
-        return to_blocks(by_document, ids, variants, starts, (ends - starts).astype(np.int64))
+        return by_document, ids, variants, starts, (ends - starts).astype(np.int64)
 
     def hash_windows(chunks):
         for chunk in chunks:
@@ -92,19 +93,22 @@ def _repeated_intervals(
             yield report_repeats(*(column[repeat] for column in places), window)
             second = RollingHash(word_hashes, seed=1).of(windows.values[earliest], window)
             records = (column[earliest] for column in (*places, hashes))
-            yield to_blocks(bucket_of(second, buckets), *records)
+            yield bucket_of(second, buckets), *records
+
+    def send(chunks):
+        return full_blocks(hash_windows(chunks), buckets)
 
     def find_repeats_in_bucket(bucket, *records):
         if bucket >= buckets:
-            return report_repeats(*records)
+            return to_blocks(*report_repeats(*records))
         *places, hashes = records
         _, repeat = _split_earliest(hashes, *places)
-        return report_repeats(*(column[repeat] for column in places), window)
+        return to_blocks(*report_repeats(*(column[repeat] for column in places), window))
 
     texts = documents.select("text", *(value.alias(name) for name, value in place.items()))
     # Where a window is sent depends on its chunk, so a retried task must form the same chunks.
     in_order = texts.sortWithinPartitions(*place)
-    hashed = map_chunks(in_order, BLOCKS, hash_windows, SHUFFLE_CHUNK_BYTES)
+    hashed = map_chunks(in_order, BLOCKS, send, SHUFFLE_CHUNK_BYTES)
     repeats = reduce_buckets(hashed, _RECORD, BLOCKS, find_repeats_in_bucket)
     return reduce_buckets(repeats, _RECORD, _INTERVALS, _list_intervals)
 
