@@ -16,6 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from downrange.llm.arrays import changes, offsets_of
+from downrange.operators.merge import split_by_keys
+from downrange.operators.skew import join_parent
 
 BROADCAST_BYTES_SETTING = "spark.downrange.broadcastBytes"
 CHUNK_BYTES = 1 << 20
@@ -116,16 +118,16 @@ def attach(
     ``on`` gives the expression over the rows for each key column of the facts; null equals
     null. Rows without facts get nulls, and a column of the same name is replaced. The facts
     are measured, at ``fact_bytes`` a row: if they fit they are broadcast, which spares the
-    rows a shuffle. They are read twice, so pass a written table.
+    rows a shuffle. Otherwise only the rows that may have facts are shuffled, with hot keys
+    salted. The facts are read several times, so pass a written table.
     """
-    name = unused_name(rows)
+    name, added = unused_name(rows), [column for column in facts.columns if column not in on]
     packed = facts.select(F.struct("*").alias(name))
     size = facts.agg(F.sum(F.lit(fact_bytes))).first()[0] or 0
-    if size <= broadcast_limit(rows.sparkSession):
-        packed = F.broadcast(packed)
+    if size > broadcast_limit(rows.sparkSession):
+        return _unpack(_join_many(rows, facts, on, name), name, added)
     matches = [value.eqNullSafe(F.col(name)[key]) for key, value in on.items()]
-    added = [column for column in facts.columns if column not in on]
-    return _unpack(rows.join(packed, matches, "left"), name, added)
+    return _unpack(rows.join(F.broadcast(packed), matches, "left"), name, added)
 
 
 def unused_name(rows: DataFrame, stem: str = "_work") -> str:
@@ -139,6 +141,16 @@ def text_bytes() -> Column:
     return F.coalesce(F.sum(F.octet_length("text")), F.lit(0))
 
 
+def _join_many(rows: DataFrame, facts: DataFrame, on: Mapping[str, Column], name: str) -> DataFrame:
+    """The rows with their facts as the struct ``name``. Rows travel wrapped, so no names clash."""
+    parts = (value.cast(facts.schema[key].dataType).alias(key) for key, value in on.items())
+    wrapped = rows.select(F.struct(*parts).alias("key"), F.struct("*").alias("row"))
+    keyed = facts.select(F.struct(*on).alias("key"), F.struct("*").alias(name))
+    touched, untouched = split_by_keys(wrapped, key=keyed.select("key"))
+    joined = join_parent(touched, keyed, "key", "left", sized_by=wrapped, salted_by=["key"])
+    return joined.unionByName(untouched, allowMissingColumns=True).select("row.*", name)
+
+
 def _prefer_small_batches(spark: SparkSession) -> None:
     """A batch is held several times outside the heap, so Spark's default is too much for text."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
