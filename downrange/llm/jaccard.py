@@ -8,9 +8,11 @@ String Similarity Join", 2013). The steps:
 2. The other documents collapse into distinct texts, the nodes, whose shingles are counted.
 3. Prefixes under the order by rarity bring possible partners together. Frequent lines and
    passages come last in that order, so they bring nobody together.
-4. Nodes gather around a home node, and homes are cut into blocks of bounded size. Two blocks
-   form a tile if their homes share a prefix shingle. Within a tile the filters of all orders are
-   intersected, and what is left is verified.
+4. Nodes gather in cells around a home node. A node is also a guest of each larger cell with which
+   it shares a prefix shingle early enough for a link. All guests of a cell wait in one lobby, so
+   a large cell is not sent out again for each of its many small neighbours.
+5. Cells and lobbies are cut into blocks of bounded size, and two blocks form a tile. Within a
+   tile the filters of all orders are intersected, and what is left is verified.
 
 Groups need no list of all links. Nodes that link with their home are connected already and are
 not compared with each other, so a crowd of near copies costs one comparison per member.
@@ -51,6 +53,9 @@ _LEAST_NODE_SHINGLES = 1_000
 # Against a single home text, small blocks cost nothing and spread a crowd over more tasks.
 _VISITS_PER_BLOCK = 5
 
+# Added to the number of a cell, this gives the number of its lobby.
+_LOBBY = 2
+
 
 def near_duplicate_groups(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """The result of :meth:`JaccardJoin.groups`, leaving no other table in the shared folder."""
@@ -186,28 +191,42 @@ class JaccardJoin:
             .withColumn("cell", _cell("home", is_settled))
             .drop("target")
         )
+        seats, meetings = self._meetings(seats)
         is_open = (F.col("left") != F.col("right")) | (F.col("left") % 2 == 0)
-        meetings = self._meetings(seats).where(is_open)
-        return to_home.union(self._compare(seats, meetings, edges, _spanning_edges))
+        return to_home.union(self._compare(seats, meetings.where(is_open), edges, _spanning_edges))
 
     def _compare_all(self, schema: str, report: Callable[[pa.Table, TileLinks], Columns]):
         seats = self._seats.withColumn("cell", _cell("home", False))
-        return self._compare(seats, self._meetings(seats), schema, report)
-
-    def _meetings(self, seats: DataFrame) -> DataFrame:
-        """The pairs of cells, ``left`` <= ``right``, in which the prefixes of two nodes meet."""
-        is_short = self._rule.in_short_prefix(F.col("position"), F.col("size"))
-        held = materialize(
-            self._prefixes.join(seats.select("node", "cell"), "node")
-            .groupBy("shingle", "cell")
-            .agg(F.bool_or(is_short).alias("short"), F.count("*").alias("nodes"))
+        return self._compare(*self._meetings(seats), schema, report)
+
+    def _meetings(self, seats: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The seats with those of the guests added, and the cells ``left`` <= ``right`` to compare.
+
+        A cell meets only itself and its lobby. Two nodes that may link come together just once.
+        """
+        cells = seats.select("node", "cell")
+        cells = join_parent(cells, cells.groupBy("cell").agg(F.count("*").alias("crowd")), "cell")
+        reach = self._rule.largest_partner(F.col("position"), F.col("size")).alias("reach")
+        entries = materialize(
+            self._prefixes.join(cells, "node").select(
+                "shingle", "node", "size", reach, F.struct("crowd", "cell").alias("rank")
+            )
+        )
+        held = entries.groupBy("shingle", F.col("rank").alias("host")).agg(
+            F.min("size").alias("least_size"),
+            F.max("reach").alias("most_reach"),
+            F.count("*").alias("nodes"),
         )
-        short = held.where("short")
-        others = short.select("shingle", F.col("cell").alias("other"))
-        between = join_parent(held, others, "shingle").where("cell <> other")
-        within = short.where("nodes > 1").withColumn("other", F.col("cell"))
-        ends = F.least("cell", "other").alias("left"), F.greatest("cell", "other").alias("right")
-        return between.unionByName(within).select(*ends).distinct()
+        guests = materialize(
+            join_parent(entries, held, "shingle")
+            .where("rank < host AND least_size <= reach AND size <= most_reach")
+            .select("node", (F.col("host.cell") + _LOBBY).alias("cell"))
+            .distinct()
+        )
+        between = guests.select(F.col("cell") - _LOBBY, "cell")
+        within = held.where("nodes > 1 AND least_size <= most_reach")
+        meetings = between.union(within.select("host.cell", "host.cell")).toDF("left", "right")
+        return seats.unionByName(seats.drop("cell").join(guests, "node")), meetings.distinct()
 
     def _compare(
         self,
@@ -240,10 +259,9 @@ class JaccardJoin:
         block = F.struct("cell", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("number"))
         members = join_parent(seats, blocks, "cell").withColumn("block", block)
         rows = members.join(sides, "block").withColumn("on_right", F.col("block") != left)
-        rule = self._rule
-        return map_groups(
-            rows.drop("block"), tile_key, schema, lambda tile: report(tile, link_tile(tile, rule))
-        )
+        # Spark would otherwise be content with all tiles of two cells lying in one partition.
+        rows, rule = rows.drop("block").repartition(*tile_key), self._rule
+        return map_groups(rows, tile_key, schema, lambda tile: report(tile, link_tile(tile, rule)))
 
 
 def _screen(documents: DataFrame, sizes: DataFrame, rule: Similarity) -> DataFrame:
@@ -354,7 +372,7 @@ def _seats(prefixes: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _cell(home: str, is_settled: Column | bool) -> Column:
     """A home has two cells: an odd one for nodes known to be connected with it, and an even one."""
-    return 2 * F.col(home) + F.lit(is_settled).cast("long")
+    return 2 * _LOBBY * F.col(home) + F.lit(is_settled).cast("long")
 
 
 def _all_edges(_: pa.Table, links: TileLinks) -> Columns:

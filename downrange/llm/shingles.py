@@ -53,6 +53,10 @@ class Similarity:
         """The tighter bound on that position in the smaller of the two sets."""
         return (100 + self.percent) * position <= (100 - self.percent) * size
 
+    def largest_partner(self, position, size):
+        """How large a linked set can be if the first common shingle has this position."""
+        return (100 * size - (100 + self.percent) * position) / self.percent
+
 
 @dataclass(frozen=True)
 class TileLinks:

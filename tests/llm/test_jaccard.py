@@ -85,6 +85,27 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
     assert 500 < compared.value < len(rows)
 
 
+def test_a_crowd_is_not_sent_out_again_for_each_of_its_neighbours(spark, monkeypatch):
+    original = [f"w{place}" for place in range(199)]
+    texts = [original]
+    for number in range(150):
+        ending = [f"end{number}"]
+        # Too long to link with the original, and exactly at the threshold with the near copy.
+        lengthened = original + ending + [f"more{number}.{place}" for place in range(22)]
+        texts += [original + ending, lengthened]
+    rows = list(enumerate(map(" ".join, texts)))
+    compared = spark.sparkContext.accumulator(0)
+
+    def counted(tile, rule):
+        compared.add(len(tile))
+        return link_tile(tile, rule)
+
+    monkeypatch.setattr(jaccard, "link_tile", counted)
+    groups = JaccardJoin(documents(spark, rows), Similarity(3, 90)).groups()
+    assert_same_rows(groups.collect(), plain.jaccard_groups(rows, 3, 90))
+    assert compared.value < 3 * len(rows)
+
+
 def test_one_unchanged_row_of_each_group_stays(spark):
     original = prose("original", 100)
     rows = [*odd_rows(), (7, " ".join(original)), (5, " ".join(original[1:])), (9, "other words")]
