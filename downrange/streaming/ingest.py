@@ -137,12 +137,12 @@ def stream_match_payloads(
         .select(F.col("id").alias("launch_id"), "seen", F.bitwise_not("seen").alias("earliness"))
     )
     first_sightings = (
-        revisions(sightings, "launch_id", "earliness")
-        .where("sign = 1")
-        .select("launch_id", "seen", F.explode(F.lit(list(range(salts)))).alias("salt"))
+        revisions(sightings, "launch_id", "earliness").where("sign = 1").select("launch_id", "seen")
     )
     held = payloads.where(names_a_launch()).withColumn("salt", F.pmod(F.hash("seq"), F.lit(salts)))
-    matched = held.join(first_sightings, ["launch_id", "salt"]).drop("salt")
+    # A join remembers all its input, so a launch is copied only to the salts that payloads use.
+    wanted = held.select("launch_id", "salt").dropDuplicates().join(first_sightings, "launch_id")
+    matched = held.join(wanted, ["launch_id", "salt"]).drop("salt")
     live.follow(payloads.unionByName(matched, allowMissingColumns=True), update, pace, "append")
     return live.read(MATCHES)
 

@@ -9,13 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+# A call into Python takes milliseconds, so keys share calls, and entries of the state store, by
+# their hash. The number must stay the same across restarts.
+KEY_BUCKETS = 16_384
+
 _STORE = "spark.sql.streaming.stateStore"
 _SETTINGS = {
     f"{_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # With a changelog, finished partitions keep their write buffers and starve the running ones.
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "false",
     f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
+    # Counting the state's rows for the progress report would cost a read before every write.
+    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    # Each partition of each step would otherwise reserve megabytes of disk, even when empty.
+    f"{_STORE}.rocksdb.allowFAllocate": "false",
     # The check guards against rows that a watermark drops between stateful steps; there is none.
     "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -40,16 +49,18 @@ def revisions(rows: DataFrame, key: str, order: str) -> DataFrame:
     """A stream of the changes to the row with the greatest ``order`` for each text ``key``.
 
     A row that takes that place comes with ``sign`` 1, and the one it displaces again with -1.
-    Spark's own aggregates cannot tell what they replaced, hence the custom state.
+    Spark's own aggregates cannot tell what they replaced, hence the custom state. A micro-batch
+    calls Python once for each bucket of keys that it touches, and rewrites those that it changes.
     """
     packed = rows.select(key, order, F.to_json(F.struct("*"))).toDF("key", "order", "row")
     changes = (
         packed.mapInPandas(_newest_in_each_chunk, packed.schema)
-        .groupBy("key")
+        .withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(KEY_BUCKETS)))
+        .groupBy("bucket")
         .applyInPandasWithState(
             _replace_if_newer,
             outputStructType="new STRING, old STRING",
-            stateStructType="order BIGINT, row STRING",
+            stateStructType="keys ARRAY<STRING>, orders ARRAY<BIGINT>, rows ARRAY<STRING>",
             outputMode="append",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
@@ -70,8 +81,16 @@ def _newest_in_each_chunk(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
 def _replace_if_newer(
     _: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    order, row = max(pair for chunk in chunks for pair in zip(chunk["order"], chunk["row"]))
-    known_order, known_row = state.getOption or (None, None)
-    if known_order is None or order > known_order:
-        state.update((order, row))
-        yield pd.DataFrame({"new": [row], "old": [known_row]})
+    keys, orders, rows = state.getOption or ((), (), ())
+    known_orders, known_rows = dict(zip(keys, orders)), dict(zip(keys, rows))
+    newer = {}
+    for chunk in chunks:
+        for key, order, row in zip(*(chunk[name].tolist() for name in ("key", "order", "row"))):
+            if key not in known_orders or order > known_orders[key]:
+                newer[key] = max(newer.get(key, ()), (order, row))
+    if newer:
+        changes = [(row, known_rows.get(key)) for key, (_, row) in newer.items()]
+        for key, (order, row) in newer.items():
+            known_orders[key], known_rows[key] = order, row
+        state.update((list(known_rows), list(known_orders.values()), list(known_rows.values())))
+        yield pd.DataFrame(changes, columns=["new", "old"])

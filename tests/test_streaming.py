@@ -7,12 +7,13 @@ import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from downrange.cli import main
 from downrange.plans.reports.headline import failure_rate_by_year
 from downrange.sources.store import Store
 from downrange.sources.tables import empty_table
-from downrange.streaming import ingest, ingest_sql, live, reports, reports_sql
+from downrange.streaming import ingest, ingest_sql, live, reports, reports_sql, state
 from downrange.streaming.live import LiveFolder, Pace, Revision
 from tests.support.compare import assert_matches_sql
 from tests.support.tables import feed, launch, launch_record, read_rows, write_rows, write_tables
@@ -112,6 +113,43 @@ def test_corrections_remove_rows_that_they_empty(spark, tmp_path):
     assert cores.collect() == [("new", 1, 5, None, None)]
 
 
+def test_launches_share_python_calls_and_are_not_copied_to_idle_salts(spark, tmp_path, monkeypatch):
+    stored = [launch(f"l{number}") for number in range(300)]
+    folder = write_tables(
+        tmp_path,
+        launches=stored,
+        launch_feed=feed([launch_record("new")]),
+        payload_feed=feed([{"launch": "l7"}, {"launch": "new"}, {"launch": "unknown"}]),
+    )
+    steps, stop = [], StreamingQuery.stop
+
+    def note_steps_and_stop(query):
+        steps.extend(step for batch in query.recentProgress for step in batch.stateOperators)
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", note_steps_and_stop)
+    monkeypatch.setattr(state, "KEY_BUCKETS", 4, raising=False)
+    matches = ingest.stream_match_payloads(spark, folder)
+
+    assert_matches_sql(matches, ingest_sql.STREAM_MATCH_PAYLOADS, folder)
+    assert sum(step.numRowsUpdated for step in steps if "Pandas" in step.operatorName) == 4
+    assert len(stored) < sum(step.numRowsUpdated for step in steps) < len(stored) + 20
+
+
+def test_a_revision_leaves_the_other_keys_of_its_bucket_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "KEY_BUCKETS", 1)
+    versions = [("b", 2017), ("a", 2018), ("b", 2019), ("c", 2019), ("a", 2020), ("c", 2021)]
+    late, *rows = feed(
+        [launch_record(key, date_utc=f"{year}-01-01", success=False) for key, year in versions]
+    )
+    folder = tmp_path / "in"
+    for part, arrived in enumerate([rows[:3], [rows[3]], [late, rows[4]]]):
+        write_rows(folder / f"launch_feed.parquet/{part}.parquet", "launch_feed", arrived)
+        years = reports.stream_failure_rate_by_year(spark, str(folder), str(tmp_path / "out"))
+
+    assert sorted(years.select("year", "total").collect()) == [(2019, 1), (2020, 1), (2021, 1)]
+
+
 def test_a_replaced_record_still_beats_a_late_older_one(spark, tmp_path):
     records = [launch_record("a", "X"), launch_record("b", "X"), launch_record("b", "Y")]
     oldest, *newer = feed([*records, {"id": "c"}])
